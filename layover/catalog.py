@@ -36,6 +36,7 @@ from layover.plans.disruptions.episodes import (
 )
 from layover.plans.disruptions.stations import station_disrupted_minutes, subway_knock_on
 from layover.plans.places.junctions import interchange_hotspots, intersection_hotspots
+from layover.plans.places.resolution import place_name_resolution
 from layover.plans.places.spellings import location_spelling_groups
 from layover.plans.quality.catalog import csv_header_drift, feed_file_catalog, schema_report
 from layover.plans.quality.completeness import publication_lag, repeated_reports, reporting_gaps
@@ -145,6 +146,7 @@ TOPICS = {
     "Places": (
         intersection_hotspots,
         interchange_hotspots,
+        place_name_resolution,
         location_spelling_groups,
     ),
     "Models": (

@@ -25,14 +25,14 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
     whole_text = F.min(F.when(F.col("deleted") == 0, F.col("node"))).over(same_key)
     same_position = F.min("node").over(same_key.rangeBetween(Window.currentRow, Window.currentRow))
     return (
-        _keys(texts)
+        deletion_keys(texts)
         .select("node", F.coalesce(whole_text, same_position).alias("other"))
         .where("node <> other")
     )
 
 
-def _keys(texts: DataFrame) -> DataFrame:
-    """``node``, ``key`` and the position ``deleted`` in its block, 0 for the whole text."""
+def deletion_keys(texts: DataFrame) -> DataFrame:
+    """Each ``node``'s keys, with the position ``deleted`` in the block; 0 for the whole text."""
     text, start, whole = F.col("text"), F.col("start"), F.col("whole")
     # The whole text must look as if it had lost a character in the block, so its block is shorter.
     width = F.when(whole, BLOCK - 1).otherwise(BLOCK)

@@ -1,6 +1,6 @@
 """Groups of place names that chains of single typos connect."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layover.datasets import reports
@@ -20,6 +20,11 @@ def count_places(rows: DataFrame) -> DataFrame:
     return totals_by_place(rows.where(has_place()), F.count("*").alias("reports"))
 
 
+def most_reported() -> Column:
+    """The place of a group with the most reports; of equals, the first by code point."""
+    return F.min(F.struct(-F.col("reports"), "place"))["place"]
+
+
 def spelling_groups(places: DataFrame) -> DataFrame:
     """Give counted places the ``usual_place`` of their group, and its ``group_size``.
 
@@ -32,11 +37,10 @@ def spelling_groups(places: DataFrame) -> DataFrame:
         .select("node", F.lower("place").alias("text"))
     )
     components = connected_components(one_edit_links(texts))
-    most_reported = F.min(F.struct(-F.col("reports"), "place"))["place"]
     groups = (
         numbered.join(components, "node")
         .groupBy("component")
-        .agg(most_reported.alias("usual_place"), F.count("*").alias("group_size"))
+        .agg(most_reported().alias("usual_place"), F.count("*").alias("group_size"))
     )
     return numbered.join(components.join(groups, "component"), "node", "left").select(
         "place",

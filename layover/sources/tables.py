@@ -12,7 +12,8 @@ from layover.sources.services import BUS, SERVICES, Service
 
 Feeds = dict[Service, DataFrame]
 
-CODE_SHEET_SCHEMA = ", ".join(f"unnamed_{position} string" for position in range(8))
+CODE_SHEET_COLUMNS = [f"unnamed_{position}" for position in range(8)]
+CODE_SHEET_SCHEMA = ", ".join(f"{column} string" for column in CODE_SHEET_COLUMNS)
 WORKBOOKS_SCHEMA = "link_no bigint, depot string, service_type string, url string, content binary"
 ARCHIVE_LINES_SCHEMA = "source_file string, line_no bigint, line_text string"
 

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from layover.functions.clock import MINUTES_PER_DAY, moment_at, month_at, slot_of
 from layover.functions.measures import delay_minutes_or_zero, incidents
-from layover.operators.cleaning import has_place, to_reports, with_minute
-from layover.sources.tables import stream_feeds
+from layover.operators.cleaning import has_place, with_minute
 from layover.storage.scratch import new_folder
 from layover.storage.table import Table
 from layover.streaming.base import StreamedTable, months_near
@@ -75,5 +74,5 @@ def busy_periods(counts: DataFrame) -> DataFrame:
 
 def stream_hotspot_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all feeds into a new table of alerts for places with a bad hour, and return it."""
-    reports = to_reports(stream_feeds(spark, data_dir))
-    return HotspotAlerts(spark, new_folder(spark, "hotspot-alerts")).catch_up(reports)
+    job = HotspotAlerts(spark, new_folder(spark, "hotspot-alerts"))
+    return job.catch_up(job.source(data_dir))

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from layover.functions.clock import MINUTES_PER_DAY, month_at
+from layover.operators.cleaning import to_reports
+from layover.sources.services import SERVICES, Service
+from layover.sources.tables import stream_feeds
 from layover.storage.scratch import checkpoint
 from layover.storage.table import Table, among
 
@@ -20,6 +23,7 @@ class StreamedTable(ABC):
     Spark repeats the unfinished micro-batch under its old number, which ``absorb`` must tolerate.
     """
 
+    services: tuple[Service, ...] = SERVICES
     schema: str
     partition_by: tuple[str, ...]
     output_mode = "append"
@@ -40,6 +44,10 @@ class StreamedTable(ABC):
     def read(self) -> DataFrame:
         """The current result."""
 
+    def source(self, data_dir: str) -> DataFrame:
+        """The reports of the job's services, streamed from the feeds of a data folder."""
+        return to_reports(stream_feeds(self.spark, data_dir, self.services))
+
     def start(self, reports: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow the stream at an interval such as ``1 minute``, or without one until it is read."""
         trigger = {"processingTime": every} if every else {"availableNow": True}

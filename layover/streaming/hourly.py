@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from layover.functions.clock import MINUTES_PER_HOUR, moment_at, slot_of
 from layover.functions.measures import delay_minutes, incidents
-from layover.operators.cleaning import to_reports, with_minute
-from layover.sources.tables import stream_feeds
+from layover.operators.cleaning import with_minute
 from layover.storage.scratch import new_folder
 from layover.streaming.base import StreamedTotals
 
@@ -40,5 +39,5 @@ class HourlyDelays(StreamedTotals):
 
 def stream_hourly_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all feeds into a new table of hourly incidents and minutes, and return it."""
-    reports = to_reports(stream_feeds(spark, data_dir))
-    return HourlyDelays(spark, new_folder(spark, "hourly-delays")).catch_up(reports)
+    job = HourlyDelays(spark, new_folder(spark, "hourly-delays"))
+    return job.catch_up(job.source(data_dir))

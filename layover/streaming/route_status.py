@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from layover.functions.clock import moment_at
 from layover.functions.measures import delay_minutes_or_zero, incidents
-from layover.operators.cleaning import ROUTE_KEY, to_reports, with_minute
+from layover.operators.cleaning import ROUTE_KEY, with_minute
 from layover.sources.services import ROAD_SERVICES
-from layover.sources.tables import stream_feeds
 from layover.storage.scratch import new_folder
 from layover.streaming.base import StreamedTotals
 
@@ -18,6 +17,7 @@ class RouteStatus(StreamedTotals):
     "Latest" is a maximum under a total order, so the order of arrival makes no difference.
     """
 
+    services = ROAD_SERVICES
     schema = (
         "service_type string, route int, incidents bigint, delay_minutes bigint, "
         "last_moment timestamp_ntz, last_incident string, last_delay int"
@@ -46,5 +46,5 @@ class RouteStatus(StreamedTotals):
 
 def stream_route_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the road feeds into a new table of each route's status, and return it."""
-    reports = to_reports(stream_feeds(spark, data_dir, ROAD_SERVICES))
-    return RouteStatus(spark, new_folder(spark, "route-status")).catch_up(reports)
+    job = RouteStatus(spark, new_folder(spark, "route-status"))
+    return job.catch_up(job.source(data_dir))

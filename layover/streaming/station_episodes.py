@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from layover.functions.clock import moment_at, month_at
 from layover.functions.measures import delay_minutes_or_zero, incidents
-from layover.operators.cleaning import has_place, to_reports, with_minute
+from layover.operators.cleaning import has_place, with_minute
 from layover.operators.spells import chain_spans, slot_spans
 from layover.sources.services import SUBWAY
-from layover.sources.tables import stream_feeds
 from layover.storage.scratch import checkpoint, new_folder
 from layover.streaming.base import StreamedTable, months_near
 
@@ -23,6 +22,7 @@ class StationEpisodes(StreamedTable):
     find every episode within its reach, however long ago it began, and leave the rest unread.
     """
 
+    services = (SUBWAY,)
     schema = (
         "place string, first bigint, last bigint, incidents bigint, delay_minutes bigint, "
         "first_month date, last_month date"
@@ -76,5 +76,5 @@ def merge_spans(spans: DataFrame) -> DataFrame:
 
 def stream_station_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the subway feed into a new table of each station's episodes, and return it."""
-    reports = to_reports(stream_feeds(spark, data_dir, [SUBWAY]))
-    return StationEpisodes(spark, new_folder(spark, "station-episodes")).catch_up(reports)
+    job = StationEpisodes(spark, new_folder(spark, "station-episodes"))
+    return job.catch_up(job.source(data_dir))
