@@ -10,8 +10,8 @@ from layover.jobs.lake import lake_ingest
 from layover.jobs.reissues import monthly_refresh
 from layover.jobs.releases import release_append
 from layover.jobs.route_months import route_month_refresh
-from layover.jobs.warehouse import warehouse_append_load, warehouse_load
-from layover.jobs.workbooks import workbook_ingest, workbook_selection
+from layover.jobs.warehouse import warehouse_append_load, warehouse_load, workbook_warehouse_load
+from layover.jobs.workbooks import unreadable_workbooks, workbook_ingest, workbook_selection
 from layover.models.delay_length import delay_minutes_model, route_cause_effects
 from layover.models.forecast import daily_incident_forecast
 from layover.models.long_delays import long_delay_risk
@@ -93,6 +93,8 @@ TOPICS = {
         warehouse_append_load,
         workbook_selection,
         workbook_ingest,
+        unreadable_workbooks,
+        workbook_warehouse_load,
     ),
     "Data quality": (
         feed_file_catalog,

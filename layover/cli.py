@@ -9,14 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from layover import datasets
 from layover.catalog import ANALYSES, TOPICS
 from layover.functions.labels import REGION_SUFFIX
-from layover.jobs import workbooks
-from layover.jobs.history import History
-from layover.jobs.lake import Lake, ingest_lake, store_feeds
+from layover.jobs.history import History, read_archives
+from layover.jobs.lake import Lake, account_for_rows, of_years, store_feeds
 from layover.jobs.reissues import NetworkTable, latest_editions
 from layover.jobs.releases import ReleaseStore
 from layover.jobs.route_months import RouteMonthSummary
 from layover.jobs.warehouse import Warehouse, load_warehouse
-from layover.operators.cleaning import to_reports
+from layover.jobs.workbooks import ingest_workbooks, select_downloads
 from layover.plans.dashboard.scorecards import store_filter_totals
 from layover.plans.dashboard.sketches import store_reach_sketches
 from layover.plans.places.geocoding import delay_by_area, geocode_locations
@@ -89,10 +88,11 @@ def build_parser() -> argparse.ArgumentParser:
     exported = command("ingest-files", _ingest_files, "lake")
     exported.add_argument("--service", required=True, choices=SERVICE_NAMES)
     exported.add_argument("--files", required=True, help="wildcard pattern; give whole years")
-    exported.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
-    exported.add_argument("--code-sheet", help="the exported code sheet, as Parquet")
+    exported.add_argument("--format", default="parquet", choices=["parquet", "csv", "json", "xlsx"])
+    exported.add_argument("--code-sheet", help="the code sheet, as .xlsx or as Parquet")
 
-    command("ingest-workbooks", _ingest_workbooks, "data", "lake")
+    books = command("ingest-workbooks", _ingest_workbooks, "data", "lake")
+    books.add_argument("--year", action="append", type=int, help="only the links chosen for it")
 
     load = command("load-warehouse", _load_warehouse, "lake", "warehouse")
     load.add_argument("--mode", default="overwrite", choices=["overwrite", "append"])
@@ -130,23 +130,30 @@ def _report(spark: SparkSession, args: Namespace) -> None:
 def _ingest_lake(spark: SparkSession, args: Namespace) -> None:
     """Store the feeds and the code sheet in the lake."""
     services = [SERVICE_NAMES[name] for name in args.service or SERVICE_NAMES]
+    lake, feeds = Lake(spark, args.lake), tables.read_feeds(spark, args.data, services)
+    if args.year:
+        feeds = of_years(feeds, args.year)
     if SUBWAY in services:
-        Lake(spark, args.lake).code_sheet.overwrite(tables.read_code_sheet(spark, args.data))
-    _show(ingest_lake(spark, args.data, args.lake, services, args.year))
+        lake.code_sheet.overwrite(tables.read_code_sheet(spark, args.data))
+    store_feeds(feeds, lake)
+    _show(account_for_rows(feeds, lake))
 
 
 def _ingest_files(spark: SparkSession, args: Namespace) -> None:
-    """Store one service's exported yearly sheets in the lake."""
+    """Store one service's yearly workbooks, or exports of them, in the lake."""
     lake, service = Lake(spark, args.lake), SERVICE_NAMES[args.service]
     if args.code_sheet:
         lake.code_sheet.overwrite(read_code_sheet_file(spark, args.code_sheet))
-    _show(store_feeds({service: read_yearly_files(spark, args.files, service, args.format)}, lake))
+    feeds = {service: read_yearly_files(spark, args.files, service, args.format)}
+    store_feeds(feeds, lake)
+    _show(account_for_rows(feeds, lake))
 
 
 def _ingest_workbooks(spark: SparkSession, args: Namespace) -> None:
     """Decode the downloaded workbooks into the lake, and show the unreadable ones."""
-    workbooks.ingest_workbooks(tables.read_workbooks(spark, args.data), args.lake)
-    _show(workbooks.unreadable_table(spark, args.lake).read())
+    lake, downloads = Lake(spark, args.lake), tables.read_workbooks(spark, args.data)
+    ingest_workbooks(select_downloads(downloads, args.year) if args.year else downloads, lake)
+    _show(lake.unreadable_workbooks.read())
 
 
 def _load_warehouse(spark: SparkSession, args: Namespace) -> None:
@@ -177,7 +184,7 @@ def _refresh_routes(spark: SparkSession, args: Namespace) -> None:
     """Apply reissued bus workbooks to the stored summary by route and month."""
     summary = RouteMonthSummary(spark, args.table)
     if args.build:
-        summary.build(to_reports(tables.read_feeds(spark, args.data, [BUS])))
+        summary.build(datasets.reports(spark, args.data, [BUS]))
     summary.apply(latest_editions(tables.read_bus_reissue(spark, args.data)))
     _show(summary.read().where("incidents_change <> 0 OR minutes_change <> 0"))
 
@@ -185,7 +192,7 @@ def _refresh_routes(spark: SparkSession, args: Namespace) -> None:
 def _backfill_history(spark: SparkSession, args: Namespace) -> None:
     """Store the text archives and the feeds as one history, with a quarantine beside it."""
     history = History(spark, args.table)
-    history.backfill(args.data)
+    history.backfill(datasets.reports(spark, args.data), read_archives(spark, args.data))
     _show(history.summary())
 
 

@@ -3,27 +3,31 @@
 All have the report layout described in ``layover.operators.cleaning``.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from layover.operators.cleaning import to_reports
 from layover.operators.codes import code_list, describe_codes, to_warehouse_rows
-from layover.sources.services import ROAD_SERVICES, SUBWAY
+from layover.sources.services import ROAD_SERVICES, SERVICES, SUBWAY, Service
 from layover.sources.tables import read_code_sheet, read_feeds
 
 
-def road_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bus and streetcar rows with a numeric route."""
-    return to_reports(read_feeds(spark, data_dir, ROAD_SERVICES))
+def reports(
+    spark: SparkSession, data_dir: str, services: Iterable[Service] = SERVICES
+) -> DataFrame:
+    """Everything that was reported: road rows with a numeric route, and all subway rows."""
+    return to_reports(read_feeds(spark, data_dir, services))
 
 
-def subway_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every subway row, whatever its delay code."""
-    return to_reports(read_feeds(spark, data_dir, [SUBWAY]))
+def road_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bus and streetcar reports."""
+    return reports(spark, data_dir, ROAD_SERVICES)
 
 
-def reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Road rows and subway rows: everything that was reported."""
-    return to_reports(read_feeds(spark, data_dir))
+def subway_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The subway reports, whatever their delay code."""
+    return reports(spark, data_dir, [SUBWAY])
 
 
 def delay_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,4 +42,4 @@ def coded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Road rows and coded rows: what the warehouse and its dashboard count."""
-    return to_warehouse_rows(read_feeds(spark, data_dir), delay_codes(spark, data_dir))
+    return to_warehouse_rows(reports(spark, data_dir), delay_codes(spark, data_dir))

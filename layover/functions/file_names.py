@@ -10,12 +10,12 @@ RESOURCE_ID = r"(?s)resource/(.*?)/download/"
 
 def file_year(file_name: Column) -> Column:
     """The year that a file name claims to hold, or null."""
-    return F.nullif(F.regexp_extract(file_name, FILE_YEAR, 1), F.lit("")).cast("int")
+    return F.get(F.regexp_extract_all(file_name, F.lit(FILE_YEAR)), 0).cast("int")
 
 
-def linked_file_year(url: Column) -> Column:
-    """The year in the name of the file that a link points to; the rest of the link is ignored."""
-    return file_year(F.substring_index(url, "/", -1))
+def linked_file(url: Column) -> Column:
+    """The name of the file that a link points to."""
+    return F.substring_index(url, "/", -1)
 
 
 def resource_id(url: Column) -> Column:

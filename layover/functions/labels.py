@@ -1,10 +1,10 @@
 """The names under which places, lines, directions and delays are shown."""
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from layover.functions.text import look_up
+
 # Appended to road locations so that a map service looks for them in the right city.
 REGION_SUFFIX = ", Toronto"
 
@@ -24,6 +24,7 @@ HEADINGS = {
     "W": ("W", "WB"),
     "B": ("B", "BW"),
 }
+_HEADING_BY_SPELLING = {text: name for name, texts in HEADINGS.items() for text in texts}
 
 UNKNOWN = "unknown"
 
@@ -40,17 +41,18 @@ def with_region(place: Column, suffix: str = REGION_SUFFIX) -> Column:
 
 def line_name(line: Column) -> Column:
     """The display name of an exact line code; any other value is left as it is."""
-    return _relabel(line, {name: (code,) for code, name in LINE_NAMES.items()}, otherwise=line)
+    return F.coalesce(look_up(line, LINE_NAMES), line)
 
 
 def heading(direction: Column) -> Column:
     """N, S, E, W or B whatever the case, spaces and slashes; else ``unknown``."""
-    return _relabel(F.upper(F.translate(direction, " /", "")), HEADINGS, otherwise=F.lit(UNKNOWN))
+    letters = F.upper(F.replace(F.replace(direction, F.lit(" ")), F.lit("/")))
+    return F.coalesce(look_up(letters, _HEADING_BY_SPELLING), F.lit(UNKNOWN))
 
 
 def is_documented_direction(direction: Column) -> Column:
     """Whether a direction is spelt as documented, in any case; null for null."""
-    return F.upper(direction).isin([text for texts in HEADINGS.values() for text in texts])
+    return F.upper(direction).isin(*_HEADING_BY_SPELLING)
 
 
 def delay_band(delay: Column) -> Column:
@@ -62,8 +64,3 @@ def delay_band(delay: Column) -> Column:
         .when(delay == 0, "0")
         .otherwise(UNKNOWN)
     )
-
-
-def _relabel(text: Column, spellings: Mapping[str, Sequence[str]], otherwise: Column) -> Column:
-    labels = [F.when(text.isin(*texts), label) for label, texts in spellings.items()]
-    return F.coalesce(*labels, otherwise)

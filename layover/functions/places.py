@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Signs typed for "and" between two streets, and the white space that occurs in names.
 STREET_LINK = "[&/]"
-WHITE_SPACE = "[ \t ]+"
+WHITE_SPACE = r"[ \t\u00a0]+"
 # Remarks: anything in brackets, and all that follows a comma or a free-standing dash.
 REMARK = r"(?s)\([^)]*\)?|(?:,| - ).*"
 # Short words and what they stand for.
@@ -23,7 +23,8 @@ _UNACCENTED = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACC
 
 def streets_of(location: Column) -> Column:
     """The lower-case pieces of a location between ``and``, ``&`` and ``/``, in code point order."""
-    return F.sort_array(F.transform(F.split(_evened(location), " and "), lambda piece: F.trim(piece)))
+    pieces = F.split(_evened(location), " and ")
+    return F.sort_array(F.transform(pieces, lambda piece: F.trim(piece)))
 
 
 def plain_name(place: Column) -> Column:

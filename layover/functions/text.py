@@ -1,5 +1,7 @@
 """Helpers for work on free text."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +11,11 @@ def is_blank(text: Column) -> Column:
     return F.trim(text) == ""
 
 
+def look_up(text: Column, table: Mapping[str, str]) -> Column:
+    """The value that a short, fixed table gives for exactly this text; null if it has none."""
+    return F.try_element_at(F.map_from_arrays(F.lit([*table]), F.lit([*table.values()])), text)
+
+
 def evaluated_once(costly: Column) -> Column:
     """Keep a parse in one place in the plan; for use as a whole column of a projection.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layover.datasets import reports
+from layover import datasets
 from layover.functions.measures import delay_minutes, incidents
 from layover.operators.cleaning import REPORT_SCHEMA
 from layover.operators.combine import union_all
@@ -19,6 +19,8 @@ from layover.storage.parallel import run_together
 from layover.storage.scratch import new_folder
 from layover.storage.table import Table
 
+Archives = dict[str, DataFrame]
+
 
 class History:
     """Reports of every origin by service and year, and the archive lines that need repair."""
@@ -29,20 +31,21 @@ class History:
         self.reports = Table(spark, f"{path}/reports", schema, ("service_type", "year"))
         self.quarantine = Table(spark, f"{path}/quarantine", QUARANTINE_SCHEMA)
 
-    def backfill(self, data_dir: str) -> None:
+    def backfill(self, feed_reports: DataFrame, archives: Archives) -> None:
         """Replace both tables. Every data line of an archive ends up in exactly one of them."""
-        archives = _parse_archives(self.spark, data_dir)
         origins = {name: loaded_reports(lines) for name, lines in archives.items()}
         rows = union_all(
-            rows.withColumns({"origin": F.lit(origin), "year": F.year("date")})
-            for origin, rows in {"feed": reports(self.spark, data_dir), **origins}.items()
+            reports.withColumns({"origin": F.lit(origin), "year": F.year("date")})
+            for origin, reports in {"feed": feed_reports, **origins}.items()
         )
         run_together(
-            self.spark,
-            lambda: self.reports.overwrite(rows),
-            lambda: self.quarantine.overwrite(rejected_lines(union_all(archives.values()))),
+            self.spark, lambda: self.reports.overwrite(rows), lambda: self.screen(archives)
         )
 
+    def screen(self, archives: Archives) -> None:
+        """Replace only the quarantine, to see what a backfill would reject."""
+        self.quarantine.overwrite(rejected_lines(union_all(archives.values())))
+
     def summary(self) -> DataFrame:
         """Incidents, minutes and distinct places per origin, service and year."""
         return (
@@ -52,18 +55,26 @@ class History:
         )
 
 
+def read_archives(spark: SparkSession, data_dir: str) -> Archives:
+    """The parsed lines of both text archives of a data folder."""
+    return {
+        "csv": parse_csv_lines(read_csv_lines(spark, data_dir)),
+        "json": parse_json_lines(read_json_lines(spark, data_dir)),
+    }
+
+
 def history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store archives and feeds as a new history and summarise it by origin, service and year."""
     history = History(spark, new_folder(spark, "history"))
-    history.backfill(data_dir)
+    history.backfill(datasets.reports(spark, data_dir), read_archives(spark, data_dir))
     return history.summary()
 
 
 def archive_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the archive lines that cannot be loaded: blank, malformed or routeless."""
-    quarantine = History(spark, new_folder(spark, "history")).quarantine
-    quarantine.overwrite(rejected_lines(union_all(_parse_archives(spark, data_dir).values())))
-    return quarantine.read()
+    history = History(spark, new_folder(spark, "history"))
+    history.screen(read_archives(spark, data_dir))
+    return history.quarantine.read()
 
 
 def road_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,13 +87,6 @@ def subway_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _archive_reports(parse_json_lines(read_json_lines(spark, data_dir))).drop("route")
 
 
-def _parse_archives(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {
-        "csv": parse_csv_lines(read_csv_lines(spark, data_dir)),
-        "json": parse_json_lines(read_json_lines(spark, data_dir)),
-    }
-
-
 def _archive_reports(parsed: DataFrame) -> DataFrame:
     loaded = loaded_reports(parsed).drop("place_text", "published_at")
     return loaded.withColumnRenamed("row_index", "line_no")

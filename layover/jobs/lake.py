@@ -1,6 +1,6 @@
 """The lake: each service's raw rows, year by year, without road rows that lack a route number."""
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import partial
 
@@ -8,19 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layover.functions.file_names import file_year
+from layover.functions.measures import sum_or_zero
 from layover.functions.numbers import is_numeric, narrow
 from layover.operators.cleaning import passes_route_check, raw_rows
-from layover.operators.combine import union_all
 from layover.sources.services import SERVICES, SUBWAY, Service
 from layover.sources.tables import CODE_SHEET_SCHEMA, Feeds, read_feeds
+from layover.sources.workbooks import SHEET_ROW_SCHEMA, as_feed
 from layover.storage.parallel import run_together
-from layover.storage.scratch import checkpoint, new_folder
+from layover.storage.scratch import new_folder
 from layover.storage.table import Table
 
+SERVICE_YEAR = ("service_type", "file_year")
+
 
 @dataclass(frozen=True)
 class Lake:
-    """``PATH/SERVICE/file_year=YEAR/``, with the code sheet in the subway's folder."""
+    """The tables of a lake. Rows come in as feeds or as downloaded workbooks."""
 
     spark: SparkSession
     path: str
@@ -32,83 +35,84 @@ class Lake:
 
     @property
     def code_sheet(self) -> Table:
-        """The code sheet. It is no year folder, so it never shows up in the subway feed."""
+        """The code sheet. It lies in the subway's folder, but no year folder holds it."""
         return Table(self.spark, f"{self.path}/{SUBWAY.name}/code_sheet", CODE_SHEET_SCHEMA)
 
-    def read_feeds(self) -> Feeds:
-        """All years of all services."""
-        return {service: self.feed(service).read() for service in SERVICES}
+    @property
+    def workbook_rows(self) -> Table:
+        """The rows of the downloaded workbooks, by service and year."""
+        return Table(self.spark, f"{self.path}/workbook_rows", SHEET_ROW_SCHEMA, SERVICE_YEAR)
 
+    @property
+    def unreadable_workbooks(self) -> Table:
+        """The downloads that the last ingest could not read, to be fetched again."""
+        schema = "link_no bigint, service_type string, url string, problem string"
+        return Table(self.spark, f"{self.path}/unreadable_workbooks", schema)
 
-def ingest_lake(
-    spark: SparkSession,
-    data_dir: str,
-    lake_path: str,
-    services: Iterable[Service] = SERVICES,
-    years: Collection[int] | None = None,
-) -> DataFrame:
-    """Store the feeds of a data folder in the lake, and account for their rows.
+    def read_feeds(self) -> Feeds:
+        """All years of all services, whichever way they came in."""
+        feeds = {service: self.feed(service).read().drop("file_year") for service in SERVICES}
+        if not self.workbook_rows.exists():
+            return feeds
+        downloaded = self.workbook_rows.read()
+        return {
+            service: feed.unionByName(as_feed(downloaded, service, published_at=F.lit(None)))
+            for service, feed in feeds.items()
+        }
 
-    Name ``services`` and ``years`` to redo only those. The result has, per service and file year,
-    the rows read and rejected, and the rows and delay minutes then found in the lake.
-    """
-    lake, feeds = Lake(spark, lake_path), read_feeds(spark, data_dir, services)
-    if years is not None:
-        wanted = file_year(F.col("source_file")).isin(list(years))
-        feeds = {service: feed.where(wanted) for service, feed in feeds.items()}
-    intake = store_feeds(feeds, lake).alias("intake")
-    stored = union_all(_describe(lake, service) for service in feeds).alias("stored")
-    same_year = F.expr(
-        "intake.service_type = stored.service_type AND intake.file_year <=> stored.file_year"
-    )
-    return intake.join(stored, same_year, "left").select(
-        "intake.*", F.coalesce("rows_stored", F.lit(0)).alias("rows_stored"), "delay_minutes"
-    )
+
+def of_years(feeds: Feeds, years: Collection[int]) -> Feeds:
+    """The rows of some file years only, for an ingest that is to redo just those."""
+    wanted = file_year(F.col("source_file")).isin(list(years))
+    return {service: feed.where(wanted) for service, feed in feeds.items()}
 
 
-def store_feeds(feeds: Feeds, lake: Lake) -> DataFrame:
-    """Replace each service year that occurs in ``feeds``; returns the rows read and rejected.
+def store_feeds(feeds: Feeds, lake: Lake) -> None:
+    """Replace each service year that occurs in ``feeds``.
 
     Rows go from the scan straight into the year folders, without a shuffle. Other years stay as
     they are, so a rerun never doubles anything and a failed year can be redone alone.
     """
-    year = file_year(F.col("source_file")).alias("file_year")
+    run_together(lake.spark, *(partial(_store_feed, *item, lake) for item in feeds.items()))
 
-    def write(service: Service) -> None:
-        feed = feeds[service]
-        if service.route_column:
-            feed = feed.where(is_numeric(F.col(service.route_column)))
-        lake.feed(service).replace_partitions(feed.select("*", year))
 
-    per_file = raw_rows(feeds).groupBy("service_type", "source_file").agg(
-        F.count("*").alias("read"), F.count_if(~passes_route_check()).alias("rejected")
+def account_for_rows(feeds: Feeds, lake: Lake) -> DataFrame:
+    """Per service year of the feeds: rows read and rejected, and rows and minutes in the lake."""
+    entries = (
+        raw_rows(feeds)
+        .groupBy("service_type", "source_file")
+        .agg(F.count("*").alias("read"), F.count_if(~passes_route_check()).alias("rejected"))
+        .withColumn("file_year", file_year(F.col("source_file")))
     )
-    per_year = per_file.groupBy("service_type", year).agg(
-        F.sum("read").alias("rows_read"), F.sum("rejected").alias("rows_rejected")
-    )
-    writes = [partial(write, service) for service in feeds]
-    *_, intake = run_together(lake.spark, *writes, partial(checkpoint, per_year))
-
-    # A year whose rows were all rejected wrote nothing, yet must not keep its earlier rows.
-    void = intake.where("rows_read = rows_rejected").collect()
     for service in feeds:
-        years = [[row.file_year] for row in void if row.service_type == service.name]
-        lake.feed(service).empty_partitions(years)
-    return intake
-
-
-def lake_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the feeds into a new lake; per service and year, rows read, rejected and stored."""
-    return ingest_lake(spark, data_dir, new_folder(spark, "lake"))
-
-
-def _describe(lake: Lake, service: Service) -> DataFrame:
+        tags = {"service_type": F.lit(service.name), "stored": F.lit(True)}
+        stored = lake.feed(service).read().select("file_year", "min_delay").withColumns(tags)
+        entries = entries.unionByName(stored, allowMissingColumns=True)
     return (
-        lake.feed(service)
-        .read()
-        .groupBy(F.lit(service.name).alias("service_type"), "file_year")
+        entries.groupBy(*SERVICE_YEAR)
         .agg(
-            F.count("*").alias("rows_stored"),
+            sum_or_zero("read").alias("rows_read"),
+            sum_or_zero("rejected").alias("rows_rejected"),
+            F.count("stored").alias("rows_stored"),
             F.sum(narrow(F.col("min_delay"))).alias("delay_minutes"),
         )
+        .where("rows_read > 0")
     )
+
+
+def lake_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the feeds into a new lake; per service and year, rows read, rejected and stored."""
+    feeds, lake = read_feeds(spark, data_dir), Lake(spark, new_folder(spark, "lake"))
+    store_feeds(feeds, lake)
+    return account_for_rows(feeds, lake)
+
+
+def _store_feed(service: Service, feed: DataFrame, lake: Lake) -> None:
+    table = lake.feed(service)
+    rows = feed.withColumn("file_year", file_year(F.col("source_file")))
+    accepted = is_numeric(F.col(service.route_column)) if service.route_column else F.lit(True)
+    if table.exists():
+        # A year whose rows are all rejected writes nothing, yet must not keep its earlier rows.
+        years = rows.groupBy("file_year").agg(F.bool_or(accepted).alias("has_rows"))
+        table.empty_partitions(years.where("NOT has_rows").select("file_year").collect())
+    table.replace_partitions(rows.where(accepted))

@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layover.datasets import warehouse_rows
+from layover import datasets
 from layover.functions.file_names import file_year
 from layover.functions.measures import delay_minutes
 from layover.operators.cleaning import REPORT_SCHEMA, to_reports
@@ -76,7 +76,7 @@ def monthly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     network = NetworkTable(spark, new_folder(spark, "network"))
     _, reissue = run_together(
         spark,
-        lambda: network.build(warehouse_rows(spark, data_dir)),
+        lambda: network.build(datasets.warehouse_rows(spark, data_dir)),
         lambda: latest_editions(read_bus_reissue(spark, data_dir)),
     )
     network.apply(reissue)

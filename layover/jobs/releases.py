@@ -1,11 +1,11 @@
 """Scheduled appends that load every monthly release exactly once."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layover.datasets import delay_codes
+from layover import datasets
 from layover.functions.measures import delay_minutes
-from layover.operators.cleaning import REPORT_SCHEMA, raw_rows
+from layover.operators.cleaning import REPORT_SCHEMA, raw_rows, to_reports
 from layover.operators.codes import to_warehouse_rows
 from layover.sources.tables import Feeds, read_feeds
 from layover.storage import files
@@ -43,7 +43,7 @@ class ReleaseStore:
         else:
             # Feeds are in order of publication, so this bound skips the row groups loaded before.
             recent = F.col("published_at") >= _moment(earliest)
-            rows = to_warehouse_rows(feeds, codes).where(recent)
+            rows = to_warehouse_rows(to_reports(feeds).where(recent), codes)
             batch.overwrite(rows.join(fresh, RELEASE, "left_semi"))
         files.write_marker(self.spark, f"{self.path}/runs/{run_no}")
         return run_no
@@ -66,7 +66,9 @@ class ReleaseStore:
         return (
             self.rows()
             .groupBy(*RELEASE, "run_no")
-            .agg(F.count("*").alias("row_count"), delay_minutes(), F.min("date").alias("first_date"))
+            .agg(
+                F.count("*").alias("row_count"), delay_minutes(), F.min("date").alias("first_date")
+            )
         )
 
     def _finished(self, name: str, schema: str) -> DataFrame:
@@ -75,14 +77,16 @@ class ReleaseStore:
         return table.read().where(finished)
 
 
-def release_append(spark: SparkSession, data_dir: str, backfill_until: str = "2023-01-01") -> DataFrame:
-    """Load a new store in a backfill run, a catch-up run and an idle run; summarise each release."""
+def release_append(
+    spark: SparkSession, data_dir: str, backfill_until: str = "2023-01-01"
+) -> DataFrame:
+    """Load a new store in a backfill, a catch-up and an idle run, and summarise each release."""
     store = ReleaseStore(spark, new_folder(spark, "releases"))
-    feeds, codes = read_feeds(spark, data_dir), delay_codes(spark, data_dir)
+    feeds, codes = read_feeds(spark, data_dir), datasets.delay_codes(spark, data_dir)
     for published_before in (backfill_until, None, None):
         store.append(feeds, codes, published_before)
     return store.summary()
 
 
-def _moment(text: str):
+def _moment(text: str) -> Column:
     return F.lit(text).cast("timestamp_ntz")

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from layover import datasets
 from layover.functions.clock import month_of
 from layover.functions.measures import delay_minutes_or_zero, incidents
 from layover.jobs.reissues import Reissue, latest_editions
-from layover.operators.cleaning import to_reports
 from layover.sources.services import BUS
-from layover.sources.tables import read_bus_reissue, read_feeds
+from layover.sources.tables import read_bus_reissue
 from layover.storage.parallel import run_together
 from layover.storage.scratch import checkpoint, new_folder
 from layover.storage.table import Table, among
@@ -76,7 +76,7 @@ def route_month_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     summary = RouteMonthSummary(spark, new_folder(spark, "route-months"))
     _, reissue = run_together(
         spark,
-        lambda: summary.build(to_reports(read_feeds(spark, data_dir, [BUS]))),
+        lambda: summary.build(datasets.reports(spark, data_dir, [BUS])),
         lambda: latest_editions(read_bus_reissue(spark, data_dir)),
     )
     summary.apply(reissue)

@@ -1,6 +1,6 @@
 """The main batch job: from the lake to the five warehouse tables."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from functools import partial
 from typing import Literal
@@ -8,31 +8,38 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from layover import datasets
 from layover.functions.labels import REGION_SUFFIX
 from layover.jobs.lake import Lake, store_feeds
+from layover.jobs.workbooks import ingest_workbooks, select_downloads
+from layover.operators.cleaning import to_reports
 from layover.operators.codes import code_list
 from layover.operators.combine import union_all
 from layover.plans.warehouse.tables import TABLE_SERVICES, warehouse_tables
-from layover.sources.tables import read_code_sheet, read_feeds
+from layover.sources.tables import read_code_sheet, read_feeds, read_workbooks
 from layover.storage import files
 from layover.storage.parallel import run_together
 from layover.storage.scratch import checkpoint, new_folder
 
 WriteMode = Literal["overwrite", "append"]
 
+TABLE_PLACEHOLDER = "{table}"
+
 
 @dataclass(frozen=True)
 class Warehouse:
     """Where the tables go: any Spark data source, by default Parquet folders.
 
     A table is saved under ``location`` followed by a slash and its name. For a connector that
-    names tables otherwise, put ``{table}`` into the location, as in ``delays.{table}``.
+    names tables otherwise, put ``{table}`` into the location or into one of its options. With
+    ``in_catalog`` the location is a database of the session's catalog.
     """
 
     spark: SparkSession
     location: str
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    in_catalog: bool = False
 
     def write(self, tables: Mapping[str, DataFrame], mode: WriteMode) -> dict[str, DataFrame]:
         """Write the tables side by side and return them as they are then stored."""
@@ -40,11 +47,21 @@ class Warehouse:
         return dict(zip(tables, run_together(self.spark, *writes)))
 
     def _write(self, name: str, rows: DataFrame, mode: WriteMode) -> DataFrame:
-        template = self.location if "{table}" in self.location else self.location + "/{table}"
-        target = template.replace("{table}", name)
-        rows.write.format(self.format).options(**self.options).mode(mode).save(target)
-        reader = self.spark.read.format(self.format).options(**self.options)
-        return reader.schema(rows.schema).load(target)
+        options = {key: text.replace(TABLE_PLACEHOLDER, name) for key, text in self.options.items()}
+        target = self._target(name)
+        writer = rows.write.format(self.format).options(**options).mode(mode)
+        if self.in_catalog:
+            writer.saveAsTable(target)
+            return self.spark.table(target)
+        writer.save(target)
+        reader = self.spark.read.format(self.format).options(**options)
+        # A database knows its tables' columns, and Spark's reader for it accepts no others.
+        return (reader if self.format == "jdbc" else reader.schema(rows.schema)).load(target)
+
+    def _target(self, name: str) -> str:
+        if TABLE_PLACEHOLDER in self.location:
+            return self.location.replace(TABLE_PLACEHOLDER, name)
+        return f"{self.location}{'.' if self.in_catalog else '/'}{name}"
 
 
 def load_warehouse(
@@ -63,7 +80,7 @@ def load_warehouse(
     if not files.exists(lake.spark, needed):
         raise FileNotFoundError(f"{needed} is missing; a load would empty warehouse tables")
     codes = code_list(lake.code_sheet.read()) if describe_codes else None
-    tables = warehouse_tables(lake.read_feeds(), codes, region_suffix)
+    tables = warehouse_tables(to_reports(lake.read_feeds()), codes, region_suffix)
     return summarise_tables(warehouse.write(tables, mode))
 
 
@@ -88,14 +105,14 @@ def summarise_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill a new lake, load a new warehouse from it, and summarise the five stored tables."""
-    lake = Lake(spark, new_folder(spark, "lake"))
-    run_together(
-        spark,
-        lambda: store_feeds(read_feeds(spark, data_dir), lake),
-        lambda: lake.code_sheet.overwrite(read_code_sheet(spark, data_dir)),
-    )
-    return load_warehouse(lake, Warehouse(spark, new_folder(spark, "warehouse")))
+    """Take the feeds through a new lake into a new warehouse, and summarise its five tables."""
+    return _load_through_lake(spark, data_dir, partial(store_feeds, read_feeds(spark, data_dir)))
+
+
+def workbook_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take each year's chosen download through a new lake into a new warehouse; summarise it."""
+    downloads = select_downloads(read_workbooks(spark, data_dir))
+    return _load_through_lake(spark, data_dir, partial(ingest_workbooks, downloads))
 
 
 def warehouse_append_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,16 +122,28 @@ def warehouse_append_load(spark: SparkSession, data_dir: str) -> DataFrame:
     schedule, use ``layover.jobs.releases`` instead.
     """
     warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
-    tables = warehouse_tables(read_feeds(spark, data_dir), codes=None)
+    tables = warehouse_tables(datasets.reports(spark, data_dir), codes=None)
 
     def run(run_no: int) -> DataFrame:
-        return summarise_tables(warehouse.write(tables, "append")).select(
-            F.lit(run_no).alias("run_no"), "table_name", "service_type", "row_count", "delay_minutes"
+        return summarise_tables(warehouse.write(tables, "append")).selectExpr(
+            f"{run_no} AS run_no", "table_name", "service_type", "row_count", "delay_minutes"
         )
 
     return checkpoint(run(1)).unionByName(run(2))
 
 
+def _load_through_lake(
+    spark: SparkSession, data_dir: str, ingest: Callable[[Lake], None]
+) -> DataFrame:
+    lake = Lake(spark, new_folder(spark, "lake"))
+    run_together(
+        spark,
+        lambda: ingest(lake),
+        lambda: lake.code_sheet.overwrite(read_code_sheet(spark, data_dir)),
+    )
+    return load_warehouse(lake, Warehouse(spark, new_folder(spark, "warehouse")))
+
+
 def _facts(name: str, rows: DataFrame) -> DataFrame:
     only, *further = TABLE_SERVICES[name]
     service_type = "service_type" if further else f"'{only.name}' AS service_type"

@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layover.functions.file_names import linked_file_year, resource_id
+from layover.functions.file_names import file_year, linked_file, resource_id
+from layover.jobs.lake import SERVICE_YEAR, Lake
 from layover.operators.cleaning import passes_route_check
 from layover.sources.tables import read_workbooks
-from layover.sources.workbooks import SHEET_ROW_SCHEMA, decode_workbooks
+from layover.sources.workbooks import decode_workbooks
 from layover.storage.parallel import run_together
-from layover.storage.scratch import checkpoint, new_folder
-from layover.storage.table import Table
+from layover.storage.scratch import new_folder, store
 
 # The years that the scheduled ingest fetches.
 INGEST_YEARS = (2022, 2023)
@@ -28,7 +28,7 @@ def select_links(links: DataFrame, years: Sequence[int] = INGEST_YEARS) -> DataF
         .groupBy("depot", "service_type", "year")
         .agg(F.min("link_no").alias("link_no"), F.min_by("url", "link_no").alias("url"))
     )
-    named_year = linked_file_year(F.col("url"))
+    named_year = file_year(linked_file(F.col("url")))
     return first.withColumns(
         {
             "resource_id": resource_id(F.col("url")),
@@ -38,30 +38,25 @@ def select_links(links: DataFrame, years: Sequence[int] = INGEST_YEARS) -> DataF
     ).drop("url")
 
 
-def sheet_row_table(spark: SparkSession, lake_path: str) -> Table:
-    """The workbooks' rows in the lake, by service and year."""
-    partition_by = ("service_type", "file_year")
-    return Table(spark, f"{lake_path}/workbook_rows", SHEET_ROW_SCHEMA, partition_by)
+def select_downloads(downloads: DataFrame, years: Sequence[int] = INGEST_YEARS) -> DataFrame:
+    """The downloads that ``select_links`` chooses, each once even if chosen for several years."""
+    chosen = store(select_links(downloads, years).select("link_no"), "chosen-links")
+    return downloads.join(chosen, "link_no", "left_semi")
 
 
-def unreadable_table(spark: SparkSession, lake_path: str) -> Table:
-    """The downloads that the last ingest could not read, to be fetched again."""
-    schema = "link_no bigint, service_type string, url string, problem string"
-    return Table(spark, f"{lake_path}/unreadable_workbooks", schema)
+def ingest_workbooks(downloads: DataFrame, lake: Lake) -> None:
+    """Replace the lake's workbook rows and its list of unreadable downloads.
 
-
-def ingest_workbooks(workbooks: DataFrame, lake_path: str) -> None:
-    """Decode every workbook once and replace both tables; a bad download stops no other."""
-    spark = workbooks.sparkSession
-    decoded = checkpoint(decode_workbooks(workbooks))
+    Every workbook is decoded once, and a bad one stops no other.
+    """
+    decoded = store(decode_workbooks(downloads), "sheet-rows")
     readable = F.col("problem").isNull()
-    rows = sheet_row_table(spark, lake_path)
     # Every task meets every service and year; regrouping avoids a small file for each.
-    kept = decoded.where(readable & passes_route_check("route")).hint("rebalance", *rows.partition_by)
+    rows = decoded.where(readable & passes_route_check("route")).hint("rebalance", *SERVICE_YEAR)
     run_together(
-        spark,
-        lambda: rows.overwrite(kept),
-        lambda: unreadable_table(spark, lake_path).overwrite(decoded.where(~readable)),
+        lake.spark,
+        lambda: lake.workbook_rows.overwrite(rows),
+        lambda: lake.unreadable_workbooks.overwrite(decoded.where(~readable)),
     )
 
 
@@ -72,7 +67,17 @@ def workbook_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the downloaded workbooks into a new lake and return the rows stored there."""
-    lake_path = new_folder(spark, "lake")
-    ingest_workbooks(read_workbooks(spark, data_dir), lake_path)
+    rows = _ingested_lake(spark, data_dir).workbook_rows.read().drop("source_file")
     # Every download has a service type, but a folder name cannot tell empty text from null.
-    return sheet_row_table(spark, lake_path).read().fillna({"service_type": ""})
+    return rows.fillna({"service_type": ""})
+
+
+def unreadable_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the downloaded workbooks into a new lake and list those to fetch again, and why."""
+    return _ingested_lake(spark, data_dir).unreadable_workbooks.read()
+
+
+def _ingested_lake(spark: SparkSession, data_dir: str) -> Lake:
+    lake = Lake(spark, new_folder(spark, "lake"))
+    ingest_workbooks(read_workbooks(spark, data_dir), lake)
+    return lake

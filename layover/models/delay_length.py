@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layover.datasets import road_rows
+from layover import datasets
 from layover.functions.clock import hour_of, is_valid_time
 from layover.operators.backfitting import AdditiveFit, fit_effects
 from layover.operators.cleaning import ROAD_ROW_KEY
@@ -29,7 +29,7 @@ def route_cause_effects(spark: SparkSession, data_dir: str, sweeps: int = 10) ->
 
     This compares routes fairly although one meets mostly detours and another mostly door faults.
     """
-    complete = road_rows(spark, data_dir).where(
+    complete = datasets.road_rows(spark, data_dir).where(
         F.expr("delay > 0 AND route IS NOT NULL AND cause IS NOT NULL")
         & is_valid_time(F.col("time_text"))
     )
@@ -64,7 +64,7 @@ def predict_delays(road: DataFrame, model: AdditiveFit) -> DataFrame:
 
 def delay_minutes_model(spark: SparkSession, data_dir: str, since: str = "2023-01-01") -> DataFrame:
     """Predicted beside actual delay for the road reports ``since`` a day, learnt from earlier."""
-    road, is_new = road_rows(spark, data_dir), F.col("date") >= F.lit(since).cast("date")
+    road, is_new = datasets.road_rows(spark, data_dir), F.col("date") >= F.lit(since).cast("date")
     return predict_delays(road.where(is_new), fit_delay_model(road.where(~is_new)))
 
 

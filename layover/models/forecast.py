@@ -7,7 +7,7 @@ learnt from the whole service. The level is an exponentially weighted mean, net
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from layover.datasets import road_rows
+from layover import datasets
 from layover.functions.measures import incidents
 from layover.operators.cleaning import ROUTE_KEY
 from layover.storage.scratch import checkpoint
@@ -18,6 +18,12 @@ HALF_LIFE_DAYS = 120
 MIN_HISTORY_DAYS = 28
 
 
+def daily_counts(road: DataFrame) -> DataFrame:
+    """The ``incidents`` of each route on each ``day`` that has any."""
+    dated = road.where("date IS NOT NULL AND route IS NOT NULL")
+    return dated.groupBy(*ROUTE_KEY, F.col("date").alias("day")).agg(incidents())
+
+
 def forecast_incidents(daily: DataFrame, start: str, days: int) -> DataFrame:
     """A ``forecast`` per route for ``days`` days from ``start``, from its earlier ``incidents``.
 
@@ -34,9 +40,10 @@ def forecast_incidents(daily: DataFrame, start: str, days: int) -> DataFrame:
             "exposure", F.sum(weight * F.col("pattern")).over(from_then_on)
         )
     )
+    seen = F.sum(weight * F.col("incidents"))
     levels = (
         history.groupBy(*ROUTE_KEY)
-        .agg(F.sum(weight * F.col("incidents")).alias("seen"), _watched_since(first_day).alias("day"))
+        .agg(seen.alias("seen"), _watched_since(first_day).alias("day"))
         .join(calendar, ["service_type", "day"])
         .select(*ROUTE_KEY, F.coalesce(F.try_divide("seen", "exposure"), F.lit(0.0)).alias("level"))
     )
@@ -51,12 +58,7 @@ def daily_incident_forecast(
     spark: SparkSession, data_dir: str, start: str = "2023-10-01", days: int = 28
 ) -> DataFrame:
     """Each route's forecast number of incidents for the days from ``start``, beside the actual."""
-    daily = checkpoint(
-        road_rows(spark, data_dir)
-        .where("date IS NOT NULL AND route IS NOT NULL")
-        .groupBy(*ROUTE_KEY, F.col("date").alias("day"))
-        .agg(incidents())
-    )
+    daily = checkpoint(daily_counts(datasets.road_rows(spark, data_dir)))
     outcomes = daily.where(F.col("day") >= F.lit(start).cast("date"))
     return (
         forecast_incidents(daily, start, days)
@@ -81,8 +83,9 @@ def _calendar_pattern(history: DataFrame, first_day: Column, last_day: Column) -
         of_part = mean.over(Window.partitionBy("service_type", part))
         return F.coalesce(of_part / mean.over(Window.partitionBy("service_type")), F.lit(1.0))
 
+    pattern = ratio(F.weekday("day")) * ratio(F.month("day"))
     return (
         every_day.join(totals, ["service_type", "day"], "left")
         .repartition("service_type")
-        .select("service_type", "day", (ratio(F.weekday("day")) * ratio(F.month("day"))).alias("pattern"))
+        .select("service_type", "day", pattern.alias("pattern"))
     )

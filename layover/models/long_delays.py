@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layover.datasets import subway_rows
+from layover import datasets
 from layover.storage.scratch import store
 
 LONG_DELAY = 10
@@ -60,7 +60,8 @@ def with_risk(subway: DataFrame, model: RiskModel) -> DataFrame:
 
 def long_delay_risk(spark: SparkSession, data_dir: str, since: str = "2023-01-01") -> DataFrame:
     """The risk of a long delay for each subway report ``since`` a day, learnt from earlier ones."""
-    subway, is_new = subway_rows(spark, data_dir), F.col("date") >= F.lit(since).cast("date")
+    subway = datasets.subway_rows(spark, data_dir)
+    is_new = F.col("date") >= F.lit(since).cast("date")
     return with_risk(subway.where(is_new), fit_risk_model(subway.where(~is_new))).select(
         F.col("date").alias("Date"),
         F.col("time_text").alias("Time"),

@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layover.datasets import road_rows
+from layover import datasets
 from layover.functions.clock import hour_of, is_valid_time
 from layover.functions.measures import incidents
 from layover.operators.cleaning import ROUTE_KEY
@@ -63,4 +63,5 @@ def cluster_profiles(profiles: DataFrame, clusters: int) -> DataFrame:
 
 def route_profile_clusters(spark: SparkSession, data_dir: str, clusters: int = 4) -> DataFrame:
     """Each route's peak hour, its cluster of routes with a like day, and how typical it is."""
-    return cluster_profiles(hourly_profiles(road_rows(spark, data_dir)), clusters).drop("shares")
+    profiles = hourly_profiles(datasets.road_rows(spark, data_dir))
+    return cluster_profiles(profiles, clusters).drop("shares")

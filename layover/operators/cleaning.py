@@ -66,6 +66,16 @@ def to_reports(feeds: Feeds) -> DataFrame:
     return clean(raw_rows(feeds).where(passes_route_check()))
 
 
+def stored_reports(rows: DataFrame) -> DataFrame:
+    """The rows of a table in ``REPORT_SCHEMA`` as reports, so that any analysis can run on them."""
+    return rows.withColumn("place_text", F.col("place"))
+
+
+def of_service(reports: DataFrame, *services: Service) -> DataFrame:
+    """The reports of some services. The other services' feeds or folders are then not read."""
+    return reports.where(F.col("service_type").isin([service.name for service in services]))
+
+
 def with_minute(reports: DataFrame) -> DataFrame:
     """The reports that have a date and a valid time, with their ``minute`` on the minute axis."""
     date, time = F.col("date"), F.col("time_text")
@@ -83,9 +93,10 @@ def _by_role(feed: DataFrame, service: Service) -> DataFrame:
     if service.route_column:
         stored["row_index"] = "row_index"
     wanted = {**ROLES, "row_index": "bigint"}
+    sources = {role: stored.get(role, f"CAST(NULL AS {kind})") for role, kind in wanted.items()}
     return feed.selectExpr(
         f"'{service.name}' AS service_type",
-        *(f"{stored.get(role, f'CAST(NULL AS {kind})')} AS {role}" for role, kind in wanted.items()),
+        *(f"{source} AS {role}" for role, source in sources.items()),
         "source_file",
         "published_at",
     )

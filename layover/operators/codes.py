@@ -3,10 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from layover.operators.cleaning import to_reports
-from layover.operators.combine import union_all
+from layover.operators.cleaning import of_service
 from layover.sources.services import ROAD_SERVICES, SUBWAY
-from layover.sources.tables import Feeds
 
 # The code sheet holds two lists side by side: the columns of each list's code and description,
 # and the heading of the first list, which recurs among the data.
@@ -41,8 +39,7 @@ def describe_codes(subway_reports: DataFrame, codes: DataFrame) -> DataFrame:
     return subway_reports.join(codes, F.col("cause") == F.col("Delay_Code"))
 
 
-def to_warehouse_rows(feeds: Feeds, codes: DataFrame) -> DataFrame:
+def to_warehouse_rows(reports: DataFrame, codes: DataFrame) -> DataFrame:
     """The reports as the warehouse counts them: road reports, and described subway reports."""
-    road = to_reports({service: feeds[service] for service in ROAD_SERVICES})
-    subway = describe_codes(to_reports({SUBWAY: feeds[SUBWAY]}), codes)
-    return union_all([road, subway.drop(*codes.columns)])
+    subway = describe_codes(of_service(reports, SUBWAY), codes)
+    return of_service(reports, *ROAD_SERVICES).unionByName(subway.drop(*codes.columns))

@@ -40,6 +40,20 @@ def chain_spans(spans: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
     )
 
 
+def shared_spells(events: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
+    """Each ``slot`` of the spells that hold several events, with the number of its ``spell``.
+
+    A spell is numbered after its first slot. An event whose slot is not listed is a spell alone.
+    """
+    next_first = F.lead("first").over(Window.partitionBy(*keys).orderBy("first"))
+    spans = slot_spans(events, keys, gap, F.count("*").alias("events"))
+    return (
+        chain_spans(spans.withColumn("goes_on", next_first - F.col("last") <= gap), keys, gap)
+        .where("events > 1 OR spell < first OR goes_on")
+        .select(*keys, "slot", slot_of(F.col("spell"), gap + 1).alias("spell"))
+    )
+
+
 def with_spell(events: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
     """Give each event a ``spell`` number, equal within a key for events of the same spell.
 

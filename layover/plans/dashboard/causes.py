@@ -3,17 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layover.datasets import coded_rows, road_rows
+from layover import datasets
 from layover.functions.measures import delay_summary
 from layover.storage.scratch import checkpoint
 
 
-def root_cause_incident(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, minutes and share of its service's delay for each kind of road incident."""
+def delay_by_incident(road: DataFrame) -> DataFrame:
+    """Each service's delay by kind of incident, with the kind's share of the service's minutes."""
     causes = checkpoint(
-        road_rows(spark, data_dir)
-        .groupBy("service_type", F.col("cause").alias("Incident"))
-        .agg(*delay_summary())
+        road.groupBy("service_type", F.col("cause").alias("Incident")).agg(*delay_summary())
     )
     one_row_per_service = causes.groupBy("service_type").agg(F.sum("delay_minutes").alias("total"))
     return (
@@ -23,7 +21,16 @@ def root_cause_incident(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def delay_by_code(coded: DataFrame) -> DataFrame:
+    """The delay of described subway reports by code and description."""
+    return coded.groupBy("Delay_Code", "Code_Description").agg(*delay_summary())
+
+
+def root_cause_incident(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Root causes of road delay: count, minutes and share of each kind of incident."""
+    return delay_by_incident(datasets.road_rows(spark, data_dir))
+
+
 def root_cause_code(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count and minutes of each subway delay code under each of its descriptions."""
-    rows = coded_rows(spark, data_dir)
-    return rows.groupBy("Delay_Code", "Code_Description").agg(*delay_summary())
+    """Root causes of subway delay: count and minutes of each code under each description."""
+    return delay_by_code(datasets.coded_rows(spark, data_dir))

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from layover.datasets import coded_rows, road_rows
-from layover.functions.labels import with_region
+from layover import datasets
+from layover.functions.labels import REGION_SUFFIX, with_region
 from layover.functions.measures import delay_minutes, incidents
 from layover.operators.cleaning import has_place
 from layover.operators.place_totals import totals_by_place
@@ -16,19 +16,23 @@ from layover.storage.scratch import checkpoint
 BLOCKS_PER_DOUBLING = 64
 
 
-def hotspot_locations(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
-    """The road locations with the most minutes of delay, bus and streetcar together."""
-    totals = _place_totals(road_rows(spark, data_dir))
-    return _worst(totals.withColumn("place", with_region(F.col("place"))), "Location", top)
+def worst_places(reports: DataFrame, top: int = 10, suffix: str = "") -> DataFrame:
+    """The ``top`` places by minutes of delay, ranked; ties go by the name with its ``suffix``.
 
-
-def hotspot_stations(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
-    """The subway stations with the most minutes of delay, as the warehouse counts them."""
-    return _worst(_place_totals(coded_rows(spark, data_dir)), "Station", top)
+    Each task keeps its own top rows, so the numbering window sees no more than ``top``.
+    """
+    order = [F.desc_nulls_last("delay_minutes"), "place"]
+    return (
+        totals_by_place(reports.where(has_place()), incidents(), delay_minutes())
+        .withColumn("place", with_region(F.col("place"), suffix))
+        .orderBy(order)
+        .limit(top)
+        .select(F.row_number().over(Window.orderBy(order)).alias("rank"), "*")
+    )
 
 
-def location_heat_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every road location with its minutes, its rank, and the share of all delay down to it.
+def weigh_locations(road: DataFrame, suffix: str = REGION_SUFFIX) -> DataFrame:
+    """Every location with its positive minutes, its rank, and the share of all delay down to it.
 
     Rank and share depend only on a location's minutes, so they are worked out once per distinct
     total and joined back. The locations themselves are never put in one order.
@@ -38,10 +42,9 @@ def location_heat_map(spark: SparkSession, data_dir: str) -> DataFrame:
         for service in ROAD_SERVICES
     ]
     minutes = F.sum(F.greatest("delay", F.lit(0))).alias("delay_minutes")
-    located = road_rows(spark, data_dir).where(has_place())
-    locations = checkpoint(totals_by_place(located, *counts, minutes))
+    locations = checkpoint(totals_by_place(road.where(has_place()), *counts, minutes))
     return locations.join(_standings(locations), "delay_minutes").select(
-        with_region(F.col("place")).alias("Location"),
+        with_region(F.col("place"), suffix).alias("Location"),
         "bus_incidents",
         "streetcar_incidents",
         "delay_minutes",
@@ -50,23 +53,20 @@ def location_heat_map(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _place_totals(rows: DataFrame) -> DataFrame:
-    return totals_by_place(rows.where(has_place()), incidents(), delay_minutes())
+def hotspot_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten road locations with the most minutes of delay, bus and streetcar together."""
+    worst = worst_places(datasets.road_rows(spark, data_dir), suffix=REGION_SUFFIX)
+    return worst.withColumnRenamed("place", "Location")
 
 
-def _worst(totals: DataFrame, title: str, top: int) -> DataFrame:
-    """Each task keeps its own top rows, so the numbering window sees no more than ``top``."""
-    order = [F.desc_nulls_last("delay_minutes"), "place"]
-    return (
-        totals.orderBy(order)
-        .limit(top)
-        .select(
-            F.row_number().over(Window.orderBy(order)).alias("rank"),
-            F.col("place").alias(title),
-            "incidents",
-            "delay_minutes",
-        )
-    )
+def hotspot_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten subway stations with the most minutes of delay, as the warehouse counts them."""
+    return worst_places(datasets.coded_rows(spark, data_dir)).withColumnRenamed("place", "Station")
+
+
+def location_heat_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The heat map's data: each road location's weight and rank, and how concentrated delay is."""
+    return weigh_locations(datasets.road_rows(spark, data_dir))
 
 
 def _standings(locations: DataFrame) -> DataFrame:

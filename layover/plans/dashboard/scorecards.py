@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layover.datasets import coded_rows, road_rows, warehouse_rows
+from layover import datasets
 from layover.functions.labels import UNKNOWN, delay_band, heading, line_name
 from layover.functions.measures import delay_minutes, delay_summary, incidents, known_vehicle
 from layover.operators.cleaning import ROUTE_KEY
@@ -17,49 +17,38 @@ FILTER_TOTALS_SCHEMA = (
 )
 
 
-def route_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A scorecard for every bus and streetcar route."""
-    return (
-        road_rows(spark, data_dir)
-        .groupBy(*ROUTE_KEY)
-        .agg(
-            *delay_summary(),
-            F.max("delay").alias("max_delay"),
-            F.sum("gap").alias("gap_minutes"),
-            F.count_distinct(known_vehicle()).alias("vehicles"),
-        )
+def delay_by_route(road: DataFrame) -> DataFrame:
+    """Each route's delays, gaps and distinct vehicles; route numbers too large form one group."""
+    return road.groupBy(*ROUTE_KEY).agg(
+        *delay_summary(),
+        F.max("delay").alias("max_delay"),
+        F.sum("gap").alias("gap_minutes"),
+        F.count_distinct(known_vehicle()).alias("vehicles"),
     )
 
 
-def line_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A scorecard for every subway line, under its display name."""
-    return (
-        coded_rows(spark, data_dir)
-        .groupBy(line_name(F.col("line")).alias("Line"))
-        .agg(
-            *delay_summary(),
-            F.sum("gap").alias("gap_minutes"),
-            F.count_if(F.col("delay") > 0).alias("delaying_incidents"),
-        )
+def delay_by_line(subway: DataFrame) -> DataFrame:
+    """Each line's delays and gaps under its display name, and how many reports held it up."""
+    return subway.groupBy(line_name(F.col("line")).alias("Line")).agg(
+        *delay_summary(),
+        F.sum("gap").alias("gap_minutes"),
+        F.count_if(F.col("delay") > 0).alias("delaying_incidents"),
     )
 
 
-def direction_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each service's delay by direction of travel, however the direction was spelt."""
-    return (
-        warehouse_rows(spark, data_dir)
-        .groupBy("service_type", heading(F.col("direction")).alias("heading"))
-        .agg(*delay_summary())
-    )
+def delay_by_heading(reports: DataFrame) -> DataFrame:
+    """Each service's delay by N, S, E, W, B (both ways) or unknown."""
+    direction = heading(F.col("direction")).alias("heading")
+    return reports.groupBy("service_type", direction).agg(*delay_summary())
 
 
-def store_filter_totals(rows: DataFrame, path: str) -> DataFrame:
+def store_filter_totals(reports: DataFrame, path: str) -> DataFrame:
     """Overwrite the table of totals for every filter setting, ``all`` meaning no filter.
 
-    Rows are first reduced to days, so that the cube multiplies a calendar and not the data.
+    Reports are first reduced to days, so that the cube multiplies a calendar and not the data.
     """
     days = (
-        rows.groupBy("service_type", "date", delay_band(F.col("delay")).alias("delay_band"))
+        reports.groupBy("service_type", "date", delay_band(F.col("delay")).alias("delay_band"))
         .agg(incidents(), delay_minutes())
         .withColumn("year", F.coalesce(F.year("date").cast("string"), F.lit(UNKNOWN)))
     )
@@ -68,11 +57,27 @@ def store_filter_totals(rows: DataFrame, path: str) -> DataFrame:
         F.sum("delay_minutes").alias("delay_minutes"),
         F.count_distinct("date").alias("active_days"),
     )
-    table = Table(rows.sparkSession, path, FILTER_TOTALS_SCHEMA)
+    table = Table(reports.sparkSession, path, FILTER_TOTALS_SCHEMA)
     table.overwrite(totals.fillna("all", FILTERS))
     return table.read()
 
 
+def route_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A scorecard for every bus and streetcar route."""
+    return delay_by_route(datasets.road_rows(spark, data_dir))
+
+
+def line_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A scorecard for every subway line, as the warehouse counts it."""
+    return delay_by_line(datasets.coded_rows(spark, data_dir))
+
+
+def direction_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each service's delay by direction of travel, however the direction was spelt."""
+    return delay_by_heading(datasets.warehouse_rows(spark, data_dir))
+
+
 def dashboard_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the totals by service, year and length of delay, at all eight levels."""
-    return store_filter_totals(warehouse_rows(spark, data_dir), new_folder(spark, "totals"))
+    rows = datasets.warehouse_rows(spark, data_dir)
+    return store_filter_totals(rows, new_folder(spark, "totals"))

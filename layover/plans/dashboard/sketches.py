@@ -1,40 +1,47 @@
 """Estimates from summaries whose size does not depend on the amount of data."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layover.datasets import reports, warehouse_rows
+from layover import datasets
 from layover.functions.clock import month_of
 from layover.functions.measures import incidents, known_vehicle
 from layover.operators.cleaning import has_place
 from layover.storage.scratch import new_folder
 from layover.storage.table import Table
 
+QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A quantile's rank is off by at most one in this many rows.
 QUANTILE_ACCURACY = 5_000
+
 # A distinct-count sketch has 2**14 buckets: at most 16 KB, and a standard error of 0.8%.
 SKETCH_BITS = 14
 REACH_SCHEMA = "service_type string, month date, incidents bigint, places binary, vehicles binary"
 
+# A frequent-items sketch that tracks k items overcounts by less than 3 / k of all rows. This many
+# for each place that can be frequent keeps the error under an eighth of the threshold.
+TRACKED_PER_FREQUENT_PLACE = 24
+# The tasks' sketches are merged in this many groups first, so that no task has to merge them all.
+MERGE_GROUPS = 512
 
-def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated median, 90th and 99th percentile of the real delays per service and month."""
-    quantiles = F.percentile_approx("delay", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
+
+def monthly_quantiles(reports: DataFrame) -> DataFrame:
+    """Per service and month, the number of delays above 0 and estimates of their quantiles."""
+    estimates = F.percentile_approx("delay", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
-        warehouse_rows(spark, data_dir)
-        .where("date IS NOT NULL AND delay > 0")
+        reports.where("date IS NOT NULL AND delay > 0")
         .groupBy("service_type", month_of(F.col("date")).alias("month"))
-        .agg(incidents(), *(quantiles[at].alias(name) for at, name in enumerate(["p50", "p90", "p99"])))
+        .agg(incidents(), *(estimates[at].alias(name) for at, name in enumerate(QUANTILES)))
     )
 
 
-def store_reach_sketches(rows: DataFrame, path: str) -> DataFrame:
+def store_reach_sketches(reports: DataFrame, path: str) -> DataFrame:
     """Overwrite the table of one place sketch and one vehicle sketch per service and month."""
     # Sketches skip empty text, which is a place like any other here; its hash is not skipped.
     place = F.when(has_place(), F.xxhash64("place"))
-    table = Table(rows.sparkSession, path, REACH_SCHEMA)
+    table = Table(reports.sparkSession, path, REACH_SCHEMA)
     table.overwrite(
-        rows.where("date IS NOT NULL")
+        reports.where("date IS NOT NULL")
         .groupBy("service_type", month_of(F.col("date")).alias("month"))
         .agg(
             incidents(),
@@ -51,34 +58,48 @@ def reach_by_period(sketches: DataFrame) -> DataFrame:
     def distinct(sketch: str) -> Column:
         return F.hll_sketch_estimate(F.hll_union_agg(sketch)).alias(sketch)
 
-    periods = F.array(F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy"), F.lit("all"))
+    periods = [F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy"), F.lit("all")]
     return (
-        sketches.withColumn("period", F.explode(periods))
+        sketches.withColumn("period", F.explode(F.array(*periods)))
         .groupBy("service_type", "period")
         .agg(F.sum("incidents").alias("incidents"), distinct("places"), distinct("vehicles"))
     )
 
 
-def approx_distinct_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many different places and vehicles had delays, per month, year and overall."""
-    return reach_by_period(store_reach_sketches(reports(spark, data_dir), new_folder(spark, "reach")))
+def frequent_places(reports: DataFrame, one_in: int = 500) -> DataFrame:
+    """The places named by at least one report in ``one_in``, from one pass in bounded memory.
 
-
-def approx_frequent_locations(spark: SparkSession, data_dir: str, one_in: int = 500) -> DataFrame:
-    """The places named by at least one report in ``one_in``, without counting the long tail.
-
-    A first pass keeps ``2 * one_in`` counters per task (Karp, Shenker and Papadimitriou, 2003),
-    and cannot miss a frequent place. A second pass counts those candidates exactly, and all other
-    places as one. Nothing broadcast, shuffled or summed in one task outgrows that many rows.
+    Counts are upper bounds, so no frequent place is missed; one just short of it may be included.
     """
-    places = reports(spark, data_dir).where(has_place()).select("place")
-    candidates = places.freqItems(["place"], 1 / (2 * one_in)).select(
-        F.explode("place_freqItems").alias("candidate")
-    )
+    tracked = TRACKED_PER_FREQUENT_PLACE * one_in
+    total = F.col("total_reports")
     return (
-        places.join(F.broadcast(candidates), F.col("place") == F.col("candidate"), "left")
-        .groupBy(F.col("candidate").alias("place"))
-        .agg(incidents())
-        .withColumn("total_reports", F.sum("incidents").over(Window.partitionBy()))
-        .where(F.col("place").isNotNull() & (F.col("incidents") * one_in >= F.col("total_reports")))
+        reports.where(has_place())
+        .select("place", (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group"))
+        .groupBy("merge_group")
+        .agg(F.expr(f"approx_top_k_accumulate(place, {tracked}) AS sketch"), incidents())
+        .groupBy(F.lit("all"))
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
+            F.sum("incidents").alias("total_reports"),
+        )
+        .select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {2 * one_in})")), total)
+        .toDF("place", "incidents", "total_reports")
+        .where(F.col("incidents") * one_in >= total)
     )
+
+
+def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile of the real delays per service and month."""
+    return monthly_quantiles(datasets.warehouse_rows(spark, data_dir))
+
+
+def approx_distinct_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About how many different places and vehicles had delays, per month, year and overall."""
+    reports = datasets.reports(spark, data_dir)
+    return reach_by_period(store_reach_sketches(reports, new_folder(spark, "reach")))
+
+
+def approx_frequent_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most often reported places of all services, without counting the long tail."""
+    return frequent_places(datasets.reports(spark, data_dir))

@@ -3,27 +3,34 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from layover.datasets import warehouse_rows
+from layover import datasets
 from layover.functions.clock import hour_of, month_number, month_of
 from layover.functions.measures import delay_summary
 
 
-def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each service's incidents and minutes by month, and the change from the month just before."""
-    month_before = (
-        Window.partitionBy("service_type").orderBy(month_number(F.col("month"))).rangeBetween(-1, -1)
-    )
+def delay_by_month(reports: DataFrame) -> DataFrame:
+    """Each service's delay by month; the change is null after a month without reports."""
+    months = Window.partitionBy("service_type").orderBy(month_number(F.col("month")))
     minutes = F.col("delay_minutes")
     return (
-        warehouse_rows(spark, data_dir)
-        .where("date IS NOT NULL")
+        reports.where("date IS NOT NULL")
         .groupBy("service_type", month_of(F.col("date")).alias("month"))
         .agg(*delay_summary())
-        .withColumn("minutes_change", minutes - F.first(minutes).over(month_before))
+        .withColumn("minutes_change", minutes - F.first(minutes).over(months.rangeBetween(-1, -1)))
     )
 
 
-def weekday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_by_weekday_and_hour(reports: DataFrame) -> DataFrame:
     """Each service's delay by recorded weekday and by hour; an invalid time has a null hour."""
     day, hour = F.col("day_name").alias("Day"), hour_of(F.col("time_text")).alias("hour")
-    return warehouse_rows(spark, data_dir).groupBy("service_type", day, hour).agg(*delay_summary())
+    return reports.groupBy("service_type", day, hour).agg(*delay_summary())
+
+
+def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each service's incidents and minutes by month, and the change from the month just before."""
+    return delay_by_month(datasets.warehouse_rows(spark, data_dir))
+
+
+def weekday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When in the week each service is delayed, across both clock formats."""
+    return delay_by_weekday_and_hour(datasets.warehouse_rows(spark, data_dir))

@@ -1,21 +1,23 @@
 """Disruptions on the road, on one route and across routes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layover.datasets import road_rows
+from layover import datasets
 from layover.functions.clock import moment_at
 from layover.functions.measures import delay_minutes_or_zero, incidents
 from layover.operators.cleaning import ROAD_ROW_KEY, ROUTE_KEY, with_minute
 from layover.operators.components import connected_components
-from layover.operators.spells import with_spell
-from layover.storage.scratch import checkpoint
+from layover.operators.spells import shared_spells, slot, with_spell
+from layover.sources.services import STREETCAR
+from layover.storage.parallel import run_together
+from layover.storage.scratch import store
 
 
-def route_disruption_episodes(spark: SparkSession, data_dir: str, gap: int = 30) -> DataFrame:
+def route_episodes(road: DataFrame, gap: int = 30) -> DataFrame:
     """Each run of reports on a route that follow one another within ``gap`` minutes."""
     return (
-        with_spell(_timed_rows(spark, data_dir), ROUTE_KEY, gap)
+        with_spell(_timed(road), ROUTE_KEY, gap)
         .groupBy(*ROUTE_KEY, "spell")
         .agg(
             moment_at(F.min("minute")).alias("started_at"),
@@ -28,45 +30,79 @@ def route_disruption_episodes(spark: SparkSession, data_dir: str, gap: int = 30)
     )
 
 
-def network_disruption_clusters(spark: SparkSession, data_dir: str, gap: int = 10) -> DataFrame:
-    """Disruptions that spread over several routes, each named after its first report.
+def cross_route_clusters(road: DataFrame, gap: int = 10) -> DataFrame:
+    """The clusters of reports that span several routes, each named after its first report.
 
     Reports within ``gap`` minutes are linked if they share a route or a place, and a cluster is
     all that such links connect. Pairs of reports are never formed: each spell on a route is one
-    node, and each spell at a place ties together the nodes that pass through it.
+    node, and each spell at a place ties together the nodes that pass through it. Most reports are
+    alone at their place and time, and never enter the graph.
     """
-    rows = checkpoint(
-        with_spell(_timed_rows(spark, data_dir), ROUTE_KEY, gap).select(
-            F.struct(*ROUTE_KEY, "spell").alias("node"), *ROAD_ROW_KEY, "minute", "place", "delay"
-        )
+    rows = store(
+        _timed(road).select(_route_id(), slot(gap), "place", "minute", "delay", *ROAD_ROW_KEY),
+        "timed-reports",
+    )
+    on_routes, at_places = run_together(
+        road.sparkSession,
+        lambda: store(shared_spells(rows, ["route_id"], gap), "route-spells"),
+        lambda: store(shared_spells(rows.dropna(subset="place"), ["place"], gap), "place-spells"),
+    )
+    components = connected_components(_links_at_places(rows, on_routes, at_places))
+    cluster_slots = (
+        components.select("node.*", "component")
+        .join(on_routes, ["route_id", "spell"], "left")
+        .select("route_id", F.coalesce("slot", "spell").alias("slot"), "component")
     )
     first_report = F.min(F.struct("minute", *ROAD_ROW_KEY))
     return (
-        rows.join(connected_components(_links_at_places(rows, gap)), "node")
+        rows.join(store(cluster_slots, "cluster-slots"), ["route_id", "slot"])
         .groupBy("component")
         .agg(
             *(first_report[column].alias(column) for column in ROAD_ROW_KEY),
             moment_at(F.min("minute")).alias("started_at"),
             moment_at(F.max("minute")).alias("ended_at"),
             incidents(),
-            F.count_distinct("service_type", "node.route").alias("routes"),
+            F.count_distinct("route_id").alias("routes"),
             delay_minutes_or_zero(),
         )
-        .where("routes > 1")
         .drop("component")
     )
 
 
-def _links_at_places(rows: DataFrame, gap: int) -> DataFrame:
-    located = rows.where("place IS NOT NULL").select("node", "place", "minute")
-    visits = with_spell(located, ["place"], gap)
-    meetings = (
-        visits.groupBy("place", "spell")
-        .agg(F.min("node").alias("other"), F.max("node").alias("greatest"))
-        .where("other <> greatest")
+def route_disruption_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Single disruptions of a route: its reports grouped wherever at most 30 minutes apart."""
+    return route_episodes(datasets.road_rows(spark, data_dir))
+
+
+def network_disruption_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Disruptions that spread over several routes through the places that they share."""
+    return cross_route_clusters(datasets.road_rows(spark, data_dir))
+
+
+def _links_at_places(rows: DataFrame, on_routes: DataFrame, at_places: DataFrame) -> DataFrame:
+    """Link each node of a spell at a place to the least one there.
+
+    If all its reports are on one route they are also in one spell of it, so every component of
+    these links spans several routes.
+    """
+    node = F.struct("route_id", F.coalesce("spell", "slot").alias("spell"))
+    visits = store(
+        rows.join(at_places.withColumnRenamed("spell", "meeting"), ["place", "slot"])
+        .select("place", "meeting", "route_id", "slot")
+        .distinct()
+        .join(on_routes, ["route_id", "slot"], "left")
+        .select("place", "meeting", node.alias("node")),
+        "visits",
     )
-    return visits.join(meetings, ["place", "spell"]).where("node <> other").select("node", "other").distinct()
+    hosts = visits.groupBy("place", "meeting").agg(F.min("node").alias("other"))
+    return visits.join(hosts, ["place", "meeting"]).where("node <> other")
+
+
+def _route_id() -> Column:
+    """Service and route in one number, which is cheaper to shuffle and compare than both."""
+    is_streetcar = F.col("service_type") == STREETCAR.name
+    return (F.col("route").cast("bigint") * 2 + is_streetcar.cast("int")).alias("route_id")
 
 
-def _timed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_minute(road_rows(spark, data_dir).where("route IS NOT NULL"))
+def _timed(road: DataFrame) -> DataFrame:
+    return with_minute(road.where("route IS NOT NULL"))

@@ -3,92 +3,115 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layover.datasets import road_rows, subway_rows
+from layover import datasets
 from layover.functions.clock import MINUTES_PER_HOUR, MINUTES_PER_WEEK, slot_of
-from layover.functions.measures import delay_minutes_or_zero, incidents, sum_or_zero
+from layover.functions.measures import sum_or_zero
 from layover.operators.cleaning import has_place, with_minute
 from layover.operators.running import with_running_totals
+from layover.storage.scratch import checkpoint, store
 
+# A station's timeline is summed in blocks of this length, each at most 40,320 minutes.
+BLOCK_MINUTES = 4 * MINUTES_PER_WEEK
 # The hours that a report can reach within 60 minutes, by their distance from its own.
 NEARBY_HOURS = {"previous": -1, "current": 0, "next": 1}
 
 
-def station_disrupted_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long each station was disrupted, counting overlaps once, and the most delays at a time.
+def disrupted_time(subway: DataFrame) -> DataFrame:
+    """Per station the minutes reported, the minutes that any delay covered, and the most at once.
 
     Delays begun less delays ended so far is the number under way. The station is disrupted from
-    each minute at which that number leaves 0 to the next at which it returns there. The running
-    totals are kept per week of at most 10,080 minutes, and a long delay is still only two events.
+    each minute at which that number leaves 0 to the next at which it returns there. However long
+    a delay is, it is only two events.
     """
-    minute = F.col("minute")
-    start = F.struct(minute, F.lit(1).alias("begins"), F.lit(0).alias("ends"))
-    end = F.struct((minute + F.col("delay")).alias("minute"), F.lit(0).alias("begins"), F.lit(1).alias("ends"))
-    changes = (
-        with_minute(subway_rows(spark, data_dir).where(has_place()).where("delay > 0"))
+    minute, rise, under_way = F.col("minute"), F.col("rise"), F.col("under_way")
+    start = F.expr("struct(minute, 1 AS rise, 1 AS begun, delay)")
+    end = F.expr("struct(minute + delay AS minute, -1 AS rise, 0 AS begun, 0 AS delay)")
+    changes = checkpoint(
+        with_minute(subway.where(has_place()).where("delay > 0"))
         .select("place", F.inline(F.array(start, end)))
         .groupBy("place", "minute")
-        .agg(F.sum("begins").alias("begins"), F.sum("ends").alias("ends"))
+        .agg(*(F.sum(figure).alias(figure) for figure in ("rise", "begun", "delay")))
     )
     timeline = with_running_totals(
         changes,
         keys=["place"],
         order=minute,
-        block=slot_of(minute, MINUTES_PER_WEEK),
-        totals={"begun": "begins", "ended": "ends"},
+        block=slot_of(minute, BLOCK_MINUTES),
+        totals={"under_way": "rise"},
     )
-    rise = F.col("begins") - F.col("ends")
-    under_way = F.col("begun") - F.col("ended")
     turning_point = F.when(under_way == 0, minute).when(under_way == rise, -minute)
     return timeline.groupBy(F.col("place").alias("Station")).agg(
-        F.sum("begins").alias("incidents"),
-        F.sum(-rise.cast("decimal(19)") * minute).cast("bigint").alias("reported_minutes"),
+        F.sum("begun").alias("incidents"),
+        F.sum("delay").alias("reported_minutes"),
         F.sum(turning_point).alias("disrupted_minutes"),
         F.max(under_way).alias("peak_concurrent"),
     )
 
 
-def subway_knock_on(spark: SparkSession, data_dir: str, min_delay: int = 10) -> DataFrame:
-    """Road incidents at a station in the hour after its stoppages, against the hour before.
+def knock_on(subway: DataFrame, road: DataFrame, min_delay: int = 10) -> DataFrame:
+    """Per station its stoppages, and their pairs with road reports there within the hour.
 
-    A stoppage is a minute at which a delay of ``min_delay`` or more began there. The stoppages of
-    a clock hour are kept as 60 bits, so a road report finds all that lie within an hour of it by
+    A stoppage is a minute at which a delay of ``min_delay`` or more began. The stoppages of a
+    clock hour are kept as 60 bits, so a road report finds all that lie within an hour of it by
     counting bits in the single row that it joins. Pairs are counted but never formed.
     """
-    hour = slot_of(F.col("minute"), MINUTES_PER_HOUR).alias("hour")
-    own_bit = F.expr(f"shiftleft(1L, int(pmod(minute, {MINUTES_PER_HOUR})))")
-    stoppages = (
-        with_minute(subway_rows(spark, data_dir).where(has_place() & (F.col("delay") >= min_delay)))
-        .select("place", hour, own_bit.alias("bit"))
-        .withColumn("distance", F.explode(F.lit(list(NEARBY_HOURS.values()))))
-        .groupBy("place", (F.col("hour") - F.col("distance")).alias("hour"))
-        .agg(
-            *(
-                F.bit_or(F.when(F.col("distance") == distance, F.col("bit")).otherwise(0)).alias(name)
-                for name, distance in NEARBY_HOURS.items()
-            )
+    stoppages = store(_stoppage_bits(subway.where(F.col("delay") >= min_delay)), "stoppages")
+    followed, preceded = _bits_across("previous", "current"), _bits_across("current", "next")
+    pairs = (
+        _by_hour(road)
+        .withColumn("elapsed", F.col("bit") * 2 - 1)
+        .join(stoppages, ["place", "hour"])
+        .select(
+            "place",
+            followed.alias("road_after"),
+            preceded.alias("road_before"),
+            (followed * F.col("delay")).alias("minutes_after"),
         )
     )
-    road = (
-        with_minute(road_rows(spark, data_dir).where(has_place()))
-        .groupBy("place", "minute")
-        .agg(incidents(), delay_minutes_or_zero())
-        .select("*", hour, (own_bit * 2 - 1).alias("elapsed"))
+    own = stoppages.select("place", F.bit_count("current").alias("stoppages"))
+    addends = own.unionByName(pairs, allowMissingColumns=True)
+    return addends.groupBy(F.col("place").alias("Station")).agg(
+        *(sum_or_zero(figure).alias(figure) for figure in addends.columns[1:])
     )
 
-    def stoppages_across(first_hour: str, second_hour: str) -> Column:
-        """Those after the report's minute of the first hour, up to its minute of the second."""
-        return F.expr(f"bit_count({first_hour} & ~elapsed) + bit_count({second_hour} & elapsed)")
 
-    followed, preceded = stoppages_across("previous", "current"), stoppages_across("current", "next")
-    pairs = road.join(stoppages, ["place", "hour"]).select(
+def station_disrupted_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each station was disrupted, counting overlaps once, and the most delays at once."""
+    return disrupted_time(datasets.subway_rows(spark, data_dir))
+
+
+def subway_knock_on(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Road incidents at a station in the hour after its long delays, against the hour before."""
+    return knock_on(datasets.subway_rows(spark, data_dir), datasets.road_rows(spark, data_dir))
+
+
+def _by_hour(reports: DataFrame) -> DataFrame:
+    """Located reports with their clock ``hour``, and their minute in it as a single ``bit``."""
+    return with_minute(reports.where(has_place())).select(
         "place",
-        (followed * F.col("incidents")).alias("road_after"),
-        (preceded * F.col("incidents")).alias("road_before"),
-        (followed * F.col("delay_minutes")).alias("minutes_after"),
+        "delay",
+        slot_of(F.col("minute"), MINUTES_PER_HOUR).alias("hour"),
+        F.expr(f"shiftleft(1L, int(pmod(minute, {MINUTES_PER_HOUR}))) AS bit"),
     )
-    addends = stoppages.select("place", F.bit_count("current").alias("stoppages")).unionByName(
-        pairs, allowMissingColumns=True
-    )
-    return addends.groupBy(F.col("place").alias("Station")).agg(
-        *(sum_or_zero(figure).alias(figure) for figure in addends.columns[1:])
+
+
+def _stoppage_bits(long_delays: DataFrame) -> DataFrame:
+    """For each place and hour near a stoppage, the stoppages of each of the ``NEARBY_HOURS``."""
+    distance = F.col("distance")
+    return (
+        _by_hour(long_delays)
+        .withColumn("distance", F.explode(F.lit(list(NEARBY_HOURS.values()))))
+        .groupBy("place", (F.col("hour") - distance).alias("hour"))
+        .agg(
+            *(
+                F.bit_or(F.when(distance == hours, F.col("bit")).otherwise(0)).alias(name)
+                for name, hours in NEARBY_HOURS.items()
+            )
+        )
     )
+
+
+def _bits_across(first_hour: str, second_hour: str) -> Column:
+    """The stoppages after the report's minute of one hour, up to its minute of the next."""
+    count = F.expr(f"bit_count({first_hour} & ~elapsed) + bit_count({second_hour} & elapsed)")
+    return count.cast("bigint")

@@ -74,7 +74,8 @@ def _street_estimates(locations: DataFrame, known: DataFrame) -> DataFrame:
     def streets(key: str) -> Column:
         return F.explode(F.split(key, " and ")).alias("street")
 
-    centres = known.select(streets("key"), "point.*").groupBy("street").agg(_centre().alias("point"))
+    on_streets = known.select(streets("key"), "point.*")
+    centres = on_streets.groupBy("street").agg(_centre().alias("point"))
     return (
         locations.select("resolved")
         .distinct()

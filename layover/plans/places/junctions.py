@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layover.datasets import reports, road_rows
+from layover import datasets
 from layover.functions.measures import delay_minutes_or_zero, incidents, sum_or_zero
 from layover.functions.places import streets_of
 from layover.functions.text import evaluated_once, is_blank
@@ -12,12 +12,11 @@ from layover.operators.place_totals import totals_by_place
 from layover.sources.services import SERVICES
 
 
-def intersection_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Road delay per street corner, however its two streets were ordered or linked when typed."""
-    located = road_rows(spark, data_dir).where(has_place())
+def delay_by_corner(road: DataFrame) -> DataFrame:
+    """Totals of the locations that name exactly two streets, and in how many ways each is spelt."""
     street_a, street_b = F.get("streets", 0), F.get("streets", 1)
     return (
-        totals_by_place(located, incidents(), delay_minutes_or_zero())
+        totals_by_place(road.where(has_place()), incidents(), delay_minutes_or_zero())
         .withColumn("streets", evaluated_once(streets_of(F.col("place"))))
         .where((F.size("streets") == 2) & (street_a != ""))
         .groupBy(street_a.alias("street_a"), street_b.alias("street_b"))
@@ -29,19 +28,18 @@ def intersection_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def interchange_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Places where several services suffer delay, and on how many days they suffer together."""
+def delay_by_interchange(reports: DataFrame) -> DataFrame:
+    """Each service's minutes at the places that several report, and the days when several do."""
     of_service = {service.name: F.col("service_type") == service.name for service in SERVICES}
     # One bit per service makes the set of services a number that partial aggregates can merge.
-    service_bit = F.coalesce(*(F.when(test, 1 << bit) for bit, test in enumerate(of_service.values())))
+    bits = [F.when(test, 1 << position) for position, test in enumerate(of_service.values())]
     minutes = {f"{name}_minutes": F.when(test, F.col("delay")) for name, test in of_service.items()}
     is_shared = F.bit_count("services") > 1
     days = (
-        reports(spark, data_dir)
-        .where(~is_blank(F.col("place_text")))
+        reports.where(~is_blank(F.col("place_text")))
         .groupBy(F.trim("place").alias("place"), "date")
         .agg(
-            F.bit_or(service_bit).alias("services"),
+            F.bit_or(F.coalesce(*bits)).alias("services"),
             incidents(),
             *(sum_or_zero(delay).alias(name) for name, delay in minutes.items()),
         )
@@ -56,3 +54,13 @@ def interchange_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(is_shared)
         .drop("services")
     )
+
+
+def intersection_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Road delay per street corner, however its two streets were ordered or linked when typed."""
+    return delay_by_corner(datasets.road_rows(spark, data_dir))
+
+
+def interchange_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places where several services suffer delay, and on how many days they suffer together."""
+    return delay_by_interchange(datasets.reports(spark, data_dir))

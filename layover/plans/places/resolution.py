@@ -13,7 +13,7 @@ cannot fuse them, and two busy places one letter apart stay two.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from layover.datasets import reports
+from layover import datasets
 from layover.functions.places import place_key, plain_name
 from layover.operators.one_edit import deletion_keys
 from layover.plans.places.spellings import MIN_TYPO_LENGTH, count_places, most_reported
@@ -36,8 +36,8 @@ def resolve_places(places: DataFrame) -> DataFrame:
 
     ``matched_by`` is ``itself``, ``form``, ``typo`` or ``cut_off``. Other columns are kept.
     """
-    key = place_key(plain_name(F.col("place")))
-    spellings = store(places.withColumn("key", key).withColumn("site", F.xxhash64("key")), "spellings")
+    keyed = places.withColumn("key", place_key(plain_name(F.col("place"))))
+    spellings = store(keyed.withColumn("site", F.xxhash64("key")), "spellings")
     sites = store(
         spellings.groupBy("site", "key").agg(
             F.sum("reports").alias("reports"), most_reported().alias("resolved_place")
@@ -58,13 +58,14 @@ def resolve_places(places: DataFrame) -> DataFrame:
         spellings.join(_follow_to_end(copies), "site", "left")
         .withColumn("site", F.coalesce("original", "site"))
         .join(sites.select("site", "resolved_place"), "site")
-        .select(*places.columns, "resolved_place", F.coalesce("rule", unchanged).alias("matched_by"))
+        .withColumn("matched_by", F.coalesce("rule", unchanged))
+        .select(*places.columns, "resolved_place", "matched_by")
     )
 
 
 def place_name_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each typed location or station of any service, and the real place that it stands for."""
-    return resolve_places(count_places(reports(spark, data_dir)))
+    return resolve_places(count_places(datasets.reports(spark, data_dir)))
 
 
 def _typos(sites: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layover.datasets import reports
+from layover import datasets
 from layover.operators.cleaning import has_place
 from layover.operators.components import connected_components
 from layover.operators.one_edit import one_edit_links
@@ -52,4 +52,4 @@ def spelling_groups(places: DataFrame) -> DataFrame:
 
 def location_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each place with the most reported spelling among those that typos connect it to."""
-    return spelling_groups(count_places(reports(spark, data_dir)))
+    return spelling_groups(count_places(datasets.reports(spark, data_dir)))

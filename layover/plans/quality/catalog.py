@@ -5,17 +5,17 @@ from pyspark.sql import functions as F
 
 from layover.functions.file_names import file_year
 from layover.operators.cleaning import raw_rows
-from layover.operators.combine import common_columns
+from layover.operators.combine import common_columns, union_all
 from layover.sources.archives import csv_headers
 from layover.sources.services import BUS, ROAD_ALIASES, SERVICES
-from layover.sources.tables import feed_path, read_csv_lines, read_feeds
+from layover.sources.tables import Feeds, feed_path, read_csv_lines, read_feeds
 
 
-def feed_file_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each source file of the raw feeds: its year, size, releases, dates and out-of-year rows."""
+def describe_files(feeds: Feeds) -> DataFrame:
+    """Per source file its year, rows, releases and dates, and its rows from other years."""
     date = F.col("report_date").cast("date")
     stretches = (
-        raw_rows(read_feeds(spark, data_dir))
+        raw_rows(feeds)
         .groupBy("service_type", "source_file", "published_at", F.year(date).alias("year"))
         .agg(F.count("*").alias("rows"), F.min(date).alias("first"), F.max(date).alias("last"))
         .withColumn("file_year", file_year(F.col("source_file")))
@@ -30,33 +30,29 @@ def feed_file_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The columns that each feed really stores, and whether all feeds have them.
-
-    This is the one reader that takes the schema from the files, since it exists to show drift.
-    """
-    feeds = {service.name: spark.read.parquet(feed_path(data_dir, service)) for service in SERVICES}
+def compare_schemas(feeds: Feeds) -> DataFrame:
+    """Each feed's columns in order, with their types and whether all feeds have them."""
     shared = common_columns(*feeds.values())
-    columns = [
-        (name, position, field.name, field.dataType.simpleString(), field.name in shared)
-        for name, feed in feeds.items()
-        for position, field in enumerate(feed.schema, start=1)
-    ]
-    return spark.createDataFrame(
-        columns,
-        "feed string, position int, column_name string, data_type string, in_all_feeds boolean",
-    )
+    return union_all(
+        feed.sparkSession.tvf.posexplode(F.lit(feed.columns)).select(
+            F.lit(service.name).alias("feed"),
+            (F.col("pos") + 1).alias("position"),
+            F.col("col").alias("column_name"),
+            F.get(F.lit([kind for _, kind in feed.dtypes]), "pos").alias("data_type"),
+        )
+        for service, feed in feeds.items()
+    ).withColumn("in_all_feeds", F.col("column_name").isin(shared))
 
 
-def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each CSV archive's header departs from the declared road headings."""
+def compare_headers(csv_lines: DataFrame) -> DataFrame:
+    """Per file the declared headings that it lacks, its aliases and its extra columns."""
     declared = [field.heading for field in BUS.fields]
     aliases = list(ROAD_ALIASES)
 
     def listed(names: Column) -> Column:
         return F.array_join(names, ",")
 
-    return csv_headers(read_csv_lines(spark, data_dir)).select(
+    return csv_headers(csv_lines).select(
         "source_file",
         listed(F.array_except(F.lit(declared), "headings")).alias("missing"),
         listed(F.filter("names", lambda name: name.isin(aliases))).alias("aliases"),
@@ -64,3 +60,23 @@ def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("headings") == F.lit(declared)).alias("same_layout"),
         "data_lines",
     )
+
+
+def feed_file_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each source file of the raw feeds: its year, size, releases, dates and out-of-year rows."""
+    return describe_files(read_feeds(spark, data_dir))
+
+
+def schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns that each feed really stores, and whether all feeds have them.
+
+    This is the one reader that takes the schema from the files, since it exists to show drift.
+    """
+    return compare_schemas(
+        {service: spark.read.parquet(feed_path(data_dir, service)) for service in SERVICES}
+    )
+
+
+def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each CSV archive's header departs from the declared road headings."""
+    return compare_headers(read_csv_lines(spark, data_dir))

@@ -3,24 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from layover.datasets import reports
+from layover import datasets
 from layover.functions.clock import month_number, month_of
 from layover.functions.measures import sum_or_zero
 from layover.functions.numbers import narrow
 from layover.operators.cleaning import raw_rows
 from layover.sources.services import ROLES, SERVICES
-from layover.sources.tables import read_feeds
+from layover.sources.tables import Feeds, read_feeds
 from layover.storage.scratch import checkpoint
 
 
-def repeated_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far reports entered more than once inflate each month's rows and minutes.
+def count_repeats(feeds: Feeds) -> DataFrame:
+    """Per service and month, the reports with several copies and the minutes that these add.
 
     Raw rows are copies if all ten sheet fields are equal. Copies merge before the shuffle.
     """
     copies = F.col("copies")
     distinct = (
-        raw_rows(read_feeds(spark, data_dir))
+        raw_rows(feeds)
         .groupBy("service_type", *ROLES)
         .agg(
             F.count("*").alias("copies"),
@@ -37,15 +37,13 @@ def repeated_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def silent_spells(reports: DataFrame) -> DataFrame:
     """The runs of days on which a service reported nothing, within the whole years on record.
 
-    Without them an empty stretch of a chart reads as good service. Each service is given a mark
-    on the day before and the day after those years, so gaps at the ends are like any other.
+    Each service is given a mark on the day before and the day after those years, so gaps at the
+    ends are like any other.
     """
-    days = checkpoint(
-        reports(spark, data_dir).select("service_type", "date").where("date IS NOT NULL").distinct()
-    )
+    days = checkpoint(reports.select("service_type", "date").where("date IS NOT NULL").distinct())
     day_before = F.date_sub(F.trunc(F.min("date"), "year"), 1)
     day_after = F.add_months(F.trunc(F.max("date"), "year"), 12)
     marks = days.select(F.explode(F.array(day_before, day_after)).alias("date")).withColumn(
@@ -64,15 +62,14 @@ def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def publication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+def completeness_by_lag(reports: DataFrame) -> DataFrame:
     """The share of each month's reports that had been published after so many months."""
     date = F.col("date")
     lag = month_number(F.col("published_at")) - month_number(date)
     same_month = Window.partitionBy("service_type", "month")
     published = F.sum("reports")
     return (
-        reports(spark, data_dir)
-        .where(date.isNotNull())
+        reports.where(date.isNotNull())
         .groupBy("service_type", month_of(date).alias("month"), lag.alias("lag_months"))
         .agg(F.count("*").alias("reports"))
         .withColumn(
@@ -80,3 +77,18 @@ def publication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
             published.over(same_month.orderBy("lag_months")) / published.over(same_month),
         )
     )
+
+
+def repeated_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far reports entered more than once inflate each month's rows and minutes."""
+    return count_repeats(read_feeds(spark, data_dir))
+
+
+def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When a service has no records, lest an empty stretch of a chart be read as good service."""
+    return silent_spells(datasets.reports(spark, data_dir))
+
+
+def publication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many monthly releases it takes until a month's reports are complete."""
+    return completeness_by_lag(datasets.reports(spark, data_dir))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layover.datasets import road_rows
+from layover import datasets
 from layover.operators.combine import union_all
 from layover.operators.place_totals import totals_by_place
 from layover.sources.services import ROAD_SERVICES
@@ -25,8 +25,8 @@ def value_counts(road: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def road_value_domains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct Incident and Location, and whether bus, streetcar or both use it."""
+def value_users(road: DataFrame) -> DataFrame:
+    """Each distinct value with its counts; ``used_by`` splits them into the three plain sets."""
     used_by = (
         F.when(F.col("streetcar_rows") == 0, "bus")
         .when(F.col("bus_rows") == 0, "streetcar")
@@ -34,12 +34,12 @@ def road_value_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return union_all(
         counts.select(F.lit(column).alias("column_name"), "*", used_by.alias("used_by"))
-        for column, counts in value_counts(road_rows(spark, data_dir)).items()
+        for column, counts in value_counts(road).items()
     )
 
 
-def road_value_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many Incident and Location values the two services share, and how many differ.
+def count_overlap(road: DataFrame) -> DataFrame:
+    """Per column, the number of values in each service's surplus and of those that both use.
 
     A surplus is a multiset difference: a shared value counts for the side that has it more often.
     """
@@ -52,5 +52,15 @@ def road_value_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(bus != streetcar).alias("uncommon_values"),
             F.count_if(F.least(bus, streetcar) > 0).alias("common_values"),
         )
-        for column, counts in value_counts(road_rows(spark, data_dir)).items()
+        for column, counts in value_counts(road).items()
     )
+
+
+def road_value_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct Incident and Location, and whether bus, streetcar or both use it."""
+    return value_users(datasets.road_rows(spark, data_dir))
+
+
+def road_value_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many Incident and Location values the two services share, and how many differ."""
+    return count_overlap(datasets.road_rows(spark, data_dir))

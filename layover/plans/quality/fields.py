@@ -6,18 +6,19 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layover.datasets import delay_codes, reports, road_rows
+from layover import datasets
 from layover.functions.clock import is_valid_time, weekday_name
 from layover.functions.labels import is_documented_direction
 from layover.operators.cleaning import ROAD_ROW_KEY
 from layover.operators.combine import union_all
 from layover.operators.quantiles import histogram, medians
-from layover.plans.warehouse.tables import warehouse_tables
-from layover.sources.tables import read_feeds
+from layover.plans.warehouse.tables import TABLE_SERVICES, warehouse_tables
+from layover.sources.services import SERVICES, Service
+from layover.storage.scratch import store
 
 # The groups in which a report's missing delay is looked up, from the most to the least alike.
 DONOR_GROUPS = {
-    "route_incident": ["service_type", "route", "cause"],
+    "route_incident": ["service_type", "cause", "route"],
     "incident": ["service_type", "cause"],
     "service": ["service_type"],
 }
@@ -27,24 +28,44 @@ def audit_columns(table: DataFrame) -> DataFrame:
     """One row per column of any table, with its nulls and blank texts, from a single pass."""
 
     def figures(column: str, kind: str) -> str:
-        blanks = f"count_if(trim(`{column}`) = '')" if kind == "string" else "0L"
+        blanks = f"count_if(ltrim(`{column}`) = '')" if kind == "string" else "0L"
         return (
             f"named_struct('column_name', '{column}', 'row_count', count(*), "
             f"'null_count', count(*) - count(`{column}`), 'blank_count', {blanks})"
         )
 
     columns = ", ".join(figures(column, kind) for column, kind in table.dtypes)
-    return table.selectExpr(f"inline(array({columns}))").withColumn(
-        "null_share", F.try_divide("null_count", "row_count")
-    )
+    return table.selectExpr(f"inline(array({columns}))")
 
 
-def null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls and blank texts in every column of the five warehouse tables."""
-    tables = warehouse_tables(read_feeds(spark, data_dir), delay_codes(spark, data_dir))
-    return union_all(
-        audit_columns(table).select(F.lit(name.removesuffix("_table")).alias("table_name"), "*")
-        for name, table in tables.items()
+def audit_warehouse(reports: DataFrame, codes: DataFrame) -> DataFrame:
+    """The column audit of the five tables that these reports give, reading each report once.
+
+    A combined table stacks service tables, so its counts are sums of theirs.
+    """
+    # Title case makes no text null or blank, so the audit can do without its cost.
+    tables = warehouse_tables(reports.withColumn("place", F.col("place_text")), codes)
+
+    def part_of(service: Service) -> DataFrame:
+        own = tables[f"{service.name}_delays_table"].withColumn("service_type", F.lit(service.name))
+        shown_in = [
+            F.when(F.col("column_name").isin(table.columns), name.removesuffix("_table"))
+            for name, table in tables.items()
+            if service in TABLE_SERVICES[name]
+        ]
+        return audit_columns(own).withColumn("table_name", F.explode(F.array(*shown_in)))
+
+    ends_in_region = F.expr("table_name = 'road_delays' AND column_name = 'Location'")
+    return (
+        union_all(map(part_of, SERVICES))
+        .where("table_name IS NOT NULL")
+        .groupBy("table_name", "column_name")
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            F.sum("null_count").alias("null_count"),
+            F.sum(F.when(ends_in_region, 0).otherwise(F.col("blank_count"))).alias("blank_count"),
+        )
+        .withColumn("null_share", F.try_divide("null_count", "row_count"))
     )
 
 
@@ -61,12 +82,11 @@ def broken_rules() -> dict[str, Column]:
     }
 
 
-def field_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_files(reports: DataFrame) -> DataFrame:
     """Per source file, the reports that break each field rule, and those that break any."""
     rules = broken_rules()
     return (
-        reports(spark, data_dir)
-        .withColumns(rules)
+        reports.withColumns(rules)
         .groupBy("service_type", "source_file")
         .agg(
             F.count("*").alias("row_count"),
@@ -77,16 +97,12 @@ def field_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def estimate_missing_delays(road: DataFrame) -> DataFrame:
-    """For each road report without a delay, the median of the most alike group that has one.
-
-    All three levels of medians are rolled up from one histogram of the finest groups.
-    """
-    finest = histogram(road.where("delay >= 0"), DONOR_GROUPS["route_incident"], "delay")
+    """For each road report without a delay, the median of the most alike group that has one."""
+    typical = store(_donor_medians(road.where("delay >= 0")), "typical-delays")
     missing = road.where("delay IS NULL")
     for basis, keys in DONOR_GROUPS.items():
-        counts = finest.groupBy(*keys, "delay").agg(F.sum("frequency").alias("frequency"))
-        typical = medians(counts, keys, "delay").withColumnRenamed("median", basis)
-        missing = missing.join(typical, keys, "left")
+        of_basis = typical.where(F.col("basis") == basis).selectExpr(*keys, f"median AS {basis}")
+        missing = missing.join(of_basis, keys, "left")
     found_in = [F.when(F.col(basis).isNotNull(), basis) for basis in DONOR_GROUPS]
     return missing.select(
         *ROAD_ROW_KEY,
@@ -95,6 +111,34 @@ def estimate_missing_delays(road: DataFrame) -> DataFrame:
     )
 
 
+def null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls and blank texts in every column of the five warehouse tables."""
+    return audit_warehouse(datasets.reports(spark, data_dir), datasets.delay_codes(spark, data_dir))
+
+
+def field_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each source file keeps to the publisher's descriptions of its fields."""
+    return score_files(datasets.reports(spark, data_dir))
+
+
 def missing_delay_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """A typical delay for each road report that lacks one, and the group it was taken from."""
-    return estimate_missing_delays(road_rows(spark, data_dir))
+    return estimate_missing_delays(datasets.road_rows(spark, data_dir))
+
+
+def _donor_medians(donors: DataFrame) -> DataFrame:
+    """The medians of every ``basis``, all rolled up from one histogram of the finest groups."""
+    finest = DONOR_GROUPS["route_incident"]
+    basis = F.col("basis")
+    keys = [
+        F.when(basis.isin([name for name, kept in DONOR_GROUPS.items() if key in kept]), F.col(key))
+        for key in finest
+    ]
+    counts = (
+        histogram(donors, finest, "delay")
+        .withColumn("basis", F.explode(F.lit(list(DONOR_GROUPS))))
+        .withColumns(dict(zip(finest, keys)))
+        .groupBy(basis, *finest, "delay")
+        .agg(F.sum("frequency").alias("frequency"))
+    )
+    return medians(counts, ["basis", *finest], "delay")

@@ -3,32 +3,32 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layover.datasets import delay_codes, road_rows, subway_rows
+from layover import datasets
 from layover.functions.measures import delay_minutes, sum_or_zero
 from layover.functions.numbers import narrow
 from layover.operators.cleaning import passes_route_check, raw_rows, to_reports
 from layover.operators.combine import union_all
 from layover.sources.services import BUS, ROAD_SERVICES, SUBWAY
-from layover.sources.tables import read_feeds
+from layover.sources.tables import Feeds, read_feeds
 
 
-def feed_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of raw rows in each feed, 0 for an empty one. No column is read."""
+def count_raw_rows(feeds: Feeds) -> DataFrame:
+    """The number of rows in each feed, 0 for an empty one. No column is read."""
     return union_all(
         feed.agg(F.lit(service.name).alias("service_type"), F.count("*").alias("row_count"))
-        for service, feed in read_feeds(spark, data_dir).items()
+        for service, feed in feeds.items()
     )
 
 
-def service_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows bus and streetcar each contribute to the road table."""
-    return road_rows(spark, data_dir).groupBy("service_type").agg(F.count("*").alias("row_count"))
+def count_by_service(rows: DataFrame) -> DataFrame:
+    """The number of rows of each service that has any."""
+    return rows.groupBy("service_type").agg(F.count("*").alias("row_count"))
 
 
-def nonzero_vehicle_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many bus reports name their vehicle, give 0 for it, or give nothing usable."""
+def count_named_vehicles(reports: DataFrame) -> DataFrame:
+    """One row: all reports, and those whose vehicle is a fleet number, 0 or null."""
     vehicle = F.col("vehicle")
-    return to_reports(read_feeds(spark, data_dir, [BUS])).agg(
+    return reports.agg(
         F.count("*").alias("total_rows"),
         F.count_if(vehicle != 0).alias("nonzero_rows"),
         F.count_if(vehicle == 0).alias("zero_rows"),
@@ -36,11 +36,11 @@ def nonzero_vehicle_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def rejected_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each route text that the numeric check throws away, and the delay that goes with it."""
+def tally_rejections(feeds: Feeds) -> DataFrame:
+    """Rows, minutes and dates of each route text that is not a number."""
     date = F.col("report_date").cast("date")
     return (
-        raw_rows(read_feeds(spark, data_dir, ROAD_SERVICES))
+        raw_rows(feeds)
         .where(~passes_route_check())
         .groupBy("service_type", "route_text")
         .agg(
@@ -52,13 +52,13 @@ def rejected_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def code_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_codes(subway: DataFrame, codes: DataFrame) -> DataFrame:
     """Each delay code as ``unknown`` (its rows vanish), ``unused``, ``ambiguous`` or ``ok``.
 
     The rows of an ambiguous code multiply. Feed and list are counted in one aggregate, not joined.
     """
-    used = subway_rows(spark, data_dir).selectExpr("cause AS code", "false AS listed", "delay")
-    listed = delay_codes(spark, data_dir).selectExpr("Delay_Code AS code", "true AS listed")
+    used = subway.selectExpr("cause AS code", "false AS listed", "delay")
+    listed = codes.selectExpr("Delay_Code AS code", "true AS listed")
     entries, rows = F.count_if("listed"), F.count_if(~F.col("listed"))
     status = (
         F.when(entries == 0, "unknown")
@@ -79,12 +79,12 @@ def code_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_rows(feeds: Feeds, codes: DataFrame) -> DataFrame:
     """Per service: raw rows, less those rejected or lost for their code, plus extra copies."""
     none, entries, rows = F.lit(0).cast("bigint"), F.col("list_entries"), F.col("feed_rows")
     accepted = passes_route_check()
     road = [
-        raw_rows({service: feed}).agg(
+        raw_rows({service: feeds[service]}).agg(
             F.lit(service.name).alias("service_type"),
             F.count("*").alias("raw_rows"),
             (F.count("*") - F.count_if(accepted)).alias("route_rejected"),
@@ -92,9 +92,9 @@ def row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
             none.alias("code_added"),
             F.count_if(accepted).alias("warehouse_rows"),
         )
-        for service, feed in read_feeds(spark, data_dir, ROAD_SERVICES).items()
+        for service in ROAD_SERVICES
     ]
-    subway = code_match_audit(spark, data_dir).agg(
+    subway = match_codes(to_reports({SUBWAY: feeds[SUBWAY]}), codes).agg(
         F.lit(SUBWAY.name).alias("service_type"),
         sum_or_zero(rows).alias("raw_rows"),
         none.alias("route_rejected"),
@@ -103,3 +103,33 @@ def row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         sum_or_zero("warehouse_rows").alias("warehouse_rows"),
     )
     return union_all([*road, subway])
+
+
+def feed_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of raw rows in each feed."""
+    return count_raw_rows(read_feeds(spark, data_dir))
+
+
+def service_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows bus and streetcar each contribute to the road table."""
+    return count_by_service(datasets.road_rows(spark, data_dir))
+
+
+def nonzero_vehicle_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bus reports name their vehicle, give 0 for it, or give nothing usable."""
+    return count_named_vehicles(datasets.reports(spark, data_dir, [BUS]))
+
+
+def rejected_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each route text that the numeric check throws away, and the delay that goes with it."""
+    return tally_rejections(read_feeds(spark, data_dir, ROAD_SERVICES))
+
+
+def code_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delay codes that make subway rows vanish or multiply, and those that nobody uses."""
+    return match_codes(datasets.subway_rows(spark, data_dir), datasets.delay_codes(spark, data_dir))
+
+
+def row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An account of every row of each service, from raw feed to warehouse."""
+    return reconcile_rows(read_feeds(spark, data_dir), datasets.delay_codes(spark, data_dir))

@@ -3,25 +3,30 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from layover.datasets import road_rows
+from layover import datasets
 from layover.functions.measures import delay_minutes_or_zero, incidents
 from layover.operators.cleaning import ROUTE_KEY
 from layover.storage.scratch import checkpoint
 
+# The counts that a cause's count on a route is compared with, and the groups they are taken over.
+LIFT_TOTALS = {
+    "on_route": ROUTE_KEY,
+    "of_cause": ["service_type", "cause"],
+    "of_service": ["service_type"],
+}
 
-def top_causes_per_route(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
-    """Each route's costliest causes; ``lift`` is how much more common one is there than usual."""
+
+def costliest_causes(road: DataFrame, top: int = 3) -> DataFrame:
+    """Each route's ``top`` causes by minutes; ``lift`` is how much more common one is there."""
     causes = checkpoint(
-        road_rows(spark, data_dir)
-        .where("route IS NOT NULL AND cause IS NOT NULL")
+        road.where("route IS NOT NULL AND cause IS NOT NULL")
         .groupBy(*ROUTE_KEY, "cause")
         .agg(incidents(), delay_minutes_or_zero())
     )
     # A rank filter on a window of its own lets each task discard its losers before the shuffle.
     costliest = Window.partitionBy(*ROUTE_KEY).orderBy(F.desc("delay_minutes"), "cause")
     ranked = causes.withColumn("rank", F.row_number().over(costliest)).where(F.col("rank") <= top)
-    totals = {"on_route": ROUTE_KEY, "of_cause": ["service_type", "cause"], "in_all": ["service_type"]}
-    for name, keys in totals.items():
+    for name, keys in LIFT_TOTALS.items():
         ranked = ranked.join(causes.groupBy(*keys).agg(F.sum("incidents").alias(name)), keys)
     return ranked.selectExpr(
         *ROUTE_KEY,
@@ -29,5 +34,10 @@ def top_causes_per_route(spark: SparkSession, data_dir: str, top: int = 3) -> Da
         "cause AS Incident",
         "incidents",
         "delay_minutes",
-        "(incidents / on_route) / (of_cause / in_all) AS lift",
+        "(incidents / on_route) / (of_cause / of_service) AS lift",
     )
+
+
+def top_causes_per_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each route's three costliest causes, and how much more often they strike there."""
+    return costliest_causes(datasets.road_rows(spark, data_dir))

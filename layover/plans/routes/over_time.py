@@ -1,28 +1,20 @@
 """A route against its own past. Windows here order months or days, never reports."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from layover.datasets import road_rows
+from layover import datasets
 from layover.functions.clock import month_number, month_of
 from layover.functions.measures import delay_minutes_or_zero, incidents
 from layover.operators.cleaning import ROUTE_KEY
 
-# A spike has at least this many incidents, and more than this multiple of the days before it.
-SPIKE_MINIMUM = 5
-SPIKE_FACTOR = 3
-BASELINE_DAYS = 28
 
-
-def route_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each route's months beside the same months a year earlier."""
-    year_before = (
-        Window.partitionBy(*ROUTE_KEY).orderBy(month_number(F.col("month"))).rangeBetween(-12, -12)
-    )
+def compare_with_year_before(road: DataFrame) -> DataFrame:
+    """Each route's monthly totals beside those of twelve months earlier, if it has any."""
+    months = Window.partitionBy(*ROUTE_KEY).orderBy(month_number(F.col("month")))
+    year_before = months.rangeBetween(-12, -12)
     return (
-        _dated_rows(spark, data_dir)
-        .groupBy(*ROUTE_KEY, month_of(F.col("date")).alias("month"))
-        .agg(incidents(), delay_minutes_or_zero())
+        _totals_per(road, month_of(F.col("date")).alias("month"))
         .withColumns(
             {
                 "prior_incidents": F.first("incidents").over(year_before),
@@ -33,26 +25,34 @@ def route_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def route_spike_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which a route had far more incidents than in its preceding four weeks.
+def find_spikes(road: DataFrame, days: int = 28, factor: int = 3, minimum: int = 5) -> DataFrame:
+    """A route's days with ``minimum`` incidents and over ``factor`` times its usual number.
 
-    Days without reports count as 0, and a route's first four weeks are never flagged.
+    The usual number is the mean of the ``days`` before, those without reports counting 0. A route
+    is not flagged until it has been on record for that long.
     """
     by_day = Window.partitionBy(*ROUTE_KEY).orderBy(F.unix_date("day"))
-    preceding = F.sum("incidents").over(by_day.rangeBetween(-BASELINE_DAYS, -1))
+    preceding = F.coalesce(F.sum("incidents").over(by_day.rangeBetween(-days, -1)), F.lit(0))
     count, before = F.col("incidents"), F.col("before")
     return (
-        _dated_rows(spark, data_dir)
-        .groupBy(*ROUTE_KEY, F.col("date").alias("day"))
-        .agg(incidents(), delay_minutes_or_zero())
-        .withColumns({"before": F.coalesce(preceding, F.lit(0)), "since": F.min("day").over(by_day)})
-        .where(F.datediff("day", "since") >= BASELINE_DAYS)
-        .where((count >= SPIKE_MINIMUM) & (count * BASELINE_DAYS > before * SPIKE_FACTOR))
-        .select(
-            *ROUTE_KEY, "day", count, (before / BASELINE_DAYS).alias("baseline"), "delay_minutes"
-        )
+        _totals_per(road, F.col("date").alias("day"))
+        .withColumns({"before": preceding, "since": F.min("day").over(by_day)})
+        .where(F.datediff("day", "since") >= days)
+        .where((count >= minimum) & (count * days > before * factor))
+        .select(*ROUTE_KEY, "day", count, (before / days).alias("baseline"), "delay_minutes")
     )
 
 
-def _dated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return road_rows(spark, data_dir).where("date IS NOT NULL AND route IS NOT NULL")
+def route_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each route's months beside the same months a year earlier."""
+    return compare_with_year_before(datasets.road_rows(spark, data_dir))
+
+
+def route_spike_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a route had far more incidents than in its preceding four weeks."""
+    return find_spikes(datasets.road_rows(spark, data_dir))
+
+
+def _totals_per(road: DataFrame, period: Column) -> DataFrame:
+    dated = road.where("date IS NOT NULL AND route IS NOT NULL")
+    return dated.groupBy(*ROUTE_KEY, period).agg(incidents(), delay_minutes_or_zero())

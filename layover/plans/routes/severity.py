@@ -1,39 +1,34 @@
 """How long a route's delays are, in measures that a few huge entries cannot distort."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layover.datasets import road_rows
+from layover import datasets
 from layover.functions.measures import sum_or_zero
 from layover.operators.cleaning import ROUTE_KEY
 from layover.operators.quantiles import histogram, medians, percentiles
 
 
-def route_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact median, 90th and 99th percentile of the real delays of each route and year."""
+def yearly_percentiles(road: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
+    """Per route and year, the number of delays above 0 and their exact percentiles."""
     keys = [*ROUTE_KEY, "year"]
-    delayed = (
-        road_rows(spark, data_dir)
-        .where("date IS NOT NULL AND route IS NOT NULL AND delay > 0")
-        .withColumn("year", F.year("date"))
-    )
-    counts = histogram(delayed, keys, "delay")
-    return percentiles(counts, keys, "delay", (50, 90, 99)).withColumnRenamed("size", "incidents")
+    delayed = road.where("date IS NOT NULL AND route IS NOT NULL AND delay > 0")
+    counts = histogram(delayed.withColumn("year", F.year("date")), keys, "delay")
+    return percentiles(counts, keys, "delay", percents).withColumnRenamed("size", "incidents")
 
 
-def route_headway_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each route's usual spacing of vehicles, and how far incidents stretch it for waiting riders.
+def headway_impact(road: DataFrame) -> DataFrame:
+    """Each route's median headway, the gaps of at least twice that, and the mean gap against it.
 
-    The spacing without the incident, the headway, is a report's gap less its delay.
+    The headway, the spacing of vehicles without the incident, is a report's gap less its delay.
     """
-    delayed = (
-        road_rows(spark, data_dir)
-        .where("route IS NOT NULL AND delay > 0 AND gap > delay")
-        .withColumn("headway", F.col("gap") - F.col("delay"))
-    )
-    gaps = histogram(delayed, [*ROUTE_KEY, "headway"], "gap")
     gap, frequency, usual = F.col("gap"), F.col("frequency"), F.col("median")
-    headways = gaps.groupBy(*ROUTE_KEY, "headway").agg(F.sum(frequency).alias("frequency"))
+    delayed = road.where("route IS NOT NULL AND delay > 0 AND gap > delay")
+    keys = [*ROUTE_KEY, "headway"]
+    gaps = histogram(delayed.withColumn("headway", gap - F.col("delay")), keys, "gap")
+    headways = gaps.groupBy(*keys).agg(F.sum(frequency).alias("frequency"))
     mean_gap = F.sum(gap.cast("double") * frequency) / F.sum(frequency)
     return (
         gaps.join(medians(headways, ROUTE_KEY, "headway"), ROUTE_KEY)
@@ -45,3 +40,13 @@ def route_headway_impact(spark: SparkSession, data_dir: str) -> DataFrame:
             (mean_gap / F.max(usual)).alias("mean_stretch"),
         )
     )
+
+
+def route_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact median, 90th and 99th percentile of the real delays of each route and year."""
+    return yearly_percentiles(datasets.road_rows(spark, data_dir))
+
+
+def route_headway_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each route's usual spacing of vehicles, and how far incidents stretch it for its riders."""
+    return headway_impact(datasets.road_rows(spark, data_dir))

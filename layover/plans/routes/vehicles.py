@@ -1,47 +1,54 @@
 """Vehicles that keep having trouble."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from layover.datasets import reports
-from layover.functions.clock import MINUTES_PER_HOUR, MINUTES_PER_WEEK
+from layover import datasets
+from layover.functions.clock import MINUTES_PER_HOUR, MINUTES_PER_WEEK, slot_of
 from layover.functions.measures import incidents, sum_or_zero
 from layover.operators.cleaning import with_minute
-from layover.operators.spells import chain_spans, slot_spans
 
 VEHICLE_KEY = ["service_type", "vehicle"]
+# A vehicle's minutes are put in order a season at a time, so at most 131,040 at once.
+SEASON_MINUTES = 13 * MINUTES_PER_WEEK
 
 
-def vehicle_repeat_incidents(
-    spark: SparkSession, data_dir: str, within: int = MINUTES_PER_WEEK
-) -> DataFrame:
-    """How often each vehicle has incidents, and how often a cause comes back ``within`` minutes.
+def vehicle_reliability(reports: DataFrame, within: int = MINUTES_PER_WEEK) -> DataFrame:
+    """Per vehicle its reports, the mean time between them, and its ``comebacks``.
 
-    The reports of one vehicle and cause fall into spells, and all are comebacks but those at the
-    very first minute of a spell. So no report has to be paired with another.
+    A comeback is a report whose cause the vehicle also had at most ``within`` minutes before, so
+    only the previous minute with that cause matters and no two reports are paired. For the first
+    minute of a season, that is the last one of an earlier season.
     """
     keys = [*VEHICLE_KEY, "cause"]
-    minutes = (
-        with_minute(reports(spark, data_dir).where("vehicle <> 0"))
-        .groupBy(*keys, "minute")
+    minute, count, pause = F.col("minute"), F.col("incidents"), F.col("pause")
+    minutes_in_order = Window.partitionBy(*keys, "season").orderBy(minute)
+    seasons_in_order = Window.partitionBy(*keys).orderBy("season")
+    seasons = (
+        with_minute(reports.where("vehicle <> 0"))
+        .groupBy(*keys, minute)
         .agg(incidents())
-    )
-    spans = slot_spans(
-        minutes,
-        keys,
-        within,
-        F.sum("incidents").alias("incidents"),
-        F.min_by("incidents", "minute").alias("at_first"),
-    )
-    opening = F.when(F.col("spell") == F.col("first"), F.col("at_first")).otherwise(0)
-    comebacks = F.when(F.col("cause").isNotNull(), F.col("incidents") - opening)
-    hours = (F.max("last") - F.min("first")) / MINUTES_PER_HOUR
-    return (
-        chain_spans(spans, keys, within)
-        .groupBy(*VEHICLE_KEY)
+        .withColumn("season", slot_of(minute, SEASON_MINUTES))
+        .withColumn("pause", minute - F.lag(minute).over(minutes_in_order))
+        .groupBy(*keys, "season")
         .agg(
-            F.sum("incidents").alias("incidents"),
-            F.try_divide(hours, F.sum("incidents") - 1).alias("mean_hours_between"),
-            sum_or_zero(comebacks).alias("comebacks"),
+            F.min(minute).alias("first"),
+            F.max(minute).alias("last"),
+            F.sum(count).alias("incidents"),
+            F.sum(F.when(pause.isNull(), count)).alias("at_first"),
+            sum_or_zero(F.when(pause <= within, count)).alias("later_comebacks"),
         )
+        .withColumn("pause", F.col("first") - F.lag("last").over(seasons_in_order))
     )
+    comebacks = F.when(pause <= within, F.col("at_first")).otherwise(0) + F.col("later_comebacks")
+    hours = (F.max("last") - F.min("first")) / MINUTES_PER_HOUR
+    return seasons.groupBy(*VEHICLE_KEY).agg(
+        F.sum(count).alias("incidents"),
+        F.try_divide(hours, F.sum(count) - 1).alias("mean_hours_between"),
+        sum_or_zero(F.when(F.col("cause").isNotNull(), comebacks)).alias("comebacks"),
+    )
+
+
+def vehicle_repeat_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each vehicle has incidents, and how often a cause comes back within a week."""
+    return vehicle_reliability(datasets.reports(spark, data_dir))

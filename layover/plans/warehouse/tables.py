@@ -5,13 +5,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layover.datasets import delay_codes
+from layover import datasets
 from layover.functions.labels import REGION_SUFFIX, line_name, with_region
-from layover.operators.cleaning import to_reports
+from layover.operators.cleaning import of_service
 from layover.operators.codes import describe_codes
 from layover.operators.combine import stack_services
 from layover.sources.services import BUS, ROAD_SERVICES, SERVICES, STREETCAR, SUBWAY
-from layover.sources.tables import Feeds, read_feeds
 
 # The warehouse's tables and the services that each holds.
 TABLE_SERVICES = {
@@ -61,45 +60,46 @@ SUBWAY_COLUMNS = {
 }
 
 
-def bus_table(feeds: Feeds) -> DataFrame:
+def bus_table(reports: DataFrame) -> DataFrame:
     """The bus reports."""
-    return _present(to_reports({BUS: feeds[BUS]}), BUS_COLUMNS)
+    return _present(of_service(reports, BUS), BUS_COLUMNS)
 
 
-def streetcar_table(feeds: Feeds) -> DataFrame:
+def streetcar_table(reports: DataFrame) -> DataFrame:
     """The streetcar reports."""
-    return _present(to_reports({STREETCAR: feeds[STREETCAR]}), STREETCAR_COLUMNS)
+    return _present(of_service(reports, STREETCAR), STREETCAR_COLUMNS)
 
 
-def subway_table(feeds: Feeds, codes: DataFrame | None) -> DataFrame:
+def subway_table(reports: DataFrame, codes: DataFrame | None) -> DataFrame:
     """The subway reports with their lines named.
 
     With a code list, ``Delay_Code`` and ``Code_Description`` take the place of ``Code``: a report
     with an unlisted code drops out, and one whose code is listed twice appears twice. Without a
     list every report appears once.
     """
-    rows = to_reports({SUBWAY: feeds[SUBWAY]}).withColumn("line", line_name(F.col("line")))
+    rows = of_service(reports, SUBWAY).withColumn("line", line_name(F.col("line")))
     if codes is None:
         return _present(rows, SUBWAY_COLUMNS)
     return _present(describe_codes(rows, codes), SUBWAY_COLUMNS, *codes.columns).drop("Code")
 
 
 def road_table(bus: DataFrame, streetcar: DataFrame, suffix: str = REGION_SUFFIX) -> DataFrame:
-    """Bus and streetcar on their shared columns, with locations that a map can find."""
+    """The bus and streetcar tables on their shared columns, with locations that a map can find."""
     road = stack_services({BUS.name: bus, STREETCAR.name: streetcar})
     return road.withColumn("Location", with_region(F.col("Location"), suffix))
 
 
 def network_table(bus: DataFrame, streetcar: DataFrame, subway: DataFrame) -> DataFrame:
-    """All three services on their shared columns."""
+    """The three service tables on their shared columns."""
     return stack_services({BUS.name: bus, STREETCAR.name: streetcar, SUBWAY.name: subway})
 
 
 def warehouse_tables(
-    feeds: Feeds, codes: DataFrame | None, suffix: str = REGION_SUFFIX
+    reports: DataFrame, codes: DataFrame | None, suffix: str = REGION_SUFFIX
 ) -> dict[str, DataFrame]:
     """All five tables by name. None of them needs a shuffle."""
-    bus, streetcar, subway = bus_table(feeds), streetcar_table(feeds), subway_table(feeds, codes)
+    bus, streetcar = bus_table(reports), streetcar_table(reports)
+    subway = subway_table(reports, codes)
     return {
         "bus_delays_table": bus,
         "streetcar_delays_table": streetcar,
@@ -111,27 +111,28 @@ def warehouse_tables(
 
 def code_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two side-by-side lists of the code sheet as one table of codes and descriptions."""
-    return delay_codes(spark, data_dir)
+    return datasets.delay_codes(spark, data_dir)
 
 
 def bus_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse's bus table: cleaned bus rows with a numeric route."""
-    return bus_table(read_feeds(spark, data_dir, [BUS]))
+    return bus_table(datasets.reports(spark, data_dir, [BUS]))
 
 
 def streetcar_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse's streetcar table: cleaned streetcar rows with a numeric route."""
-    return streetcar_table(read_feeds(spark, data_dir, [STREETCAR]))
+    return streetcar_table(datasets.reports(spark, data_dir, [STREETCAR]))
 
 
 def subway_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse's subway table: cleaned subway rows with the description of their code."""
-    return subway_table(read_feeds(spark, data_dir, [SUBWAY]), delay_codes(spark, data_dir))
+    codes = datasets.delay_codes(spark, data_dir)
+    return subway_table(datasets.subway_rows(spark, data_dir), codes)
 
 
 def subway_delays_plain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The subway table without descriptions, in which no row is lost or doubled by its code."""
-    return subway_table(read_feeds(spark, data_dir, [SUBWAY]), codes=None)
+    return subway_table(datasets.subway_rows(spark, data_dir), codes=None)
 
 
 def road_delays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,9 +149,13 @@ def all_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def preview_all(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFrame:
-    """A look at the network table: its latest rows, the same ones on every run."""
-    table = all_delays(spark, data_dir)
+def preview_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A look at the network table: its five latest rows."""
+    return preview(all_delays(spark, data_dir))
+
+
+def preview(table: DataFrame, rows: int = 5) -> DataFrame:
+    """A table's greatest rows, column by column, so that every run shows the same ones."""
     return table.orderBy([F.desc_nulls_last(column) for column in table.columns]).limit(rows)
 
 

@@ -14,9 +14,10 @@ from layover.functions.clock import text_date
 from layover.functions.csv_text import field_value, split_fields
 from layover.functions.json_text import parse_object
 from layover.functions.numbers import is_numeric, parse_number
-from layover.functions.text import evaluated_once, is_blank
+from layover.functions.text import evaluated_once, is_blank, look_up
 from layover.operators.cleaning import clean
 from layover.sources.services import BUS, ROAD_ALIASES, ROLES, STREETCAR, SUBWAY
+from layover.storage.parallel import spread
 from layover.storage.scratch import store
 
 QUARANTINE_SCHEMA = (
@@ -27,8 +28,7 @@ QUARANTINE_SCHEMA = (
 def csv_headers(lines: DataFrame) -> DataFrame:
     """Per file its first line: ``header_no``, the ``names`` as written, the ``headings`` they
     stand for, and the number of ``data_lines`` below it."""
-    aliases = F.create_map(*(F.lit(name) for pair in ROAD_ALIASES.items() for name in pair))
-    headings = F.transform("names", lambda name: F.coalesce(F.try_element_at(aliases, name), name))
+    headings = F.transform("names", lambda name: F.coalesce(look_up(name, ROAD_ALIASES), name))
     return (
         lines.groupBy("source_file")
         .agg(
@@ -59,7 +59,8 @@ def parse_csv_lines(lines: DataFrame) -> DataFrame:
     }
     is_streetcar = F.lower("source_file").contains(STREETCAR.name)
     return _parsed(
-        lines.join(store(layouts, "csv-layouts"), "source_file")
+        spread(lines)
+        .join(store(layouts, "csv-layouts"), "source_file")
         .where("line_no > header_no")
         .withColumn("fields", evaluated_once(split_fields(F.col("line_text")))),
         archive="csv",
@@ -74,9 +75,9 @@ def parse_csv_lines(lines: DataFrame) -> DataFrame:
 def parse_json_lines(lines: DataFrame) -> DataFrame:
     """Read each JSON line by the subway's headings; missing keys give null, extra ones nothing."""
     record = F.col("record")
-    headings = [field.heading for field in SUBWAY.fields]
+    parsed = parse_object(F.col("line_text"), [field.heading for field in SUBWAY.fields])
     return _parsed(
-        lines.withColumn("record", evaluated_once(parse_object(F.col("line_text"), headings))),
+        spread(lines).withColumn("record", evaluated_once(parsed)),
         archive="json",
         service_type=F.lit(SUBWAY.name),
         fault=F.when(record.isNull(), "malformed"),

@@ -1,12 +1,16 @@
 """Downloaded workbooks as typed rows."""
 
+from collections.abc import Iterable, Sequence
+from functools import partial
+
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from layover.functions.file_names import linked_file_year
+from layover.functions.file_names import file_year, linked_file
 from layover.sources import xlsx
-from layover.sources.services import ROAD_SERVICES, SERVICES
+from layover.sources.services import ROAD_SERVICES, SERVICES, Service
+from layover.sources.tables import CODE_SHEET_COLUMNS
 from layover.storage.parallel import spread
 
 # Send the decoder along with each task, so that executors need no copy of this package.
@@ -15,74 +19,97 @@ cloudpickle.register_pickle_by_value(xlsx)
 SHEET_ROW_SCHEMA = (
     "link_no bigint, row_index bigint, service_type string, file_year int, report_date date, "
     "time_text string, day_name string, route string, place string, cause string, "
-    "min_delay bigint, min_gap bigint, direction string, vehicle bigint"
+    "min_delay bigint, min_gap bigint, direction string, vehicle bigint, source_file string"
 )
 
 # A spreadsheet date counts days from this one; the serial numbers of the years 1 to 9999.
 DAY_ZERO = "1899-12-30"
 SERIAL_DAYS = (-693_593, 2_958_465)
 
+_HEADINGS = list(dict.fromkeys(field.heading for service in SERVICES for field in service.fields))
+# The roles that a sheet row holds under another name.
+_SHEET_ROW_NAMES = {"route_text": "route", "line": "route", "place_text": "place"}
+
 
-def decode_workbooks(workbooks: DataFrame) -> DataFrame:
-    """The first sheet of every workbook in ``SHEET_ROW_SCHEMA``, plus ``url`` and ``problem``.
+def decode_workbooks(downloads: DataFrame) -> DataFrame:
+    """The rows of each download's first sheet, typed but not cleaned, beside its own columns.
 
-    Values are typed but not cleaned. A download that cannot be read gives one row whose
-    ``problem`` says why; it is null in all others.
+    ``downloads`` has at least ``service_type``, ``url`` and ``content``. One that cannot be read
+    gives a single row whose ``problem`` says why; that column is null in all other rows.
     """
-    links = spread(workbooks).select(
-        "link_no", "service_type", "url", linked_file_year(F.col("url")).alias("file_year"), "content"
-    )
-    cells = links.mapInArrow(
-        xlsx.unpack_workbooks,
-        f"link_no bigint, service_type string, url string, file_year int, {xlsx.CELL_COLUMNS}",
-    )
-    return cells.select(
-        "link_no",
-        "row_index",
-        "service_type",
-        "file_year",
-        _date("report_date").alias("report_date"),
-        _text(_headings("time_text")).alias("time_text"),
-        _text(_headings("day_name")).alias("day_name"),
-        _route().alias("route"),
-        _text(_headings("place_text")).alias("place"),
-        _text(_headings("cause")).alias("cause"),
-        _whole_number("min_delay").alias("min_delay"),
-        _whole_number("min_gap").alias("min_gap"),
-        _text(_headings("direction")).alias("direction"),
-        _whole_number("vehicle").alias("vehicle"),
-        "url",
-        "problem",
+    source_file = linked_file(F.col("url"))
+    named = downloads.withColumns({"source_file": source_file, "file_year": file_year(source_file)})
+    values = {
+        "report_date": _date("report_date"),
+        "time_text": _text("time_text"),
+        "day_name": _text("day_name"),
+        "route": _route(),
+        "place": _text("place_text"),
+        "cause": _text("cause"),
+        "min_delay": _whole_number("min_delay"),
+        "min_gap": _whole_number("min_gap"),
+        "direction": _text("direction"),
+        "vehicle": _whole_number("vehicle"),
+    }
+    return _unpack(named, _HEADINGS).withColumns(values).drop("texts", "numbers")
+
+
+def decode_code_sheet(downloads: DataFrame) -> DataFrame:
+    """The first eight columns of the workbook of delay codes. Fails if it cannot be read."""
+    cells = require_readable(_unpack(downloads, [f"${letter}" for letter in "ABCDEFGH"]))
+    values = [f"coalesce(texts[{at}], numbers[{at}])" for at in range(len(CODE_SHEET_COLUMNS))]
+    return cells.selectExpr(*values).toDF(*CODE_SHEET_COLUMNS)
+
+
+def require_readable(decoded: DataFrame) -> DataFrame:
+    """Let an unreadable workbook fail the job, where going on would store a year without it."""
+    message = F.concat_ws(": ", "url", "problem")
+    return decoded.where(F.assert_true(F.col("problem").isNull(), message).isNull())
+
+
+def as_feed(sheet_rows: DataFrame, service: Service, published_at: Column) -> DataFrame:
+    """One service's sheet rows in the layout of its feed."""
+    return sheet_rows.where(F.col("service_type") == service.name).select(
+        *(["row_index"] if service.route_column else []),
+        *(
+            F.col(_SHEET_ROW_NAMES.get(field.role, field.role)).cast(field.type).alias(field.column)
+            for field in service.fields
+        ),
+        "source_file",
+        published_at.cast("timestamp_ntz").alias("published_at"),
     )
 
 
-def _headings(role: str, services=SERVICES) -> list[str]:
-    fields = (field for service in services for field in service.fields if field.role == role)
-    return list(dict.fromkeys(field.heading for field in fields))
+def _unpack(downloads: DataFrame, columns: Sequence[str]) -> DataFrame:
+    schema = f"{downloads.drop('content').schema.toDDL()}, {xlsx.CELL_SCHEMA}"
+    return spread(downloads).mapInArrow(partial(xlsx.unpack_workbooks, columns=columns), schema)
 
 
-def _cell(kinds: list[str], headings: list[str]) -> Column:
-    return F.coalesce(*(F.col(kind)[heading] for heading in headings for kind in kinds))
+def _cell(kinds: Sequence[str], role: str, services: Iterable[Service] = SERVICES) -> Column:
+    """The first cell of one of the kinds under any heading that the services give to the role."""
+    fields = (field for service in services for field in service.fields if field.role == role)
+    positions = sorted({_HEADINGS.index(field.heading) for field in fields})
+    return F.coalesce(*(F.expr(f"{kind}[{at}]") for at in positions for kind in kinds))
 
 
-def _text(headings: list[str]) -> Column:
-    return _cell(["texts", "numbers"], headings)
+def _text(role: str, services: Iterable[Service] = SERVICES) -> Column:
+    return _cell(["texts", "numbers"], role, services)
 
 
 def _route() -> Column:
     """A road service's route is read only from under its own heading."""
-    route = _text(_headings("route_text"))
+    route = _text("route_text")
     for service in ROAD_SERVICES:
-        own = _text(_headings("route_text", [service]))
+        own = _text("route_text", [service])
         route = F.when(F.col("service_type") == service.name, own).otherwise(route)
     return route
 
 
 def _whole_number(role: str) -> Column:
-    number = _cell(["numbers"], _headings(role))
+    number = _cell(["numbers"], role)
     return F.coalesce(number.try_cast("bigint"), number.try_cast("double").try_cast("bigint"))
 
 
 def _date(role: str) -> Column:
-    days = F.floor(_cell(["numbers"], _headings(role)).try_cast("double"))
+    days = F.floor(_cell(["numbers"], role).try_cast("double"))
     return F.when(days.between(*SERIAL_DAYS), F.date_add(F.lit(DAY_ZERO), days.try_cast("int")))

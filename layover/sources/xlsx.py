@@ -7,82 +7,97 @@ It only takes cells out of the zip; typing, checking and storing them is left to
 import io
 import posixpath
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import islice
 from xml.etree import ElementTree
 
 import pyarrow as pa
 
-CELL_COLUMNS = (
-    "row_index bigint, texts map<string, string>, numbers map<string, string>, problem string"
-)
-_CELLS = pa.map_(pa.string(), pa.string())
-_CELL_TYPES = {"row_index": pa.int64(), "texts": _CELLS, "numbers": _CELLS, "problem": pa.string()}
+CELL_SCHEMA = "row_index bigint, texts array<string>, numbers array<string>, problem string"
 
-Cells = dict[str, str]
+_CELLS = pa.list_(pa.string())
+_CELL_TYPES = {"row_index": pa.int64(), "texts": _CELLS, "numbers": _CELLS, "problem": pa.string()}
+_ROWS_PER_BATCH = 10_000
+_BYTES_PER_READ = 1 << 16
 
+# A row's cells by column letter: whether each holds a number, and its value as text.
+Cells = dict[str, tuple[bool, str]]
 
-def unpack_workbooks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each ``content`` by its sheet rows, or by a single row that names the problem.
 
-    One sheet is held at a time, which the format limits to 2**20 rows. It is read to its end
-    first, so that a workbook that breaks half-way gives no rows at all.
-    """
+def unpack_workbooks(
+    batches: Iterator[pa.RecordBatch], columns: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
+    """Replace each ``content`` by its sheet rows, or by a single row that names the problem."""
     for batch in batches:
-        links = batch.drop_columns("content")
-        for position, content in enumerate(batch["content"]):
-            try:
-                rows = [(*row, None) for row in sheet_rows(content.as_py())]
-            except MemoryError:
-                raise
-            except Exception as error:
-                rows = [(None, None, None, f"{type(error).__name__}: {error}")]
-            if rows:
-                result = links.take([position] * len(rows))
-                for (name, kind), values in zip(_CELL_TYPES.items(), zip(*rows)):
-                    result = result.append_column(name, pa.array(values, kind))
-                yield result
-
-
-def sheet_rows(content: bytes | None) -> Iterator[tuple[int, Cells, Cells]]:
-    """For each row under the header its index, and its text and number cells by heading."""
-    if content is None:
-        raise ValueError("nothing was downloaded")
+        rows = (
+            (position, *row)
+            for position, content in enumerate(batch["content"])
+            for row in _rows_or_problem(content.as_py(), columns)
+        )
+        while chunk := list(islice(rows, _ROWS_PER_BATCH)):
+            positions, *fields = zip(*chunk)
+            result = batch.drop_columns("content").take(list(positions))
+            for (name, kind), values in zip(_CELL_TYPES.items(), fields):
+                result = result.append_column(name, pa.array(values, kind))
+            yield result
+
+
+def sheet_rows(content: bytes, columns: Sequence[str]) -> Iterator[tuple[int, list, list]]:
+    """For each row under the header its index, and the texts and the numbers in ``columns``.
+
+    A column is named by its heading, the leftmost of equals, or by its letter, as in ``$C``.
+    """
     with zipfile.ZipFile(io.BytesIO(content)) as book:
-        rows = _lettered_rows(book)
-        header_no, header, _ = next(rows, (0, {}, {}))
-        letters = {heading: letter for letter, heading in reversed(header.items())}
-        for row_no, *cells in rows:
-            texts, numbers = (
-                {heading: kind[letter] for heading, letter in letters.items() if letter in kind}
-                for kind in cells
-            )
+        rows = _numbered_rows(book)
+        header_no, header = next(rows, (0, {}))
+        letters = {name: name[1:] for name in columns if name.startswith("$")}
+        letters |= {heading: letter for letter, (_, heading) in reversed(header.items())}
+        wanted = [(at, letters[name]) for at, name in enumerate(columns) if name in letters]
+        for row_no, cells in rows:
+            texts, numbers = [None] * len(columns), [None] * len(columns)
+            for at, letter in wanted:
+                if letter in cells:
+                    is_number, value = cells[letter]
+                    (numbers if is_number else texts)[at] = value
             yield row_no - header_no - 1, texts, numbers
 
 
-def _lettered_rows(book: zipfile.ZipFile) -> Iterator[tuple[int, Cells, Cells]]:
+def _rows_or_problem(content: bytes | None, columns: Sequence[str]) -> list[tuple]:
+    """A sheet, at most 2**20 rows, is read to its end, so that a broken one gives no rows."""
+    if content is None:
+        return [(None, None, None, "nothing was downloaded")]
+    try:
+        return [(*row, None) for row in sheet_rows(content, columns)]
+    except MemoryError:
+        raise
+    except Exception as error:
+        return [(None, None, None, f"{type(error).__name__}: {error}")]
+
+
+def _numbered_rows(book: zipfile.ZipFile) -> Iterator[tuple[int, Cells]]:
     sheet, string_parts = _locate_parts(book)
-    shared = [_text(item) for part in string_parts for item in _elements(book, part, "si")]
+    shared = [_text(item) for part in string_parts for item in _children(book, part, "{*}sst")]
     row_no = 0
-    for row in _elements(book, sheet, "row"):
+    for row in _children(book, sheet, "*/{*}sheetData"):
         row_no = int(row.get("r", row_no + 1))
         value_tag = row.tag.removesuffix("row") + "v"
-        texts, numbers, letter = {}, {}, ""
+        cells, letter = {}, ""
         for cell in row:
             letter = cell.get("r", "").rstrip("0123456789") or _next_letter(letter)
             kind, value = cell.get("t", "n"), cell.findtext(value_tag)
             if kind == "inlineStr":
-                texts[letter] = "".join(map(_text, cell))
+                cells[letter] = False, "".join(map(_text, cell))
             elif kind == "n" and value:
-                numbers[letter] = _plain_number(value)
+                cells[letter] = True, _plain_number(value)
             elif kind != "e" and value:
-                texts[letter] = shared[int(value)] if kind == "s" else value
-        yield row_no, texts, numbers
+                cells[letter] = False, shared[int(value)] if kind == "s" else value
+        yield row_no, cells
 
 
 def _locate_parts(book: zipfile.ZipFile) -> tuple[str, list[str]]:
     """The first sheet in tab order, whatever its file is called, and the shared strings."""
     paths, string_parts = {}, []
-    for link in _elements(book, "xl/_rels/workbook.xml.rels", "Relationship"):
+    for link in ElementTree.fromstring(book.read("xl/_rels/workbook.xml.rels")):
         path = posixpath.normpath(posixpath.join("/xl", link.get("Target"))).lstrip("/")
         paths[link.get("Id")] = path
         if link.get("Type").endswith("/sharedStrings"):
@@ -92,16 +107,25 @@ def _locate_parts(book: zipfile.ZipFile) -> tuple[str, list[str]]:
     return paths[link_id], string_parts
 
 
-def _elements(book: zipfile.ZipFile, part: str, name: str) -> Iterator[ElementTree.Element]:
+def _children(book: zipfile.ZipFile, part: str, parent_path: str) -> Iterator[ElementTree.Element]:
+    """Stream an element's children. After each read all but the last are complete, and let go."""
+    builder = ElementTree.TreeBuilder()
+    document = builder.start("document", {})
+    parser = ElementTree.XMLParser(target=builder)
     with book.open(part) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag.rpartition("}")[2] == name:
-                yield element
-                element.clear()
+        while data := stream.read(_BYTES_PER_READ):
+            parser.feed(data)
+            for parent in document.findall(parent_path):
+                yield from parent[:-1]
+                del parent[:-1]
+    parser.close()
+    yield from document.findall(f"{parent_path}/*")
 
 
 def _text(item: ElementTree.Element) -> str:
-    return "".join(run.text or "" for run in item.findall("{*}t") or item.findall("{*}r/{*}t"))
+    if len(item) == 1 and not len(item[0]):
+        return item[0].text or ""
+    return "".join(run.text or "" for run in item.findall("{*}t") + item.findall("{*}r/{*}t"))
 
 
 def _plain_number(written: str) -> str:

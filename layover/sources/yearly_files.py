@@ -1,8 +1,8 @@
-"""Yearly sheets that were exported one by one, to Parquet, CSV or JSON lines.
+"""Yearly sheets as single files: the published workbooks, or their Parquet, CSV or JSON exports.
 
-Such files keep the sheets' headings, and their types were guessed from each year's cells: a
-column is a whole number in one year and a decimal or text in the next. No single schema reads
-them all, so files are grouped by layout and each group is conformed to the feed on its own.
+Exports keep the sheets' headings, and their types were guessed from each year's cells: a column
+is a whole number in one year and a decimal or text in the next. No single schema reads them all,
+so files are grouped by layout and each group is conformed to the feed on its own.
 """
 
 from collections import defaultdict
@@ -19,8 +19,9 @@ from layover.functions.numbers import parse_number
 from layover.operators.combine import union_all
 from layover.sources.services import ROAD_ALIASES, Service, SheetField
 from layover.sources.tables import CODE_SHEET_COLUMNS
+from layover.sources.workbooks import as_feed, decode_code_sheet, decode_workbooks, require_readable
 
-FileFormat = Literal["parquet", "csv", "json"]
+FileFormat = Literal["parquet", "csv", "json", "xlsx"]
 
 # The column in which pandas leaves a row's position in its sheet.
 INDEX_COLUMN = "__index_level_0__"
@@ -35,9 +36,13 @@ def read_yearly_files(
     A file's name becomes ``source_file`` and its modification time ``published_at``. Missing
     columns and values that do not fit their column give null; extra columns are dropped.
     """
-    paths = [unquote(uri) for uri in spark.read.format("binaryFile").load(pattern).inputFiles()]
+    found = _files(spark, pattern)
+    paths = [unquote(uri) for uri in found.inputFiles()]
     if not paths:
         raise FileNotFoundError(f"no file matches {pattern}")
+    if file_format == "xlsx":
+        rows = decode_workbooks(found.withColumn("service_type", F.lit(service.name)))
+        return as_feed(require_readable(rows), service, F.col("modificationTime"))
     return union_all(
         _conform(_reader(spark, file_format).schema(layout).load(group), service, file_format)
         for layout, group in _by_layout(spark, paths, service, file_format).items()
@@ -45,7 +50,12 @@ def read_yearly_files(
 
 
 def read_code_sheet_file(spark: SparkSession, path: str) -> DataFrame:
-    """The code sheet as exported to Parquet, with columns ``Unnamed: 0`` and so on."""
+    """The code sheet from its ``.xlsx`` workbook, or from a Parquet export of it.
+
+    An export names its columns ``Unnamed: 0`` and so on.
+    """
+    if path.lower().endswith(".xlsx"):
+        return decode_code_sheet(_files(spark, path))
     sheet = spark.read.parquet(path)
     exported = {name.lower().replace(": ", "_"): sheet[name] for name in sheet.columns}
     return sheet.select(
@@ -53,6 +63,10 @@ def read_code_sheet_file(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _files(spark: SparkSession, pattern: str) -> DataFrame:
+    return spark.read.format("binaryFile").load(pattern).withColumnRenamed("path", "url")
+
+
 def _reader(spark: SparkSession, file_format: FileFormat) -> DataFrameReader:
     options = {"header": "true", "escape": '"'} if file_format == "csv" else {}
     return spark.read.format(file_format).options(**options)
@@ -64,7 +78,8 @@ def _by_layout(
     """Only footers and header lines are read. JSON goes by key, so one layout fits all files."""
     if file_format == "json":
         names = [name for field in service.fields for name in _spellings(field, service)]
-        return {StructType([StructField(name, StringType()) for name in names]): paths}
+        keys = [StructField(name, StringType()) for name in [INDEX_COLUMN, *names]]
+        return {StructType(keys): paths}
     groups = defaultdict(list)
     with ThreadPoolExecutor(_CONCURRENT_LOOKUPS) as pool:
         layouts = pool.map(lambda path: _reader(spark, file_format).load(path).schema, paths)
@@ -84,11 +99,11 @@ def _conform(sheet: DataFrame, service: Service, file_format: FileFormat) -> Dat
 
 
 def _row_index(sheet: DataFrame, file_format: FileFormat) -> Column:
-    if INDEX_COLUMN in sheet.columns:
-        return F.col(INDEX_COLUMN).try_cast("bigint")
+    """The row's position where the file tells it, and else at least a number of its own."""
+    exported = [F.col(INDEX_COLUMN).try_cast("bigint")] if INDEX_COLUMN in sheet.columns else []
     if file_format == "parquet":
-        return F.col("_metadata.row_index")
-    return F.monotonically_increasing_id()
+        return F.coalesce(*exported, "_metadata.row_index")
+    return F.coalesce(*exported, F.monotonically_increasing_id())
 
 
 def _value(sheet: DataFrame, field: SheetField, service: Service) -> Column:

@@ -1,6 +1,7 @@
 """Folder listings and marker files on whichever file system Spark reads a path from."""
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -11,6 +12,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(file_system.globStatus(location))
 
 
+def size(spark: SparkSession, uri: str) -> int:
+    """The bytes in one of the files that ``DataFrame.inputFiles`` names."""
+    file_system, location = _resolve(spark, unquote(uri))
+    return file_system.getFileStatus(location).getLen()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """Names directly inside a folder; none if the folder is absent."""
     file_system, location = _resolve(spark, folder)

@@ -6,6 +6,11 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from layover.storage import files
+
+# Parquet splits only between row groups, which usually hold up to this much.
+TASK_BYTES = 128 * 1024 * 1024
+
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side, so that one's last tasks don't idle the rest.
@@ -17,7 +22,13 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     return [action.result() for action in running]
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan's rows out over all cores before costly work, if it has too few files for them."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if len(scan.inputFiles()) < cores else scan
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows out over all cores before costly work, if their files are too small to fill them.
+
+    Input that is large enough to be split among the cores anyway is not shuffled.
+    """
+    spark = rows.sparkSession
+    cores, paths = spark.sparkContext.defaultParallelism, rows.inputFiles()
+    if len(paths) >= cores or sum(files.size(spark, path) for path in paths) >= cores * TASK_BYTES:
+        return rows
+    return rows.repartition(cores)

@@ -23,6 +23,10 @@ class Table:
     schema: str
     partition_by: tuple[str, ...] = ()
 
+    def exists(self) -> bool:
+        """Whether anything was ever written to the table."""
+        return files.exists(self.spark, self._data_in(self.path))
+
     def read(self) -> DataFrame:
         """The table's rows as of now; none if it was never written.
 
@@ -95,8 +99,11 @@ class Table:
     def _fields(self) -> StructType:
         return StructType.fromDDL(self.schema)
 
+    def _data_in(self, path: str) -> str:
+        return f"{path}/{self.partition_by[0]}=*" if self.partition_by else path
+
     def _scan(self, path: str) -> DataFrame:
-        pattern = f"{path}/{self.partition_by[0]}=*" if self.partition_by else path
+        pattern = self._data_in(path)
         if not files.exists(self.spark, pattern):
             return self.no_rows()
         reader = self.spark.read.schema(self.schema).option("basePath", path)

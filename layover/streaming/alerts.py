@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from layover.functions.clock import MINUTES_PER_DAY, moment_at, month_at, slot_of
+from layover.functions.clock import MINUTES_PER_WEEK, moment_at, month_at, slot_of
 from layover.functions.measures import delay_minutes_or_zero, incidents
 from layover.operators.cleaning import has_place, with_minute
 from layover.storage.scratch import new_folder
 from layover.storage.table import Table
-from layover.streaming.base import StreamedTable, months_near
+from layover.streaming.base import StreamedTable, any_of, months_near
 
 # An alert is a period of this length, starting on any step, with at least this many reports.
 PERIOD_MINUTES = 60
@@ -39,20 +39,21 @@ class HotspotAlerts(StreamedTable):
         return timed.select("place", step_start.alias("minute"), "delay")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        own_counts = Table(self.spark, f"{self.path}/counts/batch={batch_id}", _COUNTS_SCHEMA)
-        counts = batch.groupBy("place", "minute").agg(incidents(), delay_minutes_or_zero())
+        minute, folder = F.col("minute"), f"{self.path}/counts"
+        own_counts = Table(self.spark, f"{folder}/batch={batch_id}", _COUNTS_SCHEMA)
+        all_counts = Table(self.spark, folder, f"{_COUNTS_SCHEMA}, batch int", ("batch",))
+
+        counts = batch.groupBy("place", minute).agg(incidents(), delay_minutes_or_zero())
         # Stored in order of time, so that Parquet's statistics can skip the untouched months.
-        own_counts.overwrite(counts.sortWithinPartitions("minute"))
-
-        months = months_near(own_counts.read(), F.col("minute") - _LOOK_BACK, F.col("minute"))
-        if not months:
-            return
-        needed = " OR ".join(
-            f"(minute >= {month.start} AND minute < {month.end + _LOOK_BACK})" for month in months
-        )
-        all_counts = Table(self.spark, f"{self.path}/counts", f"{_COUNTS_SCHEMA}, batch int", ("batch",))
-        alerts = busy_periods(all_counts.read().where(needed))
-        alerts = alerts.where(F.col("month").isin([month.first_day for month in months]))
+        own_counts.overwrite(counts.sortWithinPartitions(minute))
+
+        if batch_id == 0:
+            alerts = busy_periods(own_counts.read())
+        else:
+            runs = months_near(own_counts.read(), minute - _LOOK_BACK, minute)
+            needed = [minute.between(run.start, run.end + _LOOK_BACK) for run in runs]
+            touched = [F.col("start").between(run.start, run.end) for run in runs]
+            alerts = busy_periods(all_counts.read().where(any_of(needed))).where(any_of(touched))
         self.table.replace_partitions(alerts.hint("rebalance", "month"))
 
     def read(self) -> DataFrame:
@@ -60,15 +61,26 @@ class HotspotAlerts(StreamedTable):
 
 
 def busy_periods(counts: DataFrame) -> DataFrame:
-    """Add up counts per place and step into sliding periods, and keep those worth an alert."""
-    minute = F.col("minute")
+    """Add up counts per place and step into sliding periods, and keep those worth an alert.
+
+    A step goes to the week, or the two weeks, in which its periods start; a place's week has 675
+    steps at most. Only steps with enough reports around them are then copied to their periods, so
+    the shuffle carries each step about once instead of once per period.
+    """
+    minute, start = F.col("minute"), F.col("start")
+    weeks = F.sequence(*(slot_of(end, MINUTES_PER_WEEK) for end in (minute - _LOOK_BACK, minute)))
     starts = F.sequence(minute - _LOOK_BACK, minute, F.lit(STEP_MINUTES))
+    steps = Window.partitionBy("place", "week").orderBy(minute)
     return (
-        counts.withColumn("start", F.explode(starts))
-        .groupBy("place", "start")
+        counts.withColumn("week", F.explode(weeks))
+        .withColumn("nearby", F.sum("incidents").over(steps.rangeBetween(-_LOOK_BACK, _LOOK_BACK)))
+        .where(F.col("nearby") >= ALERT_INCIDENTS)
+        .withColumn("start", F.explode(starts))
+        .where(slot_of(start, MINUTES_PER_WEEK) == F.col("week"))
+        .groupBy("place", "week", start)
         .agg(F.sum("incidents").alias("incidents"), F.sum("delay_minutes").alias("delay_minutes"))
         .where(F.col("incidents") >= ALERT_INCIDENTS)
-        .withColumns({"period_start": moment_at(F.col("start")), "month": month_at(F.col("start"))})
+        .withColumns({"period_start": moment_at(start), "month": month_at(start)})
     )
 
 

@@ -1,7 +1,7 @@
 """What the streaming jobs have in common."""
 
-import datetime
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -49,7 +49,7 @@ class StreamedTable(ABC):
         return to_reports(stream_feeds(self.spark, data_dir, self.services))
 
     def start(self, reports: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Follow the stream at an interval such as ``1 minute``, or without one until it is read."""
+        """Follow the stream at an interval such as ``1 minute``; without one, until it is read."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.changes(reports)
@@ -88,17 +88,29 @@ class StreamedTotals(StreamedTable):
             self.table.rewrite(touched, unchanged.unionByName(batch), batch_id)
 
 
-class Month(NamedTuple):
-    """A calendar month, and where it starts and ends (exclusive) on the minute axis."""
+class MonthRun(NamedTuple):
+    """Consecutive calendar months, by their first and last minute on the minute axis."""
 
-    first_day: datetime.date
     start: int
     end: int
 
 
-def months_near(rows: DataFrame, *minutes: Column) -> list[Month]:
-    """The distinct months in which any of the given minutes of any row lies."""
-    month = F.col("month")
-    bounds = [F.unix_date(day).cast("long") * MINUTES_PER_DAY for day in (month, F.add_months(month, 1))]
+def months_near(rows: DataFrame, *minutes: Column) -> list[MonthRun]:
+    """The months in which any of the given minutes of any row lies. One row a month is fetched."""
     months = rows.select(F.explode(F.array(*map(month_at, minutes))).alias("month")).distinct()
-    return sorted(Month(*row) for row in months.select(month, *bounds).collect())
+    bounds = months.select(F.unix_date("month"), F.unix_date(F.add_months("month", 1)))
+    runs = []
+    for first_day, next_first_day in sorted(bounds.collect()):
+        start = first_day * MINUTES_PER_DAY
+        if runs and runs[-1].end + 1 == start:
+            start = runs.pop().start
+        runs.append(MonthRun(start, next_first_day * MINUTES_PER_DAY - 1))
+    return runs
+
+
+def any_of(conditions: Sequence[Column]) -> Column:
+    """Whether any condition holds. Nesting by halves keeps a long list off the stack."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    middle = len(conditions) // 2
+    return any_of(conditions[:middle]) | any_of(conditions[middle:])

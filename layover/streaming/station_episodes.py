@@ -1,6 +1,6 @@
 """Spells of trouble at each subway station."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layover.functions.clock import moment_at, month_at
@@ -9,7 +9,7 @@ from layover.operators.cleaning import has_place, with_minute
 from layover.operators.spells import chain_spans, slot_spans
 from layover.sources.services import SUBWAY
 from layover.storage.scratch import checkpoint, new_folder
-from layover.streaming.base import StreamedTable, months_near
+from layover.streaming.base import MonthRun, StreamedTable, any_of, months_near
 
 # Reports at most this many minutes apart belong to one episode.
 EPISODE_GAP = 30
@@ -38,14 +38,8 @@ class StationEpisodes(StreamedTable):
             self.table.overwrite(merge_spans(spans))
         elif batch_id > self.table.recover():
             spans = checkpoint(spans.drop("slot"))
-            months = months_near(spans, F.col("first") - EPISODE_GAP, F.col("last") + EPISODE_GAP)
-            if not months:
-                return
-            in_reach = F.expr(
-                " OR ".join(
-                    f"DATE '{month.first_day}' BETWEEN first_month AND last_month" for month in months
-                )
-            )
+            runs = months_near(spans, F.col("first") - EPISODE_GAP, F.col("last") + EPISODE_GAP)
+            in_reach = any_of([_overlaps(run) for run in runs])
             stored = self.table.read().where(in_reach).select(spans.columns)
             self.table.rewrite(in_reach, merge_spans(stored.unionByName(spans)), batch_id)
 
@@ -69,7 +63,7 @@ def merge_spans(spans: DataFrame) -> DataFrame:
             F.sum("incidents").alias("incidents"),
             F.sum("delay_minutes").alias("delay_minutes"),
         )
-        .withColumns({"first_month": month_at(F.col("first")), "last_month": month_at(F.col("last"))})
+        .withColumns({f"{end}_month": month_at(F.col(end)) for end in ("first", "last")})
         .hint("rebalance", "first_month")
     )
 
@@ -78,3 +72,8 @@ def stream_station_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the subway feed into a new table of each station's episodes, and return it."""
     job = StationEpisodes(spark, new_folder(spark, "station-episodes"))
     return job.catch_up(job.source(data_dir))
+
+
+def _overlaps(run: MonthRun) -> Column:
+    begun = F.col("first_month") <= month_at(F.lit(run.end))
+    return begun & (F.col("last_month") >= month_at(F.lit(run.start)))
