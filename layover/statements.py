@@ -10,6 +10,12 @@ _PACKAGE = Path(__file__).parent
 _ROW_SETS = ("datasets.sql", "sources/archives.sql")
 
 
+def stated_names() -> list[str]:
+    """The analyses that have a statement."""
+    row_sets = {_PACKAGE / part for part in _ROW_SETS}
+    return sorted(path.stem for path in _PACKAGE.rglob("*.sql") if path not in row_sets)
+
+
 def statement(name: str) -> str:
     """A complete statement for an analysis, over views named like the input tables."""
     (path,) = _PACKAGE.rglob(f"{name}.sql")
