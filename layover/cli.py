@@ -23,6 +23,7 @@ from layover.session import build_session
 from layover.sources import tables
 from layover.sources.services import BUS, SERVICES, SUBWAY
 from layover.sources.yearly_files import read_code_sheet_file, read_yearly_files
+from layover.storage.scratch import scratch_space
 from layover.streaming.alerts import HotspotAlerts
 from layover.streaming.hourly import HourlyDelays
 from layover.streaming.route_status import RouteStatus
@@ -50,8 +51,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(arguments)
     if args.command == "list":
         print(list_analyses())
-    else:
-        args.run(build_session(args.master, dict(args.conf)), args)
+        return
+    spark = build_session(args.master, dict(args.conf))
+    with scratch_space():
+        args.run(spark, args)
 
 
 def list_analyses() -> str:
@@ -99,6 +102,7 @@ def build_parser() -> argparse.ArgumentParser:
     load.add_argument("--plain-codes", action="store_true", help="do not describe delay codes")
     load.add_argument("--region-suffix", default=REGION_SUFFIX, help="follows each road location")
     load.add_argument("--format", default="parquet", help="any Spark data source")
+    load.add_argument("--in-catalog", action="store_true", help="the warehouse is a database")
     _add_settings(load, "--option", "an option of the data source")
 
     append = command("append-releases", _append_releases, "data", "table")
@@ -159,7 +163,7 @@ def _ingest_workbooks(spark: SparkSession, args: Namespace) -> None:
 def _load_warehouse(spark: SparkSession, args: Namespace) -> None:
     """Load the five warehouse tables from the lake."""
     lake = Lake(spark, args.lake)
-    warehouse = Warehouse(spark, args.warehouse, args.format, dict(args.option))
+    warehouse = Warehouse(spark, args.warehouse, args.format, dict(args.option), args.in_catalog)
     _show(load_warehouse(lake, warehouse, args.mode, not args.plain_codes, args.region_suffix))
 
 

@@ -17,7 +17,8 @@ from layover.storage.scratch import checkpoint
 HOURS = range(24)
 # k-means can spend a cluster on one stray route, so the best of several starts is kept.
 SEEDS = (1, 2, 3)
-MAX_ITERATIONS = 100
+# The block solver fails when there are fewer distinct profiles than clusters.
+K_MEANS = {"solver": "row", "maxIter": 100, "tol": 1e-6}
 
 
 def hourly_profiles(road: DataFrame) -> DataFrame:
@@ -45,10 +46,7 @@ def cluster_profiles(profiles: DataFrame, clusters: int) -> DataFrame:
     if profiles.isEmpty():
         return profiles.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
     points = profiles.withColumn("features", array_to_vector(F.col("shares")))
-    starts = [
-        KMeans(k=clusters, seed=seed, maxIter=MAX_ITERATIONS, tol=1e-6, predictionCol="cluster")
-        for seed in SEEDS
-    ]
+    starts = [KMeans(k=clusters, seed=seed, predictionCol="cluster", **K_MEANS) for seed in SEEDS]
     models = run_together(points.sparkSession, *(partial(start.fit, points) for start in starts))
     assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from layover.functions.clock import text_date
+from layover.functions.clock import moment_at, text_date
 from layover.functions.numbers import parse_number
 from layover.operators.combine import union_all
 from layover.sources.services import ROAD_ALIASES, Service, SheetField
@@ -25,6 +25,9 @@ FileFormat = Literal["parquet", "csv", "json", "xlsx"]
 
 # The column in which pandas leaves a row's position in its sheet.
 INDEX_COLUMN = "__index_level_0__"
+# pandas stores dates in nanoseconds, which Spark refuses unless it may read them as a number.
+NANOSECONDS_SETTING = "spark.sql.legacy.parquet.nanosAsLong"
+_NANOSECONDS_PER_MINUTE = 60 * 10**9
 _CONCURRENT_LOOKUPS = 16
 
 
@@ -35,6 +38,7 @@ def read_yearly_files(
 
     A file's name becomes ``source_file`` and its modification time ``published_at``. Missing
     columns and values that do not fit their column give null; extra columns are dropped.
+    Reading Parquet turns on ``NANOSECONDS_SETTING`` in the session.
     """
     found = _files(spark, pattern)
     paths = [unquote(uri) for uri in found.inputFiles()]
@@ -43,6 +47,8 @@ def read_yearly_files(
     if file_format == "xlsx":
         rows = decode_workbooks(found.withColumn("service_type", F.lit(service.name)))
         return as_feed(require_readable(rows), service, F.col("modificationTime"))
+    if file_format == "parquet":
+        spark.conf.set(NANOSECONDS_SETTING, "true")
     return union_all(
         _conform(_reader(spark, file_format).schema(layout).load(group), service, file_format)
         for layout, group in _by_layout(spark, paths, service, file_format).items()
@@ -90,10 +96,12 @@ def _by_layout(
 
 def _conform(sheet: DataFrame, service: Service, file_format: FileFormat) -> DataFrame:
     index = [_row_index(sheet, file_format).alias("row_index")] if service.route_column else []
+    # The name comes as part of a URI, where a plus sign is itself and not, as in a form, a space.
+    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     return sheet.select(
         *index,
         *(_value(sheet, field, service).alias(field.column) for field in service.fields),
-        F.col("_metadata.file_name").alias("source_file"),
+        file_name.alias("source_file"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("published_at"),
     )
 
@@ -121,6 +129,8 @@ def _typed(value: Column, stored: str, declared: str) -> Column:
         value = parse_number(value)
     elif stored == "string" and declared == "timestamp_ntz":
         return F.coalesce(text_date(value).cast(declared), value.try_cast(declared))
+    elif stored == "bigint" and declared == "timestamp_ntz":
+        return moment_at(value / _NANOSECONDS_PER_MINUTE)
     return value.try_cast(declared)
 
 

@@ -19,5 +19,10 @@ def stated_names() -> list[str]:
 def statement(name: str) -> str:
     """A complete statement for an analysis, over views named like the input tables."""
     (path,) = _PACKAGE.rglob(f"{name}.sql")
+    return with_row_sets(path.read_text(encoding="utf-8"))
+
+
+def with_row_sets(query: str) -> str:
+    """Complete a query that selects from named row sets such as ``reports`` or ``road_rows``."""
     row_sets = ",\n".join((_PACKAGE / part).read_text(encoding="utf-8") for part in _ROW_SETS)
-    return f"WITH\n{row_sets}SELECT * FROM (\n{path.read_text(encoding='utf-8')})"
+    return f"WITH\n{row_sets}SELECT * FROM (\n{query})"

@@ -1,6 +1,8 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,6 +10,8 @@ from layover.storage.files import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_made: list[OwnFolder] = []
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may go without naming one."""
@@ -24,7 +28,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return OwnFolder(spark, shared_folder(spark), label).path
+    folder = OwnFolder(spark, shared_folder(spark), label)
+    _made.append(folder)
+    return folder.path
+
+
+@contextmanager
+def scratch_space() -> Iterator[None]:
+    """Remove at the end every folder that ``new_folder`` made up meanwhile, in any thread.
+
+    Results are lazy and read from those folders, so they must be used inside the block.
+    """
+    earlier = len(_made)
+    try:
+        yield
+    finally:
+        while len(_made) > earlier:
+            _made.pop().remove()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -3,8 +3,13 @@ import random
 import pytest
 
 from layover.jobs.lake import Lake, account_for_rows, of_years, store_feeds
-from layover.jobs.workbooks import ingest_workbooks, select_downloads, unreadable_workbooks
-from layover.jobs.workbooks import workbook_ingest, workbook_selection
+from layover.jobs.workbooks import (
+    ingest_workbooks,
+    select_downloads,
+    unreadable_workbooks,
+    workbook_ingest,
+    workbook_selection,
+)
 from layover.operators.cleaning import passes_route_check, raw_rows, to_reports
 from layover.sources.services import BUS, SERVICES, SUBWAY
 from layover.sources.tables import read_code_sheet, read_feeds, read_workbooks
@@ -100,7 +105,7 @@ def test_a_second_ingest_of_workbooks_replaces_the_first(spark, data, lake):
 
 
 def test_a_year_in_a_resource_id_decides_the_choice_and_is_exposed(spark, data):
-    links = [download(3, year=2023), download(2, year=2022, resource="a2023"), download(1, year=2019)]
+    links = [download(3, year=2023), download(2, resource="a2023"), download(1, year=2019)]
     folder = data(workbooks=links)
     chosen = rows_of(workbook_selection(spark, folder), "year", "link_no", "year_matches")
     assert chosen == [(2022, 2, True), (2023, 2, False)]

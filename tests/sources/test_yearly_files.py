@@ -35,11 +35,11 @@ def test_years_whose_types_differ_are_read_as_one_feed(spark, tmp_path):
 
 
 def test_a_pattern_keeps_the_code_sheet_out_of_the_subway_feed(spark, tmp_path):
-    pd.DataFrame({"Code": ["AAA"]}).to_parquet(tmp_path / "subway delay-data-2022.parquet")
+    pd.DataFrame({"Code": ["AAA"]}).to_parquet(tmp_path / "subway delay+data-2022.parquet")
     sheet = {"Unnamed: 0": [1.0], "Unnamed: 2": ["AAA"], "Unnamed: 3": ["Doors"]}
     pd.DataFrame(sheet).to_parquet(tmp_path / "codes.parquet")
     feed = read_yearly_files(spark, f"{tmp_path}/subway*", SUBWAY)
-    assert rows_of(feed, "code", "source_file") == [("AAA", "subway delay-data-2022.parquet")]
+    assert rows_of(feed, "code", "source_file") == [("AAA", "subway delay+data-2022.parquet")]
     codes = code_list(read_code_sheet_file(spark, f"{tmp_path}/codes.parquet"))
     assert rows_of(codes) == [("AAA", "Doors")]
 

@@ -4,7 +4,13 @@ from unittest import mock
 import pytest
 
 from layover.storage import parallel
-from layover.storage.scratch import SHARED_FOLDER_SETTING, checkpoint, shared_folder, store
+from layover.storage.scratch import (
+    SHARED_FOLDER_SETTING,
+    checkpoint,
+    scratch_space,
+    shared_folder,
+    store,
+)
 
 
 def test_intermediate_results_lie_in_the_shared_folder(spark):
@@ -16,6 +22,16 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert rows.count() == 3
 
 
+def test_a_scratch_space_removes_its_own_folders_and_no_others(spark):
+    earlier = store(spark.range(3), "numbers")
+    shared = Path(shared_folder(spark))
+    before = set(shared.iterdir())
+    with pytest.raises(ZeroDivisionError), scratch_space():
+        assert store(spark.range(2), "numbers").count() / 0
+    assert set(shared.iterdir()) == before
+    assert earlier.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = mock.Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None

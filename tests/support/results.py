@@ -5,7 +5,7 @@ from pathlib import Path
 import duckdb
 import pytest
 
-from layover.statements import statement
+from layover.statements import statement, with_row_sets
 from tests.support.rows import SCHEMAS
 
 
@@ -36,6 +36,11 @@ def run_sql(sql, data_dir):
         return result.columns, in_order(result.fetchall())
 
 
+def exact(query, data_dir):
+    """The rows of a DuckDB query over the named row sets of a data folder."""
+    return run_sql(with_row_sets(query), data_dir)[1]
+
+
 def assert_as_stated(frame, name, data_dir):
     """Hold a result against the SQL statement of the analysis ``name``."""
     columns, expected = run_sql(statement(name), data_dir)

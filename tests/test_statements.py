@@ -1,14 +1,21 @@
 """Every analysis that has an SQL statement returns exactly what the statement does."""
 
+from functools import partial
+
 import pytest
 
 from layover.catalog import ANALYSES
 from layover.statements import stated_names
+from layover.storage.parallel import run_together
 from tests.support.results import assert_as_stated
 
 
-@pytest.mark.parametrize("folder", ["small_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", stated_names())
-def test_analysis_agrees_with_its_statement(spark, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
-    assert_as_stated(ANALYSES[name](spark, data_dir), name, data_dir)
+def test_analysis_agrees_with_its_statement(spark, name, small_dir, awkward_dir, empty_dir):
+    def check(data_dir):
+        try:
+            assert_as_stated(ANALYSES[name](spark, data_dir), name, data_dir)
+        except AssertionError as difference:
+            raise AssertionError(f"on {data_dir}: {difference}") from difference
+
+    run_together(spark, *(partial(check, one) for one in (small_dir, awkward_dir, empty_dir)))
