@@ -14,6 +14,7 @@ from layover.jobs.warehouse import warehouse_append_load, warehouse_load, workbo
 from layover.jobs.workbooks import unreadable_workbooks, workbook_ingest, workbook_selection
 from layover.models.delay_length import delay_minutes_model, route_cause_effects
 from layover.models.forecast import daily_incident_forecast
+from layover.models.late_reports import late_report_projection
 from layover.models.long_delays import long_delay_risk
 from layover.models.route_profiles import route_profile_clusters
 from layover.plans.dashboard.causes import root_cause_code, root_cause_incident
@@ -36,11 +37,12 @@ from layover.plans.disruptions.episodes import (
 )
 from layover.plans.disruptions.stations import station_disrupted_minutes, subway_knock_on
 from layover.plans.places.junctions import interchange_hotspots, intersection_hotspots
-from layover.plans.places.resolution import place_name_resolution
+from layover.plans.places.resolution import place_name_resolution, resolved_hotspots
 from layover.plans.places.spellings import location_spelling_groups
 from layover.plans.quality.catalog import csv_header_drift, feed_file_catalog, schema_report
 from layover.plans.quality.completeness import publication_lag, repeated_reports, reporting_gaps
 from layover.plans.quality.domains import road_value_domains, road_value_overlap
+from layover.plans.quality.editions import reissue_changes
 from layover.plans.quality.fields import field_rule_audit, missing_delay_fill, null_audit
 from layover.plans.quality.row_counts import (
     code_match_audit,
@@ -103,6 +105,7 @@ TOPICS = {
         repeated_reports,
         reporting_gaps,
         publication_lag,
+        reissue_changes,
         road_value_domains,
         road_value_overlap,
         null_audit,
@@ -149,12 +152,14 @@ TOPICS = {
         intersection_hotspots,
         interchange_hotspots,
         place_name_resolution,
+        resolved_hotspots,
         location_spelling_groups,
     ),
     "Models": (
         route_cause_effects,
         delay_minutes_model,
         daily_incident_forecast,
+        late_report_projection,
         long_delay_risk,
         route_profile_clusters,
     ),

@@ -10,17 +10,19 @@ from layover import datasets
 from layover.catalog import ANALYSES, TOPICS
 from layover.functions.labels import REGION_SUFFIX
 from layover.jobs.history import History, read_archives
-from layover.jobs.lake import Lake, account_for_rows, of_years, store_feeds
-from layover.jobs.reissues import NetworkTable, latest_editions
+from layover.jobs.lake import account_for_rows, of_years, store_feeds
+from layover.jobs.reissues import NetworkTable
 from layover.jobs.releases import ReleaseStore
 from layover.jobs.route_months import RouteMonthSummary
 from layover.jobs.warehouse import Warehouse, load_warehouse
 from layover.jobs.workbooks import ingest_workbooks, select_downloads
+from layover.operators.editions import latest_editions
 from layover.plans.dashboard.scorecards import store_filter_totals
 from layover.plans.dashboard.sketches import store_reach_sketches
 from layover.plans.places.geocoding import delay_by_area, geocode_locations
 from layover.session import build_session
 from layover.sources import tables
+from layover.sources.lake import Lake
 from layover.sources.services import BUS, SERVICES, SUBWAY
 from layover.sources.yearly_files import read_code_sheet_file, read_yearly_files
 from layover.storage.scratch import scratch_space
@@ -37,7 +39,7 @@ STREAMS = {
     "station-episodes": StationEpisodes,
 }
 LOCATIONS = {
-    "data": "folder of the input tables",
+    "data": "folder of the input tables; analyses of the feeds also take a lake",
     "lake": "folder of the lake",
     "warehouse": "folder of the warehouse, or a name pattern with {table}",
     "table": "folder of the table that the job maintains",
@@ -101,9 +103,13 @@ def build_parser() -> argparse.ArgumentParser:
     load.add_argument("--mode", default="overwrite", choices=["overwrite", "append"])
     load.add_argument("--plain-codes", action="store_true", help="do not describe delay codes")
     load.add_argument("--region-suffix", default=REGION_SUFFIX, help="follows each road location")
-    load.add_argument("--format", default="parquet", help="any Spark data source")
-    load.add_argument("--in-catalog", action="store_true", help="the warehouse is a database")
-    _add_settings(load, "--option", "an option of the data source")
+    _add_data_source(load)
+
+    publish = command("publish", _publish, "data", "warehouse")
+    publish.add_argument(
+        "--name", action="append", choices=ANALYSES, metavar="NAME", help="an analysis to publish"
+    )
+    _add_data_source(publish)
 
     append = command("append-releases", _append_releases, "data", "table")
     append.add_argument("--before", metavar="DAY", help="only releases published before this day")
@@ -162,11 +168,17 @@ def _ingest_workbooks(spark: SparkSession, args: Namespace) -> None:
 
 def _load_warehouse(spark: SparkSession, args: Namespace) -> None:
     """Load the five warehouse tables from the lake."""
-    lake = Lake(spark, args.lake)
-    warehouse = Warehouse(spark, args.warehouse, args.format, dict(args.option), args.in_catalog)
+    lake, warehouse = Lake(spark, args.lake), _warehouse(spark, args)
     _show(load_warehouse(lake, warehouse, args.mode, not args.plain_codes, args.region_suffix))
 
 
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    """Overwrite one warehouse table per analysis, by default those behind the dashboard."""
+    chosen = [ANALYSES[name] for name in args.name] if args.name else TOPICS["Dashboard"]
+    results = {analysis.__name__: analysis(spark, args.data) for analysis in chosen}
+    print(*_warehouse(spark, args).write(results, "overwrite"), sep="\n")
+
+
 def _append_releases(spark: SparkSession, args: Namespace) -> None:
     """Append the monthly releases that are not loaded yet, and show them."""
     store = ReleaseStore(spark, args.table)
@@ -224,6 +236,12 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     job.start(job.source(args.data), args.every).awaitTermination()
 
 
+def _add_data_source(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--format", default="parquet", help="any Spark data source")
+    command.add_argument("--in-catalog", action="store_true", help="the warehouse is a database")
+    _add_settings(command, "--option", "an option of the data source")
+
+
 def _add_output(command: argparse.ArgumentParser) -> None:
     command.add_argument("--output", help="save the whole result in this new folder")
     command.add_argument("--format", default="parquet", help="format of the saved result")
@@ -239,6 +257,10 @@ def _add_settings(command: argparse.ArgumentParser, flag: str, meaning: str) ->
     )
 
 
+def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
+    return Warehouse(spark, args.warehouse, args.format, dict(args.option), args.in_catalog)
+
+
 def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.output:
         result.write.format(args.format).option("header", True).save(args.output)

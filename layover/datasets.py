@@ -1,6 +1,7 @@
 """The sets of cleaned rows that the analyses start from, read from a data folder.
 
-All have the report layout described in ``layover.operators.cleaning``.
+All have the report layout described in ``layover.operators.cleaning``. A lake can stand in for
+the data folder; it lacks only the rows that the ingest rejected.
 """
 
 from collections.abc import Iterable
@@ -9,15 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from layover.operators.cleaning import to_reports
 from layover.operators.codes import code_list, describe_codes, to_warehouse_rows
+from layover.sources.lake import Lake
 from layover.sources.services import ROAD_SERVICES, SERVICES, SUBWAY, Service
-from layover.sources.tables import read_code_sheet, read_feeds
+from layover.sources.tables import Feeds, read_code_sheet, read_feeds
+
+
+def raw_feeds(spark: SparkSession, data_dir: str, services: Iterable[Service] = SERVICES) -> Feeds:
+    """Each service's rows before cleaning."""
+    lake = Lake(spark, data_dir)
+    return lake.read_feeds(services) if lake.exists() else read_feeds(spark, data_dir, services)
 
 
 def reports(
     spark: SparkSession, data_dir: str, services: Iterable[Service] = SERVICES
 ) -> DataFrame:
     """Everything that was reported: road rows with a numeric route, and all subway rows."""
-    return to_reports(read_feeds(spark, data_dir, services))
+    return to_reports(raw_feeds(spark, data_dir, services))
 
 
 def road_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +40,8 @@ def subway_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delay_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The code list: ``Delay_Code`` and ``Code_Description``."""
-    return code_list(read_code_sheet(spark, data_dir))
+    lake = Lake(spark, data_dir)
+    return code_list(lake.read_code_sheet() if lake.exists() else read_code_sheet(spark, data_dir))
 
 
 def coded_rows(spark: SparkSession, data_dir: str) -> DataFrame:

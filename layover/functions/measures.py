@@ -24,6 +24,11 @@ def delay_summary() -> list[Column]:
     return [incidents(), delay_minutes(), F.avg("delay").alias("avg_delay")]
 
 
+def sums(*figures: str) -> list[Column]:
+    """Add up partial totals, each under the name that it already has."""
+    return [F.sum(figure).alias(figure) for figure in figures]
+
+
 def sum_or_zero(value: Column | str) -> Column:
     """A sum that is 0, not null, without values."""
     return F.coalesce(F.sum(value), F.lit(0))

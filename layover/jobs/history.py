@@ -8,6 +8,7 @@ from layover.functions.measures import delay_minutes, incidents
 from layover.operators.cleaning import REPORT_SCHEMA
 from layover.operators.combine import union_all
 from layover.sources.archives import (
+    ARCHIVES,
     QUARANTINE_SCHEMA,
     loaded_reports,
     parse_csv_lines,
@@ -16,11 +17,9 @@ from layover.sources.archives import (
 )
 from layover.sources.tables import read_csv_lines, read_json_lines
 from layover.storage.parallel import run_together
-from layover.storage.scratch import new_folder
+from layover.storage.scratch import new_folder, store
 from layover.storage.table import Table
 
-Archives = dict[str, DataFrame]
-
 
 class History:
     """Reports of every origin by service and year, and the archive lines that need repair."""
@@ -31,20 +30,20 @@ class History:
         self.reports = Table(spark, f"{path}/reports", schema, ("service_type", "year"))
         self.quarantine = Table(spark, f"{path}/quarantine", QUARANTINE_SCHEMA)
 
-    def backfill(self, feed_reports: DataFrame, archives: Archives) -> None:
-        """Replace both tables. Every data line of an archive ends up in exactly one of them."""
-        origins = {name: loaded_reports(lines) for name, lines in archives.items()}
+    def backfill(self, feed_reports: DataFrame, archives: DataFrame) -> None:
+        """Replace both tables. Each archive line is parsed once and ends up in one of them."""
+        if_rejected = F.when(F.col("reason").isNotNull(), F.col("line_text"))
+        lines = store(archives.withColumn("line_text", if_rejected), "archive-lines")
+        origins = {name: loaded_reports(lines.where(F.col("archive") == name)) for name in ARCHIVES}
         rows = union_all(
             reports.withColumns({"origin": F.lit(origin), "year": F.year("date")})
             for origin, reports in {"feed": feed_reports, **origins}.items()
         )
-        run_together(
-            self.spark, lambda: self.reports.overwrite(rows), lambda: self.screen(archives)
-        )
+        run_together(self.spark, lambda: self.reports.overwrite(rows), lambda: self.screen(lines))
 
-    def screen(self, archives: Archives) -> None:
+    def screen(self, archives: DataFrame) -> None:
         """Replace only the quarantine, to see what a backfill would reject."""
-        self.quarantine.overwrite(rejected_lines(union_all(archives.values())))
+        self.quarantine.overwrite(rejected_lines(archives))
 
     def summary(self) -> DataFrame:
         """Incidents, minutes and distinct places per origin, service and year."""
@@ -55,12 +54,10 @@ class History:
         )
 
 
-def read_archives(spark: SparkSession, data_dir: str) -> Archives:
+def read_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parsed lines of both text archives of a data folder."""
-    return {
-        "csv": parse_csv_lines(read_csv_lines(spark, data_dir)),
-        "json": parse_json_lines(read_json_lines(spark, data_dir)),
-    }
+    road = parse_csv_lines(read_csv_lines(spark, data_dir))
+    return road.unionByName(parse_json_lines(read_json_lines(spark, data_dir)))
 
 
 def history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,6 @@
-"""The lake: each service's raw rows, year by year, without road rows that lack a route number."""
+"""The ingest job: store raw rows in the lake, without the road rows that lack a route number."""
 
 from collections.abc import Collection
-from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,54 +10,11 @@ from layover.functions.file_names import file_year
 from layover.functions.measures import sum_or_zero
 from layover.functions.numbers import is_numeric, narrow
 from layover.operators.cleaning import passes_route_check, raw_rows
-from layover.sources.services import SERVICES, SUBWAY, Service
-from layover.sources.tables import CODE_SHEET_SCHEMA, Feeds, read_feeds
-from layover.sources.workbooks import SHEET_ROW_SCHEMA, as_feed
+from layover.sources.lake import SERVICE_YEAR, Lake
+from layover.sources.services import Service
+from layover.sources.tables import Feeds, read_feeds
 from layover.storage.parallel import run_together
 from layover.storage.scratch import new_folder
-from layover.storage.table import Table
-
-SERVICE_YEAR = ("service_type", "file_year")
-
-
-@dataclass(frozen=True)
-class Lake:
-    """The tables of a lake. Rows come in as feeds or as downloaded workbooks."""
-
-    spark: SparkSession
-    path: str
-
-    def feed(self, service: Service) -> Table:
-        """One service's folder, divided by the year in the name of each row's workbook."""
-        schema = f"{service.schema}, file_year int"
-        return Table(self.spark, f"{self.path}/{service.name}", schema, ("file_year",))
-
-    @property
-    def code_sheet(self) -> Table:
-        """The code sheet. It lies in the subway's folder, but no year folder holds it."""
-        return Table(self.spark, f"{self.path}/{SUBWAY.name}/code_sheet", CODE_SHEET_SCHEMA)
-
-    @property
-    def workbook_rows(self) -> Table:
-        """The rows of the downloaded workbooks, by service and year."""
-        return Table(self.spark, f"{self.path}/workbook_rows", SHEET_ROW_SCHEMA, SERVICE_YEAR)
-
-    @property
-    def unreadable_workbooks(self) -> Table:
-        """The downloads that the last ingest could not read, to be fetched again."""
-        schema = "link_no bigint, service_type string, url string, problem string"
-        return Table(self.spark, f"{self.path}/unreadable_workbooks", schema)
-
-    def read_feeds(self) -> Feeds:
-        """All years of all services, whichever way they came in."""
-        feeds = {service: self.feed(service).read().drop("file_year") for service in SERVICES}
-        if not self.workbook_rows.exists():
-            return feeds
-        downloaded = self.workbook_rows.read()
-        return {
-            service: feed.unionByName(as_feed(downloaded, service, published_at=F.lit(None)))
-            for service, feed in feeds.items()
-        }
 
 
 def of_years(feeds: Feeds, years: Collection[int]) -> Feeds:

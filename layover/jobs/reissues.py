@@ -1,40 +1,20 @@
 """Reissued workbooks: replace a file's stored rows by its latest edition, and nothing more."""
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layover import datasets
 from layover.functions.file_names import file_year
 from layover.functions.measures import delay_minutes
-from layover.operators.cleaning import REPORT_SCHEMA, to_reports
+from layover.operators.cleaning import REPORT_SCHEMA
+from layover.operators.editions import Reissue, latest_editions
 from layover.sources.services import BUS
 from layover.sources.tables import read_bus_reissue
 from layover.storage.parallel import run_together
-from layover.storage.scratch import new_folder, store
+from layover.storage.scratch import new_folder
 from layover.storage.table import Table, among
 
 
-class Reissue(NamedTuple):
-    """The reissued ``files``, and the ``reports`` of each one's latest edition, possibly none."""
-
-    files: DataFrame
-    reports: DataFrame
-
-
-def latest_editions(reissued_rows: DataFrame) -> Reissue:
-    """Keep each bus file's rows of its greatest ``published_at``.
-
-    The edition is chosen before the route check, so one without any valid row still supersedes
-    the others. Choosing by aggregate and join keeps a large file spread over many tasks.
-    """
-    newest = reissued_rows.groupBy("source_file").agg(F.max("published_at").alias("published_at"))
-    newest = store(newest, "editions")
-    rows = reissued_rows.join(newest, ["source_file", "published_at"], "left_semi")
-    return Reissue(newest.select("source_file"), to_reports({BUS: rows}))
-
-
 class NetworkTable:
     """The warehouse rows with their provenance, divided by service and file year."""
 

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from layover import datasets
 from layover.functions.clock import month_of
-from layover.functions.measures import delay_minutes_or_zero, incidents
-from layover.jobs.reissues import Reissue, latest_editions
+from layover.functions.measures import delay_minutes_or_zero, incidents, sums
+from layover.operators.editions import Reissue, latest_editions
 from layover.sources.services import BUS
 from layover.sources.tables import read_bus_reissue
 from layover.storage.parallel import run_together
@@ -92,7 +92,7 @@ def _contributions(reports: DataFrame) -> DataFrame:
 
 
 def _both_parts(contributions: DataFrame, addends: DataFrame) -> DataFrame:
-    totals = addends.groupBy(*KEY).agg(*(F.sum(figure).alias(figure) for figure in FIGURES))
+    totals = addends.groupBy(*KEY).agg(*sums(*FIGURES))
     return contributions.withColumn("part", F.lit("files")).unionByName(
         totals.withColumn("part", F.lit("totals")), allowMissingColumns=True
     )

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 
 from layover import datasets
 from layover.functions.labels import REGION_SUFFIX
-from layover.jobs.lake import Lake, store_feeds
+from layover.jobs.lake import store_feeds
 from layover.jobs.workbooks import ingest_workbooks, select_downloads
 from layover.operators.cleaning import to_reports
 from layover.operators.codes import code_list
 from layover.operators.combine import union_all
 from layover.plans.warehouse.tables import TABLE_SERVICES, warehouse_tables
+from layover.sources.lake import Lake
 from layover.sources.tables import read_code_sheet, read_feeds, read_workbooks
-from layover.storage import files
 from layover.storage.parallel import run_together
 from layover.storage.scratch import checkpoint, new_folder
 
@@ -76,10 +76,9 @@ def load_warehouse(
     Every table is built from the lake alone, from one listing of its files. So they agree with
     each other, and after a stop an overwriting load is simply run again.
     """
-    needed = lake.code_sheet.path if describe_codes else lake.path
-    if not files.exists(lake.spark, needed):
-        raise FileNotFoundError(f"{needed} is missing; a load would empty warehouse tables")
-    codes = code_list(lake.code_sheet.read()) if describe_codes else None
+    if not lake.exists():
+        raise FileNotFoundError(f"{lake.path} holds no lake; a load would empty the warehouse")
+    codes = code_list(lake.read_code_sheet()) if describe_codes else None
     tables = warehouse_tables(to_reports(lake.read_feeds()), codes, region_suffix)
     return summarise_tables(warehouse.write(tables, mode))
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layover.functions.file_names import file_year, linked_file, resource_id
-from layover.jobs.lake import SERVICE_YEAR, Lake
 from layover.operators.cleaning import passes_route_check
+from layover.sources.lake import SERVICE_YEAR, Lake
 from layover.sources.tables import read_workbooks
 from layover.sources.workbooks import decode_workbooks
 from layover.storage.parallel import run_together

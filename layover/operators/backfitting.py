@@ -11,7 +11,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from layover.storage.scratch import checkpoint, store
+from layover.storage.parallel import settled
+from layover.storage.scratch import store
+
+# The effects are stored after this many sweeps, which keeps plans short and their size known.
+SWEEPS_PER_PLAN = 2
 
 
 class AdditiveFit(NamedTuple):
@@ -29,7 +33,7 @@ def fit_effects(
     Effects start at 0 and come as ``factor``, ``level`` (text), ``incidents`` and ``effect``.
     ``shrinkage`` adds that many rows without any effect to each level, to steady rare ones.
     """
-    meetings = store(_meetings(rows, factors, target), "meetings")
+    meetings = settled(store(_meetings(rows, factors, target), "meetings"))
     own = F.col("factor") == F.col("other_factor")
     levels = meetings.where(own)
     mean = levels.agg(F.try_divide(F.sum("total"), F.sum("incidents"))).first()[0] or 0.0
@@ -48,7 +52,7 @@ def fit_effects(
         turns.append((meetings.where(in_turn | own), [size.alias("incidents"), new_effect]))
 
     effects = levels.select("factor", "level", "incidents", F.lit(0.0).alias("effect"))
-    for _ in range(sweeps):
+    for sweeps_left in reversed(range(sweeps)):
         for relevant, measures in turns:
             others = effects.selectExpr("factor AS other_factor", "level AS other_level", "effect")
             effects = (
@@ -56,7 +60,8 @@ def fit_effects(
                 .groupBy("factor", "level")
                 .agg(*measures)
             )
-        effects = checkpoint(effects)
+        if sweeps_left % SWEEPS_PER_PLAN == 0:
+            effects = store(effects, "effects")
     return AdditiveFit(mean, effects)
 
 

@@ -9,6 +9,7 @@ See Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from layover.storage.parallel import settled
 from layover.storage.scratch import store
 
 # Keeping one order for a few passes collapses stars and other shallow groups at once; changing
@@ -22,9 +23,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has the non-null columns ``node`` and ``other`` of one sortable type. Direction and
     repeats don't matter. No step gathers a node's neighbours or a component in one task.
     """
-    links = store(links.select("node", "other"), "links")
+    links = settled(store(links.select("node", "other"), "links"))
     passes = [_groups(links, seed=0)]
-    while not (links := store(_contract(links, passes[-1]), "links")).isEmpty():
+    while not (links := settled(store(_contract(links, passes[-1]), "links"))).isEmpty():
         passes.append(_groups(links, seed=len(passes) // PASSES_PER_ORDER))
 
     labels = passes.pop()

@@ -1,18 +1,20 @@
 """Totals per place."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from layover.functions.labels import title_case
+from layover.functions.measures import sums
 
 
-def totals_by_place(reports: DataFrame, *measures: Column) -> DataFrame:
-    """Counts and sums per ``place``.
+def totals_by_place(reports: DataFrame, *measures: Column, per: Sequence[str] = ()) -> DataFrame:
+    """Counts and sums per ``place``, and ``per`` any further columns.
 
     Title case costs more than all the rest of such a query. Adding up per typed spelling first
     applies it once per spelling instead of once per report, so the measures must be additive.
     """
-    spellings = reports.groupBy("place_text").agg(*measures)
-    return spellings.groupBy(title_case(F.col("place_text")).alias("place")).agg(
-        *(F.sum(measure).alias(measure) for measure in spellings.columns[1:])
-    )
+    spellings = reports.groupBy("place_text", *per).agg(*measures)
+    place = title_case(F.col("place_text")).alias("place")
+    return spellings.groupBy(place, *per).agg(*sums(*spellings.columns[-len(measures) :]))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from layover import datasets
 from layover.functions.labels import UNKNOWN, delay_band, heading, line_name
-from layover.functions.measures import delay_minutes, delay_summary, incidents, known_vehicle
+from layover.functions.measures import delay_minutes, delay_summary, incidents, known_vehicle, sums
 from layover.operators.cleaning import ROUTE_KEY
 from layover.storage.scratch import new_folder
 from layover.storage.table import Table
@@ -53,9 +53,7 @@ def store_filter_totals(reports: DataFrame, path: str) -> DataFrame:
         .withColumn("year", F.coalesce(F.year("date").cast("string"), F.lit(UNKNOWN)))
     )
     totals = days.cube(*FILTERS).agg(
-        F.sum("incidents").alias("incidents"),
-        F.sum("delay_minutes").alias("delay_minutes"),
-        F.count_distinct("date").alias("active_days"),
+        *sums("incidents", "delay_minutes"), F.count_distinct("date").alias("active_days")
     )
     table = Table(reports.sparkSession, path, FILTER_TOTALS_SCHEMA)
     table.overwrite(totals.fillna("all", FILTERS))

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from layover import datasets
 from layover.functions.clock import MINUTES_PER_HOUR, MINUTES_PER_WEEK, slot_of
-from layover.functions.measures import sum_or_zero
+from layover.functions.measures import sum_or_zero, sums
+from layover.functions.text import evaluated_once
 from layover.operators.cleaning import has_place, with_minute
 from layover.operators.running import with_running_totals
 from layover.storage.scratch import checkpoint, store
@@ -30,7 +31,7 @@ def disrupted_time(subway: DataFrame) -> DataFrame:
         with_minute(subway.where(has_place()).where("delay > 0"))
         .select("place", F.inline(F.array(start, end)))
         .groupBy("place", "minute")
-        .agg(*(F.sum(figure).alias(figure) for figure in ("rise", "begun", "delay")))
+        .agg(*sums("rise", "begun", "delay"))
     )
     timeline = with_running_totals(
         changes,
@@ -87,11 +88,13 @@ def subway_knock_on(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _by_hour(reports: DataFrame) -> DataFrame:
     """Located reports with their clock ``hour``, and their minute in it as a single ``bit``."""
-    return with_minute(reports.where(has_place())).select(
-        "place",
-        "delay",
-        slot_of(F.col("minute"), MINUTES_PER_HOUR).alias("hour"),
-        F.expr(f"shiftleft(1L, int(pmod(minute, {MINUTES_PER_HOUR}))) AS bit"),
+    report = evaluated_once(F.struct("place", "delay", "minute")).alias("report")
+    timed = with_minute(reports.where(has_place())).select(report)
+    return timed.select(
+        "report.place",
+        "report.delay",
+        slot_of(F.col("report.minute"), MINUTES_PER_HOUR).alias("hour"),
+        F.expr(f"shiftleft(1L, int(pmod(report.minute, {MINUTES_PER_HOUR}))) AS bit"),
     )
 
 

@@ -7,54 +7,63 @@ The reports hold no coordinates. They come from a *gazetteer*: any table of ``na
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from layover.functions.labels import with_region
-from layover.functions.measures import delay_minutes_or_zero
+from layover.functions.labels import REGION_SUFFIX, with_region
+from layover.functions.measures import delay_minutes_or_zero, sums
 from layover.functions.places import place_key, plain_name
-from layover.operators.cleaning import has_place
+from layover.operators.cleaning import ROUTE_KEY, has_place
 from layover.operators.place_totals import totals_by_place
 from layover.plans.places.resolution import resolve_places
-from layover.storage.scratch import checkpoint, store
+from layover.storage.scratch import store
 
 # Areas are squares of this many to the degree: roughly a kilometre across.
 AREAS_PER_DEGREE = 100
+# The ways in which a location is placed, from the most to the least exact.
+PRECISIONS = ("place", "street", "route")
 
 
-def geocode_locations(road: DataFrame, gazetteer: DataFrame) -> DataFrame:
+def geocode_locations(
+    road: DataFrame, gazetteer: DataFrame, suffix: str = REGION_SUFFIX
+) -> DataFrame:
     """One row per Location of the road table, with its totals, coordinates and map area.
 
-    ``precision`` is ``place`` if the gazetteer knows the location, as typed or as resolved;
-    ``street`` if it only knows other places on the location's streets, whose centre then stands
-    in; and ``none``, with null coordinates, otherwise. No location is left out.
+    ``precision`` says where the coordinates come from:
+
+    * ``place``: the gazetteer knows the location, as typed or as resolved;
+    * ``street``: the centre of the places that it knows on the location's streets;
+    * ``route``: the centre of the places that it knows on the routes that report the location;
+    * ``none``: nothing is known, and the coordinates are null. No location is left out.
     """
-    totals = totals_by_place(
-        road.where(has_place()), F.count("*").alias("reports"), delay_minutes_or_zero()
-    )
-    keys = {"typed": _key("place"), "resolved": _key("resolved_place")}
-    locations = checkpoint(resolve_places(totals).withColumns(keys))
+    measures = [F.count("*").alias("reports"), delay_minutes_or_zero()]
+    visits = store(totals_by_place(road.where(has_place()), *measures, per=ROUTE_KEY), "visits")
     known = store(
         gazetteer.dropna(subset=["name", "latitude", "longitude"])
-        .groupBy(_key("name").alias("key"))
-        .agg(_centre().alias("point")),
+        .select(_key("name").alias("key"), F.struct("latitude", "longitude").alias("point"))
+        .groupBy("key")
+        .agg(_centre("point").alias("point")),
         "gazetteer",
     )
-    point = F.coalesce("as_typed", "as_resolved", "by_street")
-    precision = (
-        F.when(F.coalesce("as_typed", "as_resolved").isNotNull(), "place")
-        .when(point.isNotNull(), "street")
-        .otherwise("none")
+    locations = store(
+        resolve_places(visits.groupBy("place").agg(*sums("reports", "delay_minutes")))
+        .withColumns({"typed": _key("place"), "resolved": _key("resolved_place")})
+        .join(known.toDF("typed", "as_typed"), "typed", "left")
+        .join(known.toDF("resolved", "as_resolved"), "resolved", "left")
+        .withColumn("by_place", F.coalesce("as_typed", "as_resolved"))
+        .drop("typed", "as_typed", "as_resolved"),
+        "locations",
     )
+    point = F.coalesce(*(f"by_{way}" for way in PRECISIONS))
+    found_by = [F.when(F.col(f"by_{way}").isNotNull(), way) for way in PRECISIONS]
     return (
-        locations.join(known.toDF("typed", "as_typed"), "typed", "left")
-        .join(known.toDF("resolved", "as_resolved"), "resolved", "left")
-        .join(_street_estimates(locations, known), "resolved", "left")
+        locations.join(_street_estimates(locations, known), "resolved", "left")
+        .join(_route_estimates(locations, visits), "resolved", "left")
         .select(
-            with_region(F.col("place")).alias("Location"),
+            with_region(F.col("place"), suffix).alias("Location"),
             "resolved_place",
             F.col("reports").alias("incidents"),
             "delay_minutes",
             point["latitude"].alias("latitude"),
             point["longitude"].alias("longitude"),
-            precision.alias("precision"),
+            F.coalesce(*found_by, F.lit("none")).alias("precision"),
             _area(point["latitude"]).alias("area_latitude"),
             _area(point["longitude"]).alias("area_longitude"),
         )
@@ -64,9 +73,7 @@ def geocode_locations(road: DataFrame, gazetteer: DataFrame) -> DataFrame:
 def delay_by_area(geocoded: DataFrame) -> DataFrame:
     """Places, incidents and minutes per map area; the null area holds what could not be placed."""
     return geocoded.groupBy("area_latitude", "area_longitude").agg(
-        F.count_distinct("resolved_place").alias("places"),
-        F.sum("incidents").alias("incidents"),
-        F.sum("delay_minutes").alias("delay_minutes"),
+        F.count_distinct("resolved_place").alias("places"), *sums("incidents", "delay_minutes")
     )
 
 
@@ -74,15 +81,31 @@ def _street_estimates(locations: DataFrame, known: DataFrame) -> DataFrame:
     def streets(key: str) -> Column:
         return F.explode(F.split(key, " and ")).alias("street")
 
-    on_streets = known.select(streets("key"), "point.*")
-    centres = on_streets.groupBy("street").agg(_centre().alias("point"))
+    on_streets = known.select(streets("key"), "point")
     return (
-        locations.select("resolved")
-        .distinct()
+        locations.where("by_place IS NULL")
         .select("resolved", streets("resolved"))
-        .join(centres.select("street", "point.*"), "street")
+        .distinct()
+        .join(on_streets.groupBy("street").agg(_centre("point").alias("point")), "street")
+        .groupBy("resolved")
+        .agg(_centre("point").alias("by_street"))
+    )
+
+
+def _route_estimates(locations: DataFrame, visits: DataFrame) -> DataFrame:
+    """Blank text is reported on every route and is no place, so it gets no estimate."""
+    named = locations.where("trim(resolved) <> ''").select("place", "resolved", "by_place")
+    stops = visits.join(named, "place")
+    centres = (
+        stops.where("by_place IS NOT NULL")
+        .groupBy(*ROUTE_KEY)
+        .agg(_centre("by_place").alias("point"))
+    )
+    return (
+        stops.where("by_place IS NULL")
+        .join(centres, ROUTE_KEY)
         .groupBy("resolved")
-        .agg(_centre().alias("by_street"))
+        .agg(_centre("point").alias("by_route"))
     )
 
 
@@ -90,8 +113,8 @@ def _key(name: str) -> Column:
     return place_key(plain_name(F.col(name)))
 
 
-def _centre() -> Column:
-    return F.struct(F.avg("latitude").alias("latitude"), F.avg("longitude").alias("longitude"))
+def _centre(point: str) -> Column:
+    return F.struct(*(F.avg(f"{point}.{axis}").alias(axis) for axis in ("latitude", "longitude")))
 
 
 def _area(degrees: Column) -> Column:

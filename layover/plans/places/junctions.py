@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layover import datasets
-from layover.functions.measures import delay_minutes_or_zero, incidents, sum_or_zero
+from layover.functions.measures import delay_minutes_or_zero, incidents, sum_or_zero, sums
 from layover.functions.places import streets_of
 from layover.functions.text import evaluated_once, is_blank
 from layover.operators.cleaning import has_place
@@ -20,11 +20,7 @@ def delay_by_corner(road: DataFrame) -> DataFrame:
         .withColumn("streets", evaluated_once(streets_of(F.col("place"))))
         .where((F.size("streets") == 2) & (street_a != ""))
         .groupBy(street_a.alias("street_a"), street_b.alias("street_b"))
-        .agg(
-            F.sum("incidents").alias("incidents"),
-            F.sum("delay_minutes").alias("delay_minutes"),
-            F.count("*").alias("spellings"),
-        )
+        .agg(*sums("incidents", "delay_minutes"), F.count("*").alias("spellings"))
     )
 
 
@@ -48,7 +44,7 @@ def delay_by_interchange(reports: DataFrame) -> DataFrame:
         days.groupBy("place")
         .agg(
             F.bit_or("services").alias("services"),
-            *(F.sum(figure).alias(figure) for figure in ["incidents", *minutes]),
+            *sums("incidents", *minutes),
             F.count(F.when(is_shared, F.col("date"))).alias("shared_days"),
         )
         .where(is_shared)

@@ -14,8 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from layover import datasets
+from layover.functions.measures import delay_minutes_or_zero, sum_or_zero, sums
 from layover.functions.places import place_key, plain_name
+from layover.operators.cleaning import has_place
 from layover.operators.one_edit import deletion_keys
+from layover.operators.place_totals import totals_by_place
 from layover.plans.places.spellings import MIN_TYPO_LENGTH, count_places, most_reported
 from layover.storage.parallel import spread
 from layover.storage.scratch import store
@@ -63,11 +66,32 @@ def resolve_places(places: DataFrame) -> DataFrame:
     )
 
 
+def delay_by_real_place(reports: DataFrame) -> DataFrame:
+    """Totals per resolved place, and the minutes that were hidden under its other spellings."""
+    measures = [F.count("*").alias("reports"), delay_minutes_or_zero()]
+    hidden = F.when(F.col("matched_by") != "itself", F.col("delay_minutes"))
+    return (
+        resolve_places(totals_by_place(reports.where(has_place()), *measures))
+        .groupBy(F.col("resolved_place").alias("place"))
+        .agg(
+            F.count("*").alias("spellings"),
+            F.sum("reports").alias("incidents"),
+            *sums("delay_minutes"),
+            sum_or_zero(hidden).alias("hidden_minutes"),
+        )
+    )
+
+
 def place_name_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each typed location or station of any service, and the real place that it stands for."""
     return resolve_places(count_places(datasets.reports(spark, data_dir)))
 
 
+def resolved_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delay of all services at each real place, with all its spellings added up."""
+    return delay_by_real_place(datasets.reports(spark, data_dir))
+
+
 def _typos(sites: DataFrame) -> DataFrame:
     """Sites that meet an attested one after each has lost at most one character.
 

@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from layover import datasets
 from layover.functions.file_names import file_year
 from layover.operators.cleaning import raw_rows
 from layover.operators.combine import common_columns, union_all
 from layover.sources.archives import csv_headers
 from layover.sources.services import BUS, ROAD_ALIASES, SERVICES
-from layover.sources.tables import Feeds, feed_path, read_csv_lines, read_feeds
+from layover.sources.tables import Feeds, feed_path, read_csv_lines
 
 
 def describe_files(feeds: Feeds) -> DataFrame:
@@ -64,7 +65,7 @@ def compare_headers(csv_lines: DataFrame) -> DataFrame:
 
 def feed_file_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source file of the raw feeds: its year, size, releases, dates and out-of-year rows."""
-    return describe_files(read_feeds(spark, data_dir))
+    return describe_files(datasets.raw_feeds(spark, data_dir))
 
 
 def schema_report(spark: SparkSession, data_dir: str) -> DataFrame:

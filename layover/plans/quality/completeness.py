@@ -9,7 +9,7 @@ from layover.functions.measures import sum_or_zero
 from layover.functions.numbers import narrow
 from layover.operators.cleaning import raw_rows
 from layover.sources.services import ROLES, SERVICES
-from layover.sources.tables import Feeds, read_feeds
+from layover.sources.tables import Feeds
 from layover.storage.scratch import checkpoint
 
 
@@ -62,26 +62,28 @@ def silent_spells(reports: DataFrame) -> DataFrame:
     )
 
 
-def completeness_by_lag(reports: DataFrame) -> DataFrame:
-    """The share of each month's reports that had been published after so many months."""
+def count_by_lag(reports: DataFrame) -> DataFrame:
+    """Per service and month, the ``reports`` published so many calendar months after it."""
     date = F.col("date")
     lag = month_number(F.col("published_at")) - month_number(date)
-    same_month = Window.partitionBy("service_type", "month")
-    published = F.sum("reports")
     return (
         reports.where(date.isNotNull())
         .groupBy("service_type", month_of(date).alias("month"), lag.alias("lag_months"))
         .agg(F.count("*").alias("reports"))
-        .withColumn(
-            "complete_share",
-            published.over(same_month.orderBy("lag_months")) / published.over(same_month),
-        )
     )
 
 
+def completeness_by_lag(reports: DataFrame) -> DataFrame:
+    """The share of each month's reports that had been published after so many months."""
+    same_month = Window.partitionBy("service_type", "month")
+    published = F.sum("reports")
+    share = published.over(same_month.orderBy("lag_months")) / published.over(same_month)
+    return count_by_lag(reports).withColumn("complete_share", share)
+
+
 def repeated_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far reports entered more than once inflate each month's rows and minutes."""
-    return count_repeats(read_feeds(spark, data_dir))
+    return count_repeats(datasets.raw_feeds(spark, data_dir))
 
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

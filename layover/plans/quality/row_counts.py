@@ -9,7 +9,7 @@ from layover.functions.numbers import narrow
 from layover.operators.cleaning import passes_route_check, raw_rows, to_reports
 from layover.operators.combine import union_all
 from layover.sources.services import BUS, ROAD_SERVICES, SUBWAY
-from layover.sources.tables import Feeds, read_feeds
+from layover.sources.tables import Feeds
 
 
 def count_raw_rows(feeds: Feeds) -> DataFrame:
@@ -107,7 +107,7 @@ def reconcile_rows(feeds: Feeds, codes: DataFrame) -> DataFrame:
 
 def feed_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of raw rows in each feed."""
-    return count_raw_rows(read_feeds(spark, data_dir))
+    return count_raw_rows(datasets.raw_feeds(spark, data_dir))
 
 
 def service_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +122,7 @@ def nonzero_vehicle_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each route text that the numeric check throws away, and the delay that goes with it."""
-    return tally_rejections(read_feeds(spark, data_dir, ROAD_SERVICES))
+    return tally_rejections(datasets.raw_feeds(spark, data_dir, ROAD_SERVICES))
 
 
 def code_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,4 +132,5 @@ def code_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """An account of every row of each service, from raw feed to warehouse."""
-    return reconcile_rows(read_feeds(spark, data_dir), datasets.delay_codes(spark, data_dir))
+    codes = datasets.delay_codes(spark, data_dir)
+    return reconcile_rows(datasets.raw_feeds(spark, data_dir), codes)

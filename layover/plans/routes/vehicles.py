@@ -8,8 +8,7 @@ from layover.functions.clock import MINUTES_PER_HOUR, MINUTES_PER_WEEK, slot_of
 from layover.functions.measures import incidents, sum_or_zero
 from layover.operators.cleaning import with_minute
 
-VEHICLE_KEY = ["service_type", "vehicle"]
-# A vehicle's minutes are put in order a season at a time, so at most 131,040 at once.
+# A vehicle's minutes are put in order a season at a time, however many reports it has.
 SEASON_MINUTES = 13 * MINUTES_PER_WEEK
 
 
@@ -17,35 +16,29 @@ def vehicle_reliability(reports: DataFrame, within: int = MINUTES_PER_WEEK) -> D
     """Per vehicle its reports, the mean time between them, and its ``comebacks``.
 
     A comeback is a report whose cause the vehicle also had at most ``within`` minutes before, so
-    only the previous minute with that cause matters and no two reports are paired. For the first
-    minute of a season, that is the last one of an earlier season.
+    only the previous minute with that cause matters and no two reports are paired. The last
+    minutes of a season are lent to the next, where they are looked back on but not counted.
     """
-    keys = [*VEHICLE_KEY, "cause"]
-    minute, count, pause = F.col("minute"), F.col("incidents"), F.col("pause")
-    minutes_in_order = Window.partitionBy(*keys, "season").orderBy(minute)
-    seasons_in_order = Window.partitionBy(*keys).orderBy("season")
-    seasons = (
+    # A sort settles most comparisons on its first column, so the most telling one leads.
+    keys = ["vehicle", "service_type", "cause"]
+    minute, count = F.col("minute"), F.col("incidents")
+    own_season = slot_of(minute, SEASON_MINUTES)
+    seasons = F.sequence(own_season, slot_of(minute + within, SEASON_MINUTES))
+    pause = minute - F.lag(minute).over(Window.partitionBy(*keys, "season").orderBy(minute))
+    hours = (F.max(minute) - F.min(minute)) / MINUTES_PER_HOUR
+    return (
         with_minute(reports.where("vehicle <> 0"))
         .groupBy(*keys, minute)
         .agg(incidents())
-        .withColumn("season", slot_of(minute, SEASON_MINUTES))
-        .withColumn("pause", minute - F.lag(minute).over(minutes_in_order))
-        .groupBy(*keys, "season")
+        .withColumn("season", F.explode(seasons))
+        .withColumn("came_back", (pause <= within) & F.col("cause").isNotNull())
+        .where(F.col("season") == own_season)
+        .groupBy("service_type", "vehicle")
         .agg(
-            F.min(minute).alias("first"),
-            F.max(minute).alias("last"),
             F.sum(count).alias("incidents"),
-            F.sum(F.when(pause.isNull(), count)).alias("at_first"),
-            sum_or_zero(F.when(pause <= within, count)).alias("later_comebacks"),
+            F.try_divide(hours, F.sum(count) - 1).alias("mean_hours_between"),
+            sum_or_zero(F.when(F.col("came_back"), count)).alias("comebacks"),
         )
-        .withColumn("pause", F.col("first") - F.lag("last").over(seasons_in_order))
-    )
-    comebacks = F.when(pause <= within, F.col("at_first")).otherwise(0) + F.col("later_comebacks")
-    hours = (F.max("last") - F.min("first")) / MINUTES_PER_HOUR
-    return seasons.groupBy(*VEHICLE_KEY).agg(
-        F.sum(count).alias("incidents"),
-        F.try_divide(hours, F.sum(count) - 1).alias("mean_hours_between"),
-        sum_or_zero(F.when(F.col("cause").isNotNull(), comebacks)).alias("comebacks"),
     )
 
 

@@ -20,6 +20,7 @@ from layover.sources.services import BUS, ROAD_ALIASES, ROLES, STREETCAR, SUBWAY
 from layover.storage.parallel import spread
 from layover.storage.scratch import store
 
+ARCHIVES = CSV, JSON = "csv", "json"
 QUARANTINE_SCHEMA = (
     "archive string, source_file string, line_no bigint, reason string, line_text string"
 )
@@ -63,7 +64,7 @@ def parse_csv_lines(lines: DataFrame) -> DataFrame:
         .join(store(layouts, "csv-layouts"), "source_file")
         .where("line_no > header_no")
         .withColumn("fields", evaluated_once(split_fields(F.col("line_text")))),
-        archive="csv",
+        archive=CSV,
         service_type=F.when(is_streetcar, STREETCAR.name).otherwise(BUS.name),
         fault=F.when(fields.isNull() | (F.size(fields) != F.col("width")), "malformed").when(
             ~is_numeric(values["route_text"]), "route"
@@ -78,7 +79,7 @@ def parse_json_lines(lines: DataFrame) -> DataFrame:
     parsed = parse_object(F.col("line_text"), [field.heading for field in SUBWAY.fields])
     return _parsed(
         spread(lines).withColumn("record", evaluated_once(parsed)),
-        archive="json",
+        archive=JSON,
         service_type=F.lit(SUBWAY.name),
         fault=F.when(record.isNull(), "malformed"),
         values={field.role: record[field.heading] for field in SUBWAY.fields},

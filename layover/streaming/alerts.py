@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from layover.functions.clock import MINUTES_PER_WEEK, moment_at, month_at, slot_of
-from layover.functions.measures import delay_minutes_or_zero, incidents
+from layover.functions.measures import delay_minutes_or_zero, incidents, sums
 from layover.operators.cleaning import has_place, with_minute
 from layover.storage.scratch import new_folder
 from layover.storage.table import Table
@@ -78,7 +78,7 @@ def busy_periods(counts: DataFrame) -> DataFrame:
         .withColumn("start", F.explode(starts))
         .where(slot_of(start, MINUTES_PER_WEEK) == F.col("week"))
         .groupBy("place", "week", start)
-        .agg(F.sum("incidents").alias("incidents"), F.sum("delay_minutes").alias("delay_minutes"))
+        .agg(*sums("incidents", "delay_minutes"))
         .where(F.col("incidents") >= ALERT_INCIDENTS)
         .withColumns({"period_start": moment_at(start), "month": month_at(start)})
     )

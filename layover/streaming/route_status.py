@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from layover.functions.clock import moment_at
 from layover.functions.measures import delay_minutes_or_zero, incidents
-from layover.operators.cleaning import ROUTE_KEY, with_minute
+from layover.operators.cleaning import with_minute
 from layover.sources.services import ROAD_SERVICES
 from layover.storage.scratch import new_folder
 from layover.streaming.base import StreamedTotals
@@ -22,7 +22,7 @@ class RouteStatus(StreamedTotals):
         "service_type string, route int, incidents bigint, delay_minutes bigint, "
         "last_moment timestamp_ntz, last_incident string, last_delay int"
     )
-    key = tuple(ROUTE_KEY)
+    key = ("route", "service_type")
     partition_by = ("service_type",)
 
     def changes(self, reports: DataFrame) -> DataFrame:
@@ -30,7 +30,7 @@ class RouteStatus(StreamedTotals):
         latest = F.max(F.struct(*recency, "cause", "delay"))
         return (
             with_minute(reports.where("route IS NOT NULL"))
-            .groupBy(*ROUTE_KEY)
+            .groupBy(*self.key)
             .agg(
                 incidents(),
                 delay_minutes_or_zero(),

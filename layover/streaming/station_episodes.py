@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layover.functions.clock import moment_at, month_at
-from layover.functions.measures import delay_minutes_or_zero, incidents
+from layover.functions.measures import delay_minutes_or_zero, incidents, sums
 from layover.operators.cleaning import has_place, with_minute
 from layover.operators.spells import chain_spans, slot_spans
 from layover.sources.services import SUBWAY
@@ -58,11 +58,7 @@ def merge_spans(spans: DataFrame) -> DataFrame:
     return (
         chain_spans(spans, ["place"], EPISODE_GAP)
         .groupBy("place", F.col("spell").alias("first"))
-        .agg(
-            F.max("last").alias("last"),
-            F.sum("incidents").alias("incidents"),
-            F.sum("delay_minutes").alias("delay_minutes"),
-        )
+        .agg(F.max("last").alias("last"), *sums("incidents", "delay_minutes"))
         .withColumns({f"{end}_month": month_at(F.col(end)) for end in ("first", "last")})
         .hint("rebalance", "first_month")
     )

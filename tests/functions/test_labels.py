@@ -1,7 +1,11 @@
+import pytest
+
 from layover.functions import labels
 
 
-def test_title_case_capitalises_only_after_a_space(evaluate):
+@pytest.mark.parametrize("with_icu", ["true", "false"])
+def test_title_case_capitalises_only_after_a_space(evaluate, setting, with_icu):
+    setting("spark.sql.icu.caseMappings.enabled", with_icu)
     expected = {
         "ELM MILLS STATION": "Elm Mills Station",
         "ST. OAK-WEST (UP)": "St. Oak-west (up)",

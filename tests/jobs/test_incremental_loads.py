@@ -4,10 +4,11 @@ import pytest
 
 from layover import datasets
 from layover.jobs.history import History, read_archives
-from layover.jobs.reissues import NetworkTable, latest_editions
+from layover.jobs.reissues import NetworkTable
 from layover.jobs.releases import ReleaseStore
 from layover.jobs.route_months import RouteMonthSummary
 from layover.operators.cleaning import of_service, stored_reports
+from layover.operators.editions import latest_editions
 from layover.plans.places.junctions import delay_by_corner
 from layover.sources import tables
 from layover.sources.services import BUS, ROAD_SERVICES

@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from layover.jobs.lake import Lake, account_for_rows, of_years, store_feeds
+from layover.jobs.lake import account_for_rows, of_years, store_feeds
 from layover.jobs.workbooks import (
     ingest_workbooks,
     select_downloads,
@@ -11,6 +11,7 @@ from layover.jobs.workbooks import (
     workbook_selection,
 )
 from layover.operators.cleaning import passes_route_check, raw_rows, to_reports
+from layover.sources.lake import Lake
 from layover.sources.services import BUS, SERVICES, SUBWAY
 from layover.sources.tables import read_code_sheet, read_feeds, read_workbooks
 from layover.storage.table import Table

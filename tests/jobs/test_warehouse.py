@@ -2,9 +2,10 @@ from datetime import date
 
 import pytest
 
-from layover.jobs.lake import Lake, store_feeds
+from layover.jobs.lake import store_feeds
 from layover.jobs.warehouse import Warehouse, load_warehouse, workbook_warehouse_load
 from layover.plans.warehouse.tables import TABLE_SERVICES
+from layover.sources.lake import Lake
 from layover.sources.services import BUS, SUBWAY
 from layover.sources.tables import read_code_sheet, read_feeds
 from tests.support.books import sheet_of, workbook

@@ -27,7 +27,8 @@ def fit_row_by_row(rows, sweeps, shrinkage):
 def test_effects_equal_those_fitted_row_by_row(spark, sweeps, shrinkage):
     draw = random.Random(11)
     # Levels of different factors share their names, which must not mix them up.
-    rows = [(*(str(draw.randrange(size)) for size in (12, 4, 3)), draw.random()) for _ in range(150)]
+    sizes = (12, 4, 3)
+    rows = [(*(str(draw.randrange(size)) for size in sizes), draw.random()) for _ in range(150)]
     fit = fit_effects(spark.createDataFrame(rows, [*FACTORS, "y"]), FACTORS, "y", sweeps, shrinkage)
     centre, expected = fit_row_by_row(rows, sweeps, shrinkage)
     assert fit.mean == pytest.approx(centre)

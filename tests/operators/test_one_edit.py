@@ -25,8 +25,8 @@ def texts_with_typos():
 def test_links_connect_exactly_the_texts_that_single_edits_do(spark):
     texts = texts_with_typos()
     links = rows_of(one_edit_links(spark.createDataFrame(enumerate(texts), ["node", "text"])))
-    all_pairs = combinations(range(len(texts)), 2)
-    expected = [(one, other) for one, other in all_pairs if one_edit_apart(texts[one], texts[other])]
+    pairs = combinations(range(len(texts)), 2)
+    expected = [(one, other) for one, other in pairs if one_edit_apart(texts[one], texts[other])]
     assert all(one_edit_apart(texts[one], texts[other]) for one, other in links)
     assert groups_of(links) == groups_of(expected)
 

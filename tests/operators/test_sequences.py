@@ -41,7 +41,8 @@ def test_events_within_the_gap_share_a_spell(events, gap):
 
 @pytest.mark.parametrize("gap", [0, 10])
 def test_shared_spells_leave_out_exactly_the_lone_events(events, gap):
-    shared = events.select("*", slot(gap)).join(shared_spells(events, ["key"], gap), ["key", "slot"])
+    slots = shared_spells(events, ["key"], gap)
+    shared = events.select("*", slot(gap)).join(slots, ["key", "slot"])
     found = groups_by_label((row[0], row[1:]) for row in rows_of(shared, "number", "key", "spell"))
     assert found == {spell for spell in spells(gap) if len(spell) > 1}
 

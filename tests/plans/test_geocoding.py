@@ -21,8 +21,11 @@ def located(spark, tmp_path_factory):
     places = ["MAPLEWOOD STATION"] * 5 + ["MAPLEWOD STATION", "CEDARVIEW / ELM", "NOWHERE STATION"]
     folder = write_tables(
         tmp_path_factory.mktemp("places"),
-        bus_feed=[bus(place=place) for place in [*places, None]],
-        streetcar_feed=[streetcar(place="BIRCHFIELD & CEDARVIEW", delay=None)],
+        bus_feed=[bus(place=place) for place in [*places, " ", None]],
+        streetcar_feed=[
+            streetcar(place="BIRCHFIELD & CEDARVIEW", delay=None),
+            streetcar(place="THE LOOP", route="8"),
+        ],
     )
     gazetteer = spark.createDataFrame(GAZETTEER, "name string, latitude double, longitude double")
     return checkpoint(geocode_locations(datasets.road_rows(spark, folder), gazetteer))
@@ -32,11 +35,13 @@ def test_a_location_is_placed_as_exactly_as_the_gazetteer_allows(located):
     assert_same_rows(
         rows_of(located, "Location", "precision", "latitude", "longitude"),
         [
+            (" , Toronto", "none", None, None),
             ("Birchfield & Cedarview, Toronto", "place", 10.006, 20.008),
             ("Cedarview / Elm, Toronto", "street", 10.056, 20.058),
             ("Maplewod Station, Toronto", "place", 10.003, 20.003),
             ("Maplewood Station, Toronto", "place", 10.003, 20.003),
-            ("Nowhere Station, Toronto", "none", None, None),
+            ("Nowhere Station, Toronto", "route", 10.003, 20.003),
+            ("The Loop, Toronto", "none", None, None),
         ],
     )
 
@@ -44,5 +49,5 @@ def test_a_location_is_placed_as_exactly_as_the_gazetteer_allows(located):
 def test_areas_add_up_all_located_and_unlocated_delay(located):
     assert_same_rows(
         rows_of(delay_by_area(located)),
-        [(None, None, 1, 1, 5), (10.005, 20.005, 2, 7, 30), (10.055, 20.055, 1, 1, 5)],
+        [(None, None, 2, 2, 10), (10.005, 20.005, 3, 8, 35), (10.055, 20.055, 1, 1, 5)],
     )

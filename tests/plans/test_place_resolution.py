@@ -4,8 +4,9 @@ import random
 
 import pytest
 
-from layover.plans.places.resolution import place_name_resolution, resolve_places
+from layover.plans.places.resolution import place_name_resolution, resolve_places, resolved_hotspots
 from tests.support.results import exact, rows_of
+from tests.support.rows import bus, subway
 
 STATION, CORNER = "Maplewood Station", "Birchfield And Cedarview"
 SPELLINGS = {
@@ -72,3 +73,19 @@ def test_every_place_resolves_once_to_a_place_that_stands_for_itself(spark, requ
     assert [row[:2] for row in rows] == exact(counted, data_dir)
     meaning = {place: meant for place, _, meant, _ in rows}
     assert all(meaning[meant] == meant for meant in meaning.values())
+
+
+def test_a_hotspot_gathers_the_delay_of_all_its_spellings_and_services(spark, data):
+    folder = data(
+        subway_feed=[subway(place=STATION.upper(), delay=2)] * 5,
+        bus_feed=[
+            bus(place="maplewood stn", delay=30),
+            bus(place="MAPLEWOD STATION", delay=None),
+            bus(place=CORNER, delay=None),
+            bus(place=None),
+        ],
+    )
+    assert rows_of(resolved_hotspots(spark, folder)) == [
+        (CORNER, 1, 1, 0, 0),
+        (STATION, 3, 7, 40, 30),
+    ]

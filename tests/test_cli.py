@@ -6,10 +6,10 @@ import pytest
 from layover import cli
 from layover.catalog import ANALYSES
 from layover.jobs.history import History
-from layover.jobs.lake import Lake
 from layover.jobs.reissues import NetworkTable
 from layover.jobs.releases import ReleaseStore
 from layover.jobs.route_months import RouteMonthSummary
+from layover.sources.lake import Lake
 from layover.sources.services import BUS
 from layover.streaming.hourly import HourlyDelays
 from tests.support.books import sheet_of, workbook
@@ -54,6 +54,10 @@ def test_feeds_go_through_the_lake_into_the_warehouse(spark, layover, awkward_di
     stored = spark.read.parquet(str(warehouse / "all_delays_table"))
     assert_as_stated(stored, "all_delays", awkward_dir)
 
+    layover("publish", data=lake, warehouse=warehouse)
+    for name in ("hotspot_stations", "location_heat_map", "dashboard_totals"):
+        assert_as_stated(spark.read.parquet(str(warehouse / name)), name, awkward_dir)
+
 
 def test_workbooks_reach_the_lake_as_files_and_as_downloads(spark, layover, data, tmp_path):
     def book(route):
