@@ -11,6 +11,8 @@ from layover.operators.cleaning import ROAD_ROW_KEY
 FACTORS = ("route", "incident", "hour")
 # For prediction, a level's effect is halved if it was seen only this often.
 SHRINKAGE = 10.0
+# Delays are predicted on a scale that is about linear up to this many minutes, then logarithmic.
+SCALE_MINUTES = 5
 
 
 def with_factors(road: DataFrame) -> DataFrame:
@@ -39,11 +41,12 @@ def route_cause_effects(spark: SparkSession, data_dir: str, sweeps: int = 10) ->
 
 
 def fit_delay_model(road: DataFrame, sweeps: int = 2) -> AdditiveFit:
-    """Fit the logarithm of one more than the delay to the reports whose delay is 0 or more.
+    """Fit the effects to the reports whose delay is 0 or more.
 
-    On that scale the fit aims near the median, so the rare huge entry hardly moves it.
+    On its scale the fit aims near the median; neither zeros nor huge entries move it much.
     """
-    rows = _with_levels(road.where("delay >= 0")).withColumn("log_delay", F.log1p("delay"))
+    log_delay = F.log1p(F.col("delay") / SCALE_MINUTES)
+    rows = _with_levels(road.where("delay >= 0")).withColumn("log_delay", log_delay)
     return fit_effects(rows, FACTORS, "log_delay", sweeps, SHRINKAGE)
 
 
@@ -58,7 +61,7 @@ def predict_delays(road: DataFrame, model: AdditiveFit) -> DataFrame:
     return rows.select(
         *ROAD_ROW_KEY,
         F.col("delay").alias("actual_delay"),
-        F.greatest(F.expm1(log_delay), F.lit(0.0)).alias("predicted_delay"),
+        F.greatest(F.expm1(log_delay) * SCALE_MINUTES, F.lit(0.0)).alias("predicted_delay"),
     )
 
 

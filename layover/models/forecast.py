@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from layover import datasets
 from layover.functions.measures import incidents
 from layover.operators.cleaning import ROUTE_KEY
-from layover.storage.scratch import checkpoint
+from layover.storage.scratch import checkpoint, store
 
 # A day counts half as much toward a route's level as one this many days later.
 HALF_LIFE_DAYS = 120
@@ -35,11 +35,9 @@ def forecast_incidents(daily: DataFrame, start: str, days: int) -> DataFrame:
     weight = F.when(day < first_day, F.pow(0.5, F.datediff(first_day, day) / HALF_LIFE_DAYS))
 
     from_then_on = Window.partitionBy("service_type").orderBy(day.desc())
-    calendar = checkpoint(
-        _calendar_pattern(history, first_day, last_day).withColumn(
-            "exposure", F.sum(weight * F.col("pattern")).over(from_then_on)
-        )
-    )
+    exposure = F.sum(weight * F.col("pattern")).over(from_then_on)
+    pattern = _calendar_pattern(history, first_day, last_day)
+    calendar = store(pattern.withColumn("exposure", exposure), "calendar")
     seen = F.sum(weight * F.col("incidents"))
     levels = (
         history.groupBy(*ROUTE_KEY)

@@ -11,7 +11,7 @@ from layover.storage.scratch import store
 LONG_DELAY = 10
 # The report columns that count as evidence, and how many reports at the overall rate are mixed
 # into the rate of each value. The code says most; where it happened takes more convincing.
-EVIDENCE = {"cause": 10, "place": 200, "line": 200}
+EVIDENCE = {"place": 200, "line": 200, "cause": 10}
 
 
 class RiskModel(NamedTuple):

@@ -11,11 +11,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from layover.storage.parallel import settled
+from layover.storage.parallel import is_smaller_than, settled
 from layover.storage.scratch import store
 
-# The effects are stored after this many sweeps, which keeps plans short and their size known.
-SWEEPS_PER_PLAN = 2
+# Storing the effects after each turn lets Spark split the join on a level that meets very many
+# others. A small table of meetings has no such level, and takes several turns in one plan.
+SMALL_TABLE_BYTES = 8 * 1024 * 1024
+TURNS_PER_SMALL_PLAN = 6
 
 
 class AdditiveFit(NamedTuple):
@@ -52,16 +54,17 @@ def fit_effects(
         turns.append((meetings.where(in_turn | own), [size.alias("incidents"), new_effect]))
 
     effects = levels.select("factor", "level", "incidents", F.lit(0.0).alias("effect"))
-    for sweeps_left in reversed(range(sweeps)):
-        for relevant, measures in turns:
+    schedule = turns * sweeps
+    per_plan = TURNS_PER_SMALL_PLAN if is_smaller_than(meetings, SMALL_TABLE_BYTES) else 1
+    for first in range(0, len(schedule), per_plan):
+        for relevant, measures in schedule[first : first + per_plan]:
             others = effects.selectExpr("factor AS other_factor", "level AS other_level", "effect")
             effects = (
                 relevant.join(others, ["other_factor", "other_level"])
                 .groupBy("factor", "level")
                 .agg(*measures)
             )
-        if sweeps_left % SWEEPS_PER_PLAN == 0:
-            effects = store(effects, "effects")
+        effects = store(effects, "effects")
     return AdditiveFit(mean, effects)
 
 

@@ -42,10 +42,11 @@ def _groups(links: DataFrame, seed: int) -> DataFrame:
         F.struct(F.xxhash64(F.lit(seed), end).alias("position"), F.col(end).alias("node"))
         for end in ("node", "other")
     ]
-    return (
+    return store(
         links.select(F.explode(F.array("node", "other")).alias("end"), F.least(*ends).alias("bid"))
         .groupBy(F.col("end").alias("node"))
-        .agg(F.min("bid")["node"].alias("component"))
+        .agg(F.min_by("bid.node", "bid.position").alias("component")),
+        "groups",
     )
 
 

@@ -47,7 +47,7 @@ def cross_route_clusters(road: DataFrame, gap: int = 10) -> DataFrame:
         lambda: store(shared_spells(rows, ["route_id"], gap), "route-spells"),
         lambda: store(shared_spells(rows.dropna(subset="place"), ["place"], gap), "place-spells"),
     )
-    components = connected_components(_links_at_places(rows, on_routes, at_places))
+    components = connected_components(_links(rows, on_routes, at_places, gap))
     cluster_slots = (
         components.select("node.*", "component")
         .join(on_routes, ["route_id", "spell"], "left")
@@ -79,22 +79,24 @@ def network_disruption_clusters(spark: SparkSession, data_dir: str) -> DataFrame
     return cross_route_clusters(datasets.road_rows(spark, data_dir))
 
 
-def _links_at_places(rows: DataFrame, on_routes: DataFrame, at_places: DataFrame) -> DataFrame:
+def _links(rows: DataFrame, on_routes: DataFrame, at_places: DataFrame, gap: int) -> DataFrame:
     """Link each node of a spell at a place to the least one there.
 
     If all its reports are on one route they are also in one spell of it, so every component of
     these links spans several routes.
     """
     node = F.struct("route_id", F.coalesce("spell", "slot").alias("spell"))
+    # Merging copies by minute, not by the join's own keys, leaves Spark free to split a hot slot.
     visits = store(
         rows.join(at_places.withColumnRenamed("spell", "meeting"), ["place", "slot"])
-        .select("place", "meeting", "route_id", "slot")
+        .select("place", "meeting", "route_id", "minute")
         .distinct()
+        .select("*", slot(gap))
         .join(on_routes, ["route_id", "slot"], "left")
         .select("place", "meeting", node.alias("node")),
         "visits",
     )
-    hosts = visits.groupBy("place", "meeting").agg(F.min("node").alias("other"))
+    hosts = store(visits.groupBy("place", "meeting").agg(F.min("node").alias("other")), "hosts")
     return visits.join(hosts, ["place", "meeting"]).where("node <> other")
 
 

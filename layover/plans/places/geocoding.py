@@ -96,11 +96,8 @@ def _route_estimates(locations: DataFrame, visits: DataFrame) -> DataFrame:
     """Blank text is reported on every route and is no place, so it gets no estimate."""
     named = locations.where("trim(resolved) <> ''").select("place", "resolved", "by_place")
     stops = visits.join(named, "place")
-    centres = (
-        stops.where("by_place IS NOT NULL")
-        .groupBy(*ROUTE_KEY)
-        .agg(_centre("by_place").alias("point"))
-    )
+    known_stops = stops.where("by_place IS NOT NULL").groupBy(*ROUTE_KEY)
+    centres = store(known_stops.agg(_centre("by_place").alias("point")), "route-centres")
     return (
         stops.where("by_place IS NULL")
         .join(centres, ROUTE_KEY)

@@ -36,11 +36,12 @@ def spelling_groups(places: DataFrame) -> DataFrame:
         .where(F.length("place") >= MIN_TYPO_LENGTH)
         .select("node", F.lower("place").alias("text"))
     )
-    components = connected_components(one_edit_links(texts))
-    groups = (
+    components = store(connected_components(one_edit_links(texts)), "components")
+    groups = store(
         numbered.join(components, "node")
         .groupBy("component")
-        .agg(most_reported().alias("usual_place"), F.count("*").alias("group_size"))
+        .agg(most_reported().alias("usual_place"), F.count("*").alias("group_size")),
+        "spelling-groups",
     )
     return numbered.join(components.join(groups, "component"), "node", "left").select(
         "place",

@@ -6,14 +6,7 @@ from pyspark.sql import functions as F
 from layover import datasets
 from layover.functions.measures import delay_minutes_or_zero, incidents
 from layover.operators.cleaning import ROUTE_KEY
-from layover.storage.scratch import checkpoint
-
-# The counts that a cause's count on a route is compared with, and the groups they are taken over.
-LIFT_TOTALS = {
-    "on_route": ROUTE_KEY,
-    "of_cause": ["service_type", "cause"],
-    "of_service": ["service_type"],
-}
+from layover.storage.scratch import checkpoint, store
 
 
 def costliest_causes(road: DataFrame, top: int = 3) -> DataFrame:
@@ -25,19 +18,30 @@ def costliest_causes(road: DataFrame, top: int = 3) -> DataFrame:
     )
     # A rank filter on a window of its own lets each task discard its losers before the shuffle.
     costliest = Window.partitionBy(*ROUTE_KEY).orderBy(F.desc("delay_minutes"), "cause")
-    ranked = causes.withColumn("rank", F.row_number().over(costliest)).where(F.col("rank") <= top)
-    for name, keys in LIFT_TOTALS.items():
-        ranked = ranked.join(causes.groupBy(*keys).agg(F.sum("incidents").alias(name)), keys)
-    return ranked.selectExpr(
-        *ROUTE_KEY,
-        "rank",
-        "cause AS Incident",
-        "incidents",
-        "delay_minutes",
-        "(incidents / on_route) / (of_cause / of_service) AS lift",
+    by_route = _total(causes, ROUTE_KEY, "on_route")
+    by_cause = store(_total(causes, ["service_type", "cause"], "of_cause"), "cause-totals")
+    one_row_per_service = _total(causes, ["service_type"], "of_service")
+    return (
+        causes.withColumn("rank", F.row_number().over(costliest))
+        .where(F.col("rank") <= top)
+        .join(by_route, ROUTE_KEY)
+        .join(by_cause, ["service_type", "cause"])
+        .join(F.broadcast(one_row_per_service), "service_type")
+        .selectExpr(
+            *ROUTE_KEY,
+            "rank",
+            "cause AS Incident",
+            "incidents",
+            "delay_minutes",
+            "(incidents / on_route) / (of_cause / of_service) AS lift",
+        )
     )
 
 
 def top_causes_per_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each route's three costliest causes, and how much more often they strike there."""
     return costliest_causes(datasets.road_rows(spark, data_dir))
+
+
+def _total(causes: DataFrame, keys: list[str], name: str) -> DataFrame:
+    return causes.groupBy(*keys).agg(F.sum("incidents").alias(name))

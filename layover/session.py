@@ -16,6 +16,9 @@ SETTINGS = {
     # A task that writes to a few year folders can then do so without sorting its rows first.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A command has one session. Without isolation its generated code compiles once, and faster.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from itertools import accumulate
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -22,16 +23,21 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     return [action.result() for action in running]
 
 
+def is_smaller_than(rows: DataFrame, limit: int) -> bool:
+    """Whether the files behind some rows hold fewer than ``limit`` bytes."""
+    sizes = (files.size(rows.sparkSession, path) for path in rows.inputFiles())
+    return all(total < limit for total in accumulate(sizes))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal rows out over all cores before costly work, if their files are too small to fill them.
 
     Input that is large enough to be split among the cores anyway is not shuffled.
     """
-    spark = rows.sparkSession
-    cores, paths = spark.sparkContext.defaultParallelism, rows.inputFiles()
-    if len(paths) >= cores or sum(files.size(spark, path) for path in paths) >= cores * TASK_BYTES:
-        return rows
-    return rows.repartition(cores)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if len(rows.inputFiles()) < cores and is_smaller_than(rows, cores * TASK_BYTES):
+        return rows.repartition(cores)
+    return rows
 
 
 def settled(rows: DataFrame) -> DataFrame:

@@ -58,7 +58,8 @@ def store(rows: DataFrame, label: str) -> DataFrame:
 
     A stored side is broadcast only if it measures less than the session's broadcast threshold,
     and the other side then needs no shuffle at all. Beyond the threshold the join shuffles, and
-    adaptive execution splits its hot keys.
+    adaptive execution splits its hot keys. It cannot do that while one side comes straight from
+    an aggregate on the join key, so store such a side if a key can be hot on the other.
     """
     path = new_folder(rows.sparkSession, label)
     rows.write.parquet(path)

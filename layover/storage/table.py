@@ -1,6 +1,7 @@
 """A plain Parquet table with a declared schema, and the ways in which the jobs change one."""
 
 import json
+import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -12,6 +13,8 @@ from pyspark.sql.types import StructType
 from layover.storage import files
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# A value that is its own folder name. Any other could name a folder that is not its partition.
+_PLAIN_VALUE = re.compile(r"[\w-]+")
 
 
 @dataclass(frozen=True)
@@ -121,10 +124,10 @@ class Table:
         return f"{self.path}/_changes/{version}"
 
     def _folder_of(self, values: Sequence) -> str:
-        return "/".join(
-            f"{column}={NULL_PARTITION if value is None else value}"
-            for column, value in zip(self.partition_by, values, strict=True)
-        )
+        names = [NULL_PARTITION if value is None else str(value) for value in values]
+        if not all(map(_PLAIN_VALUE.fullmatch, names)):
+            raise ValueError(f"{values} are not plain words, numbers or dates")
+        return "/".join(map("=".join, zip(self.partition_by, names, strict=True)))
 
 
 def among(values: DataFrame) -> Column:

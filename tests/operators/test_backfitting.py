@@ -23,8 +23,12 @@ def fit_row_by_row(rows, sweeps, shrinkage):
     return centre, [(*level, sizes[level], effect) for level, effect in effects.items()]
 
 
-@pytest.mark.parametrize(("sweeps", "shrinkage"), [(1, 0.0), (3, 4.0)])
-def test_effects_equal_those_fitted_row_by_row(spark, sweeps, shrinkage):
+@pytest.mark.parametrize(
+    ("sweeps", "shrinkage", "large"), [(1, 0.0, False), (3, 4.0, False), (2, 0.0, True)]
+)
+def test_effects_equal_those_fitted_row_by_row(spark, monkeypatch, sweeps, shrinkage, large):
+    if large:
+        monkeypatch.setattr("layover.operators.backfitting.SMALL_TABLE_BYTES", 0)
     draw = random.Random(11)
     # Levels of different factors share their names, which must not mix them up.
     sizes = (12, 4, 3)

@@ -69,6 +69,7 @@ def test_one_service_year_of_the_network_table_is_read_alone(spark, small_dir, t
         "missing_delay_fill",
         "subway_knock_on",
         "route_disruption_episodes",
+        "network_disruption_clusters",
         "location_spelling_groups",
     ],
 )

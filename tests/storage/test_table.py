@@ -79,3 +79,9 @@ def test_among_selects_the_null_partition_too(spark, table):
     years = spark.createDataFrame([(None,), (2022,), (2022,)], "year int")
     assert rows_of(table.read().where(among(years))) == [(None, 1), (2022, 3)]
     assert rows_of(table.read().where(among(years.limit(0)))) == []
+
+
+def test_a_value_cannot_lead_out_of_its_partition(table):
+    with pytest.raises(ValueError, match="not plain"):
+        table.empty_partitions([["2021/.."]])
+    assert rows_of(table.read()) == BEFORE
