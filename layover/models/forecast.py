@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from layover import datasets
 from layover.functions.measures import incidents
 from layover.operators.cleaning import ROUTE_KEY
-from layover.storage.scratch import checkpoint, store
+from layover.storage.scratch import store
 
 # A day counts half as much toward a route's level as one this many days later.
 HALF_LIFE_DAYS = 120
@@ -56,7 +56,7 @@ def daily_incident_forecast(
     spark: SparkSession, data_dir: str, start: str = "2023-10-01", days: int = 28
 ) -> DataFrame:
     """Each route's forecast number of incidents for the days from ``start``, beside the actual."""
-    daily = checkpoint(daily_counts(datasets.road_rows(spark, data_dir)))
+    daily = store(daily_counts(datasets.road_rows(spark, data_dir)), "daily-counts")
     outcomes = daily.where(F.col("day") >= F.lit(start).cast("date"))
     return (
         forecast_incidents(daily, start, days)

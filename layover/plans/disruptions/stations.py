@@ -9,7 +9,7 @@ from layover.functions.measures import sum_or_zero, sums
 from layover.functions.text import evaluated_once
 from layover.operators.cleaning import has_place, with_minute
 from layover.operators.running import with_running_totals
-from layover.storage.scratch import checkpoint, store
+from layover.storage.scratch import store
 
 # A station's timeline is summed in blocks of this length, each at most 40,320 minutes.
 BLOCK_MINUTES = 4 * MINUTES_PER_WEEK
@@ -27,11 +27,12 @@ def disrupted_time(subway: DataFrame) -> DataFrame:
     minute, rise, under_way = F.col("minute"), F.col("rise"), F.col("under_way")
     start = F.expr("struct(minute, 1 AS rise, 1 AS begun, delay)")
     end = F.expr("struct(minute + delay AS minute, -1 AS rise, 0 AS begun, 0 AS delay)")
-    changes = checkpoint(
+    changes = store(
         with_minute(subway.where(has_place()).where("delay > 0"))
         .select("place", F.inline(F.array(start, end)))
         .groupBy("place", "minute")
-        .agg(*sums("rise", "begun", "delay"))
+        .agg(*sums("rise", "begun", "delay")),
+        "station-changes",
     )
     timeline = with_running_totals(
         changes,

@@ -7,9 +7,9 @@ from pyspark.sql import SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists; the path may hold wildcards."""
+    """Whether a file or folder exists."""
     file_system, location = _resolve(spark, path)
-    return bool(file_system.globStatus(location))
+    return file_system.exists(location)
 
 
 def size(spark: SparkSession, uri: str) -> int:

@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +11,7 @@ from layover.storage.files import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_made: list[OwnFolder] = []
+_made: ContextVar[list[OwnFolder]] = ContextVar("scratch folders")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -29,32 +30,34 @@ def shared_folder(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used yet."""
     folder = OwnFolder(spark, shared_folder(spark), label)
-    _made.append(folder)
+    _made.get([]).append(folder)
     return folder.path
 
 
 @contextmanager
 def scratch_space() -> Iterator[None]:
-    """Remove at the end every folder that ``new_folder`` made up meanwhile, in any thread.
+    """Remove at the end the folders that ``new_folder`` made up for the work inside the block.
 
     Results are lazy and read from those folders, so they must be used inside the block.
     """
-    earlier = len(_made)
+    folders = []
+    token = _made.set(folders)
     try:
         yield
     finally:
-        while len(_made) > earlier:
-            _made.pop().remove()
+        _made.reset(token)
+        for folder in folders:
+            folder.remove()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, for several steps that would each scan the input again."""
+    """Compute a small aggregate once, for several steps that would each scan the input again."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
 def store(rows: DataFrame, label: str) -> DataFrame:
-    """Like ``checkpoint``, but as Parquet, whose size Spark knows before it plans a join.
+    """Compute rows once, as Parquet: compact, and of a size that Spark knows when it plans a join.
 
     A stored side is broadcast only if it measures less than the session's broadcast threshold,
     and the other side then needs no shuffle at all. Beyond the threshold the join shuffles, and

@@ -28,7 +28,7 @@ class Table:
 
     def exists(self) -> bool:
         """Whether anything was ever written to the table."""
-        return files.exists(self.spark, self._data_in(self.path))
+        return bool(self._data_in(self.path))
 
     def read(self) -> DataFrame:
         """The table's rows as of now; none if it was never written.
@@ -67,6 +67,8 @@ class Table:
         the table untouched, and ``recover`` finishes the copy after any later stop. Call
         ``recover`` before reading the table for a rewrite; ``version`` must exceed its result.
         """
+        if not files.exists(self.spark, self.path):
+            raise FileNotFoundError(f"{self.path} was never built, so it cannot be changed")
         change = self._change(version)
         staged = files.OwnFolder(self.spark, change, "rows")
         replaced = self.read().where(where).select(*self.partition_by).distinct().collect()
@@ -102,19 +104,22 @@ class Table:
     def _fields(self) -> StructType:
         return StructType.fromDDL(self.schema)
 
-    def _data_in(self, path: str) -> str:
-        return f"{path}/{self.partition_by[0]}=*" if self.partition_by else path
+    def _data_in(self, path: str) -> list[str]:
+        if not self.partition_by:
+            return [path] if files.exists(self.spark, path) else []
+        names = files.child_names(self.spark, path)
+        return [f"{path}/{name}" for name in names if name.startswith(f"{self.partition_by[0]}=")]
 
     def _scan(self, path: str) -> DataFrame:
-        pattern = self._data_in(path)
-        if not files.exists(self.spark, pattern):
+        folders = self._data_in(path)
+        if not folders:
             return self.no_rows()
         reader = self.spark.read.schema(self.schema).option("basePath", path)
-        return reader.parquet(pattern).select(self._fields.names)
+        return reader.parquet(*folders).selectExpr(self._fields.names)
 
     def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
         return (
-            rows.select(self._fields.names)
+            rows.selectExpr(self._fields.names)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", overwrite_mode)
             .partitionBy(*self.partition_by)

@@ -12,7 +12,7 @@ from layover.functions.clock import MINUTES_PER_DAY, month_at
 from layover.operators.cleaning import to_reports
 from layover.sources.services import SERVICES, Service
 from layover.sources.tables import stream_feeds
-from layover.storage.scratch import checkpoint
+from layover.storage.scratch import scratch_space, store
 from layover.storage.table import Table, among
 
 
@@ -54,7 +54,7 @@ class StreamedTable(ABC):
         return (
             self.changes(reports)
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.absorb)
+            .foreachBatch(self._absorb_and_tidy)
             .option("checkpointLocation", f"{self.path}/progress")
             .trigger(**trigger)
             .start()
@@ -69,6 +69,10 @@ class StreamedTable(ABC):
             query.stop()
         return self.read()
 
+    def _absorb_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_space():
+            self.absorb(batch, batch_id)
+
 
 class StreamedTotals(StreamedTable):
     """A stateful aggregate whose changed rows replace the stored rows of the same ``key``."""
@@ -81,7 +85,7 @@ class StreamedTotals(StreamedTable):
             self.table.overwrite(batch)
             return
         # Even a repeated batch has to be computed, or the state store would miss its version.
-        batch = checkpoint(batch)
+        batch = store(batch, "changed-totals")
         if batch_id > self.table.recover():
             touched = among(batch.select(*self.partition_by))
             unchanged = self.table.read().where(touched).join(batch, list(self.key), "left_anti")

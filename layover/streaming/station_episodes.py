@@ -8,7 +8,7 @@ from layover.functions.measures import delay_minutes_or_zero, incidents, sums
 from layover.operators.cleaning import has_place, with_minute
 from layover.operators.spells import chain_spans, slot_spans
 from layover.sources.services import SUBWAY
-from layover.storage.scratch import checkpoint, new_folder
+from layover.storage.scratch import new_folder, store
 from layover.streaming.base import MonthRun, StreamedTable, any_of, months_near
 
 # Reports at most this many minutes apart belong to one episode.
@@ -37,7 +37,7 @@ class StationEpisodes(StreamedTable):
         if batch_id == 0:
             self.table.overwrite(merge_spans(spans))
         elif batch_id > self.table.recover():
-            spans = checkpoint(spans.drop("slot"))
+            spans = store(spans.drop("slot"), "new-spans")
             runs = months_near(spans, F.col("first") - EPISODE_GAP, F.col("last") + EPISODE_GAP)
             in_reach = any_of([_overlaps(run) for run in runs])
             stored = self.table.read().where(in_reach).select(spans.columns)

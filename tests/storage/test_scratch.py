@@ -1,3 +1,4 @@
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from unittest import mock
 
@@ -28,11 +29,19 @@ def test_a_scratch_space_removes_its_own_folders_and_no_others(spark):
     shared = Path(shared_folder(spark))
     before = set(shared.iterdir())
     with pytest.raises(ZeroDivisionError), scratch_space():
-        assert store(spark.range(2), "numbers").count() / 0
+        parallel.run_together(spark, lambda: store(spark.range(2), "numbers").count() / 0)
     assert set(shared.iterdir()) == before
     assert earlier.count() == 3
 
 
+def test_a_scratch_space_spares_what_an_unrelated_thread_stores_meanwhile(spark):
+    with ThreadPoolExecutor(1) as other_job:
+        other_job.submit(int).result()
+        with scratch_space():
+            numbers = other_job.submit(store, spark.range(3), "numbers").result()
+    assert numbers.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = mock.Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None

@@ -85,3 +85,8 @@ def test_a_value_cannot_lead_out_of_its_partition(table):
     with pytest.raises(ValueError, match="not plain"):
         table.empty_partitions([["2021/.."]])
     assert rows_of(table.read()) == BEFORE
+
+
+def test_a_change_to_a_mistyped_table_does_not_start_a_new_one(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        multiply_by_ten(Table(spark, str(tmp_path / "typo"), SCHEMA, ("year",)))
