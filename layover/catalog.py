@@ -83,20 +83,20 @@ TOPICS = {
         preview_all,
     ),
     "Batch jobs": (
-        history_backfill,
-        archive_quarantine,
-        road_csv_ingest,
-        subway_json_ingest,
         lake_ingest,
-        monthly_refresh,
-        release_append,
-        route_month_refresh,
-        warehouse_load,
-        warehouse_append_load,
         workbook_selection,
         workbook_ingest,
         unreadable_workbooks,
+        warehouse_load,
+        warehouse_append_load,
         workbook_warehouse_load,
+        release_append,
+        monthly_refresh,
+        route_month_refresh,
+        road_csv_ingest,
+        subway_json_ingest,
+        archive_quarantine,
+        history_backfill,
     ),
     "Data quality": (
         feed_file_catalog,

@@ -66,7 +66,7 @@ def predict_delays(road: DataFrame, model: AdditiveFit) -> DataFrame:
 
 
 def delay_minutes_model(spark: SparkSession, data_dir: str, since: str = "2023-01-01") -> DataFrame:
-    """Predicted beside actual delay for the road reports ``since`` a day, learnt from earlier."""
+    """Predicted beside actual delay for the road reports since a day, learnt from earlier ones."""
     road, is_new = datasets.road_rows(spark, data_dir), F.col("date") >= F.lit(since).cast("date")
     return predict_delays(road.where(is_new), fit_delay_model(road.where(~is_new)))
 

@@ -1,14 +1,14 @@
 """Daily incidents per route: the route's recent level times its service's calendar pattern.
 
-A single route has too few incidents to show how Fridays or Januaries differ, so that pattern is
-learnt from the whole service. The level is an exponentially weighted mean, net of the pattern.
+A single route has too few incidents to show how Fridays, Januaries or years differ, so that pattern
+is learnt from the whole service. The level is an exponentially weighted mean, net of the pattern.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from layover import datasets
-from layover.functions.measures import incidents
+from layover.functions.measures import incidents, sums
 from layover.operators.cleaning import ROUTE_KEY
 from layover.storage.scratch import store
 
@@ -16,6 +16,9 @@ from layover.storage.scratch import store
 HALF_LIFE_DAYS = 120
 # A new route is taken to have been watched this long, lest its first report look like a habit.
 MIN_HISTORY_DAYS = 28
+# Growth is measured between equal weekdays a year apart, and traced back for this many years.
+YEAR_DAYS = 52 * 7
+TREND_YEARS = 10
 
 
 def daily_counts(road: DataFrame) -> DataFrame:
@@ -36,7 +39,7 @@ def forecast_incidents(daily: DataFrame, start: str, days: int) -> DataFrame:
 
     from_then_on = Window.partitionBy("service_type").orderBy(day.desc())
     exposure = F.sum(weight * F.col("pattern")).over(from_then_on)
-    pattern = _calendar_pattern(history, first_day, last_day)
+    pattern = _with_pattern(_service_days(history, first_day, last_day), first_day)
     calendar = store(pattern.withColumn("exposure", exposure), "calendar")
     seen = F.sum(weight * F.col("incidents"))
     levels = (
@@ -55,7 +58,7 @@ def forecast_incidents(daily: DataFrame, start: str, days: int) -> DataFrame:
 def daily_incident_forecast(
     spark: SparkSession, data_dir: str, start: str = "2023-10-01", days: int = 28
 ) -> DataFrame:
-    """Each route's forecast number of incidents for the days from ``start``, beside the actual."""
+    """Each route's forecast number of incidents for each of the days ahead, beside the actual."""
     daily = store(daily_counts(datasets.road_rows(spark, data_dir)), "daily-counts")
     outcomes = daily.where(F.col("day") >= F.lit(start).cast("date"))
     return (
@@ -69,21 +72,36 @@ def _watched_since(first_day: Column) -> Column:
     return F.least(F.min("day"), F.date_sub(first_day, MIN_HISTORY_DAYS))
 
 
-def _calendar_pattern(history: DataFrame, first_day: Column, last_day: Column) -> DataFrame:
-    """For each service and calendar day, its weekday's and its month's ratio to the mean day."""
-    totals = history.groupBy("service_type", "day").agg(F.sum("incidents").alias("incidents"))
+def _service_days(history: DataFrame, first_day: Column, last_day: Column) -> DataFrame:
+    """Every calendar day of each service with its ``incidents``, null where it reported none."""
+    totals = history.groupBy("service_type", "day").agg(*sums("incidents"))
     every_day = history.groupBy("service_type").agg(
         F.explode(F.sequence(_watched_since(first_day), last_day)).alias("day")
     )
-    mean = F.avg(F.when(F.col("day") < first_day, F.coalesce("incidents", F.lit(0))))
+    return every_day.join(totals, ["service_type", "day"], "left")
+
+
+def _with_pattern(days: DataFrame, first_day: Column) -> DataFrame:
+    """Give each day a ``pattern``: the service's trend times its weekday's and month's ratios.
+
+    All three are learnt from the days with reports, so a silent spell is not taken for a season.
+    """
+    count, change, trend = F.col("incidents"), F.col("change"), F.col("trend")
+    service = Window.partitionBy("service_type")
+    growth = F.sum(change).over(service) / (F.count(change).over(service) + MIN_HISTORY_DAYS)
+    years = F.greatest(F.datediff("day", first_day) / YEAR_DAYS, F.lit(-TREND_YEARS))
+
+    def rate(among: WindowSpec) -> Column:
+        return F.sum(count).over(among) / F.sum(F.when(count > 0, trend)).over(among)
 
     def ratio(part: Column) -> Column:
-        of_part = mean.over(Window.partitionBy("service_type", part))
-        return F.coalesce(of_part / mean.over(Window.partitionBy("service_type")), F.lit(1.0))
+        of_part = rate(Window.partitionBy("service_type", part))
+        return F.coalesce(of_part / rate(service), F.lit(1.0))
 
-    pattern = ratio(F.weekday("day")) * ratio(F.month("day"))
+    year_before = F.lag(count, YEAR_DAYS).over(service.orderBy("day"))
+    pattern = trend * ratio(F.weekday("day")) * ratio(F.month("day"))
     return (
-        every_day.join(totals, ["service_type", "day"], "left")
-        .repartition("service_type")
+        days.withColumn("change", F.log(count / year_before))
+        .withColumn("trend", F.coalesce(F.exp(growth * years), F.lit(1.0)))
         .select("service_type", "day", pattern.alias("pattern"))
     )

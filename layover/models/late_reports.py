@@ -22,36 +22,38 @@ def project_months(reports: DataFrame) -> DataFrame:
     that no older one had any report at its age. Every step after the first count works on months
     and lags, not on reports.
     """
-    month, lag, count = F.col("month"), F.col("lag_months"), F.col("reports")
-    of_service = Window.partitionBy("service_type")
-    age = F.max(month_number(month) + lag).over(of_service) - month_number(month)
-
-    # Reports tell about the lags from their own up to their month's age, and no further.
-    arrival = F.expr("struct(lag_months, reports AS arrived, 0L AS reports, date(NULL) AS month)")
-    departure = F.expr("struct(age AS lag_months, 0L AS arrived, reports, month)")
-    shorter = of_service.orderBy(lag).rowsBetween(Window.unboundedPreceding, -1)
-    longer = of_service.orderBy(lag.desc()).rowsBetween(Window.unboundedPreceding, -1)
-    known_before = F.sum(F.col("arrived") - count).over(shorter)
-    all_known = F.count_if(F.col("growth").isNull()).over(longer) == 0
-    factor = F.coalesce(F.product(1 + F.col("growth")).over(longer), F.lit(1.0))
+    lag, growth = F.col("lag_months"), F.col("growth")
+    before = Window.partitionBy("service_type").rowsBetween(Window.unboundedPreceding, -1)
+    shorter_lags, longer_lags = before.orderBy(lag), before.orderBy(lag.desc())
+    # The reports that came at a shorter lag, in the months that are old enough to have this one.
+    comparable = F.sum(F.col("arrived") - F.col("reports")).over(shorter_lags)
+    growth_to_come = F.when(
+        F.count_if(growth.isNull()).over(longer_lags) == 0,
+        F.coalesce(F.product(1 + growth).over(longer_lags), F.lit(1.0)),
+    )
     return (
-        count_by_lag(reports.where("published_at IS NOT NULL"))
-        .withColumn("age", age)
-        .select("service_type", F.inline(F.array(arrival, departure)))
-        .groupBy("service_type", lag)
-        .agg(*sums("arrived", "reports"), F.max(month).alias("month"))
-        .withColumn("growth", F.try_divide("arrived", known_before))
-        .select(
-            "service_type",
-            month,
-            lag.alias("age_months"),
-            count,
-            F.when(all_known, count * factor).alias("expected_reports"),
-        )
-        .where(month.isNotNull())
+        _ladder(count_by_lag(reports.where("published_at IS NOT NULL")))
+        .withColumn("growth", F.try_divide("arrived", comparable))
+        .withColumn("expected_reports", F.col("reports") * growth_to_come)
+        .where("month IS NOT NULL")
+        .select("service_type", "month", lag.alias("age_months"), "reports", "expected_reports")
     )
 
 
 def late_report_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's reports so far, and how many it should have once the late ones are in."""
     return project_months(datasets.reports(spark, data_dir))
+
+
+def _ladder(counts: DataFrame) -> DataFrame:
+    """Per service and lag, the reports that ``arrived`` at it, and the ``month`` of that age."""
+    number = month_number(F.col("month"))
+    last_release = F.max(number + F.col("lag_months")).over(Window.partitionBy("service_type"))
+    at_lag = F.expr("struct(lag_months, reports AS arrived, 0L AS reports, date(NULL) AS month)")
+    at_age = F.expr("struct(age AS lag_months, 0L AS arrived, reports, month)")
+    return (
+        counts.withColumn("age", last_release - number)
+        .select("service_type", F.inline(F.array(at_lag, at_age)))
+        .groupBy("service_type", "lag_months")
+        .agg(*sums("arrived", "reports"), F.max("month").alias("month"))
+    )

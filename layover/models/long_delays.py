@@ -59,7 +59,7 @@ def with_risk(subway: DataFrame, model: RiskModel) -> DataFrame:
 
 
 def long_delay_risk(spark: SparkSession, data_dir: str, since: str = "2023-01-01") -> DataFrame:
-    """The risk of a long delay for each subway report ``since`` a day, learnt from earlier ones."""
+    """The risk of a long delay for each subway report since a day, learnt from earlier ones."""
     subway = datasets.subway_rows(spark, data_dir)
     is_new = F.col("date") >= F.lit(since).cast("date")
     return with_risk(subway.where(is_new), fit_risk_model(subway.where(~is_new))).select(

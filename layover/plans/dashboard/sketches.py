@@ -78,6 +78,7 @@ def frequent_places(reports: DataFrame, one_in: int = 500) -> DataFrame:
         .select("place", (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group"))
         .groupBy("merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(place, {tracked}) AS sketch"), incidents())
+        # Grouping by a constant gives no row, not an empty sketch, when there are no reports.
         .groupBy(F.lit("all"))
         .agg(
             F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),

@@ -42,3 +42,12 @@ def test_a_steady_route_is_forecast_to_stay_so_whatever_happens_later(spark, dat
     folder = data(bus_feed=past + [bus(date=str(START))] * later_reports)
     forecast = rows_of(daily_incident_forecast(spark, folder), "day", "forecast")
     assert_same_rows(forecast, [(day, 2.0) for day in AHEAD])
+
+
+def test_growth_is_carried_forward_despite_a_silent_october_and_a_mistyped_year(spark, data):
+    past = {START - timedelta(days): round(20 * 1.3 ** (-days / 364)) for days in range(1, 1100)}
+    heard = [day for day in past if (day.year, day.month) != (2021, 10)]
+    feed = [bus(date=str(day)) for day in heard for _ in range(past[day])]
+    folder = data(bus_feed=[*feed, bus(date="1923-05-01")])
+    forecast = rows_of(daily_incident_forecast(spark, folder), "forecast")
+    assert [count for (count,) in forecast] == pytest.approx([20.2] * 28, rel=0.03)

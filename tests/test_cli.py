@@ -1,5 +1,8 @@
 """Each command, from its arguments to what it leaves in storage."""
 
+import re
+from pathlib import Path
+
 import pandas as pd
 import pytest
 
@@ -34,6 +37,11 @@ def test_the_list_describes_every_analysis(capsys):
     assert described == list(ANALYSES)
 
 
+def test_the_documentation_names_every_analysis():
+    text = (Path(__file__).parents[1] / "ANALYSES.md").read_text()
+    assert re.findall(r"^\| `(\w+)`", text, re.MULTILINE) == list(ANALYSES)
+
+
 def test_a_report_is_shown_or_saved_but_overwrites_nothing(
     spark, layover, awkward_dir, tmp_path, capsys
 ):
