@@ -25,7 +25,7 @@ from layover.sources import tables
 from layover.sources.lake import Lake
 from layover.sources.services import BUS, SERVICES, SUBWAY
 from layover.sources.yearly_files import read_code_sheet_file, read_yearly_files
-from layover.storage.scratch import scratch_space
+from layover.storage.scratch import scratch_space, store
 from layover.streaming.alerts import HotspotAlerts
 from layover.streaming.hourly import HourlyDelays
 from layover.streaming.route_status import RouteStatus
@@ -152,9 +152,10 @@ def _ingest_lake(spark: SparkSession, args: Namespace) -> None:
 def _ingest_files(spark: SparkSession, args: Namespace) -> None:
     """Store one service's yearly workbooks, or exports of them, in the lake."""
     lake, service = Lake(spark, args.lake), SERVICE_NAMES[args.service]
+    # Everything is decoded once and first, so an unreadable file leaves the lake as it was.
+    feeds = {service: store(read_yearly_files(spark, args.files, service, args.format), "sheets")}
     if args.code_sheet:
-        lake.code_sheet.overwrite(read_code_sheet_file(spark, args.code_sheet))
-    feeds = {service: read_yearly_files(spark, args.files, service, args.format)}
+        lake.code_sheet.overwrite(store(read_code_sheet_file(spark, args.code_sheet), "codes"))
     store_feeds(feeds, lake)
     _show(account_for_rows(feeds, lake))
 
@@ -181,10 +182,10 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 
 def _append_releases(spark: SparkSession, args: Namespace) -> None:
     """Append the monthly releases that are not loaded yet, and show them."""
-    store = ReleaseStore(spark, args.table)
+    releases = ReleaseStore(spark, args.table)
     feeds, codes = tables.read_feeds(spark, args.data), datasets.delay_codes(spark, args.data)
-    run_no = store.append(feeds, codes, args.before)
-    _show(store.summary().where(f"run_no = {run_no}"))
+    run_no = releases.append(feeds, codes, args.before)
+    _show(releases.summary().where(f"run_no = {run_no}"))
 
 
 def _refresh_network(spark: SparkSession, args: Namespace) -> None:

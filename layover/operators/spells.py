@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from layover.functions.clock import slot_of
+from layover.storage.scratch import store
 
 
 def slot(gap: int) -> Column:
@@ -67,7 +68,7 @@ def with_spell(events: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
     )
     return (
         events.select("*", slot(gap))
-        .join(continuing, [*keys, "slot"], "left")
+        .join(store(continuing, "continuing-slots"), [*keys, "slot"], "left")
         .withColumn("spell", F.coalesce("spell", "slot"))
         .drop("slot")
     )

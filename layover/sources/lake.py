@@ -25,8 +25,8 @@ class Lake:
 
     def exists(self) -> bool:
         """Whether any ingest has written to this folder."""
-        folders = {_WORKBOOK_ROWS, *(service.name for service in SERVICES)}
-        return not folders.isdisjoint(files.child_names(self.spark, self.path))
+        folders = [*(service.name for service in SERVICES), _WORKBOOK_ROWS]
+        return any(files.exists(self.spark, f"{self.path}/{folder}") for folder in folders)
 
     def feed(self, service: Service) -> Table:
         """One service's folder, divided by the year in the name of each row's workbook."""

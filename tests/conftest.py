@@ -17,6 +17,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         # Test queries end before the JVM's optimising compiler could pay for itself.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.ui.explainMode": "simple",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # A zone with daylight saving, so that any result that depends on the zone shows up.

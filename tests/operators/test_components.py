@@ -3,8 +3,9 @@ import random
 import pytest
 
 from layover.operators.components import connected_components
+from layover.storage.scratch import store
 from tests.support.brute_force import groups_by_label, groups_of
-from tests.support.results import rows_of
+from tests.support.results import plan_of, rows_of
 
 _draw = random.Random(7)
 GRAPHS = {
@@ -23,3 +24,20 @@ def test_components_are_those_of_a_brute_force_search(spark, links):
     assert groups_by_label(labels) == expected
     assert len(labels) == sum(map(len, expected))
     assert all(dict(labels)[component] == component for _, component in labels)
+
+
+def test_the_links_of_a_hub_are_split_among_tasks(spark, setting, monkeypatch, capsys):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    setting("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1000")
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1000")
+    executed = []
+
+    def store_and_record(rows, label):
+        rows.collect()
+        executed.append(plan_of(rows, capsys))
+        return store(rows, label)
+
+    monkeypatch.setattr("layover.operators.components.store", store_and_record)
+    connected_components(spark.range(1, 5000, 1, 4).selectExpr("0L AS node", "id AS other"))
+    assert any("skew=true" in plan for plan in executed)

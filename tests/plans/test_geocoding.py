@@ -6,7 +6,7 @@ from layover.storage.scratch import checkpoint
 from tests.support.results import assert_same_rows, rows_of
 from tests.support.rows import bus, streetcar, write_tables
 
-# Made-up stops. The station has two entrances, and one stop was never surveyed.
+# Made-up stops. The station has two entrances, and one stop has no position.
 GAZETTEER = [
     ("Maplewood Stn", 10.002, 20.002),
     ("MAPLEWOOD STATION", 10.004, 20.004),

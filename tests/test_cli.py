@@ -16,8 +16,8 @@ from layover.sources.lake import Lake
 from layover.sources.services import BUS
 from layover.streaming.hourly import HourlyDelays
 from tests.support.books import sheet_of, workbook
-from tests.support.results import assert_as_stated, rows_of
-from tests.support.rows import bus, download
+from tests.support.results import assert_as_stated, data_files, rows_of
+from tests.support.rows import bus, code_row, download
 
 
 @pytest.fixture
@@ -79,6 +79,19 @@ def test_workbooks_reach_the_lake_as_files_and_as_downloads(spark, layover, data
     assert rows_of(Lake(spark, lake).read_feeds()[BUS], "route_text") == [("1",), ("2",)]
 
 
+def test_an_unreadable_code_workbook_leaves_the_lake_as_it_was(layover, data, tmp_path):
+    lake, export, codes = tmp_path / "lake", tmp_path / "bus-data-2022.csv", tmp_path / "codes.xlsx"
+    layover("ingest-lake", data=data(bus_feed=[bus()], code_sheet=[code_row("AAA")]), lake=lake)
+    before = data_files(lake)
+    export.write_text("Route\n8\n")
+    # An error page saved in place of a download, made up for the test.
+    codes.write_text("<html>Not found</html>")
+    with pytest.raises(Exception, match="codes.xlsx"):
+        options = dict(lake=lake, service="bus", files=export, format="csv")
+        layover("ingest-files", f"--code-sheet={codes}", **options)
+    assert data_files(lake) == before
+
+
 @pytest.mark.parametrize(
     ("command", "job", "result", "name"),
     [
