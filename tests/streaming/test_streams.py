@@ -4,7 +4,10 @@ from datetime import datetime
 
 import pytest
 
+from layover.operators.cleaning import to_reports
 from layover.sources.services import SERVICES
+from layover.sources.tables import stream_feeds
+from layover.storage.scratch import shared_folder
 from layover.storage.table import Table
 from layover.streaming.alerts import HotspotAlerts
 from layover.streaming.hourly import HourlyDelays
@@ -52,6 +55,22 @@ def test_batching_and_restarts_make_no_difference(deliver, tmp_path, name):
     assert_as_stated(result, name, tmp_path / "data")
 
 
+def test_a_running_stream_takes_a_backlog_in_batches_and_leaves_no_scratch(spark, tmp_path):
+    feed = awkward_tables(seed=3, rows=90)["subway_feed"]
+    for part in range(3):
+        folder = write_tables(tmp_path / "data", subway_feed=feed[part::3])
+    job, scratch = StationEpisodes(spark, str(tmp_path / "job")), data_files(shared_folder(spark))
+    reports = to_reports(stream_feeds(spark, folder, job.services, files_per_batch=1))
+    query = job.start(reports, every="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert job.table.recover() == 2
+    assert_as_stated(job.read(), "stream_station_episodes", folder)
+    assert data_files(shared_folder(spark)) == scratch
+
+
 def test_a_late_report_bridges_two_episodes_and_other_months_stay(deliver, tmp_path):
     moments = [("2021-06-01", "12:00"), ("2022-01-31", "23:20"), ("2022-02-01", "0:20")]
     reports = [subway(date=date, time=time) for date, time in moments]

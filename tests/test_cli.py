@@ -12,6 +12,7 @@ from layover.jobs.history import History
 from layover.jobs.reissues import NetworkTable
 from layover.jobs.releases import ReleaseStore
 from layover.jobs.route_months import RouteMonthSummary
+from layover.plans.dashboard.sketches import reach_by_period
 from layover.sources.lake import Lake
 from layover.sources.services import BUS
 from layover.streaming.hourly import HourlyDelays
@@ -106,6 +107,17 @@ def test_a_job_fills_its_table(spark, layover, awkward_dir, tmp_path, command, j
     assert_as_stated(getattr(job(spark, str(tmp_path)), result)(), name, awkward_dir)
 
 
+def test_totals_and_sketches_replace_those_stored_before(spark, layover, data, tmp_path):
+    totals, reach = str(tmp_path / "totals"), str(tmp_path / "reach")
+    for day in ("2021-01-01", "2022-03-07"):
+        folder = data(bus_feed=[bus(date=day)])
+        layover("store-totals", data=folder, table=totals)
+        layover("store-reach", data=folder, table=reach)
+    assert_as_stated(spark.read.parquet(totals), "dashboard_totals", folder)
+    periods = rows_of(reach_by_period(spark.read.parquet(reach)), "period", "places")
+    assert periods == [("2022", 1), ("2022-03", 1), ("all", 1)]
+
+
 def test_releases_are_appended_up_to_a_day(spark, layover, data, tmp_path):
     folder = data(bus_feed=[bus(published="2022-04-01"), bus(published="2022-05-01", delay=9)])
     layover("append-releases", data=folder, table=tmp_path, before="2022-05-01")
