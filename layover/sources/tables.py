@@ -18,9 +18,14 @@ WORKBOOKS_SCHEMA = "link_no bigint, depot string, service_type string, url strin
 ARCHIVE_LINES_SCHEMA = "source_file string, line_no bigint, line_text string"
 
 
+def table_path(data_dir: str, table: str) -> str:
+    """Where a table lies."""
+    return f"{str(data_dir).rstrip('/')}/{table}.parquet"
+
+
 def feed_path(data_dir: str, service: Service) -> str:
     """Where a service's feed lies."""
-    return _path(data_dir, f"{service.name}_feed")
+    return table_path(data_dir, f"{service.name}_feed")
 
 
 def read_feeds(spark: SparkSession, data_dir: str, services: Iterable[Service] = SERVICES) -> Feeds:
@@ -48,31 +53,28 @@ def stream_feeds(
 
 def read_bus_reissue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Later, complete editions of bus workbooks, laid out like the bus feed."""
-    return spark.read.schema(BUS.schema).parquet(_path(data_dir, "bus_reissue"))
+    return spark.read.schema(BUS.schema).parquet(table_path(data_dir, "bus_reissue"))
 
 
 def read_code_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sheet that explains the subway's delay codes."""
-    return spark.read.schema(CODE_SHEET_SCHEMA).parquet(_path(data_dir, "code_sheet"))
+    return spark.read.schema(CODE_SHEET_SCHEMA).parquet(table_path(data_dir, "code_sheet"))
 
 
 def read_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Download links with the bytes that each returned."""
-    return spark.read.schema(WORKBOOKS_SCHEMA).parquet(_path(data_dir, "workbooks"))
+    return spark.read.schema(WORKBOOKS_SCHEMA).parquet(table_path(data_dir, "workbooks"))
 
 
 def read_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered lines of the older bus and streetcar CSV files."""
-    return spark.read.schema(ARCHIVE_LINES_SCHEMA).parquet(_path(data_dir, "road_csv_lines"))
+    return spark.read.schema(ARCHIVE_LINES_SCHEMA).parquet(table_path(data_dir, "road_csv_lines"))
 
 
 def read_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered lines of the older subway JSON files."""
-    return spark.read.schema(ARCHIVE_LINES_SCHEMA).parquet(_path(data_dir, "subway_json_lines"))
-
-
-def _path(data_dir: str, table: str) -> str:
-    return f"{str(data_dir).rstrip('/')}/{table}.parquet"
+    path = table_path(data_dir, "subway_json_lines")
+    return spark.read.schema(ARCHIVE_LINES_SCHEMA).parquet(path)
 
 
 def _as_pattern(path: str) -> str:

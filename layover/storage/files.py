@@ -12,6 +12,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """A path with its file system spelt out, for libraries that don't know Spark's default."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def size(spark: SparkSession, uri: str) -> int:
     """The bytes in one of the files that ``DataFrame.inputFiles`` names."""
     file_system, location = _resolve(spark, unquote(uri))
