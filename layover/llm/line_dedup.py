@@ -37,10 +37,12 @@ def repeated_lines(
         size = F.aggregate(run["size"], F.lit(0), lambda total, more: total + more)
         return (F.size(run) >= min_lines) | (size >= min_bytes)
 
-    positions = store(_winnow(docs, min_lines, counts), "line-fingerprints")
+    # Extensions must overlap to take in the blank lines between them, so they need two lines.
+    longest = max(min_lines, 2)
+    positions = store(_winnow(docs, longest, counts), "line-fingerprints")
     shared = positions.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
     matched = positions.join(store(shared, "shared-lines"), "fingerprint", "semi")
-    runs = store(_extend(matched, min_lines, counts), "line-runs")
+    runs = store(_extend(matched, longest, counts), "line-runs")
 
     place = F.struct(*KEY, "first")
     earliest = runs.groupBy("run").agg(F.min(place).alias("earliest"), F.count("*").alias("count"))
@@ -85,7 +87,7 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return delete_repeated_lines(docs, count_as="n_removed_lines")
 
 
-def _winnow(docs: DataFrame, min_lines: int, counts) -> DataFrame:
+def _winnow(docs: DataFrame, longest: int, counts) -> DataFrame:
     """Each ``fingerprint`` with the lines ``around`` it, among which it is number ``at``."""
 
     def described(line, number):
@@ -94,14 +96,14 @@ def _winnow(docs: DataFrame, min_lines: int, counts) -> DataFrame:
         return F.struct(F.xxhash64(line).alias("hash"), size.alias("size"), number.alias("number"))
 
     def window_minimum(_, start):
-        runs = [F.slice(lines, start + 1, length) for length in range(1, min_lines + 1)]
+        runs = [F.slice(lines, start + 1, length) for length in range(1, longest + 1)]
         places = [F.array_position(run["hash"], F.array_min(run["hash"])) for run in runs]
         shortest = F.coalesce(*(F.when(counts(run), at) for run, at in zip(runs, places)))
         return (start + shortest - 1).cast("int")
 
     def in_context(place):
-        at = F.least(place, F.lit(min_lines - 1))
-        around = F.slice(lines, place - at + 1, at + min_lines).alias("around")
+        at = F.least(place, F.lit(longest - 1))
+        around = F.slice(lines, place - at + 1, at + longest).alias("around")
         return F.struct(lines[place]["hash"].alias("fingerprint"), at.alias("at"), around)
 
     lines = F.col("lines")
@@ -112,13 +114,13 @@ def _winnow(docs: DataFrame, min_lines: int, counts) -> DataFrame:
     )
 
 
-def _extend(positions: DataFrame, min_lines: int, counts) -> DataFrame:
-    """Every run of up to ``min_lines`` around a fingerprint; longer repeats are chains of these."""
+def _extend(positions: DataFrame, longest: int, counts) -> DataFrame:
+    """Every run of up to ``longest`` lines around a fingerprint; longer ones are chains of these."""
     at, run = F.col("at"), F.col("lines")
     extensions = [
         F.when(at >= before, F.slice("around", at - before + 1, before + 1 + after))
-        for before in range(min_lines)
-        for after in range(min_lines - before)
+        for before in range(longest)
+        for after in range(longest - before)
     ]
     counting = F.array_distinct(F.filter(F.array(*extensions), counts))
     return positions.select(*KEY, F.explode(counting).alias("lines")).select(
