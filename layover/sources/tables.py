@@ -17,6 +17,10 @@ CODE_SHEET_SCHEMA = ", ".join(f"{column} string" for column in CODE_SHEET_COLUMN
 WORKBOOKS_SCHEMA = "link_no bigint, depot string, service_type string, url string, content binary"
 ARCHIVE_LINES_SCHEMA = "source_file string, line_no bigint, line_text string"
 
+# A stream ignores files that are this much older than its newest, by default a week. Moved, copied
+# or restored files keep their old times, so no age may be too great.
+MAX_FILE_AGE = "1000000d"
+
 
 def table_path(data_dir: str, table: str) -> str:
     """Where a table lies."""
@@ -42,10 +46,10 @@ def stream_feeds(
     services: Iterable[Service] = SERVICES,
     files_per_batch: int = 10_000,
 ) -> Feeds:
-    """The feeds as streams that take up new files, a backlog in several micro-batches."""
+    """The feeds as streams that take up new files of any age, a backlog in several batches."""
     return {
         service: spark.readStream.schema(service.schema)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .options(maxFilesPerTrigger=files_per_batch, maxFileAge=MAX_FILE_AGE)
         .parquet(_as_pattern(feed_path(data_dir, service)))
         for service in services
     }

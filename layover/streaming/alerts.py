@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from layover.functions.clock import MINUTES_PER_WEEK, moment_at, month_at, slot_of
 from layover.functions.measures import delay_minutes_or_zero, incidents, sums
 from layover.operators.cleaning import has_place, with_minute
-from layover.storage.scratch import new_folder
-from layover.storage.table import Table
-from layover.streaming.base import StreamedTable, any_of, months_near
+from layover.storage.scratch import new_folder, store
+from layover.storage.table import Table, among
+from layover.streaming.base import StreamedTable
 
 # An alert is a period of this length, starting on any step, with at least this many reports.
 PERIOD_MINUTES = 60
@@ -16,15 +16,15 @@ STEP_MINUTES = 15
 ALERT_INCIDENTS = 3
 
 _LOOK_BACK = PERIOD_MINUTES - STEP_MINUTES
-_COUNTS_SCHEMA = "place string, minute bigint, incidents bigint, delay_minutes bigint"
+_COUNTS_SCHEMA = "place string, minute bigint, incidents bigint, delay_minutes bigint, month date"
 
 
 class HotspotAlerts(StreamedTable):
     """One row per place and sliding hour that holds enough reports of any service.
 
-    Each micro-batch stores its counts per place and quarter hour in a folder of its own, and the
-    alerts of the months that it touches are derived anew from the counts of all batches. Both
-    steps overwrite their own earlier attempt, so a repeated batch doubles nothing.
+    Counts per place and quarter hour are kept by month in ``PATH/counts``. A micro-batch is added
+    to the months that it touches, once however often it is repeated, and their alerts are derived
+    anew. Apart from the month after, into which a period can reach, no other month is opened.
     """
 
     schema = (
@@ -39,21 +39,25 @@ class HotspotAlerts(StreamedTable):
         return timed.select("place", step_start.alias("minute"), "delay")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        minute, folder = F.col("minute"), f"{self.path}/counts"
-        own_counts = Table(self.spark, f"{folder}/batch={batch_id}", _COUNTS_SCHEMA)
-        all_counts = Table(self.spark, folder, f"{_COUNTS_SCHEMA}, batch int", ("batch",))
-
-        counts = batch.groupBy("place", minute).agg(incidents(), delay_minutes_or_zero())
-        # Stored in order of time, so that Parquet's statistics can skip the untouched months.
-        own_counts.overwrite(counts.sortWithinPartitions(minute))
-
+        minute, month = F.col("minute"), F.col("month")
+        counts = Table(self.spark, f"{self.path}/counts", _COUNTS_SCHEMA, ("month",))
+        arrived = batch.groupBy("place", minute).agg(incidents(), delay_minutes_or_zero())
+        arrived = arrived.withColumn("month", month_at(minute))
         if batch_id == 0:
-            alerts = busy_periods(own_counts.read())
+            counts.overwrite(arrived.hint("rebalance", "month"))
+            alerts = busy_periods(counts.read())
         else:
-            runs = months_near(own_counts.read(), minute - _LOOK_BACK, minute)
-            needed = [minute.between(run.start, run.end + _LOOK_BACK) for run in runs]
-            touched = [F.col("start").between(run.start, run.end) for run in runs]
-            alerts = busy_periods(all_counts.read().where(any_of(needed))).where(any_of(touched))
+            arrived = store(arrived, "arrived-counts")
+            if batch_id > counts.recover():
+                touched = among(arrived.select(month))
+                merged = counts.read().where(touched).unionByName(arrived)
+                totals = sums("incidents", "delay_minutes")
+                merged = merged.groupBy("place", minute, month).agg(*totals)
+                counts.rewrite(touched, merged.hint("rebalance", "month"), batch_id)
+            starts = F.array(month_at(minute - _LOOK_BACK), month)
+            changed = arrived.select(F.explode(starts).alias("month"))
+            needed = changed.union(changed.select(F.add_months(month, 1)))
+            alerts = busy_periods(counts.read().where(among(needed))).where(among(changed))
         self.table.replace_partitions(alerts.hint("rebalance", "month"))
 
     def read(self) -> DataFrame:

@@ -1,6 +1,7 @@
 """The streamed tables equal their batch statements, however the rows arrive and the job stops."""
 
-from datetime import datetime
+import os
+from datetime import datetime, timedelta
 
 import pytest
 
@@ -16,7 +17,7 @@ from layover.streaming.station_episodes import StationEpisodes
 from tests.support.awkward import awkward_tables
 from tests.support.results import assert_as_stated, data_files, rows_of
 from tests.support.rows import bus, streetcar, subway, write_tables
-from tests.support.stops import stopped_at
+from tests.support.stops import make_unreadable, stopped_at
 
 JOBS = {
     "stream_hourly_delays": HourlyDelays,
@@ -55,6 +56,26 @@ def test_batching_and_restarts_make_no_difference(deliver, tmp_path, name):
     assert_as_stated(result, name, tmp_path / "data")
 
 
+@pytest.mark.parametrize("name", JOBS)
+def test_a_file_dated_a_year_back_counts_after_a_restart(deliver, tmp_path, name):
+    rows = dict(bus_feed=[bus()] * 3, subway_feed=[subway()] * 3)
+    before, seen = rows_of(deliver(JOBS[name], **rows)), data_files(tmp_path / "data")
+    long_ago = (datetime.now() - timedelta(days=365)).timestamp()
+    for path in data_files(write_tables(tmp_path / "data", **rows)) - seen:
+        os.utime(path, (long_ago, long_ago))
+    result = deliver(JOBS[name])
+    assert rows_of(result) != before
+    assert_as_stated(result, name, tmp_path / "data")
+
+
+def test_an_alert_batch_opens_only_the_months_that_it_touches(deliver, tmp_path):
+    deliver(HotspotAlerts, bus_feed=[bus(date="2021-06-01")] * 3 + [bus()] * 2)
+    untouched = data_files(tmp_path / "job/counts/month=2021-06-01")
+    make_unreadable(untouched)
+    alerts = deliver(HotspotAlerts, bus_feed=[bus()])
+    assert untouched and rows_of(alerts, "incidents") == [(3,)] * 8
+
+
 def test_a_running_stream_takes_a_backlog_in_batches_and_leaves_no_scratch(spark, tmp_path):
     feed = awkward_tables(seed=3, rows=90)["subway_feed"]
     for part in range(3):

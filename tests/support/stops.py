@@ -1,5 +1,6 @@
-"""Stopping a job at a chosen step, as a lost machine would."""
+"""Stopping a job at a chosen step, as a lost machine would, or at a chosen file."""
 
+import os
 from contextlib import contextmanager
 from unittest import mock
 
@@ -20,3 +21,11 @@ def stopped_at(owner, name, *, after=False, when=lambda *arguments: True):
 
     with mock.patch.object(owner, name, stop), pytest.raises(Exception, match="by the test"):
         yield
+
+
+def make_unreadable(paths):
+    """Damage files on purpose, keeping size and time, so that a job fails if it opens one."""
+    for path in paths:
+        status = path.stat()
+        path.write_bytes(bytes(status.st_size))
+        os.utime(path, ns=(status.st_atime_ns, status.st_mtime_ns))
