@@ -7,6 +7,7 @@ from layover import datasets
 from layover.functions.clock import hour_of, is_valid_time
 from layover.operators.backfitting import AdditiveFit, fit_effects
 from layover.operators.cleaning import ROAD_ROW_KEY
+from layover.operators.combine import union_all
 
 FACTORS = ("route", "incident", "hour")
 # For prediction, a level's effect is halved if it was seen only this often.
@@ -36,7 +37,7 @@ def route_cause_effects(spark: SparkSession, data_dir: str, sweeps: int = 10) ->
         & is_valid_time(F.col("time_text"))
     )
     rows = with_factors(complete).withColumn("log_delay", F.log("delay"))
-    effects = fit_effects(rows, FACTORS, "log_delay", sweeps).effects
+    effects = union_all(fit_effects(rows, FACTORS, "log_delay", sweeps).effects.values())
     return effects.select("factor", "level", "incidents", F.exp("effect").alias("multiplier"))
 
 
@@ -53,8 +54,7 @@ def fit_delay_model(road: DataFrame, sweeps: int = 2) -> AdditiveFit:
 def predict_delays(road: DataFrame, model: AdditiveFit) -> DataFrame:
     """Each report's key, ``actual_delay`` and ``predicted_delay``. Unseen levels have no effect."""
     rows, log_delay = _with_levels(road), F.lit(model.mean)
-    for factor in FACTORS:
-        effects = model.effects.where(F.col("factor") == factor)
+    for factor, effects in model.effects.items():
         effects = effects.selectExpr(f"level AS {factor}", f"effect AS {factor}_effect")
         rows = rows.join(effects, factor, "left")
         log_delay += F.coalesce(f"{factor}_effect", F.lit(0.0))

@@ -11,20 +11,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from layover.storage.parallel import is_smaller_than, settled
+from layover.operators.combine import union_all
 from layover.storage.scratch import store
 
-# Storing the effects after each turn lets Spark split the join on a level that meets very many
-# others. A small table of meetings has no such level, and takes several turns in one plan.
-SMALL_TABLE_BYTES = 8 * 1024 * 1024
-TURNS_PER_SMALL_PLAN = 6
-
 
 class AdditiveFit(NamedTuple):
     """A row's fitted value is ``mean`` plus the effects of its levels."""
 
     mean: float
-    effects: DataFrame
+    effects: dict[str, DataFrame]
 
 
 def fit_effects(
@@ -32,39 +27,31 @@ def fit_effects(
 ) -> AdditiveFit:
     """Fit ``target`` by the non-null columns ``factors``, refitting each in turn in every sweep.
 
-    Effects start at 0 and come as ``factor``, ``level`` (text), ``incidents`` and ``effect``.
+    Effects start at 0. Each factor's are a stored table of ``factor``, ``level`` (text),
+    ``incidents`` and ``effect``, and a turn rewrites only that of its own factor. Spark thus knows
+    the size of what it joins, and can split the join on a level that meets very many others.
     ``shrinkage`` adds that many rows without any effect to each level, to steady rare ones.
     """
-    meetings = settled(store(_meetings(rows, factors, target), "meetings"))
+    meetings = store(_meetings(rows, factors, target).sortWithinPartitions("factor"), "meetings")
     own = F.col("factor") == F.col("other_factor")
-    levels = meetings.where(own)
-    mean = levels.agg(F.try_divide(F.sum("total"), F.sum("incidents"))).first()[0] or 0.0
+    mean = meetings.where(own).agg(F.sum("total") / F.sum("incidents")).first()[0] or 0.0
 
     incidents, effect = F.col("incidents"), F.col("effect")
     unexplained = F.when(own, F.col("total") - incidents * mean).otherwise(-incidents * effect)
     size = F.sum(F.when(own, incidents))
-    refitted = F.sum(unexplained) / (size + shrinkage)
-
-    # A level's meeting with itself carries its effect through the turns of the other factors.
-    # Each turn thus reads the previous one exactly once, and the plan is a chain, not a tree.
-    turns = []
-    for factor in factors:
-        in_turn = F.col("factor") == factor
-        new_effect = F.when(in_turn, refitted).otherwise(F.max(effect)).alias("effect")
-        turns.append((meetings.where(in_turn | own), [size.alias("incidents"), new_effect]))
-
-    effects = levels.select("factor", "level", "incidents", F.lit(0.0).alias("effect"))
-    schedule = turns * sweeps
-    per_plan = TURNS_PER_SMALL_PLAN if is_smaller_than(meetings, SMALL_TABLE_BYTES) else 1
-    for first in range(0, len(schedule), per_plan):
-        for relevant, measures in schedule[first : first + per_plan]:
-            others = effects.selectExpr("factor AS other_factor", "level AS other_level", "effect")
-            effects = (
-                relevant.join(others, ["other_factor", "other_level"])
-                .groupBy("factor", "level")
-                .agg(*measures)
+    refitted = [size.alias("incidents"), (F.sum(unexplained) / (size + shrinkage)).alias("effect")]
+
+    effects = {}
+    for factor in list(factors) * sweeps:
+        met = meetings.where(F.col("factor") == factor)
+        if others := [table for other, table in effects.items() if other != factor]:
+            known = union_all(others).selectExpr(
+                "factor AS other_factor", "level AS other_level", "effect"
             )
-        effects = store(effects, "effects")
+            met = met.join(known, ["other_factor", "other_level"], "left")
+        else:
+            met = met.withColumn("effect", F.lit(0.0))
+        effects[factor] = store(met.groupBy("factor", "level").agg(*refitted), "effects")
     return AdditiveFit(mean, effects)
 
 

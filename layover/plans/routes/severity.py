@@ -9,6 +9,7 @@ from layover import datasets
 from layover.functions.measures import sum_or_zero
 from layover.operators.cleaning import ROUTE_KEY
 from layover.operators.quantiles import histogram, medians, percentiles
+from layover.storage.scratch import store
 
 
 def yearly_percentiles(road: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
@@ -27,11 +28,12 @@ def headway_impact(road: DataFrame) -> DataFrame:
     gap, frequency, usual = F.col("gap"), F.col("frequency"), F.col("median")
     delayed = road.where("route IS NOT NULL AND delay > 0 AND gap > delay")
     keys = [*ROUTE_KEY, "headway"]
-    gaps = histogram(delayed.withColumn("headway", gap - F.col("delay")), keys, "gap")
+    spaced = delayed.withColumn("headway", gap - F.col("delay"))
+    gaps = store(histogram(spaced, keys, "gap"), "gaps")
     headways = gaps.groupBy(*keys).agg(F.sum(frequency).alias("frequency"))
     mean_gap = F.sum(gap.cast("double") * frequency) / F.sum(frequency)
     return (
-        gaps.join(medians(headways, ROUTE_KEY, "headway"), ROUTE_KEY)
+        gaps.join(store(medians(headways, ROUTE_KEY, "headway"), "headways"), ROUTE_KEY)
         .groupBy(*ROUTE_KEY)
         .agg(
             F.sum(frequency).alias("incidents"),

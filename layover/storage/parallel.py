@@ -40,12 +40,3 @@ def spread(rows: DataFrame) -> DataFrame:
     if len(rows.inputFiles()) < cores and is_smaller_than(rows, cores * TASK_BYTES):
         return rows.repartition(cores)
     return rows
-
-
-def settled(rows: DataFrame) -> DataFrame:
-    """Tell the planner if stored rows are so few that they already lie in a single partition.
-
-    Their aggregates then need no shuffle, which is most of the cost of a loop's small passes.
-    Rows in several partitions are left as they are.
-    """
-    return rows.coalesce(1) if rows.rdd.getNumPartitions() == 1 else rows

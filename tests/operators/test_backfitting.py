@@ -24,11 +24,10 @@ def fit_row_by_row(rows, sweeps, shrinkage):
 
 
 @pytest.mark.parametrize(
-    ("sweeps", "shrinkage", "large"), [(1, 0.0, False), (3, 4.0, False), (2, 0.0, True)]
+    ("sweeps", "shrinkage", "broadcast"), [(10, 0.0, "10m"), (3, 4.0, "10m"), (2, 0.0, "-1")]
 )
-def test_effects_equal_those_fitted_row_by_row(spark, monkeypatch, sweeps, shrinkage, large):
-    if large:
-        monkeypatch.setattr("layover.operators.backfitting.SMALL_TABLE_BYTES", 0)
+def test_effects_equal_those_fitted_row_by_row(spark, setting, sweeps, shrinkage, broadcast):
+    setting("spark.sql.autoBroadcastJoinThreshold", broadcast)
     draw = random.Random(11)
     # Levels of different factors share their names, which must not mix them up.
     sizes = (12, 4, 3)
@@ -36,4 +35,6 @@ def test_effects_equal_those_fitted_row_by_row(spark, monkeypatch, sweeps, shrin
     fit = fit_effects(spark.createDataFrame(rows, [*FACTORS, "y"]), FACTORS, "y", sweeps, shrinkage)
     centre, expected = fit_row_by_row(rows, sweeps, shrinkage)
     assert fit.mean == pytest.approx(centre)
-    assert_same_rows(rows_of(fit.effects, "factor", "level", "incidents", "effect"), expected)
+    for factor in FACTORS:
+        own = [row for row in expected if row[0] == factor]
+        assert_same_rows(rows_of(fit.effects[factor]), own)
