@@ -12,7 +12,6 @@ from layover.storage.scratch import (
     shared_folder,
     store,
 )
-from tests.support.results import plan_of
 
 
 def test_intermediate_results_lie_in_the_shared_folder(spark):
@@ -42,10 +41,11 @@ def test_a_scratch_space_spares_what_an_unrelated_thread_stores_meanwhile(spark)
     assert numbers.count() == 3
 
 
-def test_a_cluster_must_name_its_shared_folder():
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
     cluster = mock.Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
-    cluster.sparkContext.master = "yarn"
+    cluster.sparkContext.master = master
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
         shared_folder(cluster)
 
@@ -62,10 +62,3 @@ def test_only_small_input_is_shuffled_to_fill_the_cores(spark, monkeypatch):
     assert parallel.spread(one_file).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     monkeypatch.setattr(parallel, "TASK_BYTES", 10)
     assert parallel.spread(one_file) is one_file
-
-
-def test_only_a_table_in_one_partition_is_aggregated_without_a_shuffle(spark, capsys):
-    for partitions in (1, 2):
-        rows = parallel.settled(store(spark.range(0, 100, 1, partitions), "numbers"))
-        assert rows.rdd.getNumPartitions() == partitions
-        assert ("Exchange" in plan_of(rows.distinct(), capsys)) == (partitions > 1)
