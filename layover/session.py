@@ -10,9 +10,6 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Split a hot join key even where the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Title case is the costliest step of cleaning, and four times as fast without ICU. The two
-    # differ only where a word begins with a letter that has no single capital, such as "ß".
-    "spark.sql.icu.caseMappings.enabled": "false",
     # A task that writes to a few year folders can then do so without sorting its rows first.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -43,14 +43,20 @@ def setting(spark):
         spark.conf.set(key, value)
 
 
+def given_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def small_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return given_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def usual_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return given_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -1,16 +1,13 @@
-import pytest
-
 from layover.functions import labels
 
 
-@pytest.mark.parametrize("with_icu", ["true", "false"])
-def test_title_case_capitalises_only_after_a_space(evaluate, setting, with_icu):
-    setting("spark.sql.icu.caseMappings.enabled", with_icu)
+def test_title_case_capitalises_only_after_a_space(evaluate):
     expected = {
         "ELM MILLS STATION": "Elm Mills Station",
         "ST. OAK-WEST (UP)": "St. Oak-west (up)",
         "O'ASH/KING": "O'ash/king",
         " élm  éND\tNORTH ": " Élm  Énd\tnorth ",
+        "ﬁeld st": "Field St",
         "": "",
         None: None,
     }
