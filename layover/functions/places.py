@@ -1,6 +1,7 @@
 """Reading hand-typed place names."""
 
 import unicodedata
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,10 +9,31 @@ from pyspark.sql import functions as F
 # Signs typed for "and" between two streets, and the white space that occurs in names.
 STREET_LINK = "[&/]"
 WHITE_SPACE = r"[ \t\u00a0]+"
-# Remarks: anything in brackets, and all that follows a comma or a free-standing dash.
-REMARK = r"(?s)\([^)]*\)?|(?:,| - ).*"
-# Short words and what they stand for.
-SHORT_FORMS = {"stn": "station", "at": "and"}
+# What is set off from a name: anything in brackets, and all after a comma or a free-standing dash.
+BRACKETED = r"\(([^)]*)\)?"
+TAIL = r"(?s)(?:,| - )(.*)"
+# A tail of more words than this is a remark and no street.
+MAX_STREET_WORDS = 4
+
+# Other ways to write a word, wherever it stands.
+SHORT_FORMS = {"stn": "station", "at": "and", "saint": "st", "hwy": "highway", "mt": "mount"}
+# Short forms that count only after the first word of a street, where "St" is not Saint.
+STREET_WORDS = {
+    "st": "street",
+    "av": "avenue",
+    "ave": "avenue",
+    "rd": "road",
+    "dr": "drive",
+    "blvd": "boulevard",
+    "cres": "crescent",
+    "pkwy": "parkway",
+    "sq": "square",
+    "n": "north",
+    "s": "south",
+    "e": "east",
+    "w": "west",
+}
+COMPASS_WORD = r"\b(north|south|east|west)"
 
 _ACCENTED = "".join(
     letter
@@ -27,16 +49,51 @@ def streets_of(location: Column) -> Column:
     return F.sort_array(F.transform(pieces, lambda piece: F.trim(piece)))
 
 
-def plain_name(place: Column) -> Column:
-    """A place without case, accents, dots, apostrophes, remarks, short forms and odd spacing.
+def name_parts(place: Column) -> Column:
+    """The ``head`` of a place, the ``tail`` set off from it, and what stands in ``brackets``.
 
-    A text that is nothing but a remark is kept, since nothing says that two such are one place.
+    All are without case, accents, dots, apostrophes, short forms and odd spacing. A text that has
+    no head is all head, since nothing says that two such are one place.
     """
-    evened = F.trim(_evened(place))
-    name = F.translate(F.regexp_replace(evened, REMARK, " "), _ACCENTED + ".'", _UNACCENTED)
-    for short, full in SHORT_FORMS.items():
-        name = F.regexp_replace(name, rf"(?<![^ ]){short}(?![^ ])", full)
-    return F.coalesce(F.nullif(F.trim(F.regexp_replace(name, " +", " ")), F.lit("")), evened)
+
+    def parts_of(text):
+        outside = F.regexp_replace(text, BRACKETED, " ")
+        pieces = [
+            F.regexp_replace(outside, TAIL, ""),
+            F.regexp_extract(outside, TAIL, 1),
+            F.regexp_extract(text, BRACKETED, 1),
+        ]
+        return _with(F.transform(F.array(*pieces), _plain), lambda plain: named(plain, text))
+
+    def named(plain, text):
+        head = F.when(plain[0] == "", text).otherwise(plain[0])
+        return F.struct(head.alias("head"), plain[1].alias("tail"), plain[2].alias("brackets"))
+
+    return _with(F.trim(_evened(place)), parts_of)
+
+
+def is_whole_place(name: Column) -> Column:
+    """Whether a plain name is a corner or a station, and so needs no second street."""
+    return name.contains(" and ") | name.endswith(" station")
+
+
+def may_be_remark(parts: Column) -> Column:
+    """Whether a name's tail can be taken for a remark, by its form alone."""
+    return is_whole_place(parts["head"]) | (F.size(F.split(parts["tail"], " ")) > MAX_STREET_WORDS)
+
+
+def corner(head: Column, second: Column) -> Column:
+    """A name with a second street, unless that is null or empty."""
+    return F.concat_ws(" and ", head, F.when(second != "", second))
+
+
+def plain_name(place: Column) -> Column:
+    """The ``name_parts`` as one name, for where no other names are at hand to judge a tail by."""
+
+    def joined(parts):
+        return corner(parts["head"], F.when(~may_be_remark(parts), parts["tail"]))
+
+    return _with(name_parts(place), joined)
 
 
 def place_key(name: Column) -> Column:
@@ -44,6 +101,20 @@ def place_key(name: Column) -> Column:
     return F.array_join(F.sort_array(F.split(name, " and ")), " and ")
 
 
+def _plain(text: Column) -> Column:
+    name = F.trim(F.regexp_replace(F.translate(text, _ACCENTED + ".'", _UNACCENTED), " +", " "))
+    for short, full in SHORT_FORMS.items():
+        name = F.regexp_replace(name, rf"(?<![^ ]){short}(?![^ ])", full)
+    for short, full in STREET_WORDS.items():
+        name = F.regexp_replace(name, rf" {short}(?<! and {short})(?![^ ])", f" {full}")
+    return name
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """An expression of a costly value, which is worked out once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _evened(location: Column) -> Column:
     linked = F.regexp_replace(F.lower(location), STREET_LINK, " and ")
     return F.regexp_replace(linked, WHITE_SPACE, " ")

@@ -1,9 +1,13 @@
 """Decide which typed locations mean the same real place.
 
 Spellings that differ only in form (case, accents, spacing, short forms, remarks, the order of two
-streets) share a *site*. A site is then taken for a damaged copy of a better attested one if it is
+streets) share a *site*. What follows a comma or a dash is a remark only if the words before it are
+reported by themselves and it is no known street; otherwise it is the second street of a corner.
 
-* a **typo**: a slip of the keyboard away from it, and as rare beside it as slips are; or
+A site is then taken for a damaged copy of a better attested one if it is
+
+* a **typo**: a slip of the keyboard away from it, with no other number or point of the compass,
+  and as rare beside it as slips are; or
 * **cut off**: its beginning, broken off where no whole name would end, with no rival ending.
 
 A site follows at most one other, so unlike in ``spelling_groups`` a typo between two real places
@@ -15,7 +19,15 @@ from pyspark.sql import functions as F
 
 from layover import datasets
 from layover.functions.measures import delay_minutes_or_zero, sum_or_zero, sums
-from layover.functions.places import place_key, plain_name
+from layover.functions.places import (
+    COMPASS_WORD,
+    corner,
+    is_whole_place,
+    may_be_remark,
+    name_parts,
+    place_key,
+)
+from layover.functions.text import evaluated_once
 from layover.operators.cleaning import has_place
 from layover.operators.one_edit import deletion_keys
 from layover.operators.place_totals import totals_by_place
@@ -39,8 +51,7 @@ def resolve_places(places: DataFrame) -> DataFrame:
 
     ``matched_by`` is ``itself``, ``form``, ``typo`` or ``cut_off``. Other columns are kept.
     """
-    keyed = places.withColumn("key", place_key(plain_name(F.col("place"))))
-    spellings = store(keyed.withColumn("site", F.xxhash64("key")), "spellings")
+    spellings = store(_with_keys(places).withColumn("site", F.xxhash64("key")), "spellings")
     sites = store(
         spellings.groupBy("site", "key").agg(
             F.sum("reports").alias("reports"), most_reported().alias("resolved_place")
@@ -92,6 +103,29 @@ def resolved_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     return delay_by_real_place(datasets.reports(spark, data_dir))
 
 
+def _with_keys(places: DataFrame) -> DataFrame:
+    """Each spelling with the ``key`` of its site, its tail judged by the other spellings."""
+    parts, head, tail = F.col("parts"), F.col("parts.head"), F.col("parts.tail")
+    named = store(places.withColumn("parts", name_parts(F.col("place"))), "name-parts")
+    untailed = named.where(tail == "").groupBy(place_key(head).alias("known_place"))
+    attested = untailed.agg(*sums("reports")).where(F.col("reports") >= MIN_ATTESTED)
+    attested = store(attested.select("known_place"), "attested")
+    corners = attested.where(F.col("known_place").contains(" and "))
+    streets = corners.select(F.explode(F.split("known_place", " and ")).alias("known_street"))
+
+    aside = F.when(tail != "", tail).when(~is_whole_place(head), parts["brackets"])
+    is_street = F.col("known_street").isNotNull()
+    is_remark = (tail == "") | (may_be_remark(parts) & F.col("known_place").isNotNull())
+    judged = (
+        named.where(aside != "")
+        .join(attested, place_key(head) == F.col("known_place"), "left")
+        .join(store(streets.distinct(), "streets"), aside == F.col("known_street"), "left")
+        .select(*places.columns, corner(head, F.when(is_street | ~is_remark, aside)).alias("key"))
+    )
+    plain = named.where(F.coalesce(aside, F.lit("")) == "").select(*places.columns, head)
+    return judged.union(plain).withColumn("key", place_key(F.col("key")))
+
+
 def _typos(sites: DataFrame) -> DataFrame:
     """Sites that meet an attested one after each has lost at most one character.
 
@@ -100,23 +134,31 @@ def _typos(sites: DataFrame) -> DataFrame:
     """
     text = F.col("text")
     clipped = F.left(text, F.length(text) - 1)
-    offers = _attested_names(sites).withColumn(
-        "text", F.explode(F.array_distinct(F.array(text, clipped, place_key(clipped))))
-    )
 
-    def filed(names: DataFrame, offered: bool) -> DataFrame:
-        node = F.struct("site", "reports", F.lit(offered).alias("offered"))
-        return names.select(node.alias("node"), "text")
+    def filed(names: DataFrame, offered: bool, *texts: Column) -> DataFrame:
+        numbers = F.sort_array(F.regexp_extract_all(text, F.lit("([0-9]+)")))
+        node = F.struct(
+            "site",
+            "reports",
+            F.lit(offered).alias("offered"),
+            F.array_join(numbers, " ").alias("numbers"),
+            F.regexp_extract_all(text, F.lit(COMPASS_WORD)).alias("compass"),
+        )
+        described = names.select(evaluated_once(node).alias("node"), text)
+        return described.withColumn("text", F.explode(F.array_distinct(F.array(*texts))))
 
-    texts = filed(offers, True).unionByName(filed(sites.withColumnRenamed("key", "text"), False))
-    best_offer = F.max(F.when(F.col("offered"), _standing())).over(Window.partitionBy("key"))
+    offers = filed(_attested_names(sites), True, text, clipped, place_key(clipped))
+    texts = offers.unionByName(filed(sites.withColumnRenamed("key", "text"), False, text))
+    offer = F.when(F.col("offered"), _standing().withField("compass", F.col("compass")))
+    original = F.col("original").dropFields("compass").alias("original")
     return (
         deletion_keys(texts)
-        .select("node.*", F.xxhash64("key").alias("key"))
-        .withColumn("original", best_offer)
+        .select("node.*", F.xxhash64("key", "node.numbers").alias("key"))
+        .withColumn("original", F.max(offer).over(Window.partitionBy("key")))
         .where(~F.col("offered"))
         .where(F.col("reports") <= TYPO_REPORTS + TYPO_SHARE * F.col("original.reports"))
-        .select("site", "reports", "original", F.lit("typo").alias("rule"))
+        .where(F.size(F.array_except("compass", "original.compass")) == 0)
+        .select("site", "reports", original, F.lit("typo").alias("rule"))
     )
 
 

@@ -1,3 +1,7 @@
+import math
+from itertools import product
+from statistics import mean
+
 import pytest
 
 from layover import datasets
@@ -51,3 +55,28 @@ def test_areas_add_up_all_located_and_unlocated_delay(located):
         rows_of(delay_by_area(located)),
         [(None, None, 2, 2, 10), (10.005, 20.005, 3, 8, 35), (10.055, 20.055, 1, 1, 5)],
     )
+
+
+def test_entries_held_out_of_the_gazetteer_are_placed_near_where_they_are(spark, data):
+    # A made-up city of six districts 10 km apart. Each is a grid of four by four streets, 500 m
+    # apart, with a route along each avenue and a station 250 m beyond that route's last corner.
+    districts, kilometres, routes = ["Ash", "Bay", "Cove", "Dale", "Elm", "Fen"], {}, {}
+    for (number, district), row in product(enumerate(districts), range(4)):
+        avenue = f"{district} Avenue {row}"
+        stops = {f"{avenue} And {district} Lane {lane}": lane / 2 for lane in range(4)}
+        for name, east in (stops | {f"{district} {row} Station": 1.75}).items():
+            kilometres[name] = number // 3 * 10 + row / 2, number % 3 * 10 + east
+            routes[name] = str(4 * number + row)
+    held_out = {name for at, name in enumerate(kilometres) if at % 6 == 0 or "Station" in name}
+    known = [(name, *(km / 111 for km in kilometres[name])) for name in routes.keys() - held_out]
+    folder = data(bus_feed=[bus(place=name, route=route) for name, route in routes.items()])
+    gazetteer = spark.createDataFrame(known, ["name", "latitude", "longitude"])
+    located = geocode_locations(datasets.road_rows(spark, folder), gazetteer, suffix="")
+
+    errors = {"place": [], "street": [], "route": []}
+    for name, way, *point in rows_of(located, "Location", "precision", "latitude", "longitude"):
+        assert (way == "place") == (name not in held_out)
+        errors[way].append(math.dist([111 * degrees for degrees in point], kilometres[name]))
+    assert max(errors["place"]) < 1e-6
+    assert mean(errors["street"]) < 0.5 and max(errors["street"]) < 0.8
+    assert mean(errors["route"]) < 1.1 and max(errors["route"]) < 1.3

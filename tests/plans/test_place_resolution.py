@@ -42,6 +42,44 @@ def test_each_kind_of_damage_is_undone_and_distinct_places_stay_apart(spark):
     assert {place: tuple(rest) for place, *rest in rows_of(resolved(spark, counts))} == SPELLINGS
 
 
+def test_other_streets_numbers_and_compass_points_are_other_places(spark):
+    counts = {
+        "Queen - Spadina": 40,
+        "Queen - Broadview": 500,
+        "Queen": 600,
+        "Jane, Wilson": 40,
+        "Jane, Finch": 500,
+        "Lawrence East Station": 40,
+        "Lawrence West Station": 500,
+        "Highway 404": 40,
+        "Highway 401": 500,
+        "Highway 40": 1,
+        "Dundas St E": 3,
+        "Dundas St W": 500,
+        "Dundas St": 3,
+        "Dundas Station": 900,
+        "Ossington And Dupont": 50,
+        "Bloor (ossington)": 5,
+        "Bloor (dupont)": 50,
+    }
+    found = rows_of(resolved(spark, counts), "place", "resolved_place")
+    assert found == sorted(zip(counts, counts))
+
+
+def test_street_words_and_ways_of_linking_two_streets_make_no_other_place(spark):
+    meanings = {
+        "King St And Bay St": "King Street And Bay Street",
+        "Bay St. At King Stret": "King Street And Bay Street",
+        "St. Clair Ave W / Avenue Rd": "Saint Clair Avenue West And Avenue Road",
+        "Queen - Spadina": "Queen And Spadina",
+        "Spadina, Queen": "Queen And Spadina",
+        "Queen And Spadina, Bay C": "Queen And Spadina",
+        "Lawrence Wst Station": "Lawrence West Station",
+    }
+    counts = dict.fromkeys(meanings, 2) | dict.fromkeys(meanings.values(), 100)
+    assert meanings.items() <= set(rows_of(resolved(spark, counts), "place", "resolved_place"))
+
+
 def test_nearly_all_randomly_damaged_names_find_their_way_back(spark):
     draw = random.Random(3)
 
