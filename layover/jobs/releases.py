@@ -1,19 +1,25 @@
 """Scheduled appends that load every monthly release exactly once."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layover import datasets
 from layover.functions.measures import delay_minutes
-from layover.operators.cleaning import REPORT_SCHEMA, raw_rows, to_reports
+from layover.operators.cleaning import REPORT_SCHEMA, to_reports
 from layover.operators.codes import to_warehouse_rows
+from layover.operators.combine import union_all
 from layover.sources.tables import Feeds, read_feeds
 from layover.storage import files
-from layover.storage.scratch import new_folder
+from layover.storage.parallel import run_together
+from layover.storage.scratch import new_folder, store
 from layover.storage.table import Table
 
 RELEASE = ["service_type", "published_at"]
 LEDGER_SCHEMA = "service_type string, published_at timestamp_ntz"
+FILES_SCHEMA = "file bigint"
+
+# A feed file in its present state. Spark decides a filter on this before it opens the file.
+_FILE = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
 
 
 class ReleaseStore:
@@ -21,37 +27,43 @@ class ReleaseStore:
 
     A run writes only folders of its own and counts once its marker is in ``runs/``. If it stops
     earlier, readers ignore it and the next run takes its number and overwrites what it left.
+    ``files/`` lists the feed files whose releases are all loaded; no later run opens them.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
 
     def append(self, feeds: Feeds, codes: DataFrame, published_before: str | None = None) -> int:
-        """Load the releases not yet in the ledger, optionally up to a day; returns the run."""
-        run_no = self.last_run() + 1
-        offered = raw_rows(feeds).select(RELEASE)
+        """Load the releases not yet in the ledger, optionally up to a day; returns the run.
+
+        ``feeds`` must come straight from their files.
+        """
+        run_no, unread = self.last_run() + 1, self._unread(feeds)
+        releases = union_all(
+            feed.selectExpr(f"'{service.name}' AS service_type", "published_at", f"{_FILE} AS file")
+            for service, feed in unread.items()
+        )
+        is_due = F.lit(True)
         if published_before:
-            offered = offered.where(F.col("published_at") < _moment(published_before))
-        entry = Table(self.spark, f"{self.path}/ledger/run_no={run_no}", LEDGER_SCHEMA)
-        entry.overwrite(offered.distinct().join(self.ledger(), RELEASE, "left_anti"))
-
-        fresh = entry.read()
-        (earliest,) = fresh.agg(F.min("published_at").cast("string")).first()
-        batch = Table(self.spark, f"{self.path}/rows/run_no={run_no}", REPORT_SCHEMA)
-        if earliest is None:
-            batch.overwrite(batch.no_rows())
-        else:
-            # Feeds are in order of publication, so this bound skips the row groups loaded before.
-            recent = F.col("published_at") >= _moment(earliest)
-            rows = to_warehouse_rows(to_reports(feeds).where(recent), codes)
-            batch.overwrite(rows.join(fresh, RELEASE, "left_semi"))
+            is_due = F.col("published_at") < F.lit(published_before).cast("timestamp_ntz")
+        releases = store(releases.distinct().withColumn("is_due", is_due), "releases")
+        due = releases.where("is_due").select(RELEASE).distinct()
+        finished = releases.groupBy("file").agg(F.every("is_due").alias("whole")).where("whole")
+
+        entry = self._of_run("ledger", LEDGER_SCHEMA, run_no)
+        run_together(
+            self.spark,
+            lambda: entry.overwrite(due.join(self.ledger(), RELEASE, "left_anti")),
+            lambda: self._of_run("files", FILES_SCHEMA, run_no).overwrite(finished),
+        )
+        rows = to_warehouse_rows(to_reports(unread), codes).join(entry.read(), RELEASE, "left_semi")
+        self._of_run("rows", REPORT_SCHEMA, run_no).overwrite(rows)
         files.write_marker(self.spark, f"{self.path}/runs/{run_no}")
         return run_no
 
     def last_run(self) -> int:
         """The number of the last run that finished, 0 if none did."""
-        names = files.child_names(self.spark, f"{self.path}/runs")
-        return max((int(name) for name in names if name.isdigit()), default=0)
+        return files.last_marker(self.spark, f"{self.path}/runs")
 
     def ledger(self) -> DataFrame:
         """Each loaded release with the run that loaded it."""
@@ -71,6 +83,16 @@ class ReleaseStore:
             )
         )
 
+    def _unread(self, feeds: Feeds) -> Feeds:
+        """The feeds less their finished files. The list is no longer than Spark's own listing."""
+        finished = self._finished("files", FILES_SCHEMA).collect()
+        listed = ", ".join(f"{row.file}L" for row in finished)
+        is_new = f"{_FILE} NOT IN ({listed})" if listed else "true"
+        return {service: feed.where(is_new) for service, feed in feeds.items()}
+
+    def _of_run(self, name: str, schema: str, run_no: int) -> Table:
+        return Table(self.spark, f"{self.path}/{name}/run_no={run_no}", schema)
+
     def _finished(self, name: str, schema: str) -> DataFrame:
         finished = F.col("run_no") <= self.last_run()
         table = Table(self.spark, f"{self.path}/{name}", f"{schema}, run_no int", ("run_no",))
@@ -86,7 +108,3 @@ def release_append(
     for published_before in (backfill_until, None, None):
         store.append(feeds, codes, published_before)
     return store.summary()
-
-
-def _moment(text: str) -> Column:
-    return F.lit(text).cast("timestamp_ntz")

@@ -55,6 +55,11 @@ def read_marker(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def last_marker(spark: SparkSession, folder: str) -> int:
+    """The greatest number that a marker in the folder is named by; 0 if there is none."""
+    return max((int(name) for name in child_names(spark, folder) if name.isdigit()), default=0)
+
+
 class OwnFolder:
     """A folder under a name made up in this run, which is therefore safe to remove again."""
 

@@ -15,8 +15,8 @@ from layover.sources.services import BUS, ROAD_SERVICES
 from layover.storage import files
 from layover.storage.table import Table
 from tests.support.results import assert_as_stated, data_files, rows_of
-from tests.support.rows import bus, workbook_name
-from tests.support.stops import stopped_at
+from tests.support.rows import bus, workbook_name, write_tables
+from tests.support.stops import make_unreadable, stopped_at
 
 
 def reissue_in(spark, data_dir):
@@ -100,6 +100,27 @@ def test_a_release_that_turns_up_late_is_still_loaded(spark, data, tmp_path):
     assert rows_of(store.rows(), "run_no", "delay") == [(1, 4), (2, 3)]
 
 
+def test_an_append_opens_only_files_with_something_left_to_load(spark, tmp_path):
+    store, folder = ReleaseStore(spark, str(tmp_path / "store")), str(tmp_path / "the data")
+
+    def append(published_before=None):
+        feeds, codes = tables.read_feeds(spark, folder), datasets.delay_codes(spark, folder)
+        store.append(feeds, codes, published_before)
+
+    def release(month):
+        return bus(published=f"2022-0{month}-01", delay=month)
+
+    loaded = data_files(f"{write_tables(folder, bus_feed=[release(4)])}/bus_feed.parquet")
+    write_tables(folder, bus_feed=[release(5), release(6)])
+    append("2022-06-01")
+    make_unreadable(loaded)
+    write_tables(folder, bus_feed=[release(3)])
+    append()
+    make_unreadable(data_files(f"{folder}/bus_feed.parquet"))
+    append()
+    assert rows_of(store.rows(), "run_no", "delay") == [(1, 4), (1, 5), (2, 3), (2, 6)]
+
+
 def test_the_history_holds_every_line_once_and_can_be_analysed(spark, awkward_dir, data, tmp_path):
     history = History(spark, str(tmp_path))
     for folder in (data(bus_feed=[bus(date="1999-01-01")]), awkward_dir):
