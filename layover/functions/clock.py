@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 MINUTES_PER_HOUR = 60
 MINUTES_PER_DAY = 24 * MINUTES_PER_HOUR
 MINUTES_PER_WEEK = 7 * MINUTES_PER_DAY
+SECONDS_PER_DAY = 60 * MINUTES_PER_DAY
 
 WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
 
@@ -33,6 +34,17 @@ def hour_of(time: Column) -> Column:
     return F.when(is_valid_time(time), _hour(time))
 
 
+def clock_time(day_fraction: Column) -> Column:
+    """A spreadsheet's time, a number from 0 to below 1, as ``HH:MM``; null for any other number.
+
+    Fractions are stored rounded, so they are taken to the nearest second before seconds go.
+    """
+    second = F.least(F.round(day_fraction * SECONDS_PER_DAY), F.lit(SECONDS_PER_DAY - 1))
+    minute = F.floor(second / 60)
+    parts = F.floor(minute / MINUTES_PER_HOUR), minute % MINUTES_PER_HOUR
+    return F.when((day_fraction >= 0) & (day_fraction < 1), F.format_string("%02d:%02d", *parts))
+
+
 def epoch_minute(date: Column, valid_time: Column) -> Column:
     """Position on the minute axis of a day and a time that already passed ``is_valid_time``."""
     minute = F.substring(valid_time, F.instr(valid_time, ":") + 1, 2).try_cast("int")

@@ -13,6 +13,11 @@ def file_year(file_name: Column) -> Column:
     return F.get(F.regexp_extract_all(file_name, F.lit(FILE_YEAR)), 0).cast("int")
 
 
+def file_stem(file_name: Column) -> Column:
+    """A file name without its extension, which is the same for a workbook and its exports."""
+    return F.regexp_replace(file_name, r"\.[A-Za-z]+\z", "")
+
+
 def linked_file(url: Column) -> Column:
     """The name of the file that a link points to."""
     return F.substring_index(url, "/", -1)

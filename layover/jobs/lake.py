@@ -27,7 +27,8 @@ def store_feeds(feeds: Feeds, lake: Lake) -> None:
     """Replace each service year that occurs in ``feeds``.
 
     Rows go from the scan straight into the year folders, without a shuffle. Other years stay as
-    they are, so a rerun never doubles anything and a failed year can be redone alone.
+    they are, so a rerun never doubles anything and a failed year can be redone alone. Until it
+    is, the lake refuses to have its service read.
     """
     run_together(lake.spark, *(partial(_store_feed, *item, lake) for item in feeds.items()))
 
@@ -64,11 +65,11 @@ def lake_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _store_feed(service: Service, feed: DataFrame, lake: Lake) -> None:
-    table = lake.feed(service)
-    rows = feed.withColumn("file_year", file_year(F.col("source_file")))
+    table, year = lake.feed(service), file_year(F.col("source_file")).alias("file_year")
     accepted = is_numeric(F.col(service.route_column)) if service.route_column else F.lit(True)
-    if table.exists():
+    kinds = feed.select("source_file", *filter(None, [service.route_column])).distinct()
+    has_rows = dict(kinds.groupBy(year).agg(F.bool_or(accepted)).collect())
+    with lake.ingesting({service: {("feed", one) for one in has_rows}}):
         # A year whose rows are all rejected writes nothing, yet must not keep its earlier rows.
-        years = rows.groupBy("file_year").agg(F.bool_or(accepted).alias("has_rows"))
-        table.empty_partitions(years.where("NOT has_rows").select("file_year").collect())
-    table.replace_partitions(rows.where(accepted))
+        table.empty_partitions([one] for one in has_rows if not has_rows[one])
+        table.replace_partitions(feed.where(accepted).select("*", year))

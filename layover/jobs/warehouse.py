@@ -1,6 +1,6 @@
 """The main batch job: from the lake to the five warehouse tables."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
 from functools import partial
 from typing import Literal
@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 from layover import datasets
 from layover.functions.labels import REGION_SUFFIX
 from layover.jobs.lake import store_feeds
-from layover.jobs.workbooks import ingest_workbooks, select_downloads
+from layover.jobs.workbooks import current_downloads, ingest_workbooks
 from layover.operators.cleaning import to_reports
 from layover.operators.codes import code_list
 from layover.operators.combine import union_all
-from layover.plans.warehouse.tables import TABLE_SERVICES, warehouse_tables
+from layover.plans.warehouse.tables import TABLE_SERVICES, combined_tables, service_tables
 from layover.sources.lake import Lake
 from layover.sources.tables import read_code_sheet, read_feeds, read_workbooks
 from layover.storage.parallel import run_together
-from layover.storage.scratch import checkpoint, new_folder
+from layover.storage.scratch import checkpoint, new_folder, store
 
 WriteMode = Literal["overwrite", "append"]
 
@@ -73,14 +73,18 @@ def load_warehouse(
 ) -> DataFrame:
     """Clean, describe and combine all years in the lake; returns a summary of the stored tables.
 
-    Every table is built from the lake alone, from one listing of its files. So they agree with
-    each other, and after a stop an overwriting load is simply run again.
+    Each service is read and cleaned once, and the combined tables are made of the result. So the
+    tables agree with each other, and after a stop an overwriting load is simply run again. A lake
+    with a missing or half-ingested service is refused before anything is written.
     """
-    if not lake.exists():
-        raise FileNotFoundError(f"{lake.path} holds no lake; a load would empty the warehouse")
-    codes = code_list(lake.read_code_sheet()) if describe_codes else None
-    tables = warehouse_tables(to_reports(lake.read_feeds()), codes, region_suffix)
-    return summarise_tables(warehouse.write(tables, mode))
+    reports = to_reports(lake.read_feeds())
+    tables = service_tables(reports, code_list(lake.read_code_sheet()) if describe_codes else None)
+    if mode == "overwrite" and warehouse.format == "parquet":
+        stored = warehouse.write(tables, mode)
+        stored |= warehouse.write(combined_tables(stored, region_suffix), mode)
+    else:
+        stored = warehouse.write(_staged(tables, region_suffix), mode)
+    return summarise_tables(stored)
 
 
 def summarise_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -108,10 +112,12 @@ def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load_through_lake(spark, data_dir, partial(store_feeds, read_feeds(spark, data_dir)))
 
 
-def workbook_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take each year's chosen download through a new lake into a new warehouse; summarise it."""
-    downloads = select_downloads(read_workbooks(spark, data_dir))
-    return _load_through_lake(spark, data_dir, partial(ingest_workbooks, downloads))
+def workbook_warehouse_load(
+    spark: SparkSession, data_dir: str, years: Collection[int] | None = None
+) -> DataFrame:
+    """Take each year's current download through a new lake into a new warehouse; summarise it."""
+    downloads = current_downloads(read_workbooks(spark, data_dir))
+    return _load_through_lake(spark, data_dir, partial(ingest_workbooks, downloads, years=years))
 
 
 def warehouse_append_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +127,7 @@ def warehouse_append_load(spark: SparkSession, data_dir: str) -> DataFrame:
     schedule, use ``layover.jobs.releases`` instead.
     """
     warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
-    tables = warehouse_tables(datasets.reports(spark, data_dir), codes=None)
+    tables = _staged(service_tables(datasets.reports(spark, data_dir), codes=None), REGION_SUFFIX)
 
     def run(run_no: int) -> DataFrame:
         return summarise_tables(warehouse.write(tables, "append")).selectExpr(
@@ -131,6 +137,14 @@ def warehouse_append_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return checkpoint(run(1)).unionByName(run(2))
 
 
+def _staged(services: Mapping[str, DataFrame], region_suffix: str) -> dict[str, DataFrame]:
+    """All five tables from one cleaning, where the warehouse can't give back just this run's."""
+    spark = next(iter(services.values())).sparkSession
+    stores = [partial(store, rows, name) for name, rows in services.items()]
+    staged = dict(zip(services, run_together(spark, *stores)))
+    return staged | combined_tables(staged, region_suffix)
+
+
 def _load_through_lake(
     spark: SparkSession, data_dir: str, ingest: Callable[[Lake], None]
 ) -> DataFrame:

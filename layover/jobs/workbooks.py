@@ -1,26 +1,37 @@
 """From download links to the lake: which workbook to take, and what is in it."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from layover.functions.clock import epoch_minute, is_valid_time, moment_at
 from layover.functions.file_names import file_year, linked_file, resource_id
+from layover.functions.measures import sum_or_zero, sums
+from layover.functions.numbers import narrow
 from layover.operators.cleaning import passes_route_check
-from layover.sources.lake import SERVICE_YEAR, Lake
+from layover.operators.combine import union_all
+from layover.sources.lake import SERVICE_YEAR, Lake, Part
+from layover.sources.services import BUS, SERVICES, Service
 from layover.sources.tables import read_workbooks
 from layover.sources.workbooks import decode_workbooks
 from layover.storage.parallel import run_together
-from layover.storage.scratch import new_folder, store
+from layover.storage.scratch import checkpoint, new_folder, store
 
 # The years that the scheduled ingest fetches.
 INGEST_YEARS = (2022, 2023)
 
+_WAY_IN = "workbooks"
+# Every download has a service type, but a folder name cannot tell empty text from null.
+_NEVER_NULL = {"service_type": ""}
+
 
 def select_links(links: DataFrame, years: Sequence[int] = INGEST_YEARS) -> DataFrame:
     """For each depot, service and year, the first link that mentions the year anywhere.
 
-    A resource id can hold a year by chance; ``year_matches`` is false where that decided.
+    A resource id can hold a year by chance; ``year_matches`` is false where that decided. This
+    audits a choice made by searching the links. For loading there is ``current_downloads``.
     """
     first = (
         links.withColumn("year", F.explode(F.lit(list(years))))
@@ -38,28 +49,89 @@ def select_links(links: DataFrame, years: Sequence[int] = INGEST_YEARS) -> DataF
     ).drop("url")
 
 
-def select_downloads(downloads: DataFrame, years: Sequence[int] = INGEST_YEARS) -> DataFrame:
-    """The downloads that ``select_links`` chooses, each once even if chosen for several years."""
-    chosen = store(select_links(downloads, years).select("link_no"), "chosen-links")
-    return downloads.join(chosen, "link_no", "left_semi")
+def current_links(links: DataFrame) -> DataFrame:
+    """The last ``link_no`` of each depot, service and file year, and whether it ``supersedes``."""
+    current = links.groupBy("depot", "service_type", _year_of_link()).agg(
+        F.max("link_no").alias("link_no"), (F.count("*") > 1).alias("supersedes")
+    )
+    return store(current, "current-links")
+
+
+def current_downloads(downloads: DataFrame) -> DataFrame:
+    """The downloads of the ``current_links``, whatever they hold."""
+    return downloads.join(current_links(downloads), "link_no", "left_semi")
 
 
-def ingest_workbooks(downloads: DataFrame, lake: Lake) -> None:
-    """Replace the lake's workbook rows and its list of unreadable downloads.
+def ingest_workbooks(
+    downloads: DataFrame,
+    lake: Lake,
+    services: Collection[Service] | None = None,
+    years: Collection[int] | None = None,
+    published_at: str | None = None,
+    time_cells: bool = True,
+) -> None:
+    """Replace the lake's workbook rows and unreadable downloads of some services and file years.
 
-    Every workbook is decoded once, and a bad one stops no other.
+    By default that is all of them. Only those downloads are decoded, each once, and a bad one
+    stops no other. Links don't tell when they were released; ``published_at`` may.
     """
-    decoded = store(decode_workbooks(downloads), "sheet-rows")
+    asked = F.lit(True)
+    if services is not None:
+        asked &= F.col("service_type").isin([service.name for service in services])
+    if years is not None:
+        asked &= F.col("file_year").isin(list(years))
+    chosen = downloads.select("*", _year_of_link()).where(asked)
+    decoded, parts = run_together(
+        lake.spark,
+        lambda: store(decode_workbooks(chosen, time_cells), "sheet-rows"),
+        lambda: _parts_replaced(chosen, lake, SERVICES if services is None else services, years),
+    )
     readable = F.col("problem").isNull()
     # Every task meets every service and year; regrouping avoids a small file for each.
     rows = decoded.where(readable & passes_route_check("route")).hint("rebalance", *SERVICE_YEAR)
-    run_together(
-        lake.spark,
-        lambda: lake.workbook_rows.overwrite(rows),
-        lambda: lake.unreadable_workbooks.overwrite(decoded.where(~readable)),
+    rows = rows.withColumn("published_at", F.lit(published_at).cast("timestamp_ntz"))
+    contents = [(lake.workbook_rows, rows), (lake.unreadable_workbooks, decoded.where(~readable))]
+    if services is None and years is None:
+        writes = [partial(table.overwrite, content) for table, content in contents]
+    else:
+        writes = [partial(table.replace, asked, content) for table, content in contents]
+    with lake.ingesting(parts):
+        run_together(lake.spark, *writes)
+
+
+def summarise_workbooks(links: DataFrame, lake: Lake) -> DataFrame:
+    """For each service year of the links, what the lake holds and could not read of it."""
+    books = lake.workbook_rows.read().groupBy(*SERVICE_YEAR, "link_no")
+    minutes = F.sum(narrow(F.col("min_delay"))).alias("delay_minutes")
+    entries = books.agg(F.count("*").alias("row_count"), minutes)
+    for more in (
+        lake.unreadable_workbooks.read().select(*SERVICE_YEAR, "problem"),
+        links.select("service_type", _year_of_link(), F.lit(True).alias("linked")),
+    ):
+        entries = entries.unionByName(more, allowMissingColumns=True)
+    return (
+        entries.fillna(_NEVER_NULL)
+        .groupBy(*SERVICE_YEAR)
+        .agg(
+            sum_or_zero("row_count").alias("row_count"),
+            F.count("link_no").alias("books"),
+            F.count("problem").alias("unreadable"),
+            *sums("delay_minutes"),
+            F.max("linked").alias("linked"),
+        )
+        .where("linked")
+        .drop("linked")
     )
 
 
+def stored_moments(lake: Lake) -> DataFrame:
+    """The time of each stored workbook row, and its ``moment`` if it has a date and valid time."""
+    time = F.col("time_text")
+    moment = F.when(is_valid_time(time), moment_at(epoch_minute(F.col("report_date"), time)))
+    rows = lake.workbook_rows.read().fillna(_NEVER_NULL)
+    return rows.select("link_no", "row_index", "service_type", time, moment.alias("moment"))
+
+
 def workbook_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The download chosen for each depot, service and year, and whether its name agrees."""
     return select_links(read_workbooks(spark, data_dir))
@@ -67,17 +139,61 @@ def workbook_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the downloaded workbooks into a new lake and return the rows stored there."""
-    rows = _ingested_lake(spark, data_dir).workbook_rows.read().drop("source_file")
-    # Every download has a service type, but a folder name cannot tell empty text from null.
-    return rows.fillna({"service_type": ""})
+    rows = _ingested_lake(spark, data_dir).workbook_rows.read()
+    return rows.drop("source_file", "published_at").fillna(_NEVER_NULL)
 
 
 def unreadable_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the downloaded workbooks into a new lake and list those to fetch again, and why."""
-    return _ingested_lake(spark, data_dir).unreadable_workbooks.read()
+    return _ingested_lake(spark, data_dir).unreadable_workbooks.read().fillna(_NEVER_NULL)
+
+
+def workbook_year_refresh(spark: SparkSession, data_dir: str, year: int = 2023) -> DataFrame:
+    """Fill a new lake, refresh one year of buses, then of all services; the lake after each run.
+
+    The first run sees the links as they stood before any was superseded by its current one.
+    """
+    downloads, lake = read_workbooks(spark, data_dir), Lake(spark, new_folder(spark, "lake"))
+    links = current_links(downloads)
+    earlier = downloads.join(links.where("supersedes"), "link_no", "left_anti")
+    current = downloads.join(links, "link_no", "left_semi")
+
+    def run(run_no: int, offered: DataFrame, **scope) -> DataFrame:
+        ingest_workbooks(offered, lake, **scope)
+        summary = summarise_workbooks(downloads, lake)
+        return checkpoint(summary.select(F.lit(run_no).alias("run_no"), "*"))
+
+    return union_all(
+        [
+            run(1, earlier),
+            run(2, current, services=[BUS], years=[year]),
+            run(3, current, years=[year]),
+        ]
+    )
 
 
 def _ingested_lake(spark: SparkSession, data_dir: str) -> Lake:
+    """A new lake with all downloads, every cell as it was written."""
     lake = Lake(spark, new_folder(spark, "lake"))
-    ingest_workbooks(read_workbooks(spark, data_dir), lake)
+    ingest_workbooks(read_workbooks(spark, data_dir), lake, time_cells=False)
     return lake
+
+
+def _year_of_link() -> Column:
+    return file_year(linked_file(F.col("url"))).alias("file_year")
+
+
+def _parts_replaced(
+    chosen: DataFrame, lake: Lake, services: Collection[Service], years: Collection[int] | None
+) -> dict[Service, set[Part]]:
+    """The years asked for, or else all that are offered, stored or left unfinished."""
+    if years is not None:
+        return {service: {(_WAY_IN, year) for year in years} for service in services}
+    offered, stored = (rows.select(*SERVICE_YEAR) for rows in (chosen, lake.workbook_rows.read()))
+    known = F.col("service_type").isin([service.name for service in services])
+    found = offered.union(stored).where(known).distinct().collect()
+    return {
+        service: {(_WAY_IN, year) for name, year in found if name == service.name}
+        | {(way, year) for way, year in lake.unfinished(service) or () if way == _WAY_IN}
+        for service in services
+    }

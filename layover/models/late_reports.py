@@ -32,7 +32,7 @@ def project_months(reports: DataFrame) -> DataFrame:
         F.coalesce(F.product(1 + growth).over(longer_lags), F.lit(1.0)),
     )
     return (
-        _ladder(count_by_lag(reports.where("published_at IS NOT NULL")))
+        _ladder(count_by_lag(reports))
         .withColumn("growth", F.try_divide("arrived", comparable))
         .withColumn("expected_reports", F.col("reports") * growth_to_come)
         .where("month IS NOT NULL")

@@ -63,9 +63,13 @@ def silent_spells(reports: DataFrame) -> DataFrame:
 
 
 def count_by_lag(reports: DataFrame) -> DataFrame:
-    """Per service and month, the ``reports`` published so many calendar months after it."""
+    """Per service and month, the ``reports`` published so many calendar months after it.
+
+    A dated report without a release fails the job, since leaving it out would bias every share.
+    """
     date = F.col("date")
-    lag = month_number(F.col("published_at")) - month_number(date)
+    unknown = F.raise_error("a report has no release time; ingest its workbook with --published")
+    lag = month_number(F.coalesce("published_at", unknown)) - month_number(date)
     return (
         reports.where(date.isNotNull())
         .groupBy("service_type", month_of(date).alias("month"), lag.alias("lag_months"))

@@ -94,21 +94,34 @@ def network_table(bus: DataFrame, streetcar: DataFrame, subway: DataFrame) -> Da
     return stack_services({BUS.name: bus, STREETCAR.name: streetcar, SUBWAY.name: subway})
 
 
-def warehouse_tables(
-    reports: DataFrame, codes: DataFrame | None, suffix: str = REGION_SUFFIX
+def service_tables(reports: DataFrame, codes: DataFrame | None) -> dict[str, DataFrame]:
+    """The three tables of one service each, by name."""
+    return {
+        "bus_delays_table": bus_table(reports),
+        "streetcar_delays_table": streetcar_table(reports),
+        "subway_delays_table": subway_table(reports, codes),
+    }
+
+
+def combined_tables(
+    services: Mapping[str, DataFrame], suffix: str = REGION_SUFFIX
 ) -> dict[str, DataFrame]:
-    """All five tables by name. None of them needs a shuffle."""
-    bus, streetcar = bus_table(reports), streetcar_table(reports)
-    subway = subway_table(reports, codes)
+    """The two tables that are made of the ``service_tables``, by name."""
+    bus, streetcar, subway = (services[f"{service.name}_delays_table"] for service in SERVICES)
     return {
-        "bus_delays_table": bus,
-        "streetcar_delays_table": streetcar,
-        "subway_delays_table": subway,
         "road_delays_table": road_table(bus, streetcar, suffix),
         "all_delays_table": network_table(bus, streetcar, subway),
     }
 
 
+def warehouse_tables(
+    reports: DataFrame, codes: DataFrame | None, suffix: str = REGION_SUFFIX
+) -> dict[str, DataFrame]:
+    """All five tables by name. None of them needs a shuffle."""
+    services = service_tables(reports, codes)
+    return services | combined_tables(services, suffix)
+
+
 def code_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two side-by-side lists of the code sheet as one table of codes and descriptions."""
     return datasets.delay_codes(spark, data_dir)

@@ -1,19 +1,31 @@
 """The layout of the lake: each service's raw rows, year by year, and the code sheet."""
 
-from collections.abc import Iterable
+import json
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from layover.functions.file_names import file_stem
 from layover.sources.services import SERVICES, SUBWAY, Service
 from layover.sources.tables import CODE_SHEET_SCHEMA, Feeds
 from layover.sources.workbooks import SHEET_ROW_SCHEMA, as_feed
 from layover.storage import files
+from layover.storage.scratch import store
 from layover.storage.table import Table
 
 SERVICE_YEAR = ("service_type", "file_year")
 _WORKBOOK_ROWS = "workbook_rows"
+_INGESTS = "_ingests"
+
+# What an ingest replaces of a service: the way that its rows come in, and a file year.
+Part = tuple[str, int | None]
+
+
+class UnfinishedLake(FileNotFoundError):
+    """A service's rows are not all there, so that reading them would silently lose some."""
 
 
 @dataclass(frozen=True)
@@ -25,9 +37,28 @@ class Lake:
 
     def exists(self) -> bool:
         """Whether any ingest has written to this folder."""
-        folders = [*(service.name for service in SERVICES), _WORKBOOK_ROWS]
+        folders = [_INGESTS, *(service.name for service in SERVICES), _WORKBOOK_ROWS]
         return any(files.exists(self.spark, f"{self.path}/{folder}") for folder in folders)
 
+    @contextmanager
+    def ingesting(self, parts: Mapping[Service, set[Part]]) -> Iterator[None]:
+        """Mark parts of services as unfinished until the block has run to its end.
+
+        After a stop they stay so until some later ingest finishes them.
+        """
+        for service, own in parts.items():
+            self._mark(service, (self.unfinished(service) or set()) | own)
+        yield
+        for service, own in parts.items():
+            self._mark(service, self.unfinished(service) - own)
+
+    def unfinished(self, service: Service) -> set[Part] | None:
+        """The parts whose last ingest stopped half-way; None if the service never had one."""
+        folder = f"{self.path}/{_INGESTS}/{service.name}"
+        if not (number := files.last_marker(self.spark, folder)):
+            return None
+        return set(map(tuple, json.loads(files.read_marker(self.spark, f"{folder}/{number}"))))
+
     def feed(self, service: Service) -> Table:
         """One service's folder, divided by the year in the name of each row's workbook."""
         schema = f"{service.schema}, file_year int"
@@ -41,27 +72,48 @@ class Lake:
     @property
     def workbook_rows(self) -> Table:
         """The rows of the downloaded workbooks, by service and year."""
-        return Table(self.spark, f"{self.path}/{_WORKBOOK_ROWS}", SHEET_ROW_SCHEMA, SERVICE_YEAR)
+        schema = f"{SHEET_ROW_SCHEMA}, published_at timestamp_ntz"
+        return Table(self.spark, f"{self.path}/{_WORKBOOK_ROWS}", schema, SERVICE_YEAR)
 
     @property
     def unreadable_workbooks(self) -> Table:
-        """The downloads that the last ingest could not read, to be fetched again."""
-        schema = "link_no bigint, service_type string, url string, problem string"
-        return Table(self.spark, f"{self.path}/unreadable_workbooks", schema)
+        """The downloads that their year's last ingest could not read, to be fetched again."""
+        schema = "link_no bigint, service_type string, file_year int, url string, problem string"
+        return Table(self.spark, f"{self.path}/unreadable_workbooks", schema, SERVICE_YEAR)
 
     def read_feeds(self, services: Iterable[Service] = SERVICES) -> Feeds:
-        """All years of the services, whichever way they came in."""
-        feeds = {service: self.feed(service).read().drop("file_year") for service in services}
-        if not self.workbook_rows.exists():
-            return feeds
-        downloaded = self.workbook_rows.read()
-        return {
-            service: feed.unionByName(as_feed(downloaded, service, published_at=F.lit(None)))
-            for service, feed in feeds.items()
-        }
+        """All years of the services, whichever way they came in.
+
+        A workbook that came in both ways counts once, as part of the feed. A service that was
+        never ingested, or not to the end, is refused.
+        """
+        return {service: self._read_feed(service) for service in services}
 
     def read_code_sheet(self) -> DataFrame:
         """The code sheet. Reading a missing one as empty would make every subway row vanish."""
         if not self.code_sheet.exists():
             raise FileNotFoundError(f"{self.code_sheet.path} is missing; ingest the code sheet")
         return self.code_sheet.read()
+
+    def _read_feed(self, service: Service) -> DataFrame:
+        unfinished = self.unfinished(service)
+        if unfinished is None:
+            raise UnfinishedLake(f"{service.name} was never ingested into {self.path}")
+        if unfinished:
+            parts = ", ".join(sorted(f"{way} {year}" for way, year in unfinished))
+            raise UnfinishedLake(f"{service.name} is incomplete in {self.path}; redo {parts}")
+
+        feed = self.feed(service).read().drop("file_year")
+        if not self.workbook_rows.exists():
+            return feed
+        downloaded = as_feed(self.workbook_rows.read(), service, F.col("published_at"))
+        if not self.feed(service).exists():
+            return downloaded
+        stem = file_stem(F.col("source_file"))
+        taken = store(feed.select("source_file").distinct().select(stem.alias("taken")), "files")
+        return feed.unionByName(downloaded.join(taken, stem == F.col("taken"), "left_anti"))
+
+    def _mark(self, service: Service, unfinished: set[Part]) -> None:
+        folder = f"{self.path}/{_INGESTS}/{service.name}"
+        number = files.last_marker(self.spark, folder) + 1
+        files.write_marker(self.spark, f"{folder}/{number}", json.dumps(list(unfinished)))

@@ -7,6 +7,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from layover.functions.clock import clock_time
 from layover.functions.file_names import file_year, linked_file
 from layover.sources import xlsx
 from layover.sources.services import ROAD_SERVICES, SERVICES, Service
@@ -31,17 +32,22 @@ _HEADINGS = list(dict.fromkeys(field.heading for service in SERVICES for field i
 _SHEET_ROW_NAMES = {"route_text": "route", "line": "route", "place_text": "place"}
 
 
-def decode_workbooks(downloads: DataFrame) -> DataFrame:
+def decode_workbooks(downloads: DataFrame, time_cells: bool = True) -> DataFrame:
     """The rows of each download's first sheet, typed but not cleaned, beside its own columns.
 
     ``downloads`` has at least ``service_type``, ``url`` and ``content``. One that cannot be read
-    gives a single row whose ``problem`` says why; that column is null in all other rows.
+    gives a single row whose ``problem`` says why; that column is null in all other rows. A time
+    cell is read as a clock time, or without ``time_cells`` as the number that it holds.
     """
+    time_text = _text("time_text")
+    if time_cells:
+        fraction = _cell(["numbers"], "time_text").try_cast("double")
+        time_text = F.coalesce(clock_time(fraction), time_text)
     source_file = linked_file(F.col("url"))
     named = downloads.withColumns({"source_file": source_file, "file_year": file_year(source_file)})
     values = {
         "report_date": _date("report_date"),
-        "time_text": _text("time_text"),
+        "time_text": time_text,
         "day_name": _text("day_name"),
         "route": _route(),
         "place": _text("place_text"),

@@ -16,7 +16,9 @@ import pyarrow as pa
 CELL_SCHEMA = "row_index bigint, texts array<string>, numbers array<string>, problem string"
 
 _CELLS = pa.list_(pa.string())
-_CELL_TYPES = {"row_index": pa.int64(), "texts": _CELLS, "numbers": _CELLS, "problem": pa.string()}
+_ROW_TYPE = pa.struct(
+    {"row_index": pa.int64(), "texts": _CELLS, "numbers": _CELLS, "problem": pa.string()}
+)
 _ROWS_PER_BATCH = 10_000
 _BYTES_PER_READ = 1 << 16
 
@@ -29,17 +31,13 @@ def unpack_workbooks(
 ) -> Iterator[pa.RecordBatch]:
     """Replace each ``content`` by its sheet rows, or by a single row that names the problem."""
     for batch in batches:
-        rows = (
-            (position, *row)
-            for position, content in enumerate(batch["content"])
-            for row in _rows_or_problem(content.as_py(), columns)
-        )
-        while chunk := list(islice(rows, _ROWS_PER_BATCH)):
-            positions, *fields = zip(*chunk)
-            result = batch.drop_columns("content").take(list(positions))
-            for (name, kind), values in zip(_CELL_TYPES.items(), fields):
-                result = result.append_column(name, pa.array(values, kind))
-            yield result
+        downloads = batch.drop_columns("content")
+        for position, content in enumerate(batch["content"]):
+            for rows in _rows_or_problem(content.as_py(), columns):
+                own = downloads.take(pa.repeat(position, len(rows)))
+                yield pa.record_batch(
+                    [*own.columns, *rows.flatten()], [*own.column_names, *_ROW_TYPE.names]
+                )
 
 
 def sheet_rows(content: bytes, columns: Sequence[str]) -> Iterator[tuple[int, list, list]]:
@@ -48,7 +46,7 @@ def sheet_rows(content: bytes, columns: Sequence[str]) -> Iterator[tuple[int, li
     A column is named by its heading, the leftmost of equals, or by its letter, as in ``$C``.
     """
     with zipfile.ZipFile(io.BytesIO(content)) as book:
-        rows = _numbered_rows(book)
+        rows = numbered_rows(book)
         header_no, header = next(rows, (0, {}))
         letters = {name: name[1:] for name in columns if name.startswith("$")}
         letters |= {heading: letter for letter, (_, heading) in reversed(header.items())}
@@ -62,20 +60,24 @@ def sheet_rows(content: bytes, columns: Sequence[str]) -> Iterator[tuple[int, li
             yield row_no - header_no - 1, texts, numbers
 
 
-def _rows_or_problem(content: bytes | None, columns: Sequence[str]) -> list[tuple]:
-    """A sheet, at most 2**20 rows, is read to its end, so that a broken one gives no rows."""
-    if content is None:
-        return [(None, None, None, "nothing was downloaded")]
-    try:
-        return [(*row, None) for row in sheet_rows(content, columns)]
-    except MemoryError:
-        raise
-    except Exception as error:
-        return [(None, None, None, f"{type(error).__name__}: {error}")]
-
-
-def _numbered_rows(book: zipfile.ZipFile) -> Iterator[tuple[int, Cells]]:
-    sheet, string_parts = _locate_parts(book)
+def _rows_or_problem(content: bytes | None, columns: Sequence[str]) -> list[pa.StructArray]:
+    """A sheet is read to its end, into compact arrays, so that a broken one gives no rows."""
+    problem = "nothing was downloaded"
+    if content is not None:
+        try:
+            rows = ((*row, None) for row in sheet_rows(content, columns))
+            chunks = iter(lambda: list(islice(rows, _ROWS_PER_BATCH)), [])
+            return [pa.array(chunk, _ROW_TYPE) for chunk in chunks]
+        except MemoryError:
+            raise
+        except Exception as error:
+            problem = f"{type(error).__name__}: {error}"
+    return [pa.array([(None, None, None, problem)], _ROW_TYPE)]
+
+
+def numbered_rows(book: zipfile.ZipFile) -> Iterator[tuple[int, Cells]]:
+    """The rows of the first sheet, header included, each with its number there."""
+    sheet, string_parts = locate_parts(book)
     shared = [_text(item) for part in string_parts for item in _children(book, part, "{*}sst")]
     row_no = 0
     for row in _children(book, sheet, "*/{*}sheetData"):
@@ -94,7 +96,7 @@ def _numbered_rows(book: zipfile.ZipFile) -> Iterator[tuple[int, Cells]]:
         yield row_no, cells
 
 
-def _locate_parts(book: zipfile.ZipFile) -> tuple[str, list[str]]:
+def locate_parts(book: zipfile.ZipFile) -> tuple[str, list[str]]:
     """The first sheet in tab order, whatever its file is called, and the shared strings."""
     paths, string_parts = {}, []
     for link in ElementTree.fromstring(book.read("xl/_rels/workbook.xml.rels")):

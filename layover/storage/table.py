@@ -42,6 +42,10 @@ class Table:
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._fields]
         return self.spark.range(0).select(nulls).limit(0)
 
+    def create(self) -> None:
+        """Make the table's folder if it is not there yet."""
+        self._writer(self.no_rows(), "static").mode("append").parquet(self.path)
+
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         self._writer(rows, "static").parquet(self.path)
@@ -54,6 +58,12 @@ class Table:
         """
         self._writer(rows, "dynamic").parquet(self.path)
 
+    def replace(self, where: Column, rows: DataFrame) -> None:
+        """As ``replace_partitions``, but other partitions that satisfy ``where`` are emptied."""
+        before = self.read().where(where).select(*self.partition_by)
+        self.empty_partitions(before.subtract(rows.select(*self.partition_by)).collect())
+        self.replace_partitions(rows)
+
     def empty_partitions(self, partitions: Iterable[Sequence]) -> None:
         """Overwrite partitions, each given by its values, with no rows."""
         for values in partitions:

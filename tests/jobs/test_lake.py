@@ -1,17 +1,21 @@
 import random
+from datetime import datetime
 
 import pytest
 
 from layover.jobs.lake import account_for_rows, of_years, store_feeds
 from layover.jobs.workbooks import (
+    current_downloads,
     ingest_workbooks,
-    select_downloads,
+    stored_moments,
     unreadable_workbooks,
     workbook_ingest,
     workbook_selection,
+    workbook_year_refresh,
 )
 from layover.operators.cleaning import passes_route_check, raw_rows, to_reports
-from layover.sources.lake import Lake
+from layover.plans.quality.completeness import publication_lag
+from layover.sources.lake import Lake, UnfinishedLake
 from layover.sources.services import BUS, SERVICES, SUBWAY
 from layover.sources.tables import read_code_sheet, read_feeds, read_workbooks
 from layover.storage.table import Table
@@ -110,4 +114,87 @@ def test_a_year_in_a_resource_id_decides_the_choice_and_is_exposed(spark, data):
     folder = data(workbooks=links)
     chosen = rows_of(workbook_selection(spark, folder), "year", "link_no", "year_matches")
     assert chosen == [(2022, 2, True), (2023, 2, False)]
-    assert rows_of(select_downloads(read_workbooks(spark, folder)), "link_no") == [(2,)]
+    loaded = current_downloads(read_workbooks(spark, folder))
+    assert rows_of(loaded, "link_no") == [(1,), (2,), (3,)]
+
+
+def book(*delays):
+    return workbook([["Route", "Min Delay"], *([7, delay] for delay in delays)])
+
+
+def test_refreshing_a_service_year_touches_no_other_and_survives_a_stop(spark, data, lake):
+    first = [
+        download(1, book(1), year=2022),
+        download(2, None, year=2022, depot="south"),
+        download(3, book(3), "subway", 2023),
+        download(4, book(4), year=2023),
+        download(5, None, year=2023, depot="south"),
+    ]
+    ingest_workbooks(read_workbooks(spark, data(workbooks=first)), lake)
+    others = {path for path in data_files(lake.path) if "=bus/file_year=2023" not in str(path)}
+
+    again = [download(6, book(6), year=2023), download(7, book(7), year=2022)]
+    refresh = read_workbooks(spark, data(workbooks=again)), lake, [BUS], [2023]
+    with stopped_at(Table, "replace_partitions"):
+        ingest_workbooks(*refresh)
+    with pytest.raises(UnfinishedLake, match="workbooks 2023"):
+        lake.read_feeds()
+    for _ in range(2):
+        ingest_workbooks(*refresh)
+        assert others < data_files(lake.path)
+        assert rows_of(raw_rows(lake.read_feeds()), "min_delay") == [(1,), (3,), (6,)]
+        assert rows_of(lake.unreadable_workbooks.read(), "link_no") == [(2,)]
+
+
+def test_a_current_link_supersedes_the_others_whatever_it_holds(spark, data):
+    downloads = [
+        download(1, book(1, 1), year=2023),
+        download(2, book(10), year=2023),
+        download(3, book(100, 2**40), year=2023),
+        download(4, book(1000), year=2023, depot="south"),
+        download(5, book(5), "subway", 2023),
+        download(6, None, "subway", 2023),
+        download(7, None, year=2022),
+        download(8, book(8), year=2022),
+        download(9, book(), year="undated"),
+    ]
+    unchanged = [("bus", None, 0, 0, 0, None), ("bus", 2022, 0, 0, 1, None)]
+    runs = [
+        [("bus", 2023, 4, 3, 0, 1012), ("subway", 2023, 1, 1, 0, 5)],
+        [("bus", 2023, 3, 2, 0, 1100), ("subway", 2023, 1, 1, 0, 5)],
+        [("bus", 2023, 3, 2, 0, 1100), ("subway", 2023, 0, 0, 1, None)],
+    ]
+    assert rows_of(workbook_year_refresh(spark, data(workbooks=downloads))) == [
+        (run_no, *row) for run_no, rows in enumerate(runs, 1) for row in unchanged + rows
+    ]
+    assert rows_of(workbook_year_refresh(spark, data())) == []
+
+
+def test_a_workbook_that_comes_in_both_ways_counts_once(spark, data, lake):
+    exported = workbook_name(2022).replace(".xlsx", ".csv")
+    downloads = [download(1, book(1)), download(2, book(2), depot="south")]
+    folder = data(bus_feed=[bus(delay=1, file=exported)], workbooks=downloads)
+    ingest_workbooks(read_workbooks(spark, folder), lake)
+    store_feeds(read_feeds(spark, folder), lake)
+    assert rows_of(lake.read_feeds()[BUS], "min_delay") == [(1,), (2,)]
+
+
+def test_lags_need_the_release_time_of_downloads(spark, data, lake):
+    folder = data(workbooks=[download(1, workbook(sheet_of(BUS, [bus(date="2022-03-07")])))])
+    ingest_workbooks(read_workbooks(spark, folder), lake)
+    with pytest.raises(Exception, match="no release time"):
+        rows_of(publication_lag(spark, lake.path))
+    ingest_workbooks(read_workbooks(spark, folder), lake, published_at="2022-05-01")
+    assert rows_of(publication_lag(spark, lake.path), "lag_months", "reports") == [(2, 1)]
+
+
+def test_time_cells_are_stored_as_clock_times(spark, data, lake):
+    times = {0: "00:00", 0.5: "12:00", 0.333333333333333: "08:00", 0.00068: "00:00"}
+    times |= {0.9999999: "23:59", "1:05:59 PM": "1:05:59 PM"}
+    times |= {1: "1", 1305: "1305", -0.25: "-0.25", "0.5": "0.5", None: None}
+    sheet = [["Date", "Route", "Time"], *([datetime(2022, 3, 13), 7, cell] for cell in times)]
+    ingest_workbooks(read_workbooks(spark, data(workbooks=[download(1, workbook(sheet))])), lake)
+    _, texts, moments = zip(*rows_of(stored_moments(lake), "row_index", "time_text", "moment"))
+    assert list(texts) == list(times.values())
+    clocks = [(0, 0), (12, 0), (8, 0), (0, 0), (23, 59), (13, 5)]
+    assert list(moments) == [datetime(2022, 3, 13, *clock) for clock in clocks] + [None] * 5

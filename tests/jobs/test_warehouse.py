@@ -1,3 +1,4 @@
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -5,12 +6,13 @@ import pytest
 from layover.jobs.lake import store_feeds
 from layover.jobs.warehouse import Warehouse, load_warehouse, workbook_warehouse_load
 from layover.plans.warehouse.tables import TABLE_SERVICES
-from layover.sources.lake import Lake
+from layover.sources.lake import Lake, UnfinishedLake
 from layover.sources.services import BUS, SUBWAY
 from layover.sources.tables import read_code_sheet, read_feeds
+from layover.storage.table import Table
 from tests.support.books import sheet_of, workbook
 from tests.support.results import assert_as_stated, data_files, rows_of
-from tests.support.rows import bus, code_row, download, subway
+from tests.support.rows import bus, code_row, download, subway, workbook_name
 from tests.support.stops import stopped_at
 
 
@@ -65,13 +67,51 @@ def test_a_mistyped_lake_does_not_empty_the_warehouse(spark, tmp_path, describe_
         load_warehouse(lake, warehouse, describe_codes=describe_codes)
 
 
-def test_only_each_years_first_download_reaches_the_warehouse(spark, data):
+def test_an_unfinished_lake_leaves_the_warehouse_alone(spark, lake, data, tmp_path):
+    warehouse, other = Warehouse(spark, f"{tmp_path}/tables"), Lake(spark, f"{tmp_path}/new")
+    load_warehouse(lake, warehouse)
+    before = data_files(warehouse.location)
+
+    def feeds(year):
+        return read_feeds(spark, data(bus_feed=[bus(file=workbook_name(year))]))
+
+    other.code_sheet.overwrite(lake.read_code_sheet())
+    with pytest.raises(UnfinishedLake, match="never ingested"):
+        load_warehouse(other, warehouse)
+    with stopped_at(Table, "replace_partitions"):
+        store_feeds(feeds(2023), other)
+    store_feeds(feeds(2022), other)
+    with pytest.raises(UnfinishedLake, match="redo feed 2023"):
+        load_warehouse(other, warehouse)
+    assert data_files(warehouse.location) == before
+
+    store_feeds(feeds(2023), other)
+    loaded = load_warehouse(other, warehouse).where("table_name = 'all_delays_table'")
+    counts = rows_of(loaded, "service_type", "row_count")
+    assert counts == [("bus", 2), ("streetcar", 0), ("subway", 0)]
+
+
+@pytest.mark.parametrize("mode", ["overwrite", "append"])
+def test_each_service_is_read_from_the_lake_once(spark, lake, tmp_path, monkeypatch, mode):
+    scanned, frame_class = Counter(), type(spark.range(0))
+    writer_of = frame_class.write.fget
+
+    def watched(rows):
+        scanned.update(path for path in rows.inputFiles() if f"{lake.path}/" in path)
+        return writer_of(rows)
+
+    monkeypatch.setattr(frame_class, "write", property(watched))
+    load_warehouse(lake, Warehouse(spark, str(tmp_path)), mode)
+    assert list(scanned.values()) == [1] * len(data_files(lake.path))
+
+
+def test_each_years_current_download_reaches_the_warehouse(spark, data):
     def bus_book(delay):
         return workbook(sheet_of(BUS, [bus(delay=delay), bus(route="7F")]))
 
     trains = workbook(sheet_of(SUBWAY, [subway(cause="AAA"), subway(cause="unlisted")]))
     downloads = [
-        download(1, bus_book(1), year=2022),
+        download(1, bus_book(1), year=2022, resource="a2023"),
         download(2, bus_book(10), year=2022),
         download(3, bus_book(100), year=2023),
         download(4, bus_book(1000), year=2019),
@@ -81,7 +121,7 @@ def test_only_each_years_first_download_reaches_the_warehouse(spark, data):
     folder = data(workbooks=downloads, code_sheet=[code_row("AAA", "Doors", "AAA", "Doors")])
     day = date(2022, 3, 7)
     figures = {
-        "bus": (2, 101, 20, day, day),
+        "bus": (3, 1110, 30, day, day),
         "streetcar": (0, None, None, None, None),
         "subway": (2, 10, 20, day, day),
     }
@@ -90,3 +130,5 @@ def test_only_each_years_first_download_reaches_the_warehouse(spark, data):
         for table, services in sorted(TABLE_SERVICES.items())
         for service in services
     ]
+    one_year = workbook_warehouse_load(spark, folder, years=[2023]).where("row_count > 0")
+    assert rows_of(one_year, "service_type", "delay_minutes") == [("bus", 100)] * 3
