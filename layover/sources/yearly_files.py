@@ -5,12 +5,14 @@ is a whole number in one year and a decimal or text in the next. No single schem
 so files are grouped by layout and each group is conformed to the feed on its own.
 """
 
-from collections import defaultdict
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Literal
-from urllib.parse import unquote
+from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -20,6 +22,7 @@ from layover.operators.combine import union_all
 from layover.sources.services import ROAD_ALIASES, Service, SheetField
 from layover.sources.tables import CODE_SHEET_COLUMNS
 from layover.sources.workbooks import as_feed, decode_code_sheet, decode_workbooks, require_readable
+from layover.storage.scratch import store
 
 FileFormat = Literal["parquet", "csv", "json", "xlsx"]
 
@@ -28,31 +31,43 @@ INDEX_COLUMN = "__index_level_0__"
 # pandas stores dates in nanoseconds, which Spark refuses unless it may read them as a number.
 NANOSECONDS_SETTING = "spark.sql.legacy.parquet.nanosAsLong"
 _NANOSECONDS_PER_MINUTE = 60 * 10**9
-_CONCURRENT_LOOKUPS = 16
+
+# A record that doesn't fit its file fails the read; guessing would invent or shift values.
+_READER_OPTIONS = {
+    "parquet": {},
+    "json": {"mode": "FAILFAST"},
+    "csv": {
+        "mode": "FAILFAST",
+        "header": "true",
+        "enforceSchema": "false",
+        "multiLine": "true",
+        "escape": '"',
+        "unescapedQuoteHandling": "RAISE_ERROR",
+    },
+}
 
 
 def read_yearly_files(
-    spark: SparkSession, pattern: str, service: Service, file_format: FileFormat = "parquet"
+    spark: SparkSession,
+    pattern: str | list[str],
+    service: Service,
+    file_format: FileFormat = "parquet",
 ) -> DataFrame:
-    """The files that match a wildcard pattern, as a feed of the service.
+    """The files, or folders of part files, that match wildcard patterns, as a feed of the service.
 
     A file's name becomes ``source_file`` and its modification time ``published_at``. Missing
-    columns and values that do not fit their column give null; extra columns are dropped.
-    Reading Parquet turns on ``NANOSECONDS_SETTING`` in the session.
+    columns and values that do not fit their column give null; extra columns are dropped. A
+    malformed record is an error. Parquet files must lie where pyarrow can reach them too.
     """
     found = _files(spark, pattern)
-    paths = [unquote(uri) for uri in found.inputFiles()]
-    if not paths:
+    if not found.inputFiles():
         raise FileNotFoundError(f"no file matches {pattern}")
     if file_format == "xlsx":
         rows = decode_workbooks(found.withColumn("service_type", F.lit(service.name)))
         return as_feed(require_readable(rows), service, F.col("modificationTime"))
-    if file_format == "parquet":
-        spark.conf.set(NANOSECONDS_SETTING, "true")
-    return union_all(
-        _conform(_reader(spark, file_format).schema(layout).load(group), service, file_format)
-        for layout, group in _by_layout(spark, paths, service, file_format).items()
-    )
+    groups = _layouts(found, pattern, file_format).groupBy("layout").agg(F.collect_list("url"))
+    sheets = [_read_alike(spark, *group, service, file_format) for group in groups.collect()]
+    return union_all(sheets or [spark.createDataFrame([], service.schema)])
 
 
 def read_code_sheet_file(spark: SparkSession, path: str) -> DataFrame:
@@ -69,43 +84,74 @@ def read_code_sheet_file(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _files(spark: SparkSession, pattern: str) -> DataFrame:
-    return spark.read.format("binaryFile").load(pattern).withColumnRenamed("path", "url")
+def _files(spark: SparkSession, pattern: str | list[str]) -> DataFrame:
+    found = spark.read.load(pattern, "binaryFile", recursiveFileLookup=True)
+    return found.withColumnRenamed("path", "url")
 
 
-def _reader(spark: SparkSession, file_format: FileFormat) -> DataFrameReader:
-    options = {"header": "true", "escape": '"'} if file_format == "csv" else {}
-    return spark.read.format(file_format).options(**options)
-
-
-def _by_layout(
-    spark: SparkSession, paths: list[str], service: Service, file_format: FileFormat
-) -> dict[StructType, list[str]]:
-    """Only footers and header lines are read. JSON goes by key, so one layout fits all files."""
+def _layouts(found: DataFrame, pattern: str | list[str], file_format: FileFormat) -> DataFrame:
+    """Each file's footer or header line, read in one pass. JSON goes by key and has one layout."""
+    if file_format == "json":
+        return found.select("url", F.lit("").alias("layout"))
+    if file_format == "csv":
+        lines = found.sparkSession.read.text(pattern, recursiveFileLookup=True)
+        return (
+            lines.where("_metadata.file_block_start = 0")
+            .select("value", _decoded(F.col("_metadata.file_path")).alias("url"))
+            .withColumn("position", F.monotonically_increasing_id())
+            .groupBy("url")
+            .agg(F.min_by("value", "position").alias("layout"))
+        )
+
+    @F.arrow_udf("string")
+    def footer(urls: pa.Array) -> pa.Array:
+        uris = (quote(url, safe="/:@").replace("s3a://", "s3://") for url in urls.to_pylist())
+        return pa.array([", ".join(map(repr, pq.read_schema(uri))) for uri in uris], pa.string())
+
+    return found.select("url", footer("url").alias("layout"))
+
+
+def _read_alike(
+    spark: SparkSession, layout: str, paths: list[str], service: Service, file_format: FileFormat
+) -> DataFrame:
+    reader = spark.read.format(file_format).options(**_READER_OPTIONS[file_format])
     if file_format == "json":
         names = [name for field in service.fields for name in _spellings(field, service)]
         keys = [StructField(name, StringType()) for name in [INDEX_COLUMN, *names]]
-        return {StructType(keys): paths}
-    groups = defaultdict(list)
-    with ThreadPoolExecutor(_CONCURRENT_LOOKUPS) as pool:
-        layouts = pool.map(lambda path: _reader(spark, file_format).load(path).schema, paths)
-        for path, layout in zip(paths, layouts):
-            groups[layout].append(path)
-    return groups
+        reader = reader.schema(StructType(keys))
+    if "timestamp[ns" not in layout:
+        return _conform(reader.load(paths), service, file_format)
+    with _reading_nanoseconds(spark):
+        return store(_conform(reader.load(paths), service, file_format), "sheets")
+
+
+@contextmanager
+def _reading_nanoseconds(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(NANOSECONDS_SETTING)
+    spark.conf.set(NANOSECONDS_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(NANOSECONDS_SETTING, before)
 
 
 def _conform(sheet: DataFrame, service: Service, file_format: FileFormat) -> DataFrame:
     index = [_row_index(sheet, file_format).alias("row_index")] if service.route_column else []
-    # The name comes as part of a URI, where a plus sign is itself and not, as in a form, a space.
-    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    name = F.col("_metadata.file_name")
+    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
     return sheet.select(
         *index,
         *(_value(sheet, field, service).alias(field.column) for field in service.fields),
-        file_name.alias("source_file"),
+        _decoded(F.when(name.startswith("part-"), folder).otherwise(name)).alias("source_file"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("published_at"),
     )
 
 
+def _decoded(uri: Column) -> Column:
+    """In a URI a plus sign is itself and not, as in a form, a space."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
 def _row_index(sheet: DataFrame, file_format: FileFormat) -> Column:
     """The row's position where the file tells it, and else at least a number of its own."""
     exported = [F.col(INDEX_COLUMN).try_cast("bigint")] if INDEX_COLUMN in sheet.columns else []

@@ -3,9 +3,14 @@ from datetime import datetime
 import pandas as pd
 import pytest
 
+from layover.jobs.yearly_lake import load_yearly_lake
 from layover.operators.codes import code_list
 from layover.sources.services import BUS, STREETCAR, SUBWAY
-from layover.sources.yearly_files import read_code_sheet_file, read_yearly_files
+from layover.sources.yearly_files import (
+    NANOSECONDS_SETTING,
+    read_code_sheet_file,
+    read_yearly_files,
+)
 from tests.support.books import sheet_of, workbook
 from tests.support.results import rows_of
 from tests.support.rows import feed_row
@@ -27,6 +32,7 @@ def test_years_whose_types_differ_are_read_as_one_feed(spark, tmp_path):
         sheet.to_parquet(tmp_path / f"bus-data-{year}.parquet")
     feed = read_yearly_files(spark, f"{tmp_path}/*", BUS)
     assert schema_text(feed) == BUS.schema
+    assert spark.conf.get(NANOSECONDS_SETTING) == "false"
     assert rows_of(feed, "source_file", "row_index", "report_date", "route_text", "min_delay") == [
         ("bus-data-2021.parquet", 3, DAY, "7", 5),
         ("bus-data-2022.parquet", 0, DAY, "5D", 6),
@@ -54,6 +60,70 @@ def test_csv_files_are_read_by_their_own_headers(spark, tmp_path):
     ]
 
 
+def test_a_quoted_line_break_stays_within_its_row(spark, tmp_path):
+    (tmp_path / "a b+.csv").write_text('Route,Location,Min Delay\n7,"ELM\nAND OAK",5\n8,ASH,6\n')
+    feed = read_yearly_files(spark, f"{tmp_path}/*.csv", BUS, "csv")
+    rows = rows_of(feed, "route_text", "location_text", "min_delay")
+    assert rows == [("7", "ELM\nAND OAK", 5), ("8", "ASH", 6)]
+
+
+# These records are broken on purpose.
+@pytest.mark.parametrize(
+    ("file_format", "text"),
+    [
+        ("csv", "Route,Location,Min Delay\n7,ELM, BAY C,5\n"),
+        ("csv", "Route,Location,Min Delay\n7,ELM\n"),
+        ("csv", 'Route,Location,Min Delay\n7,"ELM,5\n8,ASH,6\n'),
+        ("json", '{"Route": 7}\n{"Route": 8, "Loc\n'),
+    ],
+)
+def test_a_malformed_record_fails_the_read_by_name(spark, tmp_path, file_format, text):
+    (tmp_path / f"broken.{file_format}").write_text(text)
+    with pytest.raises(Exception, match=f"broken.{file_format}"):
+        read_yearly_files(spark, f"{tmp_path}/*", BUS, file_format).select("route_text").collect()
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "csv"])
+def test_layouts_are_found_without_a_job_for_each_file(spark, tmp_path, file_format):
+    for year in range(2000, 2030):
+        sheet = pd.DataFrame({"Line" if year % 2 else "Route": [year]})
+        getattr(sheet, f"to_{file_format}")(tmp_path / f"bus-data-{year}", index=False)
+    spark.sparkContext.setJobGroup(file_format, "layouts")
+    feed = read_yearly_files(spark, f"{tmp_path}/*", BUS, file_format)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(file_format)) < 10
+    assert rows_of(feed, "route_text") == [(str(year),) for year in range(2000, 2030)]
+
+
+def test_a_lake_of_yearly_files_is_loaded_only_when_nothing_is_missing(spark, tmp_path):
+    def write(name, **columns):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        pd.DataFrame(columns, index=[9]).to_parquet(tmp_path / name)
+
+    write("bus_delay_data/bus-delay-data-2022.parquet", Route=7, Vehicle=1.0, Location="ELM")
+    write("bus_delay_data/bus-delay-data-2023.parquet", Vehicle=2, Route="8")
+    write("subway/subway-delay-data-2023.parquet", Code="AAA", Vehicle=3)
+    with pytest.raises(FileNotFoundError, match="one streetcar folder"):
+        load_yearly_lake(spark, str(tmp_path))
+    (tmp_path / "streetcar").mkdir()
+    with pytest.raises(FileNotFoundError, match="one code file"):
+        load_yearly_lake(spark, str(tmp_path))
+
+    write("subway/delay-codes.parquet", **{"Unnamed: 2": "AAA", "Unnamed: 3": "Doors"})
+    columns = ["service_type", "file_year", "route", "place", "code_description", "vehicle"]
+    assert rows_of(load_yearly_lake(spark, str(tmp_path)), *columns) == [
+        ("bus", 2022, 7, "Elm", None, 1),
+        ("bus", 2023, 8, None, None, 2),
+        ("subway", 2023, None, None, "Doors", 3),
+    ]
+
+
+def test_a_time_cell_reaches_the_feed_as_a_clock_time(spark, tmp_path):
+    (tmp_path / "a.xlsx").write_bytes(workbook([["Time"], [0.5]]))
+    feed = read_yearly_files(spark, f"{tmp_path}/a.xlsx", BUS, "xlsx")
+    assert rows_of(feed, "time_text") == [("12:00",)]
+
+
 def test_json_numbers_may_be_text(spark, tmp_path):
     (tmp_path / "a.json").write_text('{"Route": 7, "Min Gap": "12.0"}\n{"Min Gap": 3, "x": 1}\n')
     feed = read_yearly_files(spark, f"{tmp_path}/*.json", BUS, "json")
