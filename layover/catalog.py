@@ -9,9 +9,15 @@ from layover.jobs.history import (
 from layover.jobs.lake import lake_ingest
 from layover.jobs.reissues import monthly_refresh
 from layover.jobs.releases import release_append
+from layover.jobs.report_history import bus_report_history
 from layover.jobs.route_months import route_month_refresh
 from layover.jobs.warehouse import warehouse_append_load, warehouse_load, workbook_warehouse_load
-from layover.jobs.workbooks import unreadable_workbooks, workbook_ingest, workbook_selection
+from layover.jobs.workbooks import (
+    unreadable_workbooks,
+    workbook_ingest,
+    workbook_selection,
+    workbook_year_refresh,
+)
 from layover.models.delay_length import delay_minutes_model, route_cause_effects
 from layover.models.forecast import daily_incident_forecast
 from layover.models.late_reports import late_report_projection
@@ -87,12 +93,14 @@ TOPICS = {
         workbook_selection,
         workbook_ingest,
         unreadable_workbooks,
+        workbook_year_refresh,
         warehouse_load,
         warehouse_append_load,
         workbook_warehouse_load,
         release_append,
         monthly_refresh,
         route_month_refresh,
+        bus_report_history,
         road_csv_ingest,
         subway_json_ingest,
         archive_quarantine,

@@ -13,9 +13,11 @@ from layover.jobs.history import History, read_archives
 from layover.jobs.lake import account_for_rows, of_years, store_feeds
 from layover.jobs.reissues import NetworkTable
 from layover.jobs.releases import ReleaseStore
+from layover.jobs.report_history import BusReportHistory
 from layover.jobs.route_months import RouteMonthSummary
 from layover.jobs.warehouse import Warehouse, load_warehouse
-from layover.jobs.workbooks import ingest_workbooks, select_downloads
+from layover.jobs.workbooks import current_downloads, ingest_workbooks
+from layover.jobs.yearly_lake import read_yearly_lake
 from layover.operators.editions import latest_editions
 from layover.plans.dashboard.scorecards import store_filter_totals
 from layover.plans.dashboard.sketches import store_reach_sketches
@@ -43,6 +45,7 @@ LOCATIONS = {
     "lake": "folder of the lake",
     "warehouse": "folder of the warehouse, or a name pattern with {table}",
     "table": "folder of the table that the job maintains",
+    "yearly-lake": "folder that holds a folder of yearly Parquet files for each service",
     "gazetteer": "Parquet table of name, latitude and longitude",
 }
 SHOWN_ROWS = 50
@@ -86,9 +89,8 @@ def build_parser() -> argparse.ArgumentParser:
     report.add_argument("name", choices=ANALYSES, metavar="NAME", help="see the list command")
     _add_output(report)
 
-    lake = command("ingest-lake", _ingest_lake, "data", "lake")
-    lake.add_argument("--service", action="append", choices=SERVICE_NAMES, help="only this one")
-    lake.add_argument("--year", action="append", type=int, help="only this file year")
+    _add_service_years(command("ingest-lake", _ingest_lake, "data", "lake"))
+    command("take-over", _take_over, "yearly-lake", "lake")
 
     exported = command("ingest-files", _ingest_files, "lake")
     exported.add_argument("--service", required=True, choices=SERVICE_NAMES)
@@ -97,7 +99,9 @@ def build_parser() -> argparse.ArgumentParser:
     exported.add_argument("--code-sheet", help="the code sheet, as .xlsx or as Parquet")
 
     books = command("ingest-workbooks", _ingest_workbooks, "data", "lake")
-    books.add_argument("--year", action="append", type=int, help="only the links chosen for it")
+    _add_service_years(books)
+    books.add_argument("--all-links", action="store_true", help="superseded downloads count too")
+    books.add_argument("--published", metavar="DAY", help="when the downloads were released")
 
     load = command("load-warehouse", _load_warehouse, "lake", "warehouse")
     load.add_argument("--mode", default="overwrite", choices=["overwrite", "append"])
@@ -118,6 +122,11 @@ def build_parser() -> argparse.ArgumentParser:
         refresh = command(name, run, "data", "table")
         refresh.add_argument("--build", action="store_true", help="first build it from the feeds")
 
+    command("track-versions", _track_versions, "data", "table")
+    as_of = command("as-of", _as_of, "table")
+    as_of.add_argument("time", metavar="TIME", help="a day, or a day and a time")
+    _add_output(as_of)
+
     command("backfill-history", _backfill_history, "data", "table")
     command("store-totals", _store_totals, "data", "table")
     command("store-reach", _store_reach, "data", "table")
@@ -160,10 +169,20 @@ def _ingest_files(spark: SparkSession, args: Namespace) -> None:
     _show(account_for_rows(feeds, lake))
 
 
+def _take_over(spark: SparkSession, args: Namespace) -> None:
+    """Store an existing lake of yearly Parquet files, with its code sheet, in the lake."""
+    lake, (feeds, code_sheet) = Lake(spark, args.lake), read_yearly_lake(spark, args.yearly_lake)
+    lake.code_sheet.overwrite(store(code_sheet, "codes"))
+    store_feeds(feeds, lake)
+    _show(account_for_rows(feeds, lake))
+
+
 def _ingest_workbooks(spark: SparkSession, args: Namespace) -> None:
-    """Decode the downloaded workbooks into the lake, and show the unreadable ones."""
+    """Decode the current downloads into the lake, and show the unreadable ones."""
     lake, downloads = Lake(spark, args.lake), tables.read_workbooks(spark, args.data)
-    ingest_workbooks(select_downloads(downloads, args.year) if args.year else downloads, lake)
+    services = args.service and [SERVICE_NAMES[name] for name in args.service]
+    chosen = downloads if args.all_links else current_downloads(downloads)
+    ingest_workbooks(chosen, lake, services, args.year, args.published)
     _show(lake.unreadable_workbooks.read())
 
 
@@ -206,6 +225,19 @@ def _refresh_routes(spark: SparkSession, args: Namespace) -> None:
     _show(summary.read().where("incidents_change <> 0 OR minutes_change <> 0"))
 
 
+def _track_versions(spark: SparkSession, args: Namespace) -> None:
+    """Add the new releases and editions of the bus workbooks to their stored history."""
+    history = BusReportHistory(spark, args.table)
+    history.add_releases(tables.read_feeds(spark, args.data, [BUS])[BUS])
+    history.add_editions(tables.read_bus_reissue(spark, args.data))
+    _show(history.versions().groupBy("valid_from").count())
+
+
+def _as_of(spark: SparkSession, args: Namespace) -> None:
+    """Give the bus feed as it stood at some time, from its stored history."""
+    _deliver(BusReportHistory(spark, args.table).as_of(args.time), args)
+
+
 def _backfill_history(spark: SparkSession, args: Namespace) -> None:
     """Store the text archives and the feeds as one history, with a quarantine beside it."""
     history = History(spark, args.table)
@@ -237,6 +269,11 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     job.start(job.source(args.data), args.every).awaitTermination()
 
 
+def _add_service_years(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--service", action="append", choices=SERVICE_NAMES, help="only this one")
+    command.add_argument("--year", action="append", type=int, help="only this file year")
+
+
 def _add_data_source(command: argparse.ArgumentParser) -> None:
     command.add_argument("--format", default="parquet", help="any Spark data source")
     command.add_argument("--in-catalog", action="store_true", help="the warehouse is a database")

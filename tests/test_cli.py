@@ -124,6 +124,22 @@ def test_releases_are_appended_up_to_a_day(spark, layover, data, tmp_path):
     assert rows_of(ReleaseStore(spark, str(tmp_path)).rows(), "run_no", "delay") == [(1, 5)]
 
 
+def test_the_bus_feed_is_given_back_as_it_stood(spark, layover, data, tmp_path):
+    folder = data(bus_feed=[bus(delay=1)], bus_reissue=[bus(delay=2, published="2022-06-01")])
+    layover("track-versions", data=folder, table=tmp_path / "history")
+    layover("as-of", "2022-05-31", table=tmp_path / "history", output=tmp_path / "then")
+    assert rows_of(spark.read.parquet(str(tmp_path / "then")), "min_delay") == [(1,)]
+
+
+def test_a_lake_of_yearly_files_is_taken_over(spark, layover, tmp_path):
+    for name in ("bus/bus-data-2022", "streetcar/streetcar-data-2022", "subway/codes"):
+        (tmp_path / "old" / name).parent.mkdir(parents=True)
+        pd.DataFrame({"Route": ["7", "5D"]}).to_parquet(tmp_path / "old" / name)
+    layover("take-over", f"--yearly-lake={tmp_path}/old", lake=tmp_path / "new")
+    feeds = Lake(spark, str(tmp_path / "new")).read_feeds()
+    assert [feed.count() for feed in feeds.values()] == [1, 1, 0]
+
+
 def test_locations_are_geocoded_from_a_stored_gazetteer(spark, layover, data, tmp_path):
     gazetteer, output = tmp_path / "stops.parquet", str(tmp_path / "areas")
     stop = {"name": ["Elm Stn"], "latitude": [1.0], "longitude": [2.0]}
