@@ -115,7 +115,7 @@ def _winnow(docs: DataFrame, longest: int, counts) -> DataFrame:
 
 
 def _extend(positions: DataFrame, longest: int, counts) -> DataFrame:
-    """Every run of up to ``longest`` lines around a fingerprint; longer ones are chains of these."""
+    """The runs of up to ``longest`` lines around a fingerprint; longer ones are chains of these."""
     at, run = F.col("at"), F.col("lines")
     extensions = [
         F.when(at >= before, F.slice("around", at - before + 1, before + 1 + after))
