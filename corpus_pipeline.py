@@ -14,7 +14,7 @@ from layover.llm.language_id import fit_language_model, keep_identified
 from layover.llm.line_dedup import delete_repeated_lines
 from layover.llm.near_duplicates import drop_near_duplicates
 from layover.llm.packing import packing_layout
-from layover.storage.scratch import store
+from layover.storage.scratch import new_folder, scratch_space
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,5 +63,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a data folder; returns the layout of the sequences."""
     docs = corpus.read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
+        result = new_folder(spark, name)
+        # What a stage stores on its way is of no use once its result is written.
+        with scratch_space():
+            stage(spark, docs, sf_dir).write.parquet(result)
+        docs = spark.read.parquet(result)
     return docs
