@@ -121,7 +121,8 @@ def packing_layout(
 
     A null text is an empty one, every row is packed whatever its id, and no rows give no pieces.
     """
-    vocabulary = vocabulary or Vocabulary(corpus.tokenizer_file(VOCABULARY), END_ID, True)
+    if vocabulary is None:
+        vocabulary = Vocabulary(corpus.tokenizer_file(VOCABULARY), END_ID, splits_words=True)
     pieces = cut_into_pieces(docs, vocabulary, capacity).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"
     )

@@ -1,23 +1,26 @@
 """Documents as token ids, cut into pieces that fit a training sequence."""
 
+import string
 from dataclasses import dataclass
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
 from layover.llm import corpus
-from layover.llm.arrays import as_bytes, from_bytes, offsets_of, owners, portions, ranges
-from layover.llm.words import ROW_BYTES, split_words, text_blocks
+from layover.llm.arrays import as_bytes, from_bytes, offsets_of, owners, ranges
+from layover.llm.words import split_words, text_blocks
 
 ID_TYPE = np.dtype("<u4")
-BLOCK_BYTES = 2 << 20
-# The tokenizer needs a few hundred times the memory of the text that it is given at once.
-CALL_BYTES = 256 << 10
-CACHE_BYTES = 48 << 20
+WORDS_PER_CALL = 100
+CACHE_BYTES = 32 << 20
+
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_IS_STOP = bytes(byte in b".,;:!?" for byte in range(256))
 
 PIECES = pa.schema(
     {
@@ -34,13 +37,14 @@ PIECES = pa.schema(
 class Vocabulary:
     """A file of the ``tokenizers`` library, and the id that follows each document.
 
-    Set ``drops_spaces`` if the tokenizer splits at white space and keeps no trace of it. Each
-    distinct word is then encoded once and remembered, which is several times as fast.
+    Set ``splits_words`` if the tokenizer splits at white space, of which it keeps no trace, and
+    between a letter and punctuation. Each distinct word is then encoded once and remembered,
+    which gives the same ids several times as fast.
     """
 
     file: str
     end_id: int
-    drops_spaces: bool = False
+    splits_words: bool = False
 
 
 def cut_into_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int) -> DataFrame:
@@ -51,14 +55,15 @@ def cut_into_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int) -> D
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
-    context = docs.sparkSession.sparkContext
-    definition = context.broadcast(Path(vocabulary.file).read_text(encoding="utf-8"))
+    tokenizer = Tokenizer.from_file(vocabulary.file)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def cut(batches):
-        encoder = None
-        for block in text_blocks(batches, BLOCK_BYTES):
-            encoder = encoder or _Encoder(definition.value)
-            encode = encoder.by_word if vocabulary.drops_spaces else encoder.whole
+        encoder = _Encoder(shared.value)
+        encode = encoder.by_word if vocabulary.splits_words else encoder.whole
+        for block in text_blocks(batches):
             data, bounds = encode(block["text"])
             bounds = bounds // ID_TYPE.itemsize
             ids = np.insert(data.view(ID_TYPE), bounds[1:], vocabulary.end_id)
@@ -70,41 +75,55 @@ def cut_into_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int) -> D
             columns = [block["doc_id"].take(owner), starts, lengths, totals[owner], pieces]
             yield pa.record_batch(columns, schema=PIECES)
 
-    return docs.select(corpus.doc_id(), corpus.text()).mapInArrow(cut, from_arrow_schema(PIECES))
+    texts = docs.select(corpus.doc_id(), F.make_valid_utf8(corpus.text()).alias("text"))
+    return texts.mapInArrow(cut, from_arrow_schema(PIECES))
 
 
 class _Encoder:
-    """Turns texts into the bytes of their ids laid end to end, with each text's offset."""
+    """Turns texts into the bytes of their ids laid end to end, with each text's offset.
+
+    It never hands the tokenizer a batch, for which that would start threads of its own.
+    """
 
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._known, self._known_bytes = {}, 0
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+        self._known = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
 
     def whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        return as_bytes(pa.array(self._encode(texts.cast(pa.binary()).to_pylist()), pa.binary()))
+        encodings = (self._encode(text.as_py()) for text in texts)
+        return as_bytes(pa.array([np.array(one.ids, ID_TYPE).tobytes() for one in encodings]))
 
     def by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if self._known_bytes > CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        words = split_words(texts, lower=False)
-        spellings = words.spellings()
-        encoded = np.array(list(map(self._known.get, spellings)), object)
-        missing = np.flatnonzero(np.equal(encoded, None))
-        new_words = spellings[missing].tolist()
-        new_ids = self._encode(new_words)
-        encoded[missing] = np.array(new_ids, object)
-        self._known.update(zip(new_words, new_ids))
-        self._known_bytes += sum(map(len, new_words + new_ids)) + ROW_BYTES * len(new_words)
-        data, offsets = as_bytes(pa.array(encoded, pa.binary()).take(words.ids))
+        if self._known.nbytes > CACHE_BYTES:
+            # Frequent words tend to be met early.
+            self._known = self._known[: len(self._known) // 2]
+        words = split_words(_with_stops_apart(texts), lower=False)
+        places = np.array(pc.index_in(words.distinct, self._known["word"]).fill_null(-1))
+        new = words.distinct.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(new))
+        learnt = pa.table([new, self._encode_words(new)], schema=self._known.schema)
+        self._known = pa.concat_tables([self._known, learnt]).combine_chunks()
+        data, offsets = as_bytes(self._known["ids"].take(places).take(words.ids))
         return data, offsets[words.bounds]
 
-    def _encode(self, texts: list[bytes]) -> list[bytes]:
-        return [
-            np.array(encoding.ids, ID_TYPE).tobytes()
-            for part in portions([len(text) + ROW_BYTES for text in texts], CALL_BYTES)
-            for encoding in self._tokenizer.encode_batch_fast(
-                [text.decode(errors="replace") for text in texts[part]], add_special_tokens=False
-            )
-        ]
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Each word's ids. Words are encoded many at a time and told apart by their offsets."""
+        starts, spellings = offsets_of(pc.utf8_length(words).to_numpy() + 1), words.to_numpy(False)
+        ids, id_starts = [np.empty(0, ID_TYPE)], [starts[:0]]
+        for first in range(0, len(words), WORDS_PER_CALL):
+            encoding = self._encode(" ".join(spellings[first : first + WORDS_PER_CALL]))
+            ids.append(np.array(encoding.ids, ID_TYPE))
+            id_starts.append(starts[first] + np.array([at for at, _ in encoding.offsets], np.int64))
+        bounds = np.concatenate(id_starts).searchsorted(starts)
+        return from_bytes(np.concatenate(ids), ID_TYPE.itemsize * bounds)
+
+    def _encode(self, text: str):
+        return self._tokenizer.encode(text, add_special_tokens=False)
+
+
+def _with_stops_apart(texts: pa.Array) -> pa.Array:
+    """Texts with a space between a letter and a stop, so that "end" and "end." are one word."""
+    data, offsets = as_bytes(texts)
+    before = np.flatnonzero(np.frombuffer(data[1:].tobytes().translate(_IS_STOP), bool))
+    cuts = before[_IS_LETTER[data[before]]] + 1
+    return from_bytes(np.insert(data, cuts, ord(" ")), offsets + cuts.searchsorted(offsets))

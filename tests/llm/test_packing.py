@@ -1,5 +1,6 @@
 """Packing, against tokenizing whole texts and against placing one piece at a time."""
 
+import random
 import zlib
 from collections import Counter, defaultdict
 
@@ -67,7 +68,14 @@ def test_the_given_documents_are_packed_whole_and_tightly(spark, small_dir):
     assert np.mean(sequence_lengths(layout, 4096)) > 0.97 * 4096
 
 
-@pytest.mark.parametrize("docs", [[*odd_documents(), (9, "a<|endoftext|>b 'S <|END")], []])
+def jumbles():
+    """Texts of whatever a tokenizer may join, split, drop or rewrite."""
+    draw = random.Random(5)
+    parts = [*"asT.,!'7 \n\x1c\x85\xa0\u2003\u0301\u030cJéİΣ語🙂<", "'ll", "<|endoftext|>"]
+    return [(n, "".join(draw.choices(parts, k=n % 40))) for n in range(600)]
+
+
+@pytest.mark.parametrize("docs", [[*odd_documents(), *jumbles()], []], ids=["odd", "empty"])
 def test_odd_rows_keep_all_their_ids(spark, docs):
     layout = packing_layout(frame(spark, docs))
     assert rows_of(layout, *PIECE) == in_order(pieces_by_hand(docs))
