@@ -52,7 +52,7 @@ def read_pieces(model_file: str) -> list[bytes]:
 
 
 def fit_language_model(
-    labelled: DataFrame, model_file: str | None = None, rounds: int = 3
+    labelled: DataFrame, model_file: str | None = None, iterations: int = 3
 ) -> LanguageModel:
     """Learn piece probabilities from the ``text`` of all rows that have a ``lang``.
 
@@ -70,7 +70,7 @@ def fit_language_model(
     broadcast = labelled.sparkSession.sparkContext.broadcast
     even = np.full((len(languages), len(pieces)), 1 / len(pieces))
     model = LanguageModel(languages, broadcast(build_trie(pieces)), broadcast(even))
-    for _ in range(rounds):
+    for _ in range(iterations):
         used = _expected_counts(counts, model)
         shares = (1 - SMOOTHING) * used / used.sum(axis=1, keepdims=True) + SMOOTHING * even
         model = LanguageModel(languages, model.trie, broadcast(shares))
@@ -78,7 +78,10 @@ def fit_language_model(
 
 
 def predict_language(text: Column, model: LanguageModel) -> Column:
-    """The likeliest ``lang`` of a whole text and its posterior ``score``, from equal priors.
+    """The likeliest ``lang`` of a whole text, and a ``score`` of how clearly it is that.
+
+    The score is the posterior, from equal priors, on the evidence of the text's average word. That
+    of all its words would be 1 for any long text, even one that is half in another language.
 
     A null text, one without a letter, or a model that learnt nothing gives ``und`` and 0. A tie
     goes to the language that sorts first.
@@ -132,17 +135,17 @@ def _predict(texts: pa.Array, model: LanguageModel) -> pa.Array:
     best, scores = np.full(len(texts), -1), np.zeros(len(texts))
     lettered = pc.indices_nonzero(pc.match_substring_regex(texts, r"\p{L}")).to_numpy()
     if len(lettered) and model.languages:
-        likelihoods = _log_likelihoods(texts, model)[:, lettered]
+        likelihoods = _mean_log_likelihoods(texts, model)[:, lettered]
         best[lettered] = likelihoods.argmax(axis=0)
         scores[lettered] = 1 / np.exp(likelihoods - likelihoods.max(axis=0)).sum(axis=0)
     return pa.StructArray.from_arrays([names[best], scores], ["lang", "score"])
 
 
-def _log_likelihoods(texts: pa.Array, model: LanguageModel) -> np.ndarray:
+def _mean_log_likelihoods(texts: pa.Array, model: LanguageModel) -> np.ndarray:
     words = split_words(texts)
     by_word = np.empty((len(model.languages), len(words.distinct)), np.float32)
     for part in text_portions(words.distinct, LATTICE_BYTES):
         lattice = Lattice(words.distinct[part], *model.trie.value)
         by_word[:, part] = [lattice.log_likelihoods(one) for one in model.probabilities.value]
-    owner = words.texts()
-    return np.array([np.bincount(owner, one[words.ids], len(texts)) for one in by_word])
+    owner, n_words = words.texts(), np.maximum(np.diff(words.bounds), 1)
+    return np.array([np.bincount(owner, one[words.ids], len(texts)) / n_words for one in by_word])

@@ -85,6 +85,13 @@ def test_odd_texts_are_judged_whole_and_only_the_unclear_go(spark):
     assert rows_of(keep_identified(frame(spark, []), model)) == []
 
 
+def test_a_long_text_that_is_nearly_half_another_language_is_unclear(spark):
+    model = fit_language_model(frame(spark, [("q", "one"), ("z", "other")], LABELLED))
+    docs = frame(spark, [(1, "q " * 505 + "z " * 495), (2, "q " * 900 + "z " * 100)])
+    assert rows_of(docs.select(predict_language(F.col("text"), model)["lang"])) == [("one",)] * 2
+    assert rows_of(keep_identified(docs, model), "doc_id") == [(2,)]
+
+
 @pytest.mark.parametrize(
     ("labelled", "verdict"), [([], ("und", 0.0)), ([("same", "b"), ("same", "a")], ("a", 0.5))]
 )
