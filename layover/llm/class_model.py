@@ -56,7 +56,7 @@ class ClassModel:
 
 
 def fit_class_model(
-    docs: DataFrame, n_classes: int = 64, frequent_words: int = 8192, rounds: int = 8
+    docs: DataFrame, n_classes: int = 64, frequent_words: int = 8192, iterations: int = 8
 ) -> ClassModel:
     """Count all words and all bigrams of the texts, and cluster the words.
 
@@ -68,7 +68,7 @@ def fit_class_model(
     frequent = _most_frequent(vocabulary, frequent_words)["word"].combine_chunks()
     n_units = 1 + ENDING_GROUPS + len(frequent)
     shards = count_bigrams(texts, lambda block: _unit_stream(split_words(block), frequent), n_units)
-    classes, pairs = exchange_classes(shards, n_units, n_classes, rounds)
+    classes, pairs = exchange_classes(shards, n_units, n_classes, iterations)
 
     def classify(batches):
         for batch in batches:

@@ -1,7 +1,7 @@
 """Exchange clustering: classes that make a class bigram model fit best.
 
 One unit after another moves to the class where it raises the likelihood most (Martin, Liermann
-and Ney 1998). The bigram counts stay on the cluster in shards. In each round every shard moves
+and Ney 1998). The bigram counts stay on the cluster in shards. In each iteration every shard moves
 half of its units while it takes all others as fixed, and then the class counts are redone
 (Uszkoreit and Brants 2008). Unit 0 is the boundary between texts and has class 0 to itself.
 """
@@ -69,13 +69,13 @@ def count_bigrams(
 
 
 def exchange_classes(
-    shards: DataFrame, n_units: int, n_classes: int, rounds: int
+    shards: DataFrame, n_units: int, n_classes: int, iterations: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The class of each unit and the class bigram counts, from the round that fitted best."""
+    """The class of each unit and the class bigram counts, from the iteration that fitted best."""
     classes = 1 + np.arange(n_units) % n_classes
     classes[BOUNDARY] = BOUNDARY
     history = [(classes, _class_bigrams(shards, classes, n_classes + 1))]
-    for turn in range(rounds):
+    for turn in range(iterations):
         classes = _exchanged(shards, *history[-1], turn)
         history.append((classes, _class_bigrams(shards, classes, n_classes + 1)))
     return max(history, key=lambda state: log_likelihood(state[1]))

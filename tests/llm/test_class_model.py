@@ -53,7 +53,7 @@ def test_the_gain_of_a_move_is_the_change_in_likelihood():
 
 def test_odd_rows_score_as_by_hand_whether_counts_are_broadcast_or_joined(spark):
     training, docs = odd_documents(3000), [*odd_documents(), (7, "Unseen words, wholly")]
-    model = fit_class_model(frame(spark, training), n_classes=5, frequent_words=40, rounds=2)
+    model = fit_class_model(frame(spark, training), n_classes=5, frequent_words=40, iterations=2)
     spellings = sorted({word for _, text in docs for word in plain_words(text)})
     class_of = dict(zip(spellings, model.classes_of(pa.array(spellings, pa.string())))) | {None: 0}
     streams = [[None, *plain_words(text), None] for _, text in training]
@@ -79,7 +79,7 @@ def test_odd_rows_score_as_by_hand_whether_counts_are_broadcast_or_joined(spark)
 
 
 def test_nothing_to_learn_from_or_to_score(spark):
-    model = fit_class_model(frame(spark, []), n_classes=9, rounds=1)
+    model = fit_class_model(frame(spark, []), n_classes=9, iterations=1)
     assert rows_of(score_texts(frame(spark, []), model)) == []
     scores = score_texts(frame(spark, [(1, "two words")]), model)
     assert_same_rows(rows_of(scores), [(1, 3, 0, 0, 0.0, -3.0, 10.0)])
