@@ -8,6 +8,9 @@ Winnowing (Schleimer, Wilkerson and Aiken 2003) takes the line with the smallest
 shortest run that counts as a fingerprint, so two equal runs are sure to share one. Positions are
 joined on fingerprints, and each is then extended to both sides. Equal extensions are grouped
 rather than compared in pairs, so a run that a third of the corpus has costs no more than any other.
+
+Both sides of every join here grow with the corpus, so all are merge joins at every size, in which
+adaptive execution splits the frequent lines.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,7 +44,7 @@ def repeated_lines(
     longest = max(min_lines, 2)
     positions = store(_winnow(docs, longest, counts), "line-fingerprints")
     shared = positions.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
-    matched = positions.join(store(shared, "shared-lines"), "fingerprint", "semi")
+    matched = positions.hint("merge").join(store(shared, "shared-lines"), "fingerprint", "semi")
     runs = store(_extend(matched, longest, counts), "line-runs")
 
     place = F.struct(*KEY, "first")
@@ -49,7 +52,8 @@ def repeated_lines(
     earliest = store(earliest.where("count > 1").drop("count"), "earliest-runs")
     numbers = F.flatten(F.collect_set(F.sequence("first", "last")))
     return (
-        runs.join(earliest, "run")
+        runs.hint("merge")
+        .join(earliest, "run")
         .where(place > F.col("earliest"))
         .groupBy(KEY)
         .agg(F.sort_array(F.array_distinct(numbers)).alias("numbers"))
@@ -68,7 +72,8 @@ def delete_repeated_lines(
     A text with nothing to delete, a null or empty one included, stays as it is. One that ends up
     blank goes if ``drop_emptied``. ``count_as`` names a further column for the lines deleted.
     """
-    joined = corpus.join_findings(docs, repeated_lines(docs, min_lines, min_bytes), "left")
+    repeated = repeated_lines(docs, min_lines, min_bytes)
+    joined = corpus.join_findings(docs.hint("merge"), repeated, "left")
     text, lines, numbers = F.col("document.text"), F.col("lines"), F.col("numbers")
     staying = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), numbers)
     rest = F.array_join(F.transform(staying, lambda number: lines[number]), "\n")
