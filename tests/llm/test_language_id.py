@@ -80,8 +80,10 @@ def test_odd_texts_are_judged_whole_and_only_the_unclear_go(spark):
     assert {text for text, verdict in verdicts.items() if verdict == ["und", 0.0]} == letterless
     assert [verdicts[dict(docs)[id_]][0] for id_ in (1004, 1, 2)] == ["soft", "sharp", "sharp"]
 
+    in_many_scripts = dict(docs)[1003]
+    clear = [row for row in docs if row[1] not in {*letterless, in_many_scripts}]
     kept = rows_of(keep_identified(frame(spark, docs), model))
-    assert kept == in_order((*row, *CLASHING) for row in docs if row[1] not in letterless)
+    assert kept == in_order((*row, *CLASHING) for row in clear)
     assert rows_of(keep_identified(frame(spark, []), model)) == []
 
 
