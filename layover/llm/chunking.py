@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from layover.llm.arrays import BYTE_HASHES, as_bytes, offsets_of
 from layover.llm.words import text_portions
+from layover.storage.scratch import store
 
 NORMAL_BYTES = 64
 LENGTH_BITS = 16
@@ -46,8 +47,7 @@ def fingerprint(text: Column, normal_bytes: int = NORMAL_BYTES) -> Column:
 
 def covered_bytes(chunks: Column) -> Column:
     """The bytes in the distinct chunks of a fingerprint."""
-    lengths = F.transform(chunks, lambda chunk: chunk.bitwiseAND((1 << LENGTH_BITS) - 1))
-    return F.aggregate(lengths, F.lit(0).cast("long"), lambda total, length: total + length)
+    return F.aggregate(chunks, F.lit(0).cast("long"), lambda total, chunk: total + _length(chunk))
 
 
 def containment(part: Column, whole: Column) -> Column:
@@ -64,6 +64,25 @@ def fingerprint_documents(docs: DataFrame, normal_bytes: int = NORMAL_BYTES) ->
     return docs.select("doc_id", fingerprint(F.col("text"), normal_bytes).alias("fingerprint"))
 
 
+def containment_in_corpus(prints: DataFrame, known_prints: DataFrame) -> DataFrame:
+    """For each row of ``fingerprint_documents``, its ``containment`` in all known ones together.
+
+    This tells how much of a new document a corpus already has, wherever the parts lie. Known chunks
+    are made distinct first, so a common one multiplies no rows. An empty fingerprint gives 0.
+    """
+    chunk = F.explode("fingerprint").alias("chunk")
+    numbered = prints.select("doc_id", "fingerprint", F.monotonically_increasing_id().alias("row"))
+    numbered = store(numbered, "fingerprints")
+    found = (
+        numbered.select("row", chunk)
+        .join(store(known_prints.select(chunk).distinct(), "chunks"), "chunk", "semi")
+        .groupBy("row")
+        .agg(F.sum(_length(F.col("chunk"))).alias("found"))
+    )
+    share = F.coalesce(F.try_divide("found", covered_bytes(F.col("fingerprint"))), F.lit(0.0))
+    return numbered.join(found, "row", "left").select("doc_id", share.alias("containment"))
+
+
 def chunk_ends(data: np.ndarray, offsets: np.ndarray, normal_bytes: int) -> list[list[int]]:
     """For each of some texts laid end to end, where its chunks end."""
     # Zeros in front of each text keep the hashes at its start free of the text before.
@@ -89,6 +108,10 @@ def chunk_ends(data: np.ndarray, offsets: np.ndarray, normal_bytes: int) -> list
     return [list(ends(start + pad, stop + pad, pad)) for (start, stop), pad in texts]
 
 
+def _length(chunk: Column) -> Column:
+    return chunk.bitwiseAND((1 << LENGTH_BITS) - 1)
+
+
 def _chunks(texts: pa.Array, normal_bytes: int) -> pa.Array:
     data, offsets = as_bytes(texts)
     by_text = chunk_ends(data, offsets, normal_bytes)

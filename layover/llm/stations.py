@@ -139,9 +139,11 @@ class Census:
         return _answered(answers)[places]
 
     def keys(self, hashes: np.ndarray) -> np.ndarray:
+        """The part of each hash that is counted."""
         return (hashes >> np.uint64(64 - self.bits)).astype(np.int64)
 
     def ask(self, station: int, keys: np.ndarray, counts: np.ndarray, hop: int) -> pa.Table:
+        """A station's sorted, distinct keys and their counts, as a question to each next stop."""
         targets = keys // -(-(1 << self.bits) // self.network.stations)
         stops = self.network.next_stop(station, targets, hop)
         parts = list(runs(stops))

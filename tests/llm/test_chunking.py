@@ -7,7 +7,13 @@ import xxhash
 from pyspark.sql import functions as F
 
 from layover.llm.arrays import BYTE_HASHES, as_bytes
-from layover.llm.chunking import chunk_ends, containment, fingerprint, fingerprint_documents
+from layover.llm.chunking import (
+    chunk_ends,
+    containment,
+    containment_in_corpus,
+    fingerprint,
+    fingerprint_documents,
+)
 from tests.llm.support import frame, odd_documents, prose
 from tests.support.results import in_order, rows_of
 
@@ -61,3 +67,17 @@ def test_containment_follows_the_shared_bytes_wherever_they_lie(spark):
         own, theirs = (set(chunks_by_hand(one, 64)) for one in (part, whole))
         assert share == (sum(map(len, own & theirs)) / sum(map(len, own)) if own else not theirs)
         assert share == pytest.approx(shared_by_pair[part, whole], abs=0.04)
+
+
+@pytest.mark.parametrize("known", [[(1, prose(1, 500)), (2, prose(2, 500))] * 3, []])
+def test_a_corpus_contains_the_chunks_of_all_its_documents(spark, known):
+    docs = [(3, " ".join(prose(seed, 500) for seed in (2, 3, 1))), *known, *odd_documents()]
+    present = {chunk for _, text in known for chunk in chunks_by_hand(text, 64)}
+
+    def share(text):
+        own = set(chunks_by_hand(text, 64))
+        return sum(map(len, own & present)) / max(sum(map(len, own)), 1)
+
+    prints = (fingerprint_documents(frame(spark, rows)) for rows in (docs, known))
+    expected = in_order((doc_id, share(text)) for doc_id, text in docs)
+    assert rows_of(containment_in_corpus(*prints)) == expected
