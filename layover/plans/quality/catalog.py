@@ -72,9 +72,11 @@ def schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that each feed really stores, and whether all feeds have them.
 
     This is the one reader that takes the schema from the files, since it exists to show drift.
+    It lists the columns of all files of a feed, and fails on one whose type differs among them.
     """
+    reader = spark.read.option("mergeSchema", True)
     return compare_schemas(
-        {service: spark.read.parquet(feed_path(data_dir, service)) for service in SERVICES}
+        {service: reader.parquet(feed_path(data_dir, service)) for service in SERVICES}
     )
 
 
