@@ -2,13 +2,17 @@
 
 Each template is winnowed to a few of its three-word phrases (Schleimer, Wilkerson and Aiken 2003),
 which go into an inverted index. A text that has six words in a row of a template, or all of a
-shorter one, is sure to hit it. Hits on nearby diagonals make a candidate, which is then aligned
-word by word within a band around them. The index is small and broadcast, so nothing is shuffled.
+shorter one, is sure to hit it. A chain of hits that follow each other on nearby diagonals makes a
+candidate, which is then aligned word by word within a band around it. The index is small and
+broadcast, so nothing is shuffled.
 """
 
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +40,36 @@ _MATCHES = pa.list_(
 )
 
 
+class _Wording(NamedTuple):
+    """A template as hashes of words."""
+
+    license: str
+    words: np.ndarray
+    required: list[bool]  # for each word, whether a match must have it
+    essential: set[int]  # those words
+
+
+class _Chain(NamedTuple):
+    """Hits that follow each other in a template, and the diagonals that they span."""
+
+    hits: int
+    origin: tuple[int, int]  # the place and the diagonal of the first
+    low: int
+    high: int
+
+
+def read_templates(spark: SparkSession, pattern: str) -> list[Template]:
+    """Whole license texts as templates, from UTF-8 files named ``ID`` or ``ID.txt``.
+
+    Braces in them are plain punctuation. More than ``MAX_TEMPLATE_BYTES`` in all are an error.
+    """
+    found = spark.read.load(pattern, "binaryFile")
+    _check_size(found.agg(F.sum("length")).first()[0] or 0)
+    name = F.regexp_replace(F.substring_index("path", "/", -1), r"\.txt$", "")
+    text = F.translate(F.make_valid_utf8(F.col("content").cast("string")), "{}", "()")
+    return sorted(map(Template._make, found.select(name, text).collect()))
+
+
 def find_licenses(
     docs: DataFrame,
     templates: Iterable[Template] | None = None,
@@ -97,10 +131,14 @@ def align(
     return best
 
 
-def _build_index(templates: Sequence[Template]) -> tuple[list[tuple], dict[int, list[tuple]]]:
-    """Each template's license, words and required words, and where each fingerprint lies."""
-    if sum(len(template.text.encode()) for template in templates) > MAX_TEMPLATE_BYTES:
+def _check_size(n_bytes: int) -> None:
+    if n_bytes > MAX_TEMPLATE_BYTES:
         raise ValueError(f"templates may hold at most {MAX_TEMPLATE_BYTES} bytes")
+
+
+def _build_index(templates: Sequence[Template]) -> tuple[list[_Wording], dict[int, list[tuple]]]:
+    """Each template's wording, and the templates and places where each fingerprint lies."""
+    _check_size(sum(len(template.text.encode()) for template in templates))
     wordings, postings = [], defaultdict(list)
     for number, (license_id, text) in enumerate(templates):
         words = split_words(pa.array(re.split("[{}]", text)), NON_ALPHANUMERIC)
@@ -108,7 +146,7 @@ def _build_index(templates: Sequence[Template]) -> tuple[list[tuple], dict[int,
             raise ValueError(f"a template of {license_id} has fewer than {PHRASE_WORDS} words")
         hashes, required = words.hashes(), words.texts() % 2 == 1
         essential = set(hashes[required].tolist())
-        wordings.append((license_id, hashes.tolist(), required.tolist(), essential))
+        wordings.append(_Wording(license_id, hashes, required.tolist(), essential))
         phrases = _phrases(hashes).tolist()
         for place in winnow(phrases):
             postings[phrases[place]].append((number, place))
@@ -130,12 +168,12 @@ def _scan(texts: pa.Array, wordings: list, postings: dict, min_coverage: float)
     for own in runs(owner):
         number = owner[own.start]
         first, last = words.bounds[number : number + 2].tolist()
-        diagonals = [
-            (template, hit - first - place)
+        seeds = [
+            (template, place, hit - first - place)
             for hit in hits[own].tolist()
             for template, place in postings[int(phrases[hit])]
         ]
-        aligned = _align_all(hashes[first:last].tolist(), diagonals, wordings, min_coverage)
+        aligned = _align_all(hashes[first:last], seeds, wordings, min_coverage)
         # UTF-8 continuation bytes begin with the bits 10; all others begin a code point.
         points = np.flatnonzero(data[offsets[number] : offsets[number + 1]] >> 6 != 2)
         for start, end, license_id, coverage in _without_overlaps(aligned, last - first):
@@ -146,23 +184,55 @@ def _scan(texts: pa.Array, wordings: list, postings: dict, min_coverage: float)
 
 
 def _align_all(
-    text: list[int], diagonals: list[tuple[int, int]], wordings: list, min_coverage: float
+    text: np.ndarray, seeds: list[tuple], wordings: list[_Wording], min_coverage: float
 ) -> Iterator[tuple]:
-    """The good alignments, one for each group of a template's hits on nearby diagonals."""
-    candidates = []
-    for number, diagonal in sorted(diagonals):
-        slack = min(len(wordings[number][1]) // 2, BAND)
-        if candidates and candidates[-1][0] == number and diagonal <= candidates[-1][2]:
-            candidates[-1][2] = diagonal + slack
-        else:
-            candidates.append([number, diagonal - slack, diagonal + slack])
-    for number, low, high in candidates:
+    """The good alignments around ``seeds``, which are hits as (template, place, diagonal)."""
+    for number, own in groupby(sorted(seeds), itemgetter(0)):
         license_id, template, required, essential = wordings[number]
-        if essential.issubset(text[max(low, 0) : high + len(template)]):
-            score, needed, matched, start, end = align(template, required, text, low, high)
+        for low, high in _bands(own, min(len(template) // 2, BAND)):
+            skipped = max(low, 0)
+            near, band = text[skipped : high + len(template)], (low - skipped, high - skipped)
+            if essential and not essential.issubset(near.tolist()):
+                continue
+            if not _could_cover(template, near, *band, min_coverage):
+                continue
+            found = align(template.tolist(), required, near.tolist(), *band)
+            score, needed, matched, start, end = found
             coverage = matched / len(template)
             if needed == sum(required) and coverage >= min_coverage and matched:
-                yield -score, -coverage, number, start, end, license_id
+                yield -score, -coverage, number, skipped + start, skipped + end, license_id
+
+
+def _bands(seeds: Iterable[tuple], slack: int) -> set[tuple[int, int]]:
+    """The diagonals around the longest chain from each origin, for one template's sorted hits.
+
+    A long license repeats its own phrases, which scatters hits over all diagonals. Those hardly
+    follow each other, so they don't widen the band of the chain that runs through the license.
+    """
+    latest, longest = {}, {}
+    for place, alike in groupby(seeds, itemgetter(1)):
+        grown = {}
+        for *_, diagonal in alike:
+            nearby = filter(None, map(latest.get, range(diagonal - slack, diagonal + slack + 1)))
+            fresh = _Chain(0, (place, diagonal), diagonal, diagonal)
+            hits, origin, low, high = max(nearby, default=fresh)
+            grown[diagonal] = _Chain(hits + 1, origin, min(low, diagonal), max(high, diagonal))
+            longest[origin] = max(longest.get(origin, ()), grown[diagonal])
+        latest |= grown
+    return {(chain.low - slack, chain.high + slack) for chain in longest.values()}
+
+
+def _could_cover(
+    template: np.ndarray, text: np.ndarray, low: int, high: int, min_coverage: float
+) -> bool:
+    """Whether enough of a template's words lie within the band at all, in whatever order."""
+    if len(text) / len(template) < min_coverage:
+        return False
+    present = np.zeros(len(template), bool)
+    for diagonal in range(max(low, -len(template)), min(high, len(text)) + 1):
+        first, end = max(-diagonal, 0), min(len(template), len(text) - diagonal)
+        present[first:end] |= template[first:end] == text[first + diagonal : end + diagonal]
+    return np.count_nonzero(present) / len(template) >= min_coverage
 
 
 def _without_overlaps(aligned: Iterable[tuple], n_words: int) -> list[tuple]:

@@ -1,13 +1,16 @@
 """License scans. The notices are reworded and damaged on purpose."""
 
+import random
 import re
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from layover.llm import licenses
 from layover.llm.license_templates import PASSAGES, Template, common_templates
-from layover.llm.licenses import align, document_licenses, find_licenses, winnow
+from layover.llm.licenses import align, document_licenses, find_licenses, read_templates, winnow
 from tests.llm.support import frame, odd_documents, prose, records, table_rows
 from tests.support.results import in_order, rows_of
 
@@ -23,6 +26,12 @@ def scanned(spark, texts, **options):
     ]
 
 
+def legal_text(seed, n_clauses=300):
+    """A made-up license that, like real ones, keeps coming back to a few phrases."""
+    draw, phrases = random.Random(seed), [prose(f"phrase {n}", 6) for n in range(8)]
+    return " ".join(f"{prose(f'{seed} {n}', 4)} {draw.choice(phrases)}" for n in range(n_clauses))
+
+
 @given(SEQUENCES, SEQUENCES, st.lists(st.integers(0, 9), min_size=4))
 def test_sequences_that_share_a_window_share_a_fingerprint_in_it(before, after, shared):
     assert {place - len(before) for place in winnow(before + shared)} & winnow(shared + after)
@@ -73,6 +82,36 @@ def test_own_templates_replace_the_common_ones(spark):
         scanned(spark, texts, templates=[Template("Short", "too short")])
 
 
+def test_whole_licenses_from_files_are_found_through_insertions_and_cuts(spark, tmp_path):
+    one, other = legal_text("one"), legal_text("other")
+    (tmp_path / "One-1.0.txt").write_text(one)
+    (tmp_path / "Other").write_text(f"{{year}} {other}")
+    words = one.split()
+    amended = " ".join(f"x y z {word}" if at % 100 == 50 else word for at, word in enumerate(words))
+    shortened, half = " ".join(words[300:]), " ".join(words[1500:])
+    texts = [f"{one}. {other}. {one}", f"{prose(1, 99)} {amended}", shortened, half]
+    assert scanned(spark, texts, templates=read_templates(spark, str(tmp_path))) == [
+        [("One-1.0", 1.0, one), ("Other", 3000 / 3001, other), ("One-1.0", 1.0, one)],
+        [("One-1.0", 1.0, amended)],
+        [("One-1.0", 0.9, shortened)],
+        [],
+    ]
+
+
+def test_phrases_that_a_license_repeats_cost_no_further_alignments(monkeypatch):
+    widths = []
+
+    def measured(template, required, text, low, high):
+        widths.append(high - low)
+        return align(template, required, text, low, high)
+
+    monkeypatch.setattr(licenses, "align", measured)
+    index = licenses._build_index([Template("One", legal_text("one"))])
+    found = licenses._scan(pa.array([legal_text("one"), legal_text("other")]), *index, 0.8)
+    assert [len(matches) for matches in found] == [1, 0]
+    assert sum(widths) <= 4 * licenses.BAND
+
+
 @pytest.mark.parametrize("docs", [odd_documents(), []], ids=["odd", "empty"])
 def test_every_odd_row_comes_back_without_matches(spark, docs):
     assert rows_of(find_licenses(frame(spark, docs))) == in_order((id_, []) for id_, _ in docs)
