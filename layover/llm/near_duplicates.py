@@ -166,7 +166,7 @@ def _sketch(dealt: DealtCorpus, likeness: Likeness) -> DataFrame:
 
 
 def _distinct_texts(rows: pa.Table) -> pa.Table:
-    rows = rows.filter(pc.invert(rows["is_copy"])).sort_by("digest")
+    rows = rows.filter(pc.and_not(pc.equal(rows["share"], 0), rows["is_copy"])).sort_by("digest")
     return rows.take(run_bounds(rows["digest"].to_numpy())[:-1])
 
 

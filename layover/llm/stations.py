@@ -6,7 +6,8 @@ shrink to single values as the corpus grows; so a station has at most ``fan_out`
 a parcel takes as many shuffles as its address has digits: one up to 2 GB of text, three up to
 500 TB. Stations on the way combine what they pass on, which keeps frequent values harmless.
 
-A document's station follows from its id and text alone, so lost work is redone identically.
+A document's station follows from its id and text alone, so lost work is redone identically. A row
+that is repeated more often than a station holds is counted where it lies, and dealt out in shares.
 """
 
 from collections.abc import Callable
@@ -17,7 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -27,6 +28,8 @@ from layover.llm.words import BLOCK_BYTES, ROW_BYTES
 from layover.storage.scratch import store
 
 PARCELS = pa.schema({"station": pa.int32(), "sender": pa.int32(), "content": pa.binary()})
+# Shares fall on stations by hash, so each is kept to a fraction of what a station holds.
+SHARES_PER_STATION = 8
 
 
 class Sizing(NamedTuple):
@@ -62,10 +65,14 @@ class Network:
 
 
 class DealtCorpus(NamedTuple):
-    """Documents at their stations, and what was learnt about them on the way."""
+    """Documents at their stations, and what was learnt about them on the way.
+
+    A row ``is_copy`` if one of smaller rank has its text. Its ``share`` is above 0 only if the very
+    same row also lies elsewhere, in share 0.
+    """
 
     network: Network
-    rows: DataFrame  # station, doc_id, rank, digest, text, is_copy (of a text of smaller rank)
+    rows: DataFrame  # station, doc_id, rank, digest, text, share, is_copy
     listing: DataFrame  # doc_id, rank, variant, digest, size; stored
     distinct_texts: int
     total_bytes: int
@@ -85,13 +92,47 @@ def deal_documents(docs: DataFrame, sizing: Sizing) -> DealtCorpus:
     stations = max(-(-total_bytes // sizing.station_bytes), cores)
     network = Network.of_at_least(stations, sizing.fan_out)
     # A copy is announced by a row without text that travels to the same station.
-    travelling = texts.drop("variant").unionByName(
-        store(copies.select("rank", "digest"), "copies"), allowMissingColumns=True
+    copies = store(copies.select("rank", "digest").distinct(), "copies")
+    travelling = _in_shares(texts.drop("variant"), copies, listing, sizing.station_bytes)
+    address = ["rank", "digest", "share"]
+    station = F.pmod(F.xxhash64(*address), F.lit(network.stations)).cast("int")
+    announced = F.bool_or(F.isnull("text")).over(Window.partitionBy("station", *address))
+    arrived = send(travelling.withColumn("station", station))
+    rows = arrived.withColumn("times", _each_below(F.col("times"))).drop("times")
+    rows = rows.withColumn("is_copy", announced).dropna(subset="text")
+    return DealtCorpus(network, rows, listing, ranks.count(), total_bytes)
+
+
+def _in_shares(
+    texts: DataFrame, copies: DataFrame, listing: DataFrame, station_bytes: int
+) -> DataFrame:
+    """Texts and announcements with a ``share``; a text stands for its row so many ``times``."""
+    single = texts.unionByName(copies, allowMissingColumns=True)
+    single = single.withColumns({"share": F.lit(0).cast("long"), "times": F.lit(1).cast("long")})
+    key, share_bytes = ["rank", "digest"], station_bytes / SHARES_PER_STATION
+    fitting = F.ceil(share_bytes / (F.col("size") + ROW_BYTES)).alias("fitting")
+    piles = listing.groupBy(*key, fitting).count().where("count > fitting").drop("count")
+    piles = store(piles, "piles")
+    if piles.isEmpty():
+        return single
+
+    counted = texts.join(piles, key).groupBy(*texts.columns, "fitting").count()
+    counted = store(counted, "piled-texts")
+    shares = (
+        counted.withColumn("share", _each_below(F.ceil(F.col("count") / F.col("fitting"))))
+        .withColumn("times", F.least("fitting", F.col("count") - F.col("share") * F.col("fitting")))
+        .drop("text", "count", "fitting")
+        .repartition(corpus.shuffle_partitions(texts.sparkSession), *key, "share")
     )
-    station = F.pmod(F.xxhash64("rank", "digest"), F.lit(network.stations)).cast("int")
-    announced = F.bool_or(F.isnull("text")).over(Window.partitionBy("station", "rank", "digest"))
-    rows = send(travelling.withColumn("station", station)).withColumn("is_copy", announced)
-    return DealtCorpus(network, rows.dropna(subset="text"), listing, ranks.count(), total_bytes)
+    return (
+        single.join(piles, key, "anti")
+        .unionByName(shares.join(counted.select("digest", "text").distinct(), "digest"))
+        .unionByName(shares.join(copies, key, "semi"), allowMissingColumns=True)
+    )
+
+
+def _each_below(number: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), number - 1))
 
 
 def send(rows: DataFrame) -> DataFrame:

@@ -66,6 +66,19 @@ def test_copies_of_one_text_are_spread_evenly_and_marked(spark):
     assert dealt.distinct_texts == 1
 
 
+def test_a_row_repeated_beyond_what_a_station_holds_is_dealt_out_in_shares(spark):
+    docs = [(1, "same"), (3, "other"), *[(2, "same")] * 601, *[(None, None)] * 600]
+    dealt = deal_documents(frame(spark, docs), Sizing(7000))
+    rows = rows_of(dealt.rows, "station", "doc_id", "text", "is_copy")
+    assert Counter(row[1:] for row in rows) == {
+        (1, "same", False): 1,
+        (3, "other", False): 1,
+        (2, "same", True): 601,
+        (None, "", False): 600,
+    }
+    assert max(Counter(station for station, *_ in rows).values()) < 250
+
+
 def test_key_ranges_are_ordered_even_and_split_a_frequent_id(spark):
     number = F.when(F.col("id") % 3 > 0, F.col("id") - 1500).alias("number")
     listing = spark.range(3000).select(number, sort_key(number, F.col("id")).alias("key"))

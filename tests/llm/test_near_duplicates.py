@@ -86,7 +86,7 @@ def test_no_link_is_lost_in_crowded_buckets_chains_or_small_tiles(spark):
     repeats = [" ".join([prose("refrain", 10)] * times) for times in (3, 10, 11)]
     texts = [*chain, *crowd, *repeats, "Two Words", "two  words", "two words more"]
     draw.shuffle(texts)
-    docs = [*enumerate(texts), *odd_documents()]
+    docs = [*enumerate(texts), *odd_documents(), *[(-9, base), (None, chain[9])] * 60]
     classes = duplicate_classes(frame(spark, docs), sizing=Sizing(20_000, 3), tile_shingles=3000)
     expected = in_order(by_hand(docs))
     assert rows_of(classes, *RESULT) == expected

@@ -87,6 +87,7 @@ def test_exactly_the_bytes_of_later_strings_go(spark, size, sizing, hot_count):
 
     docs = [(draw.randrange(400), "".join(part() for _ in range(n % 9))) for n in range(200)]
     docs += [(500 + n, text) for n, (_, text) in enumerate(docs[:20])] + odd_documents()
+    docs += [docs[8], (-9, source[:200]), (None, docs[17][1])] * 40
     assert removed(spark, docs, size, sizing, hot_count) == in_order(by_hand(docs, size))
 
 
