@@ -26,6 +26,8 @@ def contamination(
     document without words is clean, and so is every document if the benchmark is empty.
     """
     matches = find_phrases(index, benchmark, window, slop).withColumn("rank", corpus.rank())
+    # Repeats of a row have the same matches, which would otherwise all meet in one window.
+    matches = matches.select(*KEY, "start", "end", "item_id").distinct()
     earlier = Window.partitionBy(KEY).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     fresh = F.col("end") - F.greatest("start", F.max("end").over(earlier))
     hits = (
