@@ -11,7 +11,7 @@ import gzip
 import hashlib
 import uuid
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import count, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from layover.llm import corpus
 from layover.llm.key_ranges import range_ends, range_number, sort_key
-from layover.llm.warc_records import decode_records, encode_record
+from layover.llm.warc_records import decode_records, encode_file_info, encode_record
 from layover.llm.words import BLOCK_BYTES
 from layover.storage import files
 from layover.storage.scratch import new_folder, store
@@ -72,8 +72,9 @@ def write_archive(
     Of pages with the same payload of at least ``min_revisit_bytes``, the one with the largest id
     is stored and the others revisit it; so does each further copy of a repeated row. Null ids
     sort first, and ties go by hash. Null html is an empty payload, a missing url becomes
-    ``about:blank``, and blanks and non-ASCII characters in one are percent-encoded. A record
-    above ``file_bytes`` gets a file to itself. No pages give an archive without files.
+    ``about:blank``, and blanks and non-ASCII characters in one are percent-encoded. Each file
+    opens with a ``warcinfo`` record, which the manifest does not count, and a page too large for
+    ``file_bytes`` gets a file to itself. No pages give an archive without files.
 
     ``shards`` defaults to the session's shuffle partitions. ``folder`` must be on a file system
     that both Spark and pyarrow reach from every executor, and must not hold a finished archive.
@@ -89,7 +90,7 @@ def write_archive(
 
     def write(batches):
         file_system, root = fs.FileSystem.from_uri(folder_uri)
-        named = _rolled(_members(batches, date), file_bytes)
+        named = _rolled(_members(batches, date), file_bytes, date)
         for name, members in groupby(named, itemgetter(0)):
             file_system.create_dir(f"{root}/{staging_name}")
             draft = f"{staging_name}/{name}.{uuid.uuid4().hex}"
@@ -127,7 +128,7 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """All records of an archive, held to their digests and to the manifest's counts.
+    """The records of all pages, held to their digests and to the manifest's checksums and counts.
 
     The payload of a revisit is empty; ``refers_to_record`` names the record that has it.
     """
@@ -137,7 +138,7 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
         file_system, root = fs.FileSystem.from_uri(folder_uri)
         for entry in (entry for batch in batches for entry in batch.to_pylist()):
             with file_system.open_input_stream(f"{root}/{entry['file']}", None) as stream:
-                yield from _read_file(gzip.GzipFile(fileobj=stream, mode="rb"), entry)
+                yield from _read_file(stream, entry)
 
     entries = read_manifest(spark, folder).repartition(corpus.shuffle_partitions(spark))
     return entries.mapInArrow(read, from_arrow_schema(RECORDS))
@@ -212,15 +213,16 @@ def _members(batches: Iterable[pa.RecordBatch], date: str) -> Iterator[tuple[dic
             copy += 1
 
 
-def _rolled(members: Iterable[tuple[dict, bytes]], file_bytes: int) -> Iterator[tuple]:
-    """Each member after the name of its file and its page's id."""
+def _rolled(members: Iterable[tuple[dict, bytes]], file_bytes: int, date: str) -> Iterator[tuple]:
+    """Each page's file, id and bytes. Those of a file's first page begin with the file's info."""
     for shard, own in groupby(members, lambda member: member[0]["shard"]):
-        serial = size = 0
+        serials, size = count(), 0
         for page, member in own:
-            if size and size + len(member) > file_bytes:
-                serial, size = serial + 1, 0
+            if not size or size + len(member) > file_bytes:
+                name, size = f"pages-{shard:06}-{next(serials):06}.warc.gz", 0
+                member = encode_file_info(name, page["key"], date) + member
             size += len(member)
-            yield f"pages-{shard:06}-{serial:06}.warc.gz", page["page_id"], member
+            yield name, page["page_id"], member
 
 
 def _write_members(stream, members: Iterable[tuple]) -> dict:
@@ -233,9 +235,23 @@ def _write_members(stream, members: Iterable[tuple]) -> dict:
     return entry | {"n_bytes": stream.tell(), "sha256": checksum.hexdigest()}
 
 
+class _Checksummed:
+    """A stream that keeps the checksum of what has been read from it."""
+
+    def __init__(self, stream):
+        self._stream, self.checksum = stream, hashlib.sha256()
+
+    def read(self, size: int) -> bytes:
+        content = self._stream.read(size)
+        self.checksum.update(content)
+        return content
+
+
 def _read_file(stream, entry: dict) -> Iterator[pa.RecordBatch]:
-    rows, size, n_records = [], 0, 0
-    for fields, payload in decode_records(stream):
+    zipped, rows, size, n_records = _Checksummed(stream), [], 0, 0
+    for fields, payload in decode_records(gzip.GzipFile(fileobj=zipped, mode="rb")):
+        if fields["WARC-Type"] == "warcinfo":
+            continue
         page_id = fields.get("WARC-Page-ID")
         rows.append(
             {
@@ -255,4 +271,7 @@ def _read_file(stream, entry: dict) -> Iterator[pa.RecordBatch]:
             rows, size = [], 0
     if n_records != entry["n_records"]:
         raise ValueError(f"{entry['file']} has {n_records} records, not {entry['n_records']}")
+    # A record's own digests leave out its header, so only this shows a changed address or id.
+    if zipped.checksum.hexdigest() != entry["sha256"]:
+        raise ValueError(f"{entry['file']} is not the file that the manifest lists")
     yield pa.RecordBatch.from_pylist(rows, RECORDS)

@@ -14,6 +14,7 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 NO_ADDRESS = "about:blank"
 
 _VERSION = b"WARC/1.1\r\n"
+_FILE_INFO = b"software: layover\r\nformat: WARC File Format 1.1\r\n"
 _BREAK = b"\r\n\r\n"
 _GZIP = 16 + zlib.MAX_WBITS
 
@@ -45,14 +46,19 @@ def encode_record(page: dict, copy: int, original: dict | None, date: str) -> by
             "WARC-Refers-To-Target-URI": _address(original["url"]),
             "WARC-Refers-To-Date": date,
         }
-    fields |= {
-        "WARC-Payload-Digest": digest(payload),
-        "WARC-Block-Digest": digest(block),
-        "Content-Type": "application/http; msgtype=response",
-        "Content-Length": len(block),
+    fields["WARC-Payload-Digest"] = digest(payload)
+    return _member(fields, "application/http; msgtype=response", block)
+
+
+def encode_file_info(name: str, first_key: str, date: str) -> bytes:
+    """The ``warcinfo`` record that opens a file, and tells its name even after a renaming."""
+    fields = {
+        "WARC-Type": "warcinfo",
+        "WARC-Record-ID": _record_id(f"{name}/{first_key}", 0),
+        "WARC-Date": date,
+        "WARC-Filename": name,
     }
-    deflater = zlib.compressobj(wbits=_GZIP)
-    return deflater.compress(_VERSION + _header(fields) + block + _BREAK) + deflater.flush()
+    return _member(fields, "application/warc-fields", _FILE_INFO)
 
 
 def decode_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -72,6 +78,17 @@ def decode_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
         yield fields, payload
 
 
+def _member(fields: dict, content_type: str, block: bytes) -> bytes:
+    about_block = {
+        "WARC-Block-Digest": digest(block),
+        "Content-Type": content_type,
+        "Content-Length": len(block),
+    }
+    record = _VERSION + _header(fields | about_block) + block + _BREAK
+    deflater = zlib.compressobj(wbits=_GZIP)
+    return deflater.compress(record) + deflater.flush()
+
+
 def _header(fields: dict) -> bytes:
     lines = (f"{name}: {value}\r\n" for name, value in fields.items() if value is not None)
     return ("".join(lines) + "\r\n").encode()

@@ -72,7 +72,10 @@ def test_files_are_sorted_rolled_listed_and_equal_on_every_run(spark, tmp_path):
     for entry, (name, content) in zip(manifest, written.items(), strict=True):
         assert (entry["file"], entry["n_bytes"]) == (name, len(content))
         assert entry["sha256"] == hashlib.sha256(content).hexdigest()
-        assert [one[:10] for one in members(content)] == [b"WARC/1.1\r\n"] * entry["n_records"]
+        info, *others = members(content)
+        assert info.startswith(b"WARC/1.1\r\nWARC-Type: warcinfo\r\n")
+        assert f"WARC-Filename: {name}\r\n".encode() in info
+        assert [one[:10] for one in others] == [b"WARC/1.1\r\n"] * entry["n_records"]
         assert len(content) <= limit or entry["n_records"] == 1
     ids = [entry[end] for entry in manifest for end in ("first_page_id", "last_page_id")]
     assert ids == [None, *sorted(ids[1:])]
@@ -115,3 +118,12 @@ def test_a_stopped_run_is_invisible_and_a_finished_one_is_guarded(spark, tmp_pat
     first.write_bytes(gzip.compress(gzip.decompress(first.read_bytes()).replace(b"<p>", b"<q>")))
     with pytest.raises(Exception, match="is damaged"):
         read_archive(spark, folder).count()
+
+
+def test_a_changed_header_fails_the_read_though_all_digests_hold(spark, tmp_path):
+    write_archive(frame(spark, USUAL[:3], COLUMNS), str(tmp_path), shards=1)
+    # The addresses are altered on purpose.
+    (only,) = tmp_path.glob("*.warc.gz")
+    only.write_bytes(gzip.compress(gzip.decompress(only.read_bytes()).replace(b".com/", b".org/")))
+    with pytest.raises(Exception, match="not the file that the manifest lists"):
+        read_archive(spark, str(tmp_path)).count()
