@@ -31,6 +31,8 @@ INDEX_COLUMN = "__index_level_0__"
 # pandas stores dates in nanoseconds, which Spark refuses unless it may read them as a number.
 NANOSECONDS_SETTING = "spark.sql.legacy.parquet.nanosAsLong"
 _NANOSECONDS_PER_MINUTE = 60 * 10**9
+# A line's last quote where it begins a field and cannot end one, since text follows it.
+_OPEN_QUOTE = r'(^|,)"\s*[^",\s][^"]*$'
 
 # A record that doesn't fit its file fails the read; guessing would invent or shift values.
 _READER_OPTIONS = {
@@ -94,14 +96,7 @@ def _layouts(found: DataFrame, pattern: str | list[str], file_format: FileFormat
     if file_format == "json":
         return found.select("url", F.lit("").alias("layout"))
     if file_format == "csv":
-        lines = found.sparkSession.read.text(pattern, recursiveFileLookup=True)
-        return (
-            lines.where("_metadata.file_block_start = 0")
-            .select("value", _decoded(F.col("_metadata.file_path")).alias("url"))
-            .withColumn("position", F.monotonically_increasing_id())
-            .groupBy("url")
-            .agg(F.min_by("value", "position").alias("layout"))
-        )
+        return _csv_headers(found.sparkSession.read.text(pattern, recursiveFileLookup=True))
 
     @F.arrow_udf("string")
     def footer(urls: pa.Array) -> pa.Array:
@@ -111,6 +106,25 @@ def _layouts(found: DataFrame, pattern: str | list[str], file_format: FileFormat
     return found.select("url", footer("url").alias("layout"))
 
 
+def _csv_headers(lines: DataFrame) -> DataFrame:
+    """Each file's first line as its ``layout``. A file whose last quote opens a value is an error.
+
+    Spark's reader would take all that follows such a quote in the last column for one value.
+    """
+    url, position = F.col("url"), F.struct("block", "number")
+    bare = F.replace("value", F.lit('""'))
+    last_quoted = F.max_by(bare, F.when(bare.contains('"'), position))
+    refusal = F.raise_error(F.concat(url, F.lit(" has a quote that is never closed")))
+    header = F.when(last_quoted.rlike(_OPEN_QUOTE), refusal).otherwise(F.min_by("value", position))
+    numbered = lines.select(
+        "value",
+        _decoded(F.col("_metadata.file_path")).alias("url"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("number"),
+    )
+    return numbered.groupBy(url).agg(header.alias("layout"))
+
+
 def _read_alike(
     spark: SparkSession, layout: str, paths: list[str], service: Service, file_format: FileFormat
 ) -> DataFrame:

@@ -67,6 +67,14 @@ def test_a_quoted_line_break_stays_within_its_row(spark, tmp_path):
     assert rows == [("7", "ELM\nAND OAK", 5), ("8", "ASH", 6)]
 
 
+def test_a_last_quote_that_opens_nothing_is_accepted(spark, tmp_path):
+    records = ['"ELM,",1', '"ELM\n",2', '12" MAIN,3', '"",4']
+    for number, record in enumerate(records):
+        (tmp_path / f"{number}.csv").write_text(f"Location,Route\n{record}\n")
+    feed = read_yearly_files(spark, f"{tmp_path}/*.csv", BUS, "csv")
+    assert rows_of(feed, "route_text") == [("1",), ("2",), ("3",), ("4",)]
+
+
 # These records are broken on purpose.
 @pytest.mark.parametrize(
     ("file_format", "text"),
@@ -74,6 +82,7 @@ def test_a_quoted_line_break_stays_within_its_row(spark, tmp_path):
         ("csv", "Route,Location,Min Delay\n7,ELM, BAY C,5\n"),
         ("csv", "Route,Location,Min Delay\n7,ELM\n"),
         ("csv", 'Route,Location,Min Delay\n7,"ELM,5\n8,ASH,6\n'),
+        ("csv", 'Route,Location\n6,"OAK"\n7,"ELM ""C""\n8,ASH\n'),
         ("json", '{"Route": 7}\n{"Route": 8, "Loc\n'),
     ],
 )
