@@ -85,15 +85,16 @@ def deal_documents(docs: DataFrame, sizing: Sizing) -> DealtCorpus:
     listing = store(texts.withColumn("size", F.octet_length("text")).drop("text"), "listing")
     ranks = listing.groupBy("digest").agg(F.min("rank").alias("first"), F.max("rank").alias("last"))
     ranks = store(ranks, "text-ranks")
-    copies = listing.join(ranks.where("first < last"), "digest").where("rank > first")
+    repeats = store(listing.groupBy("rank", "digest", "size").count(), "repeats")
+    copies = repeats.join(ranks.where("first < last"), "digest").where("rank > first")
     total_bytes = listing.agg(F.sum(F.col("size") + ROW_BYTES)).first()[0] or 0
 
     cores = docs.sparkSession.sparkContext.defaultParallelism
     stations = max(-(-total_bytes // sizing.station_bytes), cores)
     network = Network.of_at_least(stations, sizing.fan_out)
     # A copy is announced by a row without text that travels to the same station.
-    copies = store(copies.select("rank", "digest").distinct(), "copies")
-    travelling = _in_shares(texts.drop("variant"), copies, listing, sizing.station_bytes)
+    copies = store(copies.select("rank", "digest"), "copies")
+    travelling = _in_shares(texts.drop("variant"), copies, repeats, sizing.station_bytes)
     address = ["rank", "digest", "share"]
     station = F.pmod(F.xxhash64(*address), F.lit(network.stations)).cast("int")
     announced = F.bool_or(F.isnull("text")).over(Window.partitionBy("station", *address))
@@ -104,15 +105,14 @@ def deal_documents(docs: DataFrame, sizing: Sizing) -> DealtCorpus:
 
 
 def _in_shares(
-    texts: DataFrame, copies: DataFrame, listing: DataFrame, station_bytes: int
+    texts: DataFrame, copies: DataFrame, repeats: DataFrame, station_bytes: int
 ) -> DataFrame:
     """Texts and announcements with a ``share``; a text stands for its row so many ``times``."""
     single = texts.unionByName(copies, allowMissingColumns=True)
     single = single.withColumns({"share": F.lit(0).cast("long"), "times": F.lit(1).cast("long")})
     key, share_bytes = ["rank", "digest"], station_bytes / SHARES_PER_STATION
     fitting = F.ceil(share_bytes / (F.col("size") + ROW_BYTES)).alias("fitting")
-    piles = listing.groupBy(*key, fitting).count().where("count > fitting").drop("count")
-    piles = store(piles, "piles")
+    piles = store(repeats.where(F.col("count") > fitting).select(*key, fitting), "piles")
     if piles.isEmpty():
         return single
 
