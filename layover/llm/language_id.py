@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layover.llm import corpus
-from layover.llm.lattice import PART_BYTES, Lattice, build_trie
+from layover.llm.lattice import PART_BYTES, build_trie, lattices
 from layover.llm.words import count_words, split_words, text_portions
 
 VOCABULARY = "piece_bpe_32k.model"
@@ -27,7 +27,6 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 512
 # The share of probability spread evenly over all pieces, so that no text is impossible.
 SMOOTHING = 1e-3
-LATTICE_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -115,10 +114,9 @@ def _expected_counts(counts: DataFrame, model: LanguageModel) -> np.ndarray:
             for label in batch["label"].unique():
                 language = model.languages.index(label.as_py())
                 own = batch.filter(pc.equal(batch["label"], label))
-                for part in text_portions(own["word"], LATTICE_BYTES):
-                    lattice = Lattice(own["word"][part], *model.trie.value)
+                for places, lattice in lattices(own["word"], *model.trie.value):
                     totals[language] += lattice.expected_counts(
-                        model.probabilities.value[language], own["count"][part].to_numpy()
+                        model.probabilities.value[language], own["count"].to_numpy()[places]
                     )
         for language, total in totals.items():
             pieces = np.flatnonzero(total)
@@ -144,8 +142,7 @@ def _predict(texts: pa.Array, model: LanguageModel) -> pa.Array:
 def _mean_log_likelihoods(texts: pa.Array, model: LanguageModel) -> np.ndarray:
     words = split_words(texts)
     by_word = np.empty((len(model.languages), len(words.distinct)), np.float32)
-    for part in text_portions(words.distinct, LATTICE_BYTES):
-        lattice = Lattice(words.distinct[part], *model.trie.value)
-        by_word[:, part] = [lattice.log_likelihoods(one) for one in model.probabilities.value]
+    for places, lattice in lattices(words.distinct, *model.trie.value):
+        by_word[:, places] = [lattice.log_likelihoods(one) for one in model.probabilities.value]
     owner, n_words = words.texts(), np.maximum(np.diff(words.bounds), 1)
     return np.array([np.bincount(owner, one[words.ids], len(texts)) / n_words for one in by_word])

@@ -1,15 +1,23 @@
-"""All the ways to spell words with the pieces of a vocabulary, for many words at once."""
+"""All the ways to spell words with the pieces of a vocabulary, for many words at once.
 
-from collections.abc import Sequence
+A word is laid out in parts that are too short for their probabilities to underflow. A piece belongs
+to the part where it begins and may reach into the next, so a part is entered and left at one of a
+few offsets. Each is summed up as a matrix from those entries to those exits, and the product of a
+word's matrices is its exact sum over all segmentations, even for a whole text without spaces.
+"""
+
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from layover.llm.arrays import as_bytes, owners, ranges
+from layover.llm.arrays import as_bytes, owners, ranges, runs
+from layover.llm.words import text_portions
 
-# A longer run without spaces is taken in parts, whose probabilities cannot underflow.
+# No piece may be longer than a part.
 PART_BYTES = 32
+LATTICE_BYTES = 2 << 20
 _PAST_END = 256
 
 
@@ -25,21 +33,37 @@ def build_trie(pieces: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return children, piece_at
 
 
+def lattices(
+    words: pa.Array, children: np.ndarray, piece_at: np.ndarray
+) -> Iterator[tuple[np.ndarray, "Lattice"]]:
+    """Lattices of bounded size for all words, each with the places of its own among them.
+
+    Words of one part are kept apart from the others, since they need no pass for each entry.
+    """
+    is_long = pc.binary_length(words).to_numpy() >= PART_BYTES
+    for places in (np.flatnonzero(~is_long), np.flatnonzero(is_long)):
+        alike = words.take(places)
+        for some in text_portions(alike, LATTICE_BYTES):
+            yield places[some], Lattice(alike[some], children, piece_at)
+
+
 class Lattice:
     """Where each piece of a trie fits into each of some words, which get a space in front."""
 
     def __init__(self, words: pa.Array, children: np.ndarray, piece_at: np.ndarray):
         data, offsets = as_bytes(pc.binary_join_element_wise("", words, " "))
         n_parts = -(-np.diff(offsets) // PART_BYTES)
-        self.word = owners(n_parts)
-        self.first_parts = np.cumsum(n_parts) - n_parts
-        skipped = PART_BYTES * ranges(0, n_parts)
-        self.sizes = np.minimum(np.diff(offsets)[self.word] - skipped, PART_BYTES)
-        letters = np.full((self.sizes.max() + 1, len(self.word)), _PAST_END, np.int16)
-        letters[ranges(0, self.sizes), owners(self.sizes)] = data
+        self.word, number = owners(n_parts), ranges(0, n_parts)
+        by_number = number.argsort(kind="stable")
+        self.first_parts, *self.later_parts = (by_number[run] for run in runs(number[by_number]))
+        starts = offsets[self.word] + PART_BYTES * number
+        in_reach = np.minimum(offsets[self.word + 1] - starts, 2 * PART_BYTES - 1)
+        self.sizes = np.minimum(in_reach, PART_BYTES)
+        letters = np.full((in_reach.max() + 1, len(self.word)), _PAST_END, np.int16)
+        letters[ranges(0, in_reach), owners(in_reach)] = data[ranges(starts, in_reach)]
 
         self.edges = []  # (begin, end, parts, pieces), by begin
-        for begin in range(len(letters) - 1):
+        for begin in range(self.sizes.max()):
             parts = np.flatnonzero(self.sizes > begin)
             nodes = np.zeros(len(parts), np.int64)
             for end in range(begin + 1, len(letters)):
@@ -50,18 +74,29 @@ class Lattice:
                 parts, nodes = parts.take(alive), nodes.take(alive).astype(np.int64)
                 pieces = piece_at.take(nodes)
                 whole = np.flatnonzero(pieces >= 0)
-                self.edges.append((begin, end, parts.take(whole), pieces.take(whole)))
+                if len(whole):
+                    self.edges.append((begin, end, parts.take(whole), pieces.take(whole)))
+        self.width = max(PART_BYTES, *(end for _, end, _, _ in self.edges)) - PART_BYTES + 1
+        self.exits = self.sizes[:, None] + np.arange(self.width), np.arange(len(self.word))[:, None]
 
     def log_likelihoods(self, probabilities: np.ndarray) -> np.ndarray:
         """The natural log of each word's probability, summed over all its segmentations."""
-        totals = self._forward(probabilities)[self.sizes, np.arange(len(self.word))]
-        return np.add.reduceat(np.log(totals), self.first_parts)
+        _, scales = self._chain(self._transfers(probabilities))
+        return np.add.reduceat(np.log(scales), self.first_parts)
 
     def expected_counts(self, probabilities: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
         """How often each piece is used, with every segmentation weighed by its posterior."""
-        forward, ends = self._forward(probabilities), (self.sizes, np.arange(len(self.word)))
+        transfers = self._transfers(probabilities)
+        entries, scales = self._chain(transfers)
+        leaving = np.zeros_like(entries)
+        leaving[:, 0] = word_counts[self.word] / scales
+        for parts in reversed(self.later_parts):
+            ahead = np.einsum("pex,px->pe", transfers[parts], leaving[parts])
+            leaving[parts - 1] = np.where(entries[parts] > 0, ahead, 0) / scales[parts - 1, None]
+
+        forward = self._forward(probabilities, entries)
         backward = np.zeros_like(forward)
-        backward[ends] = word_counts[self.word] / forward[ends]
+        backward[self.exits] = leaving
         counts = np.zeros(len(probabilities))
         for begin, end, parts, pieces in reversed(self.edges):
             onward = probabilities.take(pieces) * backward[end].take(parts)
@@ -69,9 +104,25 @@ class Lattice:
             np.add.at(counts, pieces, forward[begin].take(parts) * onward)
         return counts
 
-    def _forward(self, probabilities: np.ndarray) -> np.ndarray:
-        forward = np.zeros((self.sizes.max() + 1, len(self.word)))
-        forward[0] = 1
+    def _transfers(self, probabilities: np.ndarray) -> np.ndarray:
+        """For each part, the probability of getting from each entry to each exit."""
+        transfers = np.empty((len(self.word), self.width, self.width))
+        for entry, alone in enumerate(np.eye(self.width)):
+            transfers[:, entry] = self._forward(probabilities, alone[None])[self.exits]
+        return transfers
+
+    def _chain(self, transfers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each part, the shares of its entries and its factor of the word's probability."""
+        entries = np.zeros((len(self.word), self.width))
+        entries[self.first_parts, 0] = 1
+        for parts in self.later_parts:
+            arriving = np.einsum("pe,pex->px", entries[parts - 1], transfers[parts - 1])
+            entries[parts] = arriving / arriving.sum(axis=1, keepdims=True)
+        return entries, np.einsum("pe,pex->p", entries, transfers)
+
+    def _forward(self, probabilities: np.ndarray, entries: np.ndarray) -> np.ndarray:
+        forward = np.zeros((self.sizes.max() + self.width, len(self.word)))
+        forward[: self.width] = entries.T
         for begin, end, parts, pieces in self.edges:
             np.add.at(forward[end], parts, forward[begin].take(parts) * probabilities.take(pieces))
         return forward

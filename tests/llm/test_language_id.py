@@ -16,7 +16,7 @@ from layover.llm.language_id import (
     keep_identified,
     predict_language,
 )
-from layover.llm.lattice import Lattice, build_trie
+from layover.llm.lattice import Lattice, build_trie, lattices
 from tests.llm.support import CLASHING, frame, odd_documents, prose, records, table_rows
 from tests.support.results import in_order, rows_of
 
@@ -33,6 +33,25 @@ def segmentations(word):
             yield from ([number, *rest] for rest in segmentations(word[len(piece) :]))
 
 
+def byte_by_byte(word, pieces, probabilities):
+    """A word's log probability and expected piece counts, from one pass each way."""
+    logs, counts = np.log(probabilities), np.zeros(len(pieces))
+    edges = [
+        (at, at + len(piece), number)
+        for at in range(len(word))
+        for number, piece in enumerate(pieces)
+        if word.startswith(piece, at)
+    ]
+    before, after = np.full((2, len(word) + 1), -np.inf)
+    before[0] = after[-1] = 0
+    for begin, end, number in edges:
+        before[end] = np.logaddexp(before[end], before[begin] + logs[number])
+    for begin, end, number in reversed(edges):
+        after[begin] = np.logaddexp(after[begin], logs[number] + after[end])
+        counts[number] += math.exp(before[begin] + logs[number] + after[end] - before[-1])
+    return before[-1], counts
+
+
 def hissing(seed, n_words):
     return prose(seed, n_words, consonants="szxwvh", vowels="üyé")
 
@@ -53,6 +72,23 @@ def test_the_lattice_sums_over_every_segmentation(words):
     assert found == pytest.approx([expected[piece] for piece in range(len(PIECES))])
 
 
+@settings(deadline=None)
+@given(
+    st.lists(st.lists(st.sampled_from(["a", "b", "é", "ab" * 15]), min_size=1), min_size=1),
+    st.sampled_from([1, 1e-6]),
+)
+def test_pieces_count_wherever_they_lie_in_a_long_word(spellings, scale):
+    words, pieces = ["".join(spelling) for spelling in spellings], [*PIECES, b"ab" * 16, b"bab" * 3]
+    probabilities = scale * np.append(PROBABILITIES, [0.02, 0.03])
+    expected = [byte_by_byte(f" {word}".encode(), pieces, probabilities) for word in words]
+    likelihoods, counts, times = np.zeros(len(words)), 0, np.arange(len(words)) + 1
+    for places, lattice in lattices(pa.array(words), *build_trie(pieces)):
+        likelihoods[places] = lattice.log_likelihoods(probabilities)
+        counts += lattice.expected_counts(probabilities, times[places])
+    assert likelihoods == pytest.approx([likelihood for likelihood, _ in expected])
+    assert counts == pytest.approx(times @ np.array([own for _, own in expected]))
+
+
 def test_a_very_long_word_is_scored_whole():
     lattice = Lattice(pa.array(["a" * 5000]), *build_trie([b" ", b"a"]))
     assert lattice.log_likelihoods(np.array([1, 1e-7])) == pytest.approx([5000 * math.log(1e-7)])
@@ -87,6 +123,16 @@ def test_odd_texts_are_judged_whole_and_only_the_unclear_go(spark):
     assert rows_of(keep_identified(frame(spark, []), model)) == []
 
 
+def test_languages_that_are_written_without_spaces_are_told_apart(spark):
+    def unspaced(seed, n_words):
+        return [write(seed, n_words).replace(" ", "") for write in (prose, hissing)]
+
+    labelled = list(zip(unspaced(1, 2000), ["soft", "sharp"]))
+    found = predict_language(F.col("text"), fit_language_model(frame(spark, labelled, LABELLED)))
+    docs = frame(spark, list(enumerate(unspaced(2, 40))))
+    assert rows_of(docs.select("doc_id", found["lang"])) == [(0, "soft"), (1, "sharp")]
+
+
 def test_a_long_text_that_is_nearly_half_another_language_is_unclear(spark):
     model = fit_language_model(frame(spark, [("q", "one"), ("z", "other")], LABELLED))
     docs = frame(spark, [(1, "q " * 505 + "z " * 495), (2, "q " * 900 + "z " * 100)])
