@@ -3,12 +3,14 @@
     P(word | previous word) = P(class | previous class) * P(word | class)
 
 Tokens are the words between ASCII white space, with A to Z in lower case, and one end token per
-text. Exchange clustering places each frequent word by itself. Rarer words have too few neighbours
-for that, and are moved in groups with the same ending, which also gives unseen words a class.
-Every word, however rare, keeps its own count.
+text. Exchange clustering places each word that recurs by itself, however many there are. Words seen
+only once are moved in groups with the same ending, which is how unseen words get a class. Every
+word, however rare, keeps its own count.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,24 +20,45 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from layover.llm import corpus
-from layover.llm.arrays import as_bytes, hash_columns
-from layover.llm.exchange_clustering import BOUNDARY, count_bigrams, exchange_classes
-from layover.llm.words import Words, count_words, split_words, text_blocks
-from layover.storage.scratch import store
+from layover.llm.arrays import as_bytes, hash_columns, offsets_of, owners, pack, unpack
+from layover.llm.exchange_clustering import (
+    BOUNDARY,
+    CELLS,
+    Sharding,
+    block_bigrams,
+    exchange_classes,
+    first_classes,
+    sum_bigrams,
+)
+from layover.llm.words import count_words, split_words, text_blocks
+from layover.storage.scratch import new_folder, scratch_space, store
 
+MIN_COUNT = 2
 ENDING_BYTES = 3
 ENDING_GROUPS = 2048
+# The units are the boundary, the ending groups, and from here on the words by falling count.
+FIRST_WORD_UNIT = 1 + ENDING_GROUPS
+LOOKUP_WORDS = 1 << 18
 # Only words up to this size are broadcast, which bounds the bytes as well as the rows.
 LOOKUP_WORD_BYTES = 64
 
-_PARTIAL_SCORES = pa.schema(
+# ``ids`` are places among the broadcast words, followed by the block's ``others``.
+_CODED_BLOCKS = pa.schema(
+    {
+        "doc_ids": pa.list_(pa.int64()),
+        "bounds": pa.binary(),
+        "ids": pa.binary(),
+        "endings": pa.binary(),
+        "others": pa.list_(pa.string()),
+    }
+)
+_TEXT_SUMS = pa.schema(
     {
         "doc_id": pa.int64(),
         "n_tokens": pa.int64(),
         "n_known": pa.int64(),
         "count_score": pa.float64(),
         "class_score": pa.float64(),
-        "rare_words": pa.list_(pa.string()),
     }
 )
 
@@ -44,75 +67,118 @@ _PARTIAL_SCORES = pa.schema(
 class ClassModel:
     """A fitted model. Only ``vocabulary`` grows with the corpus, and it stays on the cluster."""
 
-    vocabulary: DataFrame  # the stored count of every word
-    frequent: pa.Array  # the words that are clustered one by one
-    classes: np.ndarray  # the class of each unit: boundary, ending groups, frequent words
+    vocabulary: DataFrame  # the stored count and class of every word
+    ending_classes: np.ndarray  # the class of the boundary and of each ending group
     pairs: np.ndarray  # how often each class follows each other
     class_words: np.ndarray  # the distinct words in each class
 
     def classes_of(self, words: pa.Array) -> np.ndarray:
         """The class of each word, seen in training or not."""
-        return self.classes[_units(words, self.frequent)]
+        asked = self.vocabulary.sparkSession.createDataFrame(pa.table({"word": words}))
+        seen = self.vocabulary.join(asked, "word", "semi").toArrow()
+        classes = seen["class"].take(pc.index_in(words, seen["word"]))
+        return pc.coalesce(classes, self.ending_classes[_ending_units(words)]).to_numpy()
+
+
+class _Block(NamedTuple):
+    """Some texts, with what the vocabulary says of each of their words in order."""
+
+    doc_ids: pa.Array
+    bounds: np.ndarray  # where each text's words begin, and where the last end
+    counts: np.ndarray
+    stream: np.ndarray  # units or classes, with the boundary after each text
 
 
 def fit_class_model(
-    docs: DataFrame, n_classes: int = 64, frequent_words: int = 8192, iterations: int = 8
+    docs: DataFrame,
+    n_classes: int = 64,
+    *,
+    min_count: int = MIN_COUNT,
+    iterations: int = 8,
+    lookup_words: int = LOOKUP_WORDS,
 ) -> ClassModel:
     """Count all words and all bigrams of the texts, and cluster the words.
 
+    Every word seen ``min_count`` times is placed by its own neighbours. At most ``lookup_words``
+    words are broadcast; all others are joined, with the same result.
+
     A null text is an empty one, and a repeated row counts each time. Without any documents the
     model gives all classes the same probability.
     """
-    texts = docs.select("text")
-    vocabulary = count_words(texts.withColumn("label", F.lit(""))).drop("label")
-    frequent = _most_frequent(vocabulary, frequent_words)["word"].combine_chunks()
-    n_units = 1 + ENDING_GROUPS + len(frequent)
-    shards = count_bigrams(texts, lambda block: _unit_stream(split_words(block), frequent), n_units)
-    classes, pairs = exchange_classes(shards, n_units, n_classes, iterations)
+    spark, texts = docs.sparkSession, docs.select(F.lit(None).cast("long").alias("doc_id"), "text")
+    counts = count_words(texts.withColumn("label", F.lit(""))).drop("label")
+    own = _with_units(counts.where(F.col("count") >= min_count))
+    n_tokens = counts.agg(F.sum("count")).first()[0] or 0
+    sharding = Sharding.of(FIRST_WORD_UNIT + own.count(), n_tokens)
+
+    def count(block):
+        return pa.table(block_bigrams(block.stream, sharding))
+
+    path = new_folder(spark, "bigrams")
+    with scratch_space():
+        blocks = _map_blocks(count, CELLS, texts, own, np.arange(FIRST_WORD_UNIT), lookup_words)
+        sum_bigrams(blocks, sharding).write.parquet(path)
+    classes, pairs = exchange_classes(spark.read.parquet(path), sharding, n_classes, iterations)
+    ending_classes = first_classes(np.arange(FIRST_WORD_UNIT), n_classes)
+    endings = classes.where(F.col("unit") < FIRST_WORD_UNIT).toArrow()
+    ending_classes[endings["unit"].to_numpy()] = endings["class"].to_numpy()
 
     def classify(batches):
         for batch in batches:
-            yield pa.record_batch([classes[_units(batch["word"], frequent)]], names=["class"])
+            by_ending = ending_classes[_ending_units(batch["word"])]
+            yield pa.record_batch([*batch.columns, by_ending], names=["word", "count", "class"])
 
-    sizes = vocabulary.select("word").mapInArrow(classify, "class long").groupBy("class").count()
+    placed = own.join(classes, "unit").select("word", "count", "class")
+    rare = counts.where(F.col("count") < min_count).mapInArrow(classify, placed.schema)
+    vocabulary = store(placed.unionByName(rare), "vocabulary")
+    sizes = vocabulary.groupBy("class").count()
     class_words = np.bincount(*(column.to_numpy() for column in sizes.toArrow()), n_classes + 1)
-    return ClassModel(vocabulary, frequent, classes, pairs, class_words.astype(np.int64))
+    return ClassModel(vocabulary, ending_classes, pairs, class_words.astype(np.int64))
 
 
 def score_texts(
-    docs: DataFrame, model: ClassModel, smoothing: float = 0.1, lookup_words: int = 1 << 18
+    docs: DataFrame, model: ClassModel, smoothing: float = 0.1, lookup_words: int = LOOKUP_WORDS
 ) -> DataFrame:
     """The log10 probability ``score`` and the ``perplexity`` of each row's whole text.
 
     Beside them are ``n_tokens``, the ``n_known`` of those that training saw, ``train_tokens``, and
     ``base_score`` from a plain unigram model. ``smoothing`` is added to every count, and unseen
-    words share one such count in each class. The counts of at most ``lookup_words`` words are
-    broadcast; all others are joined, with the same result.
+    words share one such count in each class. The counts and classes of at most ``lookup_words``
+    words are broadcast; all others are joined, with the same result.
 
     A null or empty text consists of its end token. Every row gets a result, whatever its id.
     """
-    partial = _score_frequent_words(docs, model, smoothing, lookup_words)
-    partial = store(partial.withColumn("row", F.monotonically_increasing_id()), "partial-scores")
-    rare = (
-        partial.select("row", F.explode("rare_words").alias("word"))
-        .join(model.vocabulary, "word")
-        .groupBy("row")
-        .agg(
-            F.count("*").alias("n_found"),
-            F.sum(F.log10(F.col("count") / smoothing + 1)).alias("gain"),
-        )
-    )
+    sizes = model.pairs.sum(axis=1)
+    transitions = (model.pairs + smoothing) / (sizes[:, None] + smoothing * len(sizes))
+    # The boundary class has no words, which leaves the end token its whole probability.
+    steps = np.log10(transitions / (sizes + smoothing * (model.class_words + 1)))
+    n_ends = int(sizes[BOUNDARY])
+
+    def add_up(block):
+        n_words, n_texts = np.diff(block.bounds), len(block.doc_ids)
+        texts, word_scores = owners(n_words), np.log10(block.counts + smoothing)
+        first_tokens = block.bounds[:-1] + np.arange(n_texts)
+        columns = [
+            block.doc_ids,
+            n_words + 1,
+            np.bincount(texts[block.counts > 0], minlength=n_texts) + (n_ends > 0),
+            np.bincount(texts, word_scores, n_texts) + np.log10(n_ends + smoothing),
+            np.add.reduceat(steps[np.roll(block.stream, 1), block.stream], first_tokens),
+        ]
+        return pa.table(columns, schema=_TEXT_SUMS)
+
+    vocabulary, by_ending = model.vocabulary, model.ending_classes
+    sums = _map_blocks(add_up, _TEXT_SUMS, docs, vocabulary, by_ending, lookup_words)
     n_tokens = int(model.pairs.sum())
     n_distinct = int(model.class_words.sum()) + (n_tokens > 0)
-    count_score = F.col("count_score") + F.coalesce("gain", F.lit(0.0))
     base_cost = float(np.log10(n_tokens + smoothing * (n_distinct + 1)))
-    score = count_score + F.col("class_score")
-    return partial.join(rare, "row", "left").select(
+    score = F.col("count_score") + F.col("class_score")
+    return sums.select(
         "doc_id",
         "n_tokens",
-        (F.col("n_known") + F.coalesce("n_found", F.lit(0))).alias("n_known"),
+        "n_known",
         F.lit(n_tokens).cast("long").alias("train_tokens"),
-        (count_score - F.col("n_tokens") * base_cost).alias("base_score"),
+        (F.col("count_score") - F.col("n_tokens") * base_cost).alias("base_score"),
         score.alias("score"),
         F.pow(10.0, -score / F.col("n_tokens")).alias("perplexity"),
     )
@@ -125,41 +191,65 @@ def class_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", held_out, *scores.columns[1:])
 
 
-def _score_frequent_words(
-    docs: DataFrame, model: ClassModel, smoothing: float, lookup_words: int
+def _with_units(counts: DataFrame) -> DataFrame:
+    """Each ``word`` and ``count`` with a ``unit``, numbered through the parts of a sort."""
+    ordered = counts.orderBy(F.desc("count"), "word")
+    places = {"part": F.spark_partition_id(), "row": F.monotonically_increasing_id()}
+    ordered = store(ordered.withColumns(places), "ordered-words")
+    parts = sorted(ordered.groupBy("part").agg(F.min("row"), F.count("*")).collect())
+    starts = (FIRST_WORD_UNIT + offsets_of([size for *_, size in parts])).tolist()
+    shifts = {part: start - row for (part, row, _), start in zip(parts, starts)}
+    shifts = F.lit([shifts.get(part, 0) for part in range(max(shifts, default=0) + 1)])
+    return ordered.select("word", "count", (F.col("row") + shifts[F.col("part")]).alias("unit"))
+
+
+def _map_blocks(
+    work: Callable[[_Block], pa.Table],
+    schema: pa.Schema,
+    docs: DataFrame,
+    vocabulary: DataFrame,
+    by_ending: np.ndarray,
+    lookup_words: int,
 ) -> DataFrame:
-    """Scores that take every word outside the broadcast lookup as unseen, and list those words."""
-    sizes = model.pairs.sum(axis=1)
-    transitions = (model.pairs + smoothing) / (sizes[:, None] + smoothing * len(sizes))
-    # The boundary class has no words, which leaves the end token its whole probability.
-    steps = np.log10(transitions / (sizes + smoothing * (model.class_words + 1)))
-    frequent, classes, n_ends = model.frequent, model.classes, int(sizes[BOUNDARY])
-    context = docs.sparkSession.sparkContext
-    lookup = context.broadcast(_most_frequent(model.vocabulary, lookup_words))
+    """Call ``work`` on each block of texts, looked up in a table of word, count and a value.
 
-    def score(batches):
+    A word that is not in the table has the count 0 and the value of its ending group.
+    """
+    vocabulary = vocabulary.toDF("word", "count", "value")
+    lookup = docs.sparkSession.sparkContext.broadcast(_most_frequent(vocabulary, lookup_words))
+
+    def encode(batches):
         for block in text_blocks(batches):
             words = split_words(block["text"])
             places = pc.index_in(words.distinct, lookup.value["word"])
-            counts = lookup.value["count"].take(places).fill_null(0).to_numpy()
-            rare = np.flatnonzero((counts == 0)[words.ids])
-            rare_bounds = rare.searchsorted(words.bounds)
-            n_words = np.diff(words.bounds)
-            word_scores = np.log10(counts + smoothing)[words.ids]
-            stream = classes[_unit_stream(words, frequent)]
-            first_tokens = words.bounds[:-1] + np.arange(len(block))
-            columns = [
-                block["doc_id"],
-                n_words + 1,
-                n_words - np.diff(rare_bounds) + (n_ends > 0),
-                np.bincount(words.texts(), word_scores, len(block)) + np.log10(n_ends + smoothing),
-                np.add.reduceat(steps[np.roll(stream, 1), stream], first_tokens),
-                pa.ListArray.from_arrays(rare_bounds, words.distinct.take(words.ids[rare])),
-            ]
-            yield pa.record_batch(columns, schema=_PARTIAL_SCORES)
+            others = words.distinct.filter(places.is_null())
+            places = places.fill_null(-1).to_numpy().copy()
+            places[places < 0] = len(lookup.value) + np.arange(len(others))
+            packed = [[pack(a)] for a in (words.bounds, places[words.ids], _ending_units(others))]
+            columns = [_as_list(block["doc_id"]), *packed, _as_list(others)]
+            yield pa.record_batch(columns, schema=_CODED_BLOCKS)
+
+    def decode(block, found):
+        bounds, ids, endings = (
+            unpack(block[name][0].as_py(), 1)[0] for name in ("bounds", "ids", "endings")
+        )
+
+        def of_words(name, others):
+            others[found["place"].to_numpy()] = found[name].to_numpy()
+            return np.append(lookup.value[name].to_numpy(), others)[ids]
+
+        counts = of_words("count", np.zeros_like(endings))
+        stream = np.insert(of_words("value", by_ending[endings]), bounds[1:], BOUNDARY)
+        return work(_Block(block["doc_ids"][0].values, bounds, counts, stream))
 
     texts = docs.select(corpus.doc_id(), "text")
-    return texts.mapInArrow(score, from_arrow_schema(_PARTIAL_SCORES))
+    coded = texts.mapInArrow(encode, from_arrow_schema(_CODED_BLOCKS))
+    coded = store(coded.withColumn("block", F.monotonically_increasing_id()), "coded-blocks")
+    asked = coded.select("block", F.posexplode("others")).toDF("asker", "place", "word")
+    # Both sides grow with the corpus, so this is a merge join at every size.
+    found = asked.join(vocabulary.hint("merge"), "word").drop("word")
+    groups = coded.drop("others").groupBy("block").cogroup(found.groupBy("asker"))
+    return groups.applyInArrow(decode, from_arrow_schema(schema))
 
 
 def _most_frequent(vocabulary: DataFrame, limit: int) -> pa.Table:
@@ -173,13 +263,11 @@ def _most_frequent(vocabulary: DataFrame, limit: int) -> pa.Table:
     return chosen.sort_by([("count", "descending"), ("word", "ascending")])
 
 
-def _units(words: pa.Array, frequent: pa.Array) -> np.ndarray:
+def _ending_units(words: pa.Array) -> np.ndarray:
     data, offsets = as_bytes(words)
     last = (np.maximum(offsets[1:] - back, offsets[:-1]) for back in range(1, ENDING_BYTES + 1))
-    groups = (hash_columns(data[at] for at in last) % ENDING_GROUPS).astype(np.int64)
-    own = pc.index_in(words, frequent).fill_null(-1).to_numpy()
-    return 1 + np.where(own < 0, groups, ENDING_GROUPS + own)
+    return 1 + (hash_columns(data[at] for at in last) % ENDING_GROUPS).astype(np.int64)
 
 
-def _unit_stream(words: Words, frequent: pa.Array) -> np.ndarray:
-    return np.insert(_units(words.distinct, frequent)[words.ids], words.bounds[1:], BOUNDARY)
+def _as_list(values: pa.Array) -> pa.Array:
+    return pa.ListArray.from_arrays([0, len(values)], values)

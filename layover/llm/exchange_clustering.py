@@ -1,84 +1,153 @@
 """Exchange clustering: classes that make a class bigram model fit best.
 
-One unit after another moves to the class where it raises the likelihood most (Martin, Liermann
-and Ney 1998). The bigram counts stay on the cluster in shards. In each iteration every shard moves
-half of its units while it takes all others as fixed, and then the class counts are redone
-(Uszkoreit and Brants 2008). Unit 0 is the boundary between texts and has class 0 to itself.
+Each unit moves to the class where it raises the likelihood most (Martin, Liermann and Ney 1998).
+The sparse bigram counts and the classes stay on the cluster, in shards whose number grows with the
+corpus. In each iteration every shard moves half of its units while it takes all others as fixed,
+and then the class counts are redone (Uszkoreit and Brants 2008). A shard is told only the classes
+of its units' neighbours. Unit 0 is the boundary between texts and has class 0 to itself.
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from layover.llm.arrays import pack, runs, unpack
+from layover.llm.arrays import pack, portions, run_bounds, runs, unpack
 from layover.llm.corpus import shuffle_partitions
-from layover.llm.words import text_blocks
 from layover.storage.scratch import store
 
 BOUNDARY = 0
-SHARDS = 64
-
-# A shard owns the units with its remainder. ``cells`` counts their neighbours on one side.
-_CELLS = pa.schema({"shard": pa.int32(), "follows": pa.bool_(), "cells": pa.binary()})
-_SHARDS = pa.schema({"shard": pa.int32(), "followers": pa.binary(), "leaders": pa.binary()})
-
-
-def count_bigrams(
-    texts: DataFrame, units_of: Callable[[pa.Array], np.ndarray], n_units: int
-) -> DataFrame:
-    """Stored shards of the counts of adjacent units; ``units_of`` ends each text with unit 0.
-
-    Counts are summed within each block, then in salted groups, and only then by shard.
-    """
-
-    def count(batches):
-        for block in text_blocks(batches):
-            units = units_of(block["text"])
-            cells = _cell_numbers(np.roll(units, 1), units, n_units)
-            yield _by_shard(*np.unique(cells, return_counts=True), True, n_units)
+MIN_SHARDS = 64
+SHARD_TOKENS = 1 << 21
+SHARDS_PER_TASK = 12
+# Rare units move together: at most so many, which have about this share of all tokens.
+BATCH_UNITS, BATCH_SHARE = 256, 1 / 4096
+
+# ``cells`` counts the neighbours that a shard's units have on one side.
+CELLS = pa.schema({"shard": pa.int32(), "follows": pa.bool_(), "cells": pa.binary()})
+# A shard numbers the units that it knows by owner; its own begin at ``first``. ``routes`` lists
+# which of them each shard knows.
+_SHARDS = pa.schema(
+    {
+        "shard": pa.int32(),
+        "first": pa.int64(),
+        "followers": pa.binary(),
+        "leaders": pa.binary(),
+        "routes": pa.binary(),
+    }
+)
+# The ``classes`` of those units of an ``owner`` that a shard knows.
+_CLASSES = pa.schema({"shard": pa.int32(), "owner": pa.int32(), "classes": pa.binary()})
+
+
+class Sharding(NamedTuple):
+    """How units are dealt out: a shard owns those with its remainder."""
+
+    n_units: int
+    n_shards: int
+
+    @classmethod
+    def of(cls, n_units: int, n_tokens: int) -> "Sharding":
+        """Enough shards for the bigrams of so many tokens."""
+        return cls(n_units, max(MIN_SHARDS, -(-n_tokens // SHARD_TOKENS)))
+
+    @property
+    def size(self) -> int:
+        """The units that each shard has room for."""
+        return -(-self.n_units // self.n_shards)
+
+    def slots(self, units: np.ndarray) -> np.ndarray:
+        """Numbers for units that sort by shard."""
+        return units % self.n_shards * self.size + units // self.n_shards
+
+
+def block_bigrams(units: np.ndarray, sharding: Sharding) -> pa.RecordBatch:
+    """The ``CELLS`` of a stream of units in which each text ends with unit 0."""
+    numbers = sharding.slots(np.roll(units, 1)) * sharding.n_units + units
+    return _by_shard(*np.unique(numbers, return_counts=True), True, sharding)
+
+
+def sum_bigrams(blocks: DataFrame, sharding: Sharding) -> DataFrame:
+    """Shards of the counts of adjacent units, summed in salted groups and only then by shard."""
+    n_units, size = sharding.n_units, sharding.size
 
     def mirror(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (shard, _), (cells, counts) in _summed(batches, n_units).items():
-            leading, following = cells // n_units * SHARDS + shard, cells % n_units
-            for follows, pair in ((True, (leading, following)), (False, (following, leading))):
-                numbers = _cell_numbers(*pair, n_units)
-                order = np.argsort(numbers, kind="stable")
-                yield _by_shard(numbers[order], counts[order], follows, n_units)
+        for (shard, _), (cells, counts) in _summed(batches).items():
+            yield pa.record_batch([[shard], [True], [_packed(cells, counts)]], schema=CELLS)
+            leading, following = np.divmod(cells, n_units)
+            numbers = sharding.slots(following) * n_units + leading * sharding.n_shards + shard
+            order = np.argsort(numbers)
+            yield _by_shard(numbers[order], counts[order], False, sharding)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = _summed(batches, n_units)
+        sums = _summed(batches)
         shard, _ = next(iter(sums))
-        sides = [[_packed(*sums[shard, follows])] for follows in (True, False)]
-        yield pa.record_batch([[shard], *sides], schema=_SHARDS)
-
-    salts = -(-shuffle_partitions(texts.sparkSession) // SHARDS)
-    shards = (
-        texts.mapInArrow(count, from_arrow_schema(_CELLS))
-        .withColumn("salt", F.pmod(F.hash("cells"), F.lit(salts)))
+        cells, counts = map(np.concatenate, zip(sums[shard, True], sums[shard, False]))
+        units, others = cells // n_units, sharding.slots(cells % n_units)
+        own = shard * size + np.arange(size)
+        known, places = np.unique(np.append(others, own), return_inverse=True)
+        cells, cut = units * len(known) + places[:-size], [len(sums[shard, True][0])]
+        sides = [[_packed(*side)] for side in zip(np.split(cells, cut), np.split(counts, cut))]
+        # Being neighbours is mutual, so a unit is known to the shards of its own neighbours.
+        routes = np.sort(np.append(others // size * size + units, own))
+        routes = pack(np.diff(routes[run_bounds(routes)[:-1]], prepend=0))
+        yield pa.record_batch([[shard], [places[-size]], *sides, [routes]], schema=_SHARDS)
+
+    salts = -(-shuffle_partitions(blocks.sparkSession) // sharding.n_shards)
+    return (
+        blocks.withColumn("salt", F.pmod(F.hash("cells"), F.lit(salts)))
         .groupBy("shard", "salt")
-        .applyInArrow(mirror, from_arrow_schema(_CELLS))
+        .applyInArrow(mirror, from_arrow_schema(CELLS))
         .groupBy("shard")
         .applyInArrow(gather, from_arrow_schema(_SHARDS))
     )
-    return store(shards, "bigrams")
+
+
+def first_classes(units: np.ndarray, n_classes: int) -> np.ndarray:
+    """The classes that units begin in, and stay in if they never occur."""
+    return np.where(units == BOUNDARY, BOUNDARY, 1 + units % n_classes)
 
 
 def exchange_classes(
-    shards: DataFrame, n_units: int, n_classes: int, iterations: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The class of each unit and the class bigram counts, from the iteration that fitted best."""
-    classes = 1 + np.arange(n_units) % n_classes
-    classes[BOUNDARY] = BOUNDARY
-    history = [(classes, _class_bigrams(shards, classes, n_classes + 1))]
-    for turn in range(iterations):
-        classes = _exchanged(shards, *history[-1], turn)
-        history.append((classes, _class_bigrams(shards, classes, n_classes + 1)))
-    return max(history, key=lambda state: log_likelihood(state[1]))
+    shards: DataFrame, sharding: Sharding, n_classes: int, iterations: int
+) -> tuple[DataFrame, np.ndarray]:
+    """Each ``unit``'s ``class`` and the class bigram counts, from the iteration that fitted best.
+
+    Units that never occur may be left out.
+    """
+
+    def units_of(row):
+        return np.arange(sharding.size) * sharding.n_shards + row["shard"]
+
+    def begin(batches):
+        for row in _rows(batches):
+            yield from _routed(row, first_classes(units_of(row), n_classes)).to_batches()
+
+    def listed(batches):
+        for row in _rows(batches):
+            columns = [units_of(row), unpack(row["classes"], 1)[0]]
+            yield pa.record_batch(columns, names=["unit", "class"])
+
+    # The counts are put in place once, so that an iteration shuffles only classes.
+    shards = _placed(shards, sharding).sortWithinPartitions("shard").persist(StorageLevel.DISK_ONLY)
+    try:
+        classes = shards.select("shard", "routes").mapInArrow(begin, from_arrow_schema(_CLASSES))
+        classes = store(classes, "classes")
+        history = [(classes, _class_bigrams(shards, sharding, classes, n_classes + 1))]
+        for turn in range(iterations):
+            classes = store(_exchanged(shards, sharding, *history[-1], turn), "classes")
+            history.append((classes, _class_bigrams(shards, sharding, classes, n_classes + 1)))
+    finally:
+        shards.unpersist()
+    classes, pairs = max(history, key=lambda state: log_likelihood(state[1]))
+    units = classes.where("shard = owner").mapInArrow(listed, "unit long, class long")
+    return units.where(F.col("unit") < sharding.n_units), pairs
 
 
 def log_likelihood(pairs: np.ndarray) -> float:
@@ -86,93 +155,170 @@ def log_likelihood(pairs: np.ndarray) -> float:
     return float(_x_log_x(pairs).sum() - 2 * _x_log_x(pairs.sum(axis=1)).sum())
 
 
-def move_gains(pairs: np.ndarray, after: np.ndarray, before: np.ndarray, loops: float):
-    """What the likelihood gains in each class by a unit that ``pairs`` does not count.
+def move_gains(
+    pairs: np.ndarray, homes: np.ndarray, after: np.ndarray, before: np.ndarray, loops: np.ndarray
+) -> np.ndarray:
+    """For each of some units, what the likelihood gains if it alone leaves its home for a class.
 
-    ``after`` and ``before`` count its other neighbours by class; it follows itself ``loops`` times.
+    Its rows of ``after`` and ``before`` count its other neighbours by class, and it follows itself
+    ``loops`` times.
     """
-    base, diagonal = _x_log_x(pairs), pairs.diagonal()
-    across = (_x_log_x(pairs + after) - base) + (_x_log_x(pairs + before[:, None]) - base).T
-    within = _x_log_x(diagonal + after + before + loops) - base.diagonal()
-    sizes = pairs.sum(axis=1) + before
-    growth = _x_log_x(sizes + after.sum() + loops) - _x_log_x(sizes)
-    return across.sum(axis=1) - across.diagonal() + within - 2 * growth
-
-
-def _exchanged(shards: DataFrame, classes: np.ndarray, pairs: np.ndarray, turn: int) -> np.ndarray:
-    def propose(batches):
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            moved = _exchange_shard(row, classes.copy(), pairs.astype(float), turn)
-            units = np.flatnonzero(moved != classes)
-            yield pa.record_batch([units, moved[units]], names=["unit", "class"])
-
-    moves = shards.mapInArrow(propose, "unit long, class long").toArrow()
-    updated = classes.copy()
-    updated[moves["unit"].to_numpy()] = moves["class"].to_numpy()
-    return updated
-
-
-def _exchange_shard(row: dict, classes: np.ndarray, pairs: np.ndarray, turn: int) -> np.ndarray:
-    n_units, width = len(classes), len(pairs)
-    followers, leaders = _unpacked(row["followers"]), _unpacked(row["leaders"])
-
-    def neighbours(cells, counts, unit):
-        first = unit // SHARDS * n_units
-        own = slice(*cells.searchsorted([first, first + n_units]))
-        others = cells[own] - first
-        by_class = np.bincount(classes[others], counts[own] * (others != unit), width)
-        return by_class, counts[own].sum() - by_class.sum()
-
-    def add(home, after, before, loops):
-        pairs[home] += after
-        pairs[:, home] += before
-        pairs[home, home] += loops
-
-    for unit in range(row["shard"] + SHARDS * (turn % 2), n_units, 2 * SHARDS):
-        (after, loops), (before, _) = neighbours(*followers, unit), neighbours(*leaders, unit)
-        if unit != BOUNDARY and after.any():
-            add(classes[unit], -after, -before, -loops)
-            classes[unit] = 1 + move_gains(pairs, after, before, loops)[1:].argmax()
-            add(classes[unit], after, before, loops)
-    return classes
-
-
-def _class_bigrams(shards: DataFrame, classes: np.ndarray, width: int) -> np.ndarray:
-    def count(batches):
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            cells, counts = _unpacked(row["followers"])
-            pair_of_cell = (classes[row["shard"] :: SHARDS, None] * width + classes).ravel()
-            totals = np.bincount(pair_of_cell[cells], counts, width * width).astype(np.int64)
-            yield pa.record_batch([[pack(totals)]], names=["pairs"])
-
-    parts = shards.select("shard", "followers").mapInArrow(count, "pairs binary").collect()
+    at_home, loops = homes[:, None] == np.arange(len(pairs)), loops[:, None]
+    diagonal, sizes = pairs.diagonal(), pairs.sum(axis=1)
+    tokens, within = after.sum(axis=1, keepdims=True) + loops, after + before + loops
+    home_row, home_column = pairs[homes] - after, pairs.T[homes] - before
+    gains = _growth(home_column, after[at_home, None]) + _growth(home_row, before[at_home, None])
+
+    after, before = after * ~at_home, before * ~at_home
+    gains += _growth_across(pairs.T, after) + _growth_across(pairs, before)
+    gains += _growth(diagonal, within) - 2 * _growth(sizes, tokens)
+    leaving = _growth(diagonal[homes], -within[at_home]) - 2 * _growth(sizes[homes], -tokens[:, 0])
+    for rest, counts in ((home_row, after), (home_column, before)):
+        filled = counts.nonzero()
+        leaving -= np.bincount(filled[0], _growth(rest[filled], counts[filled]), len(homes))
+    return np.where(at_home, 0, gains + leaving[:, None])
+
+
+def _growth_across(pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The growth off the diagonal when each row of ``counts`` is added to each column."""
+    unit, other = counts.nonzero()
+    cases = counts[unit, other].astype(np.int64) * len(pairs) + other
+    cases, places = np.unique(cases, return_inverse=True)
+    more, other = np.divmod(cases, len(pairs))
+    growths = _growth(pairs[other], more[:, None])
+    growths[np.arange(len(cases)), other] = 0
+    totals, starts = np.zeros(counts.shape), run_bounds(unit)[:-1]
+    totals[unit[starts]] = np.add.reduceat(growths[places], starts)
+    return totals
+
+
+def _exchanged(
+    shards: DataFrame, sharding: Sharding, classes: DataFrame, pairs: np.ndarray, turn: int
+) -> DataFrame:
+    def exchange(row, known):
+        return _routed(row, _exchange_shard(row, known, pairs.astype(float), sharding.size, turn))
+
+    return _at_shards(exchange, _CLASSES, shards, sharding, classes)
+
+
+def _exchange_shard(
+    row: dict, classes: np.ndarray, pairs: np.ndarray, size: int, turn: int
+) -> np.ndarray:
+    """The new classes of a shard's own units, given the ``classes`` of all that it knows."""
+    width, first = len(pairs), row["first"]
+    movers = first + np.arange(turn % 2, size, 2)
+
+    def neighbours(packed):
+        cells, counts = _unpacked(packed)
+        units, others = np.divmod(cells, len(classes))
+        due = units & 1 == turn % 2
+        return units[due] >> 1, others[due], counts[due]
+
+    def among(side, batch):
+        units, others, counts = side
+        own = slice(*units.searchsorted([batch.start, batch.stop]))
+        return units[own] - batch.start, others[own], counts[own]
+
+    def by_class(rows, others, counts, height):
+        totals = np.bincount(rows * width + classes[others], counts, height * width)
+        return totals.reshape(height, width)
+
+    def pairs_with(units, moved, followers, leaders):
+        rows, others, counts = (column[moved[followers[0]]] for column in followers)
+        ahead = by_class(classes[units[rows]], others, counts, width)
+        rows, others, counts = (column[moved[leaders[0]]] for column in leaders)
+        # A bigram of two moved units is among the followers already.
+        counts = counts * ~np.isin(others, units[moved])
+        return ahead + by_class(classes[units[rows]], others, counts, width).T
+
+    sides = neighbours(row["followers"]), neighbours(row["leaders"])
+    shares = np.bincount(sides[0][0], sides[0][2], len(movers)) / pairs.sum()
+    loads = 1 + (shares / BATCH_SHARE * BATCH_UNITS).astype(np.int64)
+    for batch in portions(loads, BATCH_UNITS):
+        units, near = movers[batch], [among(side, batch) for side in sides]
+        after, before = (
+            by_class(rows, others, counts * (others != units[rows]), len(units))
+            for rows, others, counts in near
+        )
+        tokens = np.bincount(near[0][0], near[0][2], len(units))
+        gains = move_gains(pairs, classes[units], after, before, tokens - after.sum(axis=1))[:, 1:]
+        moved = (gains.max(axis=1) > 0) & (classes[units] != BOUNDARY)
+        pairs -= pairs_with(units, moved, *near)
+        classes[units[moved]] = 1 + gains[moved].argmax(axis=1)
+        pairs += pairs_with(units, moved, *near)
+    return classes[first : first + size]
+
+
+def _class_bigrams(
+    shards: DataFrame, sharding: Sharding, classes: DataFrame, width: int
+) -> np.ndarray:
+    def count(row, known):
+        cells, counts = _unpacked(row["followers"])
+        units, others = np.divmod(cells, len(known))
+        totals = np.bincount(known[row["first"] + units] * width + known[others], counts, width**2)
+        return pa.table({"pairs": [pack(totals)]})
+
+    schema = pa.schema({"pairs": pa.binary()})
+    parts = _at_shards(count, schema, shards.drop("leaders", "routes"), sharding, classes).collect()
     total = sum((unpack(part.pairs, 1)[0] for part in parts), np.zeros(width * width, np.int64))
     return total.reshape(width, width)
 
 
-def _shard_cells(n_units: int) -> int:
-    return -(-n_units // SHARDS) * n_units
+def _at_shards(
+    work, schema: pa.Schema, shards: DataFrame, sharding: Sharding, classes: DataFrame
+) -> DataFrame:
+    """Call ``work`` with each shard and the classes of the units that it knows."""
+
+    def with_classes(shard, told):
+        parts = told.sort_by("owner")["classes"].to_pylist()
+        return work(shard.to_pylist()[0], np.concatenate([unpack(part, 1)[0] for part in parts]))
+
+    groups = shards.groupBy("shard").cogroup(_placed(classes, sharding).groupBy("shard"))
+    return groups.applyInArrow(with_classes, from_arrow_schema(schema))
 
 
-def _cell_numbers(units: np.ndarray, others: np.ndarray, n_units: int) -> np.ndarray:
-    """Numbers for pairs of units that sort by shard, then by unit."""
-    return units % SHARDS * _shard_cells(n_units) + units // SHARDS * n_units + others
+def _placed(rows: DataFrame, sharding: Sharding) -> DataFrame:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartitionById(max(cores, sharding.n_shards // SHARDS_PER_TASK), F.col("shard"))
+
+
+def _routed(row: dict, classes: np.ndarray) -> pa.Table:
+    """The ``classes`` of a shard's own units, for each shard that knows some of them."""
+    shards, units = np.divmod(np.cumsum(unpack(row["routes"], 1)[0]), len(classes))
+    parts = list(runs(shards))
+    packed = [pack(classes[units[part]]) for part in parts]
+    columns = [[shards[part.start] for part in parts], [row["shard"]] * len(parts), packed]
+    return pa.table(columns, schema=_CLASSES)
 
 
-def _by_shard(numbers: np.ndarray, counts: np.ndarray, follows: bool, n_units: int):
-    shards, cells = np.divmod(numbers, _shard_cells(n_units))
+def _by_shard(numbers: np.ndarray, counts: np.ndarray, follows: bool, sharding: Sharding):
+    shards, cells = np.divmod(numbers, sharding.size * sharding.n_units)
     parts = list(runs(shards))
     packed = [_packed(cells[part], counts[part]) for part in parts]
     columns = [[shards[part.start] for part in parts], [follows] * len(parts), packed]
-    return pa.record_batch(columns, schema=_CELLS)
+    return pa.record_batch(columns, schema=CELLS)
 
 
-def _summed(batches: Iterable[pa.RecordBatch], n_units: int) -> dict:
-    totals = defaultdict(lambda: np.zeros(_shard_cells(n_units), np.int64))
-    for row in (row for batch in batches for row in batch.to_pylist()):
-        cells, counts = _unpacked(row["cells"])
-        totals[row["shard"], row["follows"]][cells] += counts
-    return {key: (np.flatnonzero(total), total[total > 0]) for key, total in totals.items()}
+def _summed(batches: Iterable[pa.RecordBatch]) -> dict:
+    parts, waiting = defaultdict(list), defaultdict(int)
+    for row in _rows(batches):
+        key = row["shard"], row["follows"]
+        parts[key].append(_unpacked(row["cells"]))
+        waiting[key] += len(parts[key][-1][0])
+        if waiting[key] > SHARD_TOKENS:
+            parts[key], waiting[key] = [_merged(parts[key])], 0
+    return {key: _merged(own) for key, own in parts.items()}
+
+
+def _merged(parts: list[tuple]) -> tuple[np.ndarray, np.ndarray]:
+    cells, counts = map(np.concatenate, zip(*parts))
+    order = np.argsort(cells, kind="stable")
+    starts = run_bounds(cells[order])[:-1]
+    return cells[order[starts]], np.add.reduceat(counts[order], starts)
+
+
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for batch in batches for row in batch.to_pylist())
 
 
 def _packed(cells: np.ndarray, counts: np.ndarray) -> bytes:
@@ -184,5 +330,9 @@ def _unpacked(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
     return np.cumsum(gaps), counts
 
 
+def _growth(counts: np.ndarray, more: np.ndarray) -> np.ndarray:
+    return _x_log_x(counts + more) - _x_log_x(counts)
+
+
 def _x_log_x(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from layover.llm import exchange_clustering
 from layover.llm.class_model import class_model_scores, fit_class_model, score_texts
 from layover.llm.exchange_clustering import log_likelihood, move_gains
 from layover.llm.statements import UNIGRAM_SCORES
@@ -37,6 +38,26 @@ def test_exchange_finds_the_roles_of_a_grammar_and_prefers_its_order(spark):
     assert garbled < base < fluent and same_base == pytest.approx(base)
 
 
+def test_every_recurring_word_is_placed_by_its_neighbours_and_not_by_its_ending(spark):
+    nouns, verbs = ([f"{role}{number}ing" for number in range(6000)] for role in "nv")
+    texts = [f"the {noun} is" for noun in nouns] + [f"we {verb} it" for verb in verbs]
+    model = fit_class_model(frame(spark, list(enumerate(texts * 2))))
+    assert not set(model.classes_of(pa.array(nouns))) & set(model.classes_of(pa.array(verbs)))
+
+
+def test_bigrams_are_exact_in_many_shards_whether_units_are_broadcast_or_joined(spark, monkeypatch):
+    monkeypatch.setattr(exchange_clustering, "SHARD_TOKENS", 40)
+    docs = odd_documents(3000)
+    joined, broadcast = (
+        fit_class_model(frame(spark, docs), 5, iterations=2, lookup_words=n) for n in (0, 10**6)
+    )
+    assert rows_of(joined.vocabulary) == rows_of(broadcast.vocabulary)
+    class_of = dict(rows_of(joined.vocabulary, "word", "class"))
+    streams = [[0, *(class_of[word.decode()] for word in plain_words(text)), 0] for _, text in docs]
+    expected = Counter(pair for stream in streams for pair in pairwise(stream))
+    assert Counter(dict(np.ndenumerate(joined.pairs))) == expected
+
+
 def test_the_gain_of_a_move_is_the_change_in_likelihood():
     generator = np.random.default_rng(2)
     stream, classes = generator.integers(12, size=500), generator.integers(4, size=12)
@@ -46,14 +67,16 @@ def test_the_gain_of_a_move_is_the_change_in_likelihood():
         return np.bincount(np.roll(tokens, 1) * width + tokens, None, width**2).reshape(width, -1)
 
     apart = pairs_with(4, width=5).astype(float)
-    gains = move_gains(apart[:4, :4], apart[4, :4], apart[:4, 4], apart[4, 4])
     fits = np.array([log_likelihood(pairs_with(home)) for home in range(4)])
-    assert gains - gains[0] == pytest.approx(fits - fits[0])
+    neighbours = apart[4:, :4], apart.T[4:, :4], apart[4:, 4]
+    for home in range(4):
+        (gains,) = move_gains(pairs_with(home), np.array([home]), *neighbours)
+        assert gains == pytest.approx(fits - fits[home])
 
 
 def test_odd_rows_score_as_by_hand_whether_counts_are_broadcast_or_joined(spark):
     training, docs = odd_documents(3000), [*odd_documents(), (7, "Unseen words, wholly")]
-    model = fit_class_model(frame(spark, training), n_classes=5, frequent_words=40, iterations=2)
+    model = fit_class_model(frame(spark, training), n_classes=5, iterations=2)
     spellings = sorted({word for _, text in docs for word in plain_words(text)})
     class_of = dict(zip(spellings, model.classes_of(pa.array(spellings, pa.string())))) | {None: 0}
     streams = [[None, *plain_words(text), None] for _, text in training]
