@@ -27,11 +27,11 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of lines seen before, and restate ``n_chars``.
+    """Delete every line seen before, however short, and restate ``n_chars``.
 
     A document of which nothing is left goes; one that was null or blank to begin with stays.
     """
-    rest = delete_repeated_lines(docs, drop_emptied=True)
+    rest = delete_repeated_lines(docs, min_lines=1, drop_emptied=True)
     return rest.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
 
 

@@ -1,8 +1,9 @@
 """Deleting runs of lines that an earlier place in the corpus already has.
 
 A run counts if it has ``min_lines`` lines or ``min_bytes`` bytes, so that a stray common line stays
-but a copied paragraph goes. Lines are compared by a 64-bit hash, without the blanks at their ends.
-Blank lines don't interrupt a run.
+but a copied paragraph goes. With ``min_lines=1`` every later copy of a line goes, short headers and
+footers included. Lines are compared by a 64-bit hash, without the blanks at their ends. Blank lines
+don't interrupt a run.
 
 Winnowing (Schleimer, Wilkerson and Aiken 2003) takes the line with the smallest hash of every
 shortest run that counts as a fingerprint, so two equal runs are sure to share one. Positions are
@@ -87,9 +88,9 @@ def delete_repeated_lines(
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the runs of lines that were seen before, and how many lines went."""
+    """Each document without the lines that were seen before, however short, and how many went."""
     docs = corpus.read_documents(spark, data_dir).select("doc_id", "text")
-    return delete_repeated_lines(docs, count_as="n_removed_lines")
+    return delete_repeated_lines(docs, min_lines=1, count_as="n_removed_lines")
 
 
 def _winnow(docs: DataFrame, longest: int, counts) -> DataFrame:

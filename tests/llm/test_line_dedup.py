@@ -41,11 +41,18 @@ def test_exactly_the_lines_of_later_runs_go(spark, min_lines, min_bytes):
 
 
 def test_the_given_documents_lose_the_same_lines(spark, small_dir):
-    expected = by_hand(table_rows(small_dir, "documents", "doc_id", "text"))
+    expected = by_hand(table_rows(small_dir, "documents", "doc_id", "text"), min_lines=1)
     assert rows_of(deduplicated_lines(spark, small_dir)) == expected
     assert any(n_gone for *_, n_gone in expected)
 
 
+def test_short_headers_and_footers_stay_only_where_they_first_occur(spark, tmp_path):
+    docs = [(n, f"Home\npage {n}\nShare\nPrint") for n in range(5)] + [(5, "twice\nown\ntwice")]
+    frame(spark, docs).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [(*docs[0], 0), *((n, f"page {n}", 3) for n in range(1, 5)), (5, "twice\nown", 1)]
+    assert rows_of(deduplicated_lines(spark, str(tmp_path))) == expected
+
+
 def test_emptied_documents_can_go_and_other_columns_stay(spark):
     passage, many = prose(1, 51), "\n".join(map(str, range(20_000)))
     docs = [(1, f"Home\n{passage}"), (2, f"own\n{passage}\nHome"), (3, f"{passage}\n"), (4, None)]

@@ -48,6 +48,12 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert rows_of(packed.where("start = 0"), "doc_id") == rows_of(docs, "doc_id")
 
 
+def test_the_line_stage_deletes_short_repeats_too(spark, tmp_path):
+    folder = data_folder(spark, tmp_path, [(1, "Home\none"), (2, "Home\ntwo"), (3, "Home")], [])
+    rest = corpus_pipeline.deduplicate_lines(spark, read_documents(spark, folder), folder)
+    assert rows_of(rest, "doc_id", "text", "n_chars") == [(1, "Home\none", 8), (2, "two", 3)]
+
+
 @pytest.mark.parametrize(("docs", "kept"), [([], []), ([(2, "same"), (1, "same")], [(1,)])])
 def test_a_run_ends_in_sequences(spark, tmp_path, docs, kept):
     result = corpus_pipeline.run(spark, data_folder(spark, tmp_path, docs, []))
