@@ -4,6 +4,9 @@ Weighing shingles by rarity keeps shared boilerplate from making two texts look
 agree in a band of samples are candidates, candidates whose weighted Jaccard similarity reaches the
 threshold are linked, and a class is whatever links connect.
 
+Every near copy makes the shingles of its original commoner, while its own edits stay rare. So that
+a group does not fall apart as it grows, an edit of a few words weighs as the text around it does.
+
 No bucket is capped, and none is expanded into pairs. Each text is first compared with the most
 central one in its buckets, which settles nearly all of a large group. Where a bucket is then still
 divided, those outside its largest part are compared with all of it, in tiles of bounded size.
@@ -33,6 +36,7 @@ from layover.llm.weighted_sets import (
     ROUNDING,
     WeightedSets,
     draw_tables,
+    level_edits,
     shingle,
     tf_idf,
     weighted_samples,
@@ -139,9 +143,10 @@ def _sketch(dealt: DealtCorpus, likeness: Likeness) -> DataFrame:
 
     def sketch(_, rows, answers):
         rows = _distinct_texts(rows)
-        hashes, counts, bounds = shingle(rows["text"], likeness.shingle_words)
+        hashes, counts, bounds, _ = shingles = shingle(rows["text"], likeness.shingle_words)
         spread = census.counts(hashes, answers)
-        weights, text = tf_idf(counts, spread, n_texts), owners(np.diff(bounds))
+        levelled = level_edits(shingles, spread, likeness.shingle_words)
+        weights, text = tf_idf(counts, levelled, n_texts), owners(np.diff(bounds))
         totals, in_common = np.bincount(text, weights), np.bincount(text, weights * (spread > 1))
         sketches = []
         for number in np.flatnonzero(in_common > (likeness.threshold - ROUNDING) * totals):
@@ -153,11 +158,11 @@ def _sketch(dealt: DealtCorpus, likeness: Likeness) -> DataFrame:
             sketches.append(
                 {
                     "node": rows["digest"][number].as_py(),
-                    "rarity": (weights[own] / counts[own]).mean(),
+                    "rarity": tf_idf(1, spread[own], n_texts).mean(),
                     "size": len(shared) + likeness.bands,
                     "total": totals[number],
                     "bands": bands.view(np.int64),
-                    "shared": pack(gaps, counts[shared], spread[shared]),
+                    "shared": pack(gaps, counts[shared], levelled[shared]),
                 }
             )
         return pa.Table.from_pylist(sketches, _SKETCHES)

@@ -6,6 +6,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
 from layover.llm.arrays import hash_columns, offsets_of, ranges, run_bounds
 from layover.llm.words import split_words
@@ -22,6 +23,7 @@ class Shingles(NamedTuple):
     hashes: np.ndarray
     counts: np.ndarray
     bounds: np.ndarray
+    in_order: np.ndarray  # the hash of every occurrence, as they follow each other in the texts
 
 
 def shingle(texts: pa.Array, size: int) -> Shingles:
@@ -32,13 +34,33 @@ def shingle(texts: pa.Array, size: int) -> Shingles:
     padded = np.insert(words.hashes(), np.repeat(words.bounds[1:], size), 0)
     hashes = hash_columns(padded[at : len(padded) - size + at] for at in range(size))
     hashes = hashes[ranges(words.bounds[:-1] + size * np.arange(len(n_words)), n_shingles)]
-    bounds = offsets_of(n_shingles)
+    bounds, in_order = offsets_of(n_shingles), hashes.copy()
     for start, end in pairwise(bounds.tolist()):
         hashes[start:end].sort()
     is_first = np.zeros(len(hashes) + 1, bool)
     is_first[run_bounds(hashes)] = is_first[bounds] = True
     firsts = np.flatnonzero(is_first)
-    return Shingles(hashes[firsts[:-1]], np.diff(firsts), firsts.searchsorted(bounds))
+    return Shingles(hashes[firsts[:-1]], np.diff(firsts), firsts.searchsorted(bounds), in_order)
+
+
+def level_edits(shingles: Shingles, texts_with: np.ndarray, size: int) -> np.ndarray:
+    """Document frequencies under which a small edit is no rarer than the text around it.
+
+    Each is raised to the highest within ``size`` shingles of it, but not beyond the lower median
+    of its text. The inside of a longer passage stays as rare as it is.
+    """
+    hashes, counts, bounds, in_order = shingles
+    levelled, starts = texts_with.copy(), offsets_of(counts)[bounds]
+    n_shared = np.diff(offsets_of(counts * (texts_with > 1))[bounds])
+    # In all other texts the median is one, which raises nothing.
+    for number in np.flatnonzero(2 * n_shared > np.diff(starts)):
+        own = slice(bounds[number], bounds[number + 1])
+        places = own.start + hashes[own].searchsorted(in_order[starts[number] : starts[number + 1]])
+        along = texts_with[places]
+        nearby = sliding_window_view(np.pad(along, size), len(along)).max(axis=0)
+        median = np.sort(along)[(len(along) - 1) // 2]
+        np.maximum.at(levelled, places, np.minimum(nearby, median))
+    return levelled
 
 
 def tf_idf(counts: np.ndarray, texts_with: np.ndarray, n_texts: int) -> np.ndarray:
@@ -84,7 +106,11 @@ class WeightedSets:
         distinct, self._elements = np.unique(elements, return_inverse=True)
         self._weights, self._sizes, self._starts = weights, sizes, offsets_of(sizes)[:-1]
         self._totals, self._bands = totals, bands
-        self._listed = np.add.reduceat(weights, self._starts)
+        # Two sets share at most the smaller of their weights in each kind of element.
+        holders = np.bincount(self._elements)[self._elements]
+        is_usual = 2 * holders > len(sizes)
+        self._usual = np.add.reduceat(weights * is_usual, self._starts)
+        self._unusual = np.add.reduceat(weights * (~is_usual & (holders > 1)), self._starts)
         self._scratch = np.zeros(len(distinct))
 
     def similarities(self, one: int, others: np.ndarray) -> np.ndarray:
@@ -105,7 +131,8 @@ class WeightedSets:
         labels, threshold = labels.copy(), threshold - ROUNDING
         for probe in probes:
             others = np.flatnonzero(labels != labels[probe])
-            at_most = np.minimum(self._listed[probe], self._listed[others])
+            at_most = np.minimum(self._usual[probe], self._usual[others])
+            at_most += np.minimum(self._unusual[probe], self._unusual[others])
             others = others[self._ratio(at_most, probe, others) >= threshold]
             others = others[(self._bands[others] == self._bands[probe]).any(axis=1)]
             if len(others):
