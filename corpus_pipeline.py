@@ -14,6 +14,7 @@ from layover.llm.language_id import fit_language_model, keep_identified
 from layover.llm.line_dedup import delete_repeated_lines
 from layover.llm.near_duplicates import drop_near_duplicates
 from layover.llm.packing import packing_layout
+from layover.llm.words import BATCH_BYTES_SETTING, limit_batches
 from layover.storage.scratch import new_folder, scratch_space
 
 
@@ -22,7 +23,10 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     Null texts and texts without letters go. A document needs no label or id of its own to stay,
     but if there are no labels at all, no language is known and nothing stays.
+
+    From here on the session hands texts to Python in small batches, to the later stages too.
     """
+    limit_batches(spark)
     return keep_identified(docs, fit_language_model(docs))
 
 
@@ -62,10 +66,14 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a data folder; returns the layout of the sequences."""
     docs = corpus.read_documents(spark, sf_dir)
-    for name, stage in STAGES:
-        result = new_folder(spark, name)
-        # What a stage stores on its way is of no use once its result is written.
-        with scratch_space():
-            stage(spark, docs, sf_dir).write.parquet(result)
-        docs = spark.read.parquet(result)
+    before = spark.conf.get(BATCH_BYTES_SETTING)
+    try:
+        for name, stage in STAGES:
+            result = new_folder(spark, name)
+            # What a stage stores on its way is of no use once its result is written.
+            with scratch_space():
+                stage(spark, docs, sf_dir).write.parquet(result)
+            docs = spark.read.parquet(result)
+    finally:
+        spark.conf.set(BATCH_BYTES_SETTING, before)
     return docs

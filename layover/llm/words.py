@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layover.llm.arrays import as_bytes, from_bytes, offsets_of, owners, portions
@@ -17,6 +17,9 @@ from layover.storage.scratch import store
 BLOCK_BYTES = 4 << 20
 # What a row costs besides its text, so that a block of empty texts is bounded too.
 ROW_BYTES = 64
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# This leaves room for what the rows cost, so that a batch is one block and not one and a sliver.
+BATCH_BYTES = BLOCK_BYTES * 3 // 4
 
 # The bytes that separate words: ASCII white space, or all of ASCII but letters and digits.
 SPACES = string.whitespace.encode()
@@ -75,6 +78,15 @@ def text_blocks(
     return (batch[part] for batch in batches for part in text_portions(batch["text"], block_bytes))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session hand Python about one block at a time. A longer text still arrives whole.
+
+    Spark otherwise gathers up to 64 MB, of which a task holds several copies outside the heap
+    before any block is cut. The setting stays, since a lazy result reads it only when it runs.
+    """
+    spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def count_words(texts: DataFrame) -> DataFrame:
     """The stored ``count`` of each ``word`` in the ``text`` of each non-null string ``label``.
 

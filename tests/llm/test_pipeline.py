@@ -4,11 +4,13 @@ import pytest
 
 import corpus_pipeline
 from layover.llm.corpus import read_documents
+from layover.llm.words import BLOCK_BYTES, text_portions
 from layover.storage.scratch import store
 from tests.llm.support import frame, odd_documents, prose
 from tests.support.results import rows_of
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def data_folder(spark, folder, docs, items):
@@ -48,6 +50,34 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert rows_of(packed.where("start = 0"), "doc_id") == rows_of(docs, "doc_id")
 
 
+def test_the_language_stage_gets_whole_texts_a_block_at_a_time(spark, setting, monkeypatch):
+    def bounded(texts, block_bytes=BLOCK_BYTES):
+        if texts[:-1].nbytes > BLOCK_BYTES:
+            raise MemoryError(f"{texts.nbytes} bytes of text arrived at once")
+        return text_portions(texts, block_bytes)
+
+    for module in ("words", "language_id"):
+        monkeypatch.setattr(f"layover.llm.{module}.text_portions", bounded)
+    setting(BATCH_LIMIT, "64m")
+    texts = [f"{prose(id_, 20)} " * (40_000 if id_ == 50 else 1000) for id_ in range(100)]
+    assert len(texts[50]) > BLOCK_BYTES
+    rows = [(id_, text, "xx", None, len(text)) for id_, text in enumerate(texts)]
+    docs = store(frame(spark, rows, COLUMNS), "documents").coalesce(1)
+    kept = corpus_pipeline.identify_languages(spark, docs, "")
+    assert rows_of(kept, "doc_id", "text") == list(enumerate(texts))
+
+
+def test_a_run_puts_the_batch_limit_back_even_if_it_fails(spark, tmp_path, setting, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [corpus_pipeline.STAGES[0], ("stop", stop)])
+    setting(BATCH_LIMIT, "48m")
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, data_folder(spark, tmp_path, [(1, "one")], []))
+    assert spark.conf.get(BATCH_LIMIT) == "48m"
+
+
 def test_the_line_stage_deletes_short_repeats_too(spark, tmp_path):
     folder = data_folder(spark, tmp_path, [(1, "Home\none"), (2, "Home\ntwo"), (3, "Home")], [])
     rest = corpus_pipeline.deduplicate_lines(spark, read_documents(spark, folder), folder)
